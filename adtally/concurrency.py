@@ -1,0 +1,18 @@
+"""Run independent Spark jobs side by side, so that one job's last tasks do not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The jobs' results, in order. All of them end before the first failure is raised.
+
+    Each job runs in the caller's job group, so cancelling the caller cancels it too.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
