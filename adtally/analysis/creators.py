@@ -11,6 +11,7 @@ from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.functions.ratios import named_ratios, ratio
 from adtally.functions.sums import sums, sums_or_zero
 from adtally.operators.creators import Roster
+from adtally.operators.pinning import pinned
 from adtally.schemas import THRUPLAYS, VIEWS
 
 # One row per credited creator, or a single one with a null creator.
@@ -109,9 +110,8 @@ def tag_audit(ad_days: DataFrame, roster: Roster) -> DataFrame:
         "ads",
         "spend",
     )
-    # Exploding a list of no or one issue drops the clean names. A filter would be pushed into the
-    # projection above and repeat the matching for each of its conditions.
-    issue = """explode(CASE WHEN creators_found = 0 THEN array('untagged')
-                            WHEN inside_word > 0 THEN array('inside_word')
-                            WHEN creators_found > 2 THEN array('too_many') END) AS issue"""
-    return counted.selectExpr("adset_name", issue, "creators_found", "inside_word", "ads", "spend")
+    issue = """CASE WHEN creators_found = 0 THEN 'untagged'
+                    WHEN inside_word > 0 THEN 'inside_word'
+                    WHEN creators_found > 2 THEN 'too_many' END AS issue"""
+    judged = counted.selectExpr("adset_name", issue, "creators_found", "inside_word", "ads", "spend")
+    return pinned(judged, "issue").where("issue IS NOT NULL")

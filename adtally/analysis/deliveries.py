@@ -30,25 +30,24 @@ def page_completeness(pages: DataFrame) -> DataFrame:
 
 def outcomes(runs: DataFrame, raw_ads: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     """What each run that landed as feed rows delivered, and where a strict load would have stopped on it."""
-    is_bad = "rejected IS NOT NULL AS is_bad"
     ads = (
         AD_REPORT.screen(raw_ads)
-        .selectExpr(*POSITION, *AD_KEY, is_bad)
-        .groupBy("run_id", *AD_KEY, "is_bad")
+        .selectExpr(*POSITION, *AD_KEY, "is_valid")
+        .groupBy("run_id", *AD_KEY, "is_valid")
         .agg(F.expr("count(DISTINCT page, pos) AS ad_rows"))
         .groupBy("run_id")
         .agg(
             *sums("ad_rows"),
-            F.expr("sum(if(is_bad, ad_rows, 0)) AS bad_ad_rows"),
-            F.expr("count_if(NOT is_bad AND ad_rows > 1) AS repeated_ad_keys"),
+            F.expr("sum(if(is_valid, 0, ad_rows)) AS bad_ad_rows"),
+            F.expr("count_if(is_valid AND ad_rows > 1) AS repeated_ad_keys"),
         )
     )
     accounts = (
         ACCOUNT_REPORT.screen(raw_accounts)
-        .selectExpr(*POSITION, is_bad)
+        .selectExpr(*POSITION, "is_valid")
         .distinct()
         .groupBy("run_id")
-        .agg(F.expr("count(*) AS account_rows"), F.expr("count_if(is_bad) AS bad_account_rows"))
+        .agg(F.expr("count(*) AS account_rows"), F.expr("count_if(NOT is_valid) AS bad_account_rows"))
     )
     counts = ["ad_rows", "account_rows", "bad_ad_rows", "bad_account_rows", "repeated_ad_keys"]
     delivered = runs.where("landed_as = 'feed'").join(ads, "run_id", "left").join(accounts, "run_id", "left")

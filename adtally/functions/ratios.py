@@ -5,7 +5,7 @@ the click rate. Daily rows and monthly rollups define the three video ratios dif
 dashboards rely on both definitions; see :data:`VIDEO_BASES`.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,16 +18,22 @@ VIDEO_BASES = {"daily": (VIEWS, THRUPLAYS), "monthly": (THRUPLAYS, VIEWS)}
 PLACES = {MONEY: 2, RATE: 4}
 QUOTIENT_PLACES = 6
 
+# A generous bound on the relative error of a quotient that is worked out in doubles.
+DOUBLE_ERROR = 1e-14
 
-def _rounded_quotient(dividend: str, divisor: str, places: int) -> str:
-    """SQL for the exact quotient, rounded once to at most six places, halves away from zero.
 
-    Spark rounds the quotient of two full-width decimals at the sixth place. Scaling the divisor moves
-    that one rounding to the wanted place, where rounding the result again could be off by a unit.
+def _rounded_units(dividend: str, divisor: str, places: int) -> str:
+    """SQL for the exact quotient in units of its last place (at most the sixth), halves away from zero.
+
+    Doubles decide wherever their error cannot matter, which is nearly always and several times faster.
+    Otherwise decimals do: Spark rounds the quotient of two full-width ones at the sixth place, and
+    scaling the divisor moves that one rounding to the wanted place. Rounding twice could be a unit off.
     """
-    shift = 10 ** (QUOTIENT_PLACES - places)
-    quotient = f"try_divide(cast({dividend} AS decimal(38,6)), cast({divisor} AS decimal(38,6)) * {shift})"
-    return f"round({quotient}, {QUOTIENT_PLACES}) * {shift}"
+    estimate = f"try_divide(double({dividend}), double({divisor}))"
+    low, high = (f"rint({estimate} * {10**places * (1 + error)!r}D)" for error in (-DOUBLE_ERROR, DOUBLE_ERROR))
+    scaled_divisor = f"cast({divisor} AS decimal(38,6)) * {10 ** (QUOTIENT_PLACES - places)}"
+    exact = f"try_divide(cast({dividend} AS decimal(38,6)), {scaled_divisor}) * {10**QUOTIENT_PLACES}"
+    return f"if({low} != {high}, try_cast({exact} AS decimal(30,0)), bigint({low}))"
 
 
 @dataclass(frozen=True)
@@ -49,9 +55,10 @@ class Ratio:
 
         With ``first_to``, the bare quotient is rounded to that many places on the way.
         """
-        factor, extra_places = (100, 2) if self.in_percent else (1, 0)
-        quotient = _rounded_quotient(self.dividend, self.divisor, first_to or PLACES[kind] + extra_places)
-        return F.expr(f"try_cast({quotient} * {factor} AS {kind})")
+        percent_places = 2 if self.in_percent else 0
+        places = first_to or PLACES[kind] + percent_places
+        units = _rounded_units(self.dividend, self.divisor, places)
+        return F.expr(f"try_cast({units} * 1E{percent_places - places}BD AS {kind})")
 
 
 def ratio(dividend: str, divisor: str) -> Column:
@@ -98,9 +105,8 @@ def daily_ratios() -> dict[str, Column]:
     column's scale, except for the cost per hook, which goes straight to cents.
     """
     return {
-        name: F.when(
-            F.expr(f"{formula.divisor} > 0"),
-            formula.rounded(DAILY_RATIOS[name], None if name == "cost_per_hook" else QUOTIENT_PLACES),
+        name: replace(formula, divisor=f"if({formula.divisor} > 0, {formula.divisor}, NULL)").rounded(
+            DAILY_RATIOS[name], first_to=None if name == "cost_per_hook" else QUOTIENT_PLACES
         )
         for name, formula in performance_ratios("daily").items()
     }

@@ -33,7 +33,11 @@ def video_segments(ad_days: DataFrame, segments: int = 4, min_impressions: int =
 
     raw = ads.withColumn("raw", array_to_vector(F.array(*FEATURES)))
     scaled = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(raw).transform(raw)
-    learners = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(starts)]
+    # The default solver fails when there are fewer distinct points than segments.
+    learners = [
+        KMeans(k=segments, seed=seed, solver="row", maxIter=50, tol=0.01, predictionCol="segment")
+        for seed in range(starts)
+    ]
     with cached(scaled.select("features")) as points:
         models = side_by_side(ads.sparkSession, *(partial(learner.fit, points) for learner in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)

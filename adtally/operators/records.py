@@ -8,10 +8,9 @@ from adtally.functions.ratios import daily_ratios
 from adtally.functions.sums import money
 from adtally.operators.arrivals import latest
 from adtally.operators.creators import Roster
+from adtally.operators.reports import REPORTED_AMOUNTS
 from adtally.schemas import ACCOUNT_KEY, AD_KEY
 
-REPORTED_AMOUNTS = {"reported_spend": "spend", "reported_value": "purchase_value"}
-
 
 def with_derived_columns(ad_days: DataFrame, roster: Roster | None = None) -> DataFrame:
     """Add the month key, the daily ratios, ``video_view`` and, given a roster, the creator tags."""

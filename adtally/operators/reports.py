@@ -1,35 +1,32 @@
 """The two raw reports, and how their rows are checked and typed. Nothing here shuffles."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from adtally.functions.parsing import RAW_DECIMAL, action_value, as_date, as_number, is_decimal, is_integer
-from adtally.schemas import (
-    ACCOUNT_KEY,
-    AD_KEY,
-    ENVELOPE,
-    IDENTITY,
-    MONEY,
-    RATE,
-    RAW_ACCOUNT,
-    RAW_AD,
-    THRUPLAYS,
-    VIEWS,
-    Schema,
-)
+from adtally.functions.sums import money
+from adtally.operators.pinning import pinned
+from adtally.schemas import ENVELOPE, IDENTITY, RATE, RAW_ACCOUNT, RAW_AD, THRUPLAYS, VIEWS, Schema
+
+# Amounts as they were reported, to six places, and the columns that hold them rounded to cents.
+# Daily ratios are taken from the former.
+REPORTED_AMOUNTS = {"reported_spend": "spend", "reported_value": "purchase_value"}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column: the SQL for its value and, if it can be at fault, the raw column to blame and when."""
+    """A typed column of a report, in SQL over the raw columns.
+
+    ``fault`` is true when the raw column ``source`` cannot be loaded. A ``lookup`` is worked out once
+    beforehand, and both ``value`` and ``fault`` find its result in the column ``<name>_text``.
+    """
 
     name: str
     value: str
     source: str | None = None
     fault: str | None = None
+    lookup: str | None = None
 
 
 def _date(name: str) -> Field:
@@ -40,83 +37,85 @@ def _count(name: str) -> Field:
     return Field(name, as_number(name, "bigint"), name, f"{name} != '' AND NOT {is_integer(name)}")
 
 
-def _decimal(name: str, kind: str) -> Field:
-    return Field(name, f"try_cast({as_number(name)} AS {kind})", name, f"{name} != '' AND NOT {is_decimal(name)}")
+def _decimal(name: str, kind: str, source: str) -> Field:
+    value = f"try_cast({as_number(source)} AS {kind})"
+    return Field(name, value, source, f"{source} != '' AND NOT {is_decimal(source)}")
 
 
-def _action(name: str, kind: str, actions: str, action_type: str) -> Field:
+def _action(name: str, kind: str, source: str, action_type: str) -> Field:
     """A value from an action list. Casting it to ``bigint`` cuts a fractional count toward zero."""
-    text = action_value(actions, f"'{action_type}'")
-    return Field(name, f"try_cast({as_number(text)} AS {kind})", actions, f"NOT {is_decimal(text)}")
+    text = f"{name}_text"
+    value = f"try_cast({as_number(text)} AS {kind})"
+    return Field(name, value, source, f"NOT {is_decimal(text)}", action_value(source, f"'{action_type}'"))
 
 
-def _first_entry(name: str, kind: str, entries: str) -> Field:
-    """The value of a list's first entry, whatever its type; null without entries."""
-    text = f"get({entries}, 0).value"
-    value = f"CASE WHEN size({entries}) > 0 THEN try_cast({as_number(text)} AS {kind}) END"
-    return Field(name, value, entries, f"NOT {is_decimal(text)}")
+def _first_entry(name: str, kind: str, source: str) -> Field:
+    """The value of a list's first entry, whatever its type; 0 if it has none, and null without entries."""
+    text = f"{name}_text"
+    value = f"try_cast(try_cast({text} AS {RAW_DECIMAL}) AS {kind})"
+    lookup = f"CASE WHEN size({source}) > 0 THEN nvl(get({source}, 0).value, '0') END"
+    return Field(name, value, source, f"NOT {is_decimal(text)}", lookup)
 
 
-def _unchecked(field: Field) -> Field:
-    return Field(field.name, field.value)
+def _with_cents(typed: DataFrame) -> DataFrame:
+    """Add the amounts of :data:`REPORTED_AMOUNTS` that the rows have, rounded to cents."""
+    return typed.withColumns({name: money(exact) for exact, name in REPORTED_AMOUNTS.items() if exact in typed.columns})
 
 
 @dataclass(frozen=True)
 class Report:
-    """One of the platform's daily reports: its raw columns, its typed fields and what identifies a day."""
+    """One of the platform's daily reports: its raw columns and its typed fields."""
 
     name: str
     raw: Schema
     fields: tuple[Field, ...]
-    key: tuple[str, ...]
-
-    @property
-    def _typed(self) -> list[str]:
-        return [*ENVELOPE, "pos", *(f"{field.value} AS {field.name}" for field in self.fields)]
-
-    @property
-    def _bad_fields(self) -> str:
-        """SQL for the faulty raw columns' names. A row without a position stands for an unreadable page."""
-        blames = []
-        for column in self.raw:
-            faults = [f"({field.fault})" for field in self.fields if field.source == column]
-            if faults:
-                blames.append(f"CASE WHEN {' OR '.join(faults)} THEN '{column}' END")
-        return f"if(pos IS NULL, 'body', concat_ws(',', {', '.join(blames)}))"
 
     def valid_rows(self, raw: DataFrame, *extra: str) -> DataFrame:
         """The rows that can be loaded, typed, with any ``extra`` expressions of their raw columns."""
-        return raw.where(f"{self._bad_fields} = ''").selectExpr(*self._typed, *extra)
+        return _with_cents(self._checked(raw).where("bad_fields = ''").selectExpr(*self._typed(), *extra))
 
     def invalid_rows(self, raw: DataFrame) -> DataFrame:
         """The rows that cannot be loaded, whole, with the columns at fault in ``bad_fields``."""
-        return raw.selectExpr("*", f"{self._bad_fields} AS bad_fields").where("bad_fields != ''")
+        return self._checked(raw).where("bad_fields != ''").selectExpr(*raw.columns, "bad_fields")
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """Both kinds of rows in one pass, for input that is costly to read twice.
 
-        Every row has the typed columns. ``rejected`` is null for a valid row, and otherwise holds what
+        Every row has the typed fields and ``is_valid``. For an invalid row, ``rejected`` holds what
         :meth:`invalid_rows` gives. Split the result with :func:`accepted` and :func:`rejected`.
         """
-        whole = ", ".join([*raw.columns, "bad_fields"])
-        checked = raw.selectExpr("*", f"{self._bad_fields} AS bad_fields")
-        return checked.selectExpr(*self._typed, f"if(bad_fields = '', NULL, struct({whole})) AS rejected")
+        whole = f"struct({', '.join(raw.columns)}, bad_fields)"
+        return self._checked(raw).selectExpr(
+            *self._typed(), "bad_fields = '' AS is_valid", f"if(bad_fields = '', NULL, {whole}) AS rejected"
+        )
+
+    def _typed(self) -> list[str]:
+        return [*ENVELOPE, "pos", *(f"{field.value} AS {field.name}" for field in self.fields)]
+
+    def _checked(self, raw: DataFrame) -> DataFrame:
+        """Add the lookups and ``bad_fields``. A row without a position stands for an unreadable page."""
+        lookups = (f"{field.lookup} AS {field.name}_text" for field in self.fields if field.lookup)
+        blames = []
+        for column in self.raw:
+            if faults := [f"({field.fault})" for field in self.fields if field.source == column]:
+                blames.append(f"CASE WHEN {' OR '.join(faults)} THEN '{column}' END")
+        bad_fields = f"if(pos IS NULL, 'body', concat_ws(',', {', '.join(blames)})) AS bad_fields"
+        return pinned(raw.selectExpr("*", *lookups).selectExpr("*", bad_fields), "bad_fields")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The valid, typed rows among screened ones."""
-    return screened.where("rejected IS NULL").drop("rejected")
+    return _with_cents(screened.where("is_valid").drop("is_valid", "rejected"))
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The invalid rows among screened ones, as they arrived, with ``bad_fields``."""
-    return screened.where("rejected IS NOT NULL").select("rejected.*")
+    return screened.where("NOT is_valid").select("rejected.*")
 
 
 AD_REPORT = Report(
     name="ad",
     raw=RAW_AD,
-    key=AD_KEY,
     fields=(
         Field("ad_id", "ad_id", "ad_id", "ad_id IS NULL"),
         *(Field(name, name) for name in IDENTITY if name != "ad_id"),
@@ -125,28 +124,24 @@ AD_REPORT = Report(
         # The date as the advertiser saw it: converting the instant to UTC could shift the day.
         Field("ad_created_time", as_date("substring(created_time, 1, 10)")),
         _count("impressions"),
-        _decimal("spend", MONEY),
+        _decimal("reported_spend", RAW_DECIMAL, "spend"),
         _count("clicks"),
         _action("purchases", "bigint", "actions", "purchase"),
-        _action("purchase_value", MONEY, "action_values", "purchase"),
+        _action("reported_value", RAW_DECIMAL, "action_values", "purchase"),
         _action(THRUPLAYS, "bigint", THRUPLAYS, "video_view"),
         _action(VIEWS, "bigint", "actions", "video_view"),
         _first_entry("outbound_ctr", RATE, "outbound_clicks_ctr"),
-        # Daily ratios are taken from the amounts as reported, before they are rounded to cents.
-        Field("reported_spend", as_number("spend")),
-        _unchecked(_action("reported_value", RAW_DECIMAL, "action_values", "purchase")),
     ),
 )
 
 ACCOUNT_REPORT = Report(
     name="account",
     raw=RAW_ACCOUNT,
-    key=ACCOUNT_KEY,
     fields=(
         Field("account_id", "coalesce(account_id, request_account_id)"),
         _date("date_start"),
         _date("date_stop"),
-        _decimal("frequency", RATE),
+        _decimal("frequency", RATE, "frequency"),
         _count("impressions"),
         _count("reach"),
     ),

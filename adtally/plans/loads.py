@@ -7,31 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.concurrency import side_by_side
-from adtally.files import Folder, scratch_folder, work_folder
+from adtally.files import scratch_folder, work_folder
 from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.plans import LAST_LANDED_DAY, RUN_TIME
 from adtally.sinks.table import grain_for
 from adtally.sources.landing import Landing
-from adtally.sources.tables import Tables
+from adtally.sources.tables import STORED, Tables
 from adtally.store.load import Load, load_landed
 from adtally.store.store import Store
 from adtally.store.views import offer_in_session
 
-EXPORTS = ("ad_days", "account_days", "summary")
 
-
-def grain_of(tables: Tables, *names: str) -> str:
-    """The partition grain for a table that will hold the rows of the named ones."""
-    return grain_for(sum(Folder(tables.spark, tables.path(name)).size() for name in names))
-
-
-def new_store(tables: Tables, roster: Roster | None = None, exports: Sequence[str] = EXPORTS) -> Store:
+def new_store(tables: Tables, roster: Roster | None = None, exports: Sequence[str] = STORED) -> Store:
     """A new store that has taken over the exported rows of the given tables."""
-    sources = {name: f"stored_{name}" for name in exports}
-    store = Store(tables.spark, work_folder(tables.spark, "store"), grain_of(tables, *sources.values()))
-    store.set_up(roster=roster, **{name: tables.read(source) for name, source in sources.items()})
+    store = Store(tables.spark, work_folder(tables.spark, "store"), grain_for(tables.size(*exports)))
+    store.set_up(**tables.stored(*exports), roster=roster)
     return store
 
 
@@ -47,7 +39,7 @@ def load_ad_days(spark: SparkSession, data_dir: str, strict: bool = False, run_t
     """Upsert the whole ad feed into the ad table, and return that table."""
     tables = Tables(spark, data_dir)
     roster = tables.roster()
-    store = new_store(tables, roster, ["ad_days"])
+    store = new_store(tables, roster, ["stored_ad_days"])
     Load(store, roster, strict=strict, run_time=run_time).ads(tables.read("ad_feed"))
     return store.ad_days()
 
@@ -57,7 +49,7 @@ def load_account_days(
 ) -> DataFrame:
     """Upsert the whole account feed into the account table, and return that table."""
     tables = Tables(spark, data_dir)
-    store = new_store(tables, exports=["account_days"])
+    store = new_store(tables, exports=["stored_account_days"])
     Load(store, strict=strict, run_time=run_time).accounts(tables.read("account_feed"))
     return store.account_days()
 
@@ -68,7 +60,7 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str, run_time: dateti
     The facts do not change, so they are read where they lie.
     """
     tables = Tables(spark, data_dir)
-    store = new_store(tables, exports=["summary"])
+    store = new_store(tables, exports=["stored_summary"])
     store.summarize(tables.ad_days(), tables.account_days(), run_time)
     return store.summary()
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.concurrency import side_by_side
 from adtally.files import scratch_folder, work_folder
 from adtally.operators.reports import AD_REPORT
-from adtally.plans.loads import grain_of, new_store
+from adtally.plans.loads import new_store
+from adtally.sinks.table import grain_for
 from adtally.sources.landing import Landing
 from adtally.sources.replay import DEFAULT_BATCHES, replay_feed, replay_pages
 from adtally.sources.tables import Tables
@@ -25,7 +26,7 @@ def _replay(job: StreamJob, tables: Tables, feeds: list[str], batches: int) -> N
 
 
 def _live_report(kind: type[LiveReport], tables: Tables, feeds: list[str], batches: int) -> DataFrame:
-    report = kind(tables.spark, work_folder(tables.spark, "live-report"), grain_of(tables, *feeds))
+    report = kind(tables.spark, work_folder(tables.spark, "live-report"), grain_for(tables.size(*feeds)))
     _replay(report, tables, feeds, batches)
     return report.result()
 
@@ -51,7 +52,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, batches: int = DEFAUL
 def stream_champion_status(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream the ad feed past the stored facts, log who gains or loses the status, and return the champions."""
     tables = Tables(spark, data_dir)
-    watch = ChampionWatch(spark, work_folder(spark, "champion-watch"), grain_of(tables, "stored_ad_days", "ad_feed"))
+    grain = grain_for(tables.size("stored_ad_days", "ad_feed"))
+    watch = ChampionWatch(spark, work_folder(spark, "champion-watch"), grain)
     watch.begin_with(tables.ad_days())
     _replay(watch, tables, ["ad_feed"], batches)
     return watch.champions()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import sys
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
 from http.client import HTTPException
+from time import sleep
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -125,14 +125,14 @@ def page_bodies(platform: Platform, request: ReportRequest, limit: RateLimit) ->
     """
     cursor, failures = None, 0
     while True:
-        time.sleep(limit.pause)
+        sleep(limit.pause)
         try:
             rows, cursor = platform.page(request, cursor)
         except PlatformError as error:
             if not error.is_passing or failures == limit.retries:
                 yield json.dumps({"error": {"code": error.code, "message": str(error)}})
                 return
-            time.sleep(max(error.retry_after, limit.first_backoff * 2**failures))
+            sleep(max(error.retry_after, limit.first_backoff * 2**failures))
             failures += 1
             continue
         failures = 0

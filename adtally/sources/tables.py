@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
+from adtally.files import Folder
 from adtally.functions.dates import with_month
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
@@ -18,6 +19,7 @@ SCHEMAS = {
     "stored_summary": schemas.SUMMARY,
     "creator_roster": schemas.ROSTER,
 }
+STORED = ("stored_ad_days", "stored_account_days", "stored_summary")
 
 
 class Tables:
@@ -35,6 +37,14 @@ class Tables:
         """A table as it was exported, read with its declared schema."""
         return self.spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(self.path(name))
 
+    def size(self, *names: str) -> int:
+        """The bytes in the named tables."""
+        return sum(Folder(self.spark, self.path(name)).size() for name in names)
+
+    def stored(self, *names: str) -> dict[str, DataFrame]:
+        """The named ones of :data:`STORED` (default all), as the arguments of a store's ``set_up``."""
+        return {name.removeprefix("stored_"): self.read(name) for name in names or STORED}
+
     def ad_days(self) -> DataFrame:
         """The stored ad facts, with their month key."""
         return with_month(self.read("stored_ad_days"))

@@ -112,7 +112,7 @@ class Load:
 
 def _count(screened: DataFrame) -> Intake:
     """Count the rows per date, with the rejected ones under null. The calendar bounds the result."""
-    days = screened.selectExpr("if(rejected IS NULL, date_start, NULL) AS day").groupBy("day").count()
+    days = screened.selectExpr("if(is_valid, date_start, NULL) AS day").groupBy("day").count()
     counts = dict(days.selectExpr("string(day)", "count").collect())
     invalid_rows = counts.pop(None, 0)
     return Intake(sum(counts.values()), invalid_rows, frozenset(counts))

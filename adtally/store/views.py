@@ -61,7 +61,8 @@ def offer_in_catalog(store: Store, database: str, rule: ChampionRule = CHAMPION)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{store.root}/catalog')}")
 
     def show(table: Table) -> None:
-        _register(table, f"{database}.{table.spec.name}")
+        register = _register_partitions if table.spec.dated_by else _register_whole
+        register(table, f"{database}.{table.spec.name}")
 
     for table in store.tables:
         show(table)
@@ -71,27 +72,34 @@ def offer_in_catalog(store: Store, database: str, rule: ChampionRule = CHAMPION)
     spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{DIVISION}")
 
 
-def _register(table: Table, name: str) -> None:
+def _register_whole(table: Table, name: str) -> None:
+    """Show an unpartitioned table as a view of its folder. Sessions would cache the location of a table."""
+    if folder := table.locations().get(""):
+        rows = f"SELECT * FROM parquet.`{folder.replace('`', '``')}`"
+    else:
+        columns = (f"cast(NULL AS {kind}) AS {column}" for column, kind in table.spec.schema.items())
+        rows = f"SELECT {', '.join(columns)} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
+
+def _register_partitions(table: Table, name: str) -> None:
     """Create the external table if need be, and relocate the partitions written since it was last told."""
     spark, version = table.spark, table.version()
     columns = ddl({column: kind for column, kind in table.spec.schema.items() if column not in POSITION})
-    partitioning = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
     empty = Folder(spark, f"{table.data.path}/empty")
     empty.create()
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
-        f"LOCATION {_quoted(empty.path)} TBLPROPERTIES ('{VERSION_PROPERTY}' = 0)"
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet
+            PARTITIONED BY ({", ".join(version.partition_by)})
+            LOCATION {_quoted(empty.path)} TBLPROPERTIES ('{VERSION_PROPERTY}' = 0)"""
     )
     registered = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{VERSION_PROPERTY}')").first().value)
     for partition, folder in table.locations(changed_since=registered).items():
-        which = ""
-        if partition:
-            values = (part.split("=") for part in partition.split("/"))
-            which = f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in values)})"
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {which} LOCATION {_quoted(folder)}")
+        values = (part.split("=") for part in partition.split("/"))
+        which = f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in values)})"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {which} LOCATION {_quoted(folder)}")
         spark.sql(f"ALTER TABLE {name} {which} SET LOCATION {_quoted(folder)}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = {version.number})")
-    spark.catalog.refreshTable(name)
 
 
 def _quoted(text: str) -> str:

@@ -100,8 +100,8 @@ class FetchVolume(LiveReport):
             *self.BLOCK,
             "1L AS delivered_rows",
             f"{bit} AS seen",
-            f"if(rejected IS NULL, 0L, {bit}) AS invalid",
-            "if(rejected IS NULL, date_start, NULL) AS oldest_date",
+            f"if(is_valid, 0L, {bit}) AS invalid",
+            "if(is_valid, date_start, NULL) AS oldest_date",
         )
 
     def fold(self, rows: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ import math
 import pkgutil
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from adtally import plans
+from adtally.files import Folder
 from adtally.schemas import ACTION_LIST, MONEY, RATE, Schema
 from adtally.sources.tables import SCHEMAS
 
@@ -118,6 +121,22 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_write(name: str) -> AbstractContextManager:
+    """Stop a job when the table or log of this name has all its new files but has not yet switched to them."""
+    publish = Folder.publish
+
+    def publish_or_stop(folder: Folder, draft: str, final: str) -> None:
+        if name in folder.path.split("/")[-2:]:
+            raise Stop(f"stopped before {name}")
+        publish(folder, draft, final)
+
+    return patch.object(Folder, "publish", publish_or_stop)
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
