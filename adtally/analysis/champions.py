@@ -6,21 +6,14 @@ champion *counts* go by ``ad_id`` alone. A rename in mid-month makes them disagr
 
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.champion import (
-    CHAMPION,
-    ChampionRule,
-    Threshold,
-    decimal_literal,
-    roas_exceeds,
-    spend_exceeds,
-)
+from adtally.functions.champion import CHAMPION, ChampionRule, roas_exceeds, spend_exceeds
 from adtally.functions.dates import in_month, month_key, month_number, next_month, or_today, with_month
+from adtally.functions.literals import Number, decimal_literal, exact
 from adtally.functions.ratios import EXACT_ROAS, named_ratios, ratio
 from adtally.functions.sums import money, sums
 from adtally.operators.rollups import ad_id_months, ad_months, daily_totals
@@ -53,10 +46,8 @@ def top_of_month(
     order = _best_first()
     best = of_month(ad_days, as_of, rule).orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy("month_year").orderBy(*order)).alias("place")
-    return best.select(
-        place, "ad_name", "campaign_name", "roas", "spend", "cpa", "hook_rate", "hold_rate", "cost_per_hook",
-        "outbound_ctr",
-    )
+    figures = ("roas", "spend", "cpa", "hook_rate", "hold_rate", "cost_per_hook", "outbound_ctr")
+    return best.select(place, "ad_name", "campaign_name", *figures)
 
 
 def top_per_account(ad_days: DataFrame, k: int = 10, rule: ChampionRule = CHAMPION) -> DataFrame:
@@ -160,10 +151,10 @@ def qualifying_days(ad_days: DataFrame, rule: ChampionRule = CHAMPION) -> DataFr
     )
 
 
-def near_misses(ad_days: DataFrame, margin: Threshold = "0.2", rule: ChampionRule = CHAMPION) -> DataFrame:
+def near_misses(ad_days: DataFrame, margin: Number = "0.2", rule: ChampionRule = CHAMPION) -> DataFrame:
     """Ads that are not champions but would be if both limits were lower by the fraction ``margin``."""
-    kept = 1 - Decimal(str(margin))
-    eased = ChampionRule(Decimal(str(rule.min_roas)) * kept, Decimal(str(rule.min_spend)) * kept)
+    kept = 1 - exact(margin)
+    eased = ChampionRule(exact(rule.min_roas) * kept, exact(rule.min_spend) * kept)
     lacks = f"""CASE WHEN {roas_exceeds(rule.min_roas)} THEN 'spend'
                      WHEN {spend_exceeds(rule.min_spend)} THEN 'roas'
                      ELSE 'both' END AS lacks"""
@@ -172,7 +163,7 @@ def near_misses(ad_days: DataFrame, margin: Threshold = "0.2", rule: ChampionRul
 
 
 def threshold_sweep(
-    ad_days: DataFrame, min_roas_values: Sequence[Threshold], min_spend_values: Sequence[Threshold]
+    ad_days: DataFrame, min_roas_values: Sequence[Number], min_spend_values: Sequence[Number]
 ) -> DataFrame:
     """Each month's champion count and share of spend under every pair of limits.
 

@@ -7,7 +7,7 @@ per calendar date, however large an ad or campaign is.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adtally.functions.champion import Threshold, decimal_literal
+from adtally.functions.literals import Number, decimal_literal
 from adtally.functions.ratios import ratio
 from adtally.functions.sums import cents, from_cents, money, sums
 from adtally.operators.rollups import daily_totals
@@ -74,7 +74,7 @@ def campaign_pacing(ad_days: DataFrame) -> DataFrame:
     )
 
 
-def spikes(ad_days: DataFrame, history_days: int = 14, min_dates: int = 7, factor: Threshold = 3) -> DataFrame:
+def spikes(ad_days: DataFrame, history_days: int = 14, min_dates: int = 7, factor: Number = 3) -> DataFrame:
     """Dates on which an ad spent more than ``factor`` times its median of the ``history_days`` before.
 
     Dates without rows are left out of the median, which needs at least ``min_dates`` values.

@@ -1,9 +1,11 @@
 """Audits of the loads themselves: were all pages delivered, all rows valid and all dates fetched?"""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import DEFAULT_DAYS_BACK, utc_date
+from adtally.functions.dates import DEFAULT_DAYS_BACK, or_today, utc_date
 from adtally.functions.sums import sums
 from adtally.operators.pages import with_outline
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
@@ -28,6 +30,12 @@ def page_completeness(pages: DataFrame) -> DataFrame:
     )
 
 
+def report_completeness(ad_pages: DataFrame, account_pages: DataFrame) -> DataFrame:
+    """:func:`page_completeness` of both reports, told apart by ``report``."""
+    ads = page_completeness(ad_pages).select(F.lit(AD_REPORT.name).alias("report"), "*")
+    return ads.union(page_completeness(account_pages).select(F.lit(ACCOUNT_REPORT.name), "*"))
+
+
 def outcomes(runs: DataFrame, raw_ads: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     """What each run that landed as feed rows delivered, and where a strict load would have stopped on it."""
     ads = (
@@ -96,3 +104,23 @@ def coverage_gaps(runs: DataFrame) -> DataFrame:
             "int(covered_again - run_day) AS gap_days",
         )
     )
+
+
+def backfills(runs: DataFrame, reports: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The ``days_back`` with which one run on ``as_of`` (default today) would close all of an account's gaps.
+
+    A run does not count as covering its dates if any of its ``reports``, as :func:`report_completeness`
+    gives them, is incomplete. Runs after ``as_of`` are ignored.
+    """
+    day = or_today(as_of)
+    sound = runs.where(utc_date("started_at") <= day).join(reports.where("NOT complete"), "run_id", "left_anti")
+    return (
+        coverage_gaps(sound)
+        .groupBy("request_account_id")
+        .agg(
+            F.expr("count(*) AS gaps"),
+            F.expr("sum(gap_days) AS missing_days"),
+            F.expr("min(gap_start) AS first_missing"),
+            F.expr(f"datediff(DATE'{day}', min(gap_start)) AS days_back"),
+        )
+    )

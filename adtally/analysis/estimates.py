@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.champion import Threshold, decimal_literal
+from adtally.functions.literals import Number, decimal_literal
 from adtally.functions.sums import money, sums
 from adtally.operators.rollups import ad_months, monthly_ratios
 
@@ -73,7 +73,7 @@ def ratio_quantiles(ad_days: DataFrame) -> DataFrame:
     )
 
 
-def heavy_accounts(ad_days: DataFrame, min_share: Threshold = "0.02", buckets: int = 256) -> DataFrame:
+def heavy_accounts(ad_days: DataFrame, min_share: Number = "0.02", buckets: int = 256) -> DataFrame:
     """The accounts with at least ``min_share`` of a month's positive spend.
 
     An account that has that share of the month also has it within any part of the month's accounts that

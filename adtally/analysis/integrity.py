@@ -1,33 +1,71 @@
 """Audits of the stored facts: what a load would change, and what the monthly sums get wrong."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.analysis.deliveries import with_run_window
-from adtally.functions.sums import money, sums
+from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow, fetch_lag
+from adtally.functions.sums import money, sums, sums_or_zero
 from adtally.operators.arrivals import KEY_HASH, latest, with_key_hash
+from adtally.operators.rollups import monthly_summary
 from adtally.operators.running import with_running_totals
-from adtally.schemas import ACCOUNT_KEY, AD_KEY, IDENTITY, MEASURES
+from adtally.schemas import ACCOUNT_KEY, AD_KEY, IDENTITY, MEASURES, MONEY, RATE, SUMMARY_MEASURES, Schema
+from adtally.workspace import checkpointed
 
 # Where the dashboard database's narrow columns end: rates have four digits before the point, money
-# has ten, and purchases are a 32-bit integer. Both bounds lie just outside the range.
-COLUMN_BOUNDS = {
-    **dict.fromkeys(("cvr", "roas", "hook_rate", "hold_rate", "outbound_ctr"), (-(10**4), 10**4)),
-    **dict.fromkeys(("spend", "purchase_value", "cpa", "cost_per_hook"), (-(10**10), 10**10)),
-    "purchases": (-(2**31) - 1, 2**31),
-}
-
-
-def overflows(ad_records: DataFrame) -> DataFrame:
-    """One row for each value of the daily ad records that lies outside :data:`COLUMN_BOUNDS`."""
-    too_large = {name: f"({name} <= {low} OR {name} >= {high})" for name, (low, high) in COLUMN_BOUNDS.items()}
-    amounts = (f"if({test}, cast({name} AS decimal(22,4)), NULL) AS {name}" for name, test in too_large.items())
-    offending = ad_records.selectExpr(*AD_KEY, *amounts)
-    pairs = ", ".join(f"'{name}', {name}" for name in COLUMN_BOUNDS)
-    listed = offending.selectExpr(*AD_KEY, f"stack({len(COLUMN_BOUNDS)}, {pairs}) AS (column_name, amount)")
+# has ten, and some counts are 32-bit integers. Both bounds lie just outside the range.
+TYPE_BOUNDS = {RATE: (-(10**4), 10**4), MONEY: (-(10**10), 10**10)}
+COUNT_BOUNDS = dict.fromkeys(("purchases", "total_purchases", "champion_ads_count"), (-(2**31) - 1, 2**31))
+
+# Wide enough for any figure that is compared or listed.
+FIGURE = "decimal(22,4)"
+
+
+def overflows(rows: DataFrame, schema: Schema, key: Sequence[str]) -> DataFrame:
+    """One row for each value in the columns of ``schema`` that the dashboard database could not hold."""
+    misfits = [
+        f"'{name}', if({name} <= {bounds[0]} OR {name} >= {bounds[1]}, cast({name} AS {FIGURE}), NULL)"
+        for name, kind in schema.items()
+        if (bounds := COUNT_BOUNDS.get(name) or TYPE_BOUNDS.get(kind))
+    ]
+    listed = rows.selectExpr(*key, f"stack({len(misfits)}, {', '.join(misfits)}) AS (column_name, amount)")
     return listed.where("amount IS NOT NULL")
 
 
+def stale_figures(ad_days: DataFrame, account_days: DataFrame, summary: DataFrame) -> DataFrame:
+    """A dry run of the refresh: each dashboard figure that the summary has wrong or lacks."""
+    figures = ", ".join(SUMMARY_MEASURES)
+    fresh = monthly_summary(ad_days, account_days).selectExpr("month_year", f"struct({figures}) AS new")
+    stored = summary.selectExpr("month_year", f"struct({figures}) AS old")
+    pairs = (f"'{name}', cast(old.{name} AS {FIGURE}), cast(new.{name} AS {FIGURE})" for name in SUMMARY_MEASURES)
+    compared = fresh.join(stored, "month_year", "left").selectExpr(
+        "month_year",
+        f"stack({len(SUMMARY_MEASURES)}, {', '.join(pairs)}) AS (measure, stored, fresh)",
+        "old IS NULL AS month_missing",
+    )
+    return compared.where("NOT stored <=> fresh")
+
+
+def unsettled(ad_days: DataFrame, as_of: date | None = None, settle_days: int = DEFAULT_DAYS_BACK) -> DataFrame:
+    """Each account's dates whose stored ad rows are frozen before their late purchases came in.
+
+    These rows were last fetched fewer than ``settle_days`` days after their date, and by ``as_of``
+    (default today) a lookback of that length no longer reaches them. ``partial_days`` were even fetched
+    before their day was over. Only a backfill can complete them.
+    """
+    out_of_reach = ad_days.where(f"date_start < DATE'{DateWindow.lookback(settle_days, as_of).first}'")
+    early = out_of_reach.withColumn("lag", fetch_lag()).where(f"lag < {settle_days:d}")
+    return early.groupBy(*ACCOUNT_KEY).agg(
+        F.expr("count(*) AS ad_days"),
+        F.expr("count_if(lag <= 0) AS partial_days"),
+        F.expr("min(lag) AS shortest_lag"),
+        *sums_or_zero("spend", "purchase_value"),
+    )
+
+
 def merge_effects(ad_rows: DataFrame, ad_days: DataFrame) -> DataFrame:
     """A dry run of the ad upsert: what it would do to each incoming ad-day, and how the money would move."""
     content = ", ".join([*IDENTITY, "ad_created_time", *MEASURES, "outbound_ctr"])
@@ -54,28 +92,32 @@ def overlaps(ad_days: DataFrame) -> DataFrame:
     at those two points give its overlaps. Only ads that have a period of several days are looked at.
     """
     candidates = ad_days.where("date_stop > date_start").select("ad_id").distinct()
-    edges = (
-        ad_days.where("date_stop >= date_start")
-        .join(candidates, "ad_id", "left_semi")
-        .selectExpr(
-            *AD_KEY, "spend", "stack(2, unix_date(date_start), true, unix_date(date_stop) + 1, false) AS (day, opens)"
-        )
+    periods = ad_days.where("date_stop >= date_start").join(candidates, "ad_id", "left_semi")
+    edges = checkpointed(periods.select(*AD_KEY, "spend")).selectExpr(
+        "*", "stack(2, unix_date(date_start), true, unix_date(date_stop) + 1, false) AS (day, opens)"
     )
     # A period that closes on the day another opens does not meet it, so closings sort first.
-    timeline = Window.partitionBy("ad_id").orderBy("day", "opens")
-    earlier_edges = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    counted = edges.withColumns(
-        {
-            "opened": F.expr("count_if(opens)").over(timeline),
-            "closed": F.expr("count_if(NOT opens)").over(timeline),
-            "next_day": F.lead("day").over(timeline),
-        }
-    ).withColumn("crowded_days", F.expr("sum(if(opened - closed > 1, next_day - day, 0))").over(earlier_edges))
+    point = ["ad_id", "day", "opens"]
+    in_order = Window.partitionBy("ad_id").orderBy("day", "opens")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    timeline = (
+        edges.groupBy(*point)
+        .count()
+        .withColumns(
+            {
+                "opened": F.expr("sum(if(opens, count, 0))").over(in_order),
+                "closed": F.expr("sum(if(opens, 0, count))").over(in_order),
+                "next_day": F.lead("day").over(in_order),
+            }
+        )
+        .withColumn("days_shared", F.expr("sum(if(opened - closed > 1, next_day - day, 0))").over(earlier))
+    )
     return (
-        counted.groupBy(*AD_KEY)
+        edges.join(timeline, point)
+        .groupBy(*AD_KEY)
         .agg(
             F.expr("sum(if(opens, -closed, opened)) - 1 AS other_rows"),
-            F.expr("sum(if(opens, -crowded_days, crowded_days)) AS shared_days"),
+            F.expr("sum(if(opens, -days_shared, days_shared)) AS shared_days"),
             F.expr("max(spend) AS spend"),
         )
         .where("other_rows > 0")

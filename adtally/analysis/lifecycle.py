@@ -3,41 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
 from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.functions.dates import month_key, month_number
 from adtally.functions.ratios import named_ratios, ratio
 from adtally.functions.sums import sums, sums_or_zero
+from adtally.operators.changes import CROWDED_ROWS, crowded_ids, with_changes
 from adtally.operators.components import connected_components
-from adtally.schemas import IDENTITY, VIEWS
+from adtally.schemas import AD_KEY, IDENTITY, PERIOD, VIEWS
+from adtally.workspace import checkpointed
 
 PLACEMENT = tuple(name for name in IDENTITY if name != "ad_id")
 
 
-def name_history(ad_days: DataFrame) -> DataFrame:
+def name_history(ad_days: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """The successive versions of each ad's names and placement, with the dates they were in force.
 
-    The facts hold one row per ad and period, so the calendar bounds each ad's window.
+    Going back to an earlier name starts a new version; dates without rows do not.
     """
-    in_order = Window.partitionBy("ad_id").orderBy("date_start", "date_stop")
-    whole_ad = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placement = F.struct(*PLACEMENT)
-    openings = ad_days.withColumns(
-        {
-            "row_no": F.row_number().over(in_order),
-            "all_rows": F.count("*").over(whole_ad),
-            "unchanged": placement.eqNullSafe(F.lag(placement).over(in_order)),
-        }
-    ).where("NOT unchanged")
-    next_opening = F.coalesce(F.lead("row_no").over(in_order), F.expr("all_rows + 1"))
-    return openings.select(
+    rows = ad_days.select(*AD_KEY, "id", F.struct(*PLACEMENT).alias("state"))
+    compared = with_changes(rows, ["ad_id"], [*PERIOD, "id"], crowded_ids(ad_days, "ad_id", crowded_rows))
+    # The row that opens a version also closes the one before it.
+    roles = compared.selectExpr("*", "explode(if(state != previous, array(false, true), array(false))) AS closes")
+    versions = roles.groupBy(
         "ad_id",
-        F.row_number().over(in_order).alias("version_no"),
-        *PLACEMENT,
-        F.expr("date_start AS valid_from"),
-        F.lead("date_start").over(in_order).alias("valid_to"),
-        (next_opening - F.col("row_no")).alias("row_count"),
+        F.expr("int(if(closes, changes, changes + 1)) AS version_no"),
+        F.expr("if(closes, previous, state) AS placement"),
+    ).agg(
+        F.expr("min(date_start) AS valid_from"),
+        F.expr("min(if(closes, date_start, NULL)) AS valid_to"),
+        F.expr("count_if(NOT closes) AS row_count"),
     )
+    return versions.select("ad_id", "version_no", "placement.*", "valid_from", "valid_to", "row_count")
 
 
 def fatigue_by_age(ad_days: DataFrame) -> DataFrame:

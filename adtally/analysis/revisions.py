@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
 from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.functions.dates import fetch_lag, utc_date, with_month
 from adtally.functions.sums import money, sums
-from adtally.operators.arrivals import KEY_HASH, latest, with_key_hash, without_copies
+from adtally.operators.arrivals import KEY_HASH, latest, with_key_hash
+from adtally.operators.changes import CROWDED_ROWS, crowded_ids, with_changes
 from adtally.operators.reports import AD_REPORT
 from adtally.schemas import AD_KEY, ARRIVAL, MEASURES, MONEY
 
@@ -22,74 +22,27 @@ DELTAS = {
 }
 OUTCOMES = ("spend", "purchases", "purchase_value")
 
-# An ad with more raw rows than this is too large to be put in order by one task.
-CROWDED_AD_ROWS = 100_000
 
-
-def restatements(raw_ads: DataFrame, crowded_rows: int = CROWDED_AD_ROWS) -> DataFrame:
-    """Every arrival whose figures differ from the arrival before it, numbered per ad-day, with the changes.
-
-    An ad-day normally has a handful of arrivals, which one window puts in order. A count over the id
-    column finds the ads for which that is not so, and their histories are spread over many tasks.
-    """
+def restatements(raw_ads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Every arrival whose figures differ from the arrival before it, numbered per ad-day, with the changes."""
+    history = [KEY_HASH, *AD_KEY]
     arrivals = with_key_hash(AD_REPORT.valid_rows(raw_ads), AD_KEY).select(
-        KEY_HASH, *AD_KEY, *ARRIVAL, F.struct(*DELTAS).alias("figures")
+        *history, *ARRIVAL, F.struct(*DELTAS).alias("state")
     )
-    crowded = raw_ads.groupBy("ad_id").count().where(f"ad_id IS NOT NULL AND count > {crowded_rows:d}")
-    if crowded.isEmpty():
-        compared = _compare(arrivals, [KEY_HASH, *AD_KEY])
-    else:
-        usual = _compare(arrivals.join(crowded, "ad_id", "left_anti"), [KEY_HASH, *AD_KEY])
-        compared = usual.unionByName(_compare_in_slices(arrivals.join(crowded, "ad_id", "left_semi")))
-    return compared.where("figures != previous").select(
+    compared = with_changes(arrivals, history, list(ARRIVAL), crowded_ids(raw_ads, "ad_id", crowded_rows))
+    return compared.where("state != previous").select(
         *AD_KEY,
-        F.expr("int(revision) AS revision"),
+        F.expr("int(changes) AS revision"),
         "run_id",
         "fetched_at",
         fetch_lag().alias("lag_days"),
         *(
-            F.expr(f"cast(figures.{name} - previous.{name} AS {MEASURES[name]}) AS {delta}")
+            F.expr(f"cast(state.{name} - previous.{name} AS {MEASURES[name]}) AS {delta}")
             for name, delta in DELTAS.items()
         ),
     )
 
 
-def _compare(arrivals: DataFrame, history: Sequence[str]) -> DataFrame:
-    """Add the ``previous`` figures and the running count of changes within each history."""
-    in_order = Window.partitionBy(*history).orderBy(*ARRIVAL)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    paired = arrivals.withColumn("previous", F.lag("figures").over(in_order))
-    return paired.withColumn("revision", F.expr("count_if(figures != previous)").over(so_far))
-
-
-def _compare_in_slices(arrivals: DataFrame) -> DataFrame:
-    """:func:`_compare` for histories of any length.
-
-    The arrivals are cut into even, consecutive slices and compared within each. One row per history and
-    slice then tells the next slice which figures and how many changes came before it. The checkpoint
-    fixes the slices, whose bounds come from a sample.
-    """
-    ranges = without_copies(arrivals).repartitionByRange(KEY_HASH, *AD_KEY, *ARRIVAL)
-    part = [*AD_KEY, "slice"]
-    inside = _compare(checkpointed(ranges.withColumn("slice", F.spark_partition_id())), part)
-
-    arrival = F.struct(*ARRIVAL)
-    slices = Window.partitionBy(*AD_KEY).orderBy("slice")
-    changes = F.expr("sum(inner_changes + if(opening != carried, 1, 0))").over(slices)
-    seams = (
-        inside.groupBy(*part)
-        .agg(
-            F.min_by("figures", arrival).alias("opening"),
-            F.max_by("figures", arrival).alias("closing"),
-            F.expr("max(revision) AS inner_changes"),
-        )
-        .withColumn("carried", F.lag("closing").over(slices))
-        .select(*part, "carried", (changes - F.col("inner_changes")).alias("earlier_changes"))
-    )
-    stitched = {"previous": F.expr("nvl(previous, carried)"), "revision": F.expr("revision + earlier_changes")}
-    return inside.join(seams, part).withColumns(stitched).drop("slice", "carried", "earlier_changes")
-
-
 def lookback_losses(ad_rows: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
     """What a load would miss if it stopped re-reading a day after each of the given numbers of days.
 

@@ -1,15 +1,10 @@
-"""Folders on the cluster's shared file system, and the working folders that jobs keep there."""
+"""Folders on the cluster's shared file system."""
 
-from __future__ import annotations
-
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -64,46 +59,12 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="adtally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder below the shared one, for output that outlives the job."""
-    return f"{shared_folder(spark)}/adtally/{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new, uniquely named folder for intermediate files, and remove that folder afterwards."""
-    made = Folder(spark, work_folder(spark, "scratch"))
-    made.create()
-    try:
-        yield made.path
-    finally:
-        made._system.delete(made._at(""), True)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they survive lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several jobs read them. Lost blocks are simply recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new, randomly named folder in this one, and afterwards remove that new folder alone."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._at(name), True)

@@ -6,21 +6,16 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Threshold = Decimal | int | float | str
+from adtally.functions.literals import Number, decimal_literal
 
 
-def decimal_literal(number: Threshold) -> str:
-    """A number as an exact SQL literal; floats are taken as they are written."""
-    return f"{Decimal(str(number)):f}BD"
-
-
-def roas_exceeds(limit: Threshold) -> str:
+def roas_exceeds(limit: Number) -> str:
     """SQL that is true if ``purchase_value / spend`` exceeds the limit. It multiplies, so it is exact."""
     break_even = f"spend * {decimal_literal(limit)}"
     return f"(spend > 0 AND purchase_value > {break_even} OR spend < 0 AND purchase_value < {break_even})"
 
 
-def spend_exceeds(limit: Threshold) -> str:
+def spend_exceeds(limit: Number) -> str:
     """SQL that is true if ``spend`` exceeds the limit."""
     return f"(spend > {decimal_literal(limit)})"
 
@@ -29,8 +24,8 @@ def spend_exceeds(limit: Threshold) -> str:
 class ChampionRule:
     """A champion's return and spend both lie strictly above these limits, before any rounding."""
 
-    min_roas: Threshold = Decimal("5.5")
-    min_spend: Threshold = Decimal("1000")
+    min_roas: Number = Decimal("5.5")
+    min_spend: Number = Decimal("1000")
 
     @property
     def sql(self) -> str:

@@ -21,9 +21,14 @@ def or_today(day: date | None) -> date:
     return day or utc_now().date()
 
 
+def month_key_sql(day: str = "date_start") -> str:
+    """SQL for a date's month, written YYYY-MM."""
+    return f"substring(cast({day} AS string), 1, 7)"
+
+
 def month_key(day: str = "date_start") -> Column:
     """A date's month, written YYYY-MM."""
-    return F.expr(f"substring(cast({day} AS string), 1, 7)")
+    return F.expr(month_key_sql(day))
 
 
 def with_month(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,19 @@
 """Budget proposals that move each account's spend toward the campaigns that earn most."""
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
-from adtally.functions.champion import Threshold, decimal_literal
 from adtally.functions.dates import in_month, or_today
+from adtally.functions.literals import Number, decimal_literal, exact
 from adtally.functions.sums import sums
 from adtally.operators.running import magnitude_band, with_running_totals
+from adtally.workspace import checkpointed
 
 
 def reallocate(
-    ad_days: DataFrame, as_of: date | None = None, lower: Threshold = "0.5", upper: Threshold = "2"
+    ad_days: DataFrame, as_of: date | None = None, lower: Number = "0.5", upper: Number = "2"
 ) -> DataFrame:
     """Share out each account's spend in the month of ``as_of`` in proportion to its campaigns' revenue.
 
@@ -23,7 +22,7 @@ def reallocate(
     wherever a campaign leaves its floor or meets its ceiling. Running totals over the bends find the
     piece on which they equal the account's spend, so the factor is solved for, not searched.
     """
-    if not 0 < Decimal(str(lower)) <= 1 <= Decimal(str(upper)):
+    if not 0 < exact(lower) <= 1 <= exact(upper):
         raise ValueError(f"the limits must satisfy 0 < lower <= 1 <= upper, got {lower} and {upper}")
     floor, ceiling = (f"cast(spend * {decimal_literal(limit)} AS decimal(24,6))" for limit in (lower, upper))
     campaigns = checkpointed(

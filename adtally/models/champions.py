@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
 from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.functions.sums import money, sums
+from adtally.workspace import checkpointed
 
 PACE_DAYS = 3
 DAYS_PER_MONTH = 30

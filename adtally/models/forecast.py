@@ -6,10 +6,10 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
 from adtally.functions.dates import DateWindow, or_today
 from adtally.functions.sums import money, sums_or_zero
 from adtally.operators.rollups import daily_totals
+from adtally.workspace import checkpointed
 
 HISTORY_DAYS = 28
 ACTIVE_DAYS = 7

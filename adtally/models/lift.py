@@ -13,9 +13,9 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
 from adtally.functions.sums import sums, sums_or_zero
 from adtally.operators.creators import Roster
+from adtally.workspace import checkpointed
 
 # Up to this many creators, their normal equations (8 MB at most) are solved in one step.
 DIRECT_CREATORS = 1000
@@ -121,9 +121,11 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         pulls = design.join(moves, "cell").groupBy("term").agg(F.expr("sum(units * share * move) AS pull"))
         state = checkpointed(state.join(pulls, "term").withColumn("pull", F.col("pull") + F.col("direction") * penalty))
         step = error / total(state, "direction * pull")
-        state = state.withColumns(
-            {"effect": F.col("effect") + F.col("direction") * step, "residual": F.col("residual") - F.col("pull") * step}
-        ).drop("pull")
+        state = (
+            state.withColumn("effect", F.col("effect") + F.col("direction") * step)
+            .withColumn("residual", F.col("residual") - F.col("pull") * step)
+            .drop("pull")
+        )
         last_error, error = error, total(state, "residual * residual / diagonal")
         momentum = error / last_error
     return state.where("term.is_creator").selectExpr("term.name AS creator", "effect")

@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
 from adtally.functions.dates import fetch_lag
 from adtally.operators.arrivals import KEY_HASH, with_key_hash
 from adtally.schemas import AD_KEY, ARRIVAL
+from adtally.workspace import checkpointed
 
 # The early figures that revenue can be scaled up from, best first, each with the factor that it gets
 # when there is nothing to learn from.

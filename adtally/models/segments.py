@@ -8,11 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.concurrency import side_by_side
-from adtally.files import cached, checkpointed
 from adtally.functions.ratios import named_ratios
 from adtally.functions.sums import sums_or_zero
 from adtally.schemas import THRUPLAYS, VIEWS
+from adtally.workspace import cached, checkpointed, side_by_side
 
 FEATURES = ("cvr", "view_rate", "completion_rate")
 

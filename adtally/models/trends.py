@@ -42,8 +42,9 @@ def click_rate_trends(ad_days: DataFrame, min_dates: int = 14) -> DataFrame:
         .withColumn("x", F.datediff("date_start", F.min("date_start").over(whole_ad)))
     )
     # Centring before the sums of products keeps them accurate when the weights differ by orders of magnitude.
+    weights = F.sum("weight").over(whole_ad)
     centred = days.withColumns(
-        {f"mean_{axis}": F.expr(f"sum(weight * {axis})").over(whole_ad) / F.sum("weight").over(whole_ad) for axis in "xy"}
+        {f"mean_{axis}": F.expr(f"sum(weight * {axis})").over(whole_ad) / weights for axis in ("x", "y")}
     )
     slope = "try_divide(sum(weight * (x - mean_x) * (y - mean_y)), sum(weight * (x - mean_x) * (x - mean_x)))"
     return (

@@ -8,7 +8,7 @@ the length of its chains. Edges always point from a ``node`` to a smaller ``root
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.files import checkpointed
+from adtally.workspace import checkpointed
 
 
 def _smallest_roots(edges: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Queries that audit the loads, the stored facts and the platform's revisions."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analysis import deliveries, integrity, revisions
 from adtally.operators.records import ad_records
+from adtally.plans import LAST_LANDED_DAY, LAST_STORED_DAY
+from adtally.schemas import AD_KEY, AD_RECORD
 from adtally.sources.tables import Tables
 
 
@@ -25,9 +28,27 @@ def run_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.coverage_gaps(Tables(spark, data_dir).read("load_runs"))
 
 
+def backfill_plan(spark: SparkSession, data_dir: str, as_of: date | None = LAST_LANDED_DAY) -> DataFrame:
+    """For each account with gaps or broken reports, the lookback of one run that would repair them all."""
+    tables = Tables(spark, data_dir)
+    reports = deliveries.report_completeness(tables.read("ad_pages"), tables.read("account_pages"))
+    return deliveries.backfills(tables.read("load_runs"), reports, as_of)
+
+
 def column_overflow_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming values that would not fit the dashboard database's narrow columns."""
-    return integrity.overflows(ad_records(Tables(spark, data_dir).ad_rows()))
+    return integrity.overflows(ad_records(Tables(spark, data_dir).ad_rows()), AD_RECORD, AD_KEY)
+
+
+def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard figures that a refresh would change, with their stored and fresh values."""
+    tables = Tables(spark, data_dir)
+    return integrity.stale_figures(tables.ad_days(), tables.account_days(), tables.read("stored_summary"))
+
+
+def unsettled_ad_days(spark: SparkSession, data_dir: str, as_of: date | None = LAST_STORED_DAY) -> DataFrame:
+    """The account-days whose ad rows left the lookback before their late purchases were fetched."""
+    return integrity.unsettled(Tables(spark, data_dir).ad_days(), as_of)
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:

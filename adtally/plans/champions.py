@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analysis import champions
-from adtally.functions.champion import CHAMPION, ChampionRule, Threshold
+from adtally.functions.champion import CHAMPION, ChampionRule
+from adtally.functions.literals import Number
 from adtally.plans import LAST_STORED_DAY
 from adtally.sources.tables import Tables
 from adtally.store.views import create_champion_view
@@ -15,8 +16,8 @@ from adtally.store.views import create_champion_view
 def champion_ads(
     spark: SparkSession,
     data_dir: str,
-    min_roas: Threshold = CHAMPION.min_roas,
-    min_spend: Threshold = CHAMPION.min_spend,
+    min_roas: Number = CHAMPION.min_roas,
+    min_spend: Number = CHAMPION.min_spend,
 ) -> DataFrame:
     """Each month's champions with their totals and ratios. SQL users find them in the view ``champion_ads``."""
     tables, rule = Tables(spark, data_dir), ChampionRule(min_roas, min_spend)
@@ -61,7 +62,7 @@ def champion_qualifying_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return champions.qualifying_days(Tables(spark, data_dir).ad_days())
 
 
-def near_champions(spark: SparkSession, data_dir: str, margin: Threshold = "0.2") -> DataFrame:
+def near_champions(spark: SparkSession, data_dir: str, margin: Number = "0.2") -> DataFrame:
     """The ads that missed the champion limits by less than ``margin``, and what they lacked."""
     return champions.near_misses(Tables(spark, data_dir).ad_days(), margin)
 
@@ -69,8 +70,8 @@ def near_champions(spark: SparkSession, data_dir: str, margin: Threshold = "0.2"
 def champion_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
-    min_roas_values: Sequence[Threshold] = ("3.5", "4.5", "5.5", "6.5", "7.5"),
-    min_spend_values: Sequence[Threshold] = (500, 1000, 2000, 5000),
+    min_roas_values: Sequence[Number] = ("3.5", "4.5", "5.5", "6.5", "7.5"),
+    min_spend_values: Sequence[Number] = (500, 1000, 2000, 5000),
 ) -> DataFrame:
     """Each month's champion count and share of spend under other limits."""
     return champions.threshold_sweep(Tables(spark, data_dir).ad_days(), min_roas_values, min_spend_values)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.files import work_folder
 from adtally.functions.dates import DateWindow
 from adtally.operators.arrivals import without_copies
 from adtally.operators.records import account_records, ad_records, derive_reported
@@ -11,6 +10,7 @@ from adtally.schemas import ACCOUNT_RECORD, AD_RECORD, DAILY_RATIOS, MEASURES, P
 from adtally.sinks.quarantine import Quarantine
 from adtally.sources.landing import Landing
 from adtally.sources.tables import Tables
+from adtally.workspace import work_folder
 
 
 def _scan(tables: Tables, report: Report, account: str | None, window: DateWindow | None) -> DataFrame:

@@ -6,8 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.concurrency import side_by_side
-from adtally.files import scratch_folder, work_folder
 from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
@@ -18,6 +16,7 @@ from adtally.sources.tables import STORED, Tables
 from adtally.store.load import Load, load_landed
 from adtally.store.store import Store
 from adtally.store.views import offer_in_session
+from adtally.workspace import scratch_folder, side_by_side, work_folder
 
 
 def new_store(tables: Tables, roster: Roster | None = None, exports: Sequence[str] = STORED) -> Store:
@@ -113,7 +112,8 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str, run_time: da
     tables = Tables(spark, data_dir)
     store = new_store(tables)
     intake = Load(store, run_time=run_time).run(tables.read("ad_feed"), tables.read("account_feed"), incremental=True)
-    return store.summary().drop("id", "updated_at").withColumn("refreshed", F.col("month_year").isin(intake.months))
+    refreshed = F.col("month_year").isin(store.ad_table.months().intersection(intake.months))
+    return store.summary().drop("id", "updated_at").withColumn("refreshed", refreshed)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -5,11 +5,11 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.files import work_folder
 from adtally.operators.records import with_derived_columns
 from adtally.sinks.database import Database
 from adtally.sources.tables import Tables
 from adtally.store.publish import publish
+from adtally.workspace import work_folder
 
 
 def _database_file(spark: SparkSession) -> Database:
@@ -24,7 +24,7 @@ def _database_file(spark: SparkSession) -> Database:
 def publish_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Upsert both fact tables and the summary into ``database``, by default a new SQLite file.
 
-    Returns one row per table: the rows and batches sent, and the rows that the database then holds.
+    Returns one row per table and month: the rows sent, and the rows that the database then holds.
     """
     tables = Tables(spark, data_dir)
     ad_days = with_derived_columns(tables.read("stored_ad_days"))

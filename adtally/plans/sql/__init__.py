@@ -2,7 +2,7 @@
 
 Each file holds one statement over views named like the exported tables. A line ``-- uses: a, b`` makes
 the statements of other files available under their names, and ``a=c`` puts file ``c`` in the place of
-``a``, also for the files used after it.
+``a``, also for the files used after it. Steps that several queries share lie in ``parts``.
 """
 
 import re
@@ -13,7 +13,8 @@ USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def _read(name: str, parts: dict[str, str]) -> str:
     """A file's text, after adding everything it uses to ``parts``."""
-    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    query, shared = files(__name__) / f"{name}.sql", files(__name__) / "parts" / f"{name}.sql"
+    text = (query if query.is_file() else shared).read_text(encoding="utf-8")
     for line in USES.findall(text):
         for use in line.split(", "):
             part, _, replacement = use.partition("=")

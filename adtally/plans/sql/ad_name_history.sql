@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, placement IS DISTINCT FROM lag(placement) OVER (PARTITION BY ad_id ORDER BY date_start, date_stop) AS opens
+    SELECT *,
+        placement IS DISTINCT FROM lag(placement) OVER (PARTITION BY ad_id ORDER BY date_start, date_stop) AS opens
     FROM (
         SELECT *, [ad_name, adset_id, adset_name, campaign_id, campaign_name, account_id] AS placement
         FROM stored_ad_days

@@ -4,8 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.concurrency import side_by_side
-from adtally.files import scratch_folder, work_folder
 from adtally.operators.reports import AD_REPORT
 from adtally.plans.loads import new_store
 from adtally.sinks.table import grain_for
@@ -17,6 +15,7 @@ from adtally.streaming.job import LiveReport, StreamJob
 from adtally.streaming.live_reports import CampaignSpend, FeedReconciliation, FetchVolume
 from adtally.streaming.page_archive import PageArchiver
 from adtally.streaming.restatements import StoreUpdater
+from adtally.workspace import scratch_folder, side_by_side, work_folder
 
 
 def _replay(job: StreamJob, tables: Tables, feeds: list[str], batches: int) -> None:

@@ -115,12 +115,16 @@ class Table:
         changed = sorted(self.version().writes.items() - earlier.items())
         return {partition: self._location(write, partition) for partition, write in changed}
 
+    def months(self) -> set[str]:
+        """The months in which a dated table has rows."""
+        return set(map(_month_of, self.version().writes))
+
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given months of it. Later writes do not affect the frame."""
         writes = self.version().writes
         if months is not None:
-            wanted = {f"month_year={month}" for month in months}
-            writes = {partition: write for partition, write in writes.items() if partition.split("/")[0] in wanted}
+            wanted = set(months)
+            writes = {partition: write for partition, write in writes.items() if _month_of(partition) in wanted}
         return self._read(writes)
 
     def read_around(self, days: Iterable[str]) -> DataFrame:
@@ -230,6 +234,10 @@ class Table:
             listener(self)
 
 
+def _month_of(partition: str) -> str:
+    return partition.split("/")[0].removeprefix("month_year=")
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

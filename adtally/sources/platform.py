@@ -20,7 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analysis.deliveries import page_completeness
 from adtally.functions.dates import DEFAULT_DAYS_BACK, utc_date
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.schemas import PAGE, ddl
@@ -169,12 +168,3 @@ def fetch_reports(runs: DataFrame, platform: Platform, landing: Landing, limit:
     for report in (AD_REPORT, ACCOUNT_REPORT):
         fetch = partial(_fetch_runs, platform, limit, report.name, tuple(report.raw))
         landing.land(report, requests.mapInArrow(fetch, ddl(PAGE)))
-
-
-def fetch_receipts(landing: Landing) -> DataFrame:
-    """For each landed ``report`` and run, its pages and rows, and whether it is complete."""
-    ads, accounts = (
-        page_completeness(landing.pages(report)).select(F.lit(report.name).alias("report"), "*")
-        for report in (AD_REPORT, ACCOUNT_REPORT)
-    )
-    return ads.union(accounts)

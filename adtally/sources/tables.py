@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
 from adtally.files import Folder
-from adtally.functions.dates import with_month
+from adtally.functions.dates import month_key_sql, with_month
+from adtally.functions.literals import parquet_files
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 
@@ -51,8 +52,8 @@ class Tables:
 
     def live_ad_days(self) -> str:
         """:meth:`ad_days` as a subquery for views, which looks at the table's files anew on each use."""
-        files = self.path("stored_ad_days").replace("`", "``")
-        return f"(SELECT *, substring(string(date_start), 1, 7) AS month_year FROM parquet.`{files}`)"
+        files = parquet_files(self.path("stored_ad_days"))
+        return f"(SELECT *, {month_key_sql()} AS month_year FROM {files})"
 
     def account_days(self) -> DataFrame:
         """The stored account facts, with their month key."""

@@ -12,8 +12,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from adtally.concurrency import side_by_side
-from adtally.files import cached
 from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow, utc_now
 from adtally.functions.parsing import as_date
 from adtally.operators.creators import Roster
@@ -23,6 +21,7 @@ from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT, Report, accepte
 from adtally.sinks.quarantine import refuse_invalid
 from adtally.sources.landing import Landing
 from adtally.store.store import Store
+from adtally.workspace import cached, side_by_side
 
 logger = logging.getLogger(__name__)
 

@@ -1,18 +1,31 @@
 """Publish the store's three tables to the dashboard database."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.sinks.database import Database
+from adtally.sinks.table import TableSpec
 from adtally.store.store import ACCOUNT_TABLE, AD_TABLE, SUMMARY_TABLE
 
-RECEIPT = "table_name string, rows_sent bigint, batches bigint, rows_in_database bigint"
+logger = logging.getLogger(__name__)
 
 
 def publish(database: Database, ad_days: DataFrame, account_days: DataFrame, summary: DataFrame) -> DataFrame:
-    """Upsert the facts and then the summary, so that it never runs ahead of them. Returns a receipt per table."""
-    receipts = []
-    for spec, rows in ((AD_TABLE, ad_days), (ACCOUNT_TABLE, account_days), (SUMMARY_TABLE, summary)):
-        sent = database.upsert(rows, spec.name, spec.key)
-        [(held,)] = database.execute(f"SELECT count(*) FROM {spec.name}")
-        receipts.append((spec.name, sent.rows, sent.batches, held))
-    return summary.sparkSession.createDataFrame(receipts, RECEIPT)
+    """Upsert the facts and then the summary, so that it never runs ahead of them.
+
+    Returns a receipt: for each table and month, the rows sent and the rows that the database now holds.
+    """
+    tables = ((AD_TABLE, ad_days), (ACCOUNT_TABLE, account_days), (SUMMARY_TABLE, summary))
+    return reduce(DataFrame.union, [_publish_table(database, spec, rows) for spec, rows in tables])
+
+
+def _publish_table(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    sent = database.upsert(rows, spec.name, spec.key)
+    logger.info("%s: sent %d rows in %d batches", spec.name, sent.rows, sent.batches)
+    held = database.execute(f"SELECT month_year, count(*) FROM {spec.name} GROUP BY month_year")
+    counted = rows.groupBy("month_year").agg(F.expr("count(*) AS rows_sent"))
+    read_back = rows.sparkSession.createDataFrame(held, "month_year string, rows_in_database bigint")
+    return counted.join(read_back, "month_year", "left").select(F.lit(spec.name).alias("table_name"), "*")

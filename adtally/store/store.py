@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.concurrency import side_by_side
 from adtally.functions.dates import or_today
 from adtally.operators.creators import Roster
 from adtally.operators.records import with_derived_columns
@@ -14,6 +13,7 @@ from adtally.operators.rollups import monthly_summary
 from adtally.schemas import ACCOUNT_DAY, ACCOUNT_KEY, AD_DAY, AD_KEY, ARRIVAL, MEASURES, MONEY, POSITION, SUMMARY
 from adtally.sinks.quarantine import Quarantine
 from adtally.sinks.table import Table, TableSpec
+from adtally.workspace import side_by_side
 
 AUDIT_DEFAULTS = {"id": "uuid()", "created_at": "now()", "updated_at": "now()"}
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from adtally.files import Folder
 from adtally.functions.champion import CHAMPION, ChampionRule
+from adtally.functions.literals import parquet_files, text_literal
 from adtally.functions.ratios import EXACT_ROAS
 from adtally.operators.rollups import WEIGHTED_CTR, monthly_ratios
 from adtally.schemas import IDENTITY, MEASURES, POSITION, ddl
@@ -58,7 +59,7 @@ def offer_in_catalog(store: Store, database: str, rule: ChampionRule = CHAMPION)
     partitions at the new folders, and the call itself catches up with any write that did not.
     """
     spark = store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{store.root}/catalog')}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text_literal(f'{store.root}/catalog')}")
 
     def show(table: Table) -> None:
         register = _register_partitions if table.spec.dated_by else _register_whole
@@ -75,7 +76,7 @@ def offer_in_catalog(store: Store, database: str, rule: ChampionRule = CHAMPION)
 def _register_whole(table: Table, name: str) -> None:
     """Show an unpartitioned table as a view of its folder. Sessions would cache the location of a table."""
     if folder := table.locations().get(""):
-        rows = f"SELECT * FROM parquet.`{folder.replace('`', '``')}`"
+        rows = f"SELECT * FROM {parquet_files(folder)}"
     else:
         columns = (f"cast(NULL AS {kind}) AS {column}" for column, kind in table.spec.schema.items())
         rows = f"SELECT {', '.join(columns)} WHERE false"
@@ -91,16 +92,12 @@ def _register_partitions(table: Table, name: str) -> None:
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet
             PARTITIONED BY ({", ".join(version.partition_by)})
-            LOCATION {_quoted(empty.path)} TBLPROPERTIES ('{VERSION_PROPERTY}' = 0)"""
+            LOCATION {text_literal(empty.path)} TBLPROPERTIES ('{VERSION_PROPERTY}' = 0)"""
     )
     registered = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{VERSION_PROPERTY}')").first().value)
     for partition, folder in table.locations(changed_since=registered).items():
         values = (part.split("=") for part in partition.split("/"))
-        which = f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in values)})"
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {which} LOCATION {_quoted(folder)}")
-        spark.sql(f"ALTER TABLE {name} {which} SET LOCATION {_quoted(folder)}")
+        which = f"PARTITION ({', '.join(f'{column} = {text_literal(value)}' for column, value in values)})"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {which} LOCATION {text_literal(folder)}")
+        spark.sql(f"ALTER TABLE {name} {which} SET LOCATION {text_literal(folder)}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = {version.number})")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

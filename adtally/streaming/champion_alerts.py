@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.concurrency import side_by_side
-from adtally.files import cached
 from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.operators.arrivals import latest
 from adtally.operators.conform import conform
@@ -15,6 +13,7 @@ from adtally.sinks.log import Log
 from adtally.sinks.table import Table, TableSpec, dates_in
 from adtally.streaming.job import StreamJob
 from adtally.streaming.live_reports import SNAPSHOT
+from adtally.workspace import cached, side_by_side
 
 AD_MONTH: Schema = {"month_year": "string", "ad_id": "string"}
 AMOUNTS: Schema = {"spend": MONEY, "purchase_value": MONEY}
@@ -65,13 +64,11 @@ class ChampionWatch(StreamJob):
         arrived = conform(batch, SNAPSHOTS.schema)
         self._snapshots.rewrite(lambda known: latest(known.union(arrived), AD_KEY), days, number, keys_checked=True)
 
-        with cached(self._judge(self._snapshots.read(months={day[:7] for day in days}))) as now:
-
-            def log_and_replace(before: DataFrame) -> DataFrame:
-                self.alerts.append(_changes(before, now).withColumn("batch_number", F.lit(number)), number)
-                return now
-
-            self._champions.rewrite(log_and_replace, days, number, keys_checked=True)
+        months = {day[:7] for day in days}
+        with cached(self._judge(self._snapshots.read(months))) as now:
+            changes = _changes(self._champions.read(months), now)
+            self.alerts.append(changes.withColumn("batch_number", F.lit(number)), number)
+            self._champions.rewrite(lambda _: now, days, number, keys_checked=True)
 
     def _judge(self, ad_days: DataFrame) -> DataFrame:
         champions = ad_id_months(ad_days, self.rule).where("champion")

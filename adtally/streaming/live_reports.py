@@ -93,7 +93,7 @@ class FetchVolume(LiveReport):
 
     def prepare(self, ad_feed: DataFrame) -> DataFrame:
         timed = AD_REPORT.screen(ad_feed).withColumns(
-            {"hour_start": utc_hour("fetched_at"), "fetch_date": utc_date("fetched_at"), "block": F.shiftright("pos", 6)}
+            {"hour_start": utc_hour("fetched_at"), "fetch_date": utc_date("fetched_at"), "block": F.expr("pos >> 6")}
         )
         bit = "shiftleft(1L, pos & 63)"
         return timed.selectExpr(

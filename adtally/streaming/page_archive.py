@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.concurrency import side_by_side
 from adtally.operators.pages import flatten, without_repeated_pages
 from adtally.operators.reports import AD_REPORT, accepted, rejected
 from adtally.schemas import ARRIVAL, MEASURES, PERIOD, POSITION, RATE, Schema
 from adtally.sinks.log import Log
 from adtally.sinks.quarantine import Quarantine
 from adtally.streaming.job import StreamJob
+from adtally.workspace import side_by_side
 
 ARCHIVE: Schema = {
     **{name: ARRIVAL[name] for name in (*POSITION, "fetched_at")},

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from adtally.concurrency import side_by_side
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.store.load import Load
 from adtally.store.store import Store
 from adtally.streaming.job import StreamJob
+from adtally.workspace import side_by_side
 
 
 class StoreUpdater(StreamJob):

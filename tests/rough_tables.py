@@ -11,7 +11,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from adtally.schemas import RAW_ACCOUNT, RAW_AD, SUMMARY_MEASURES, THRUPLAYS, VIEWS
-from tests.support import at, entries, stored_row, write_tables
+from tests.support import at, entries, numbered, raw_row, stored_row, write_tables
 
 ALIASES = [
     ("Otto", "Otto"), ("Marlene", None), ("Marl", "Marlene"), ("Ida", "Ida"), ("René", None), ("Rene", "René"),
@@ -37,12 +37,14 @@ ACTION_TYPES = [
     "purchase", "purchase", "purchase", "video_view", "video_view", "Purchase", "purchase ", "", None, "link_click",
     "landing_page_view", "add_to_cart", "initiate_checkout",
 ]
-CREATION_TIMES = [None, "", "unknown", "2025-01-31T23:30:00-0300", "2025-02-30T10:00:00+0000", " 2025-01-05", "2025-03-01"]
+CREATION_TIMES = [
+    None, "", "unknown", "2025-01-31T23:30:00-0300", "2025-02-30T10:00:00+0000", " 2025-01-05", "2025-03-01",
+]
 UNREADABLE_BODIES = [
     None, "", " ", "null", "[]", '[{"data":[]}]', '{"data":null}', '{"data":{}}', '{"data":"[]"}', '{"data":[{"ad_id":',
     '{"data":[]} x', '{"data":[]}{"data":[]}', '{"data":[]},{"data":[]}', "{'data':[]}", '{"error":{"code":429}}',
 ]
-TIMES_OF_DAY = [timedelta(0), timedelta(hours=6), timedelta(hours=6, microseconds=1), timedelta(days=1, microseconds=-1)]
+TIMES_OF_DAY = [timedelta(hours=hours, microseconds=nudge) for hours, nudge in ((0, 0), (6, 0), (6, 1), (24, -1))]
 
 
 class RoughData(random.Random):
@@ -132,7 +134,10 @@ class RoughData(random.Random):
                 name: self.rarely(0.02, ["2.9", *BAD_NUMBERS], self.choice(GOOD_COUNTS))
                 for name in ("impressions", "clicks", "reach")
             },
-            **{name: self.rarely(0.03, ["", *BAD_NUMBERS], self.choice(GOOD_AMOUNTS)) for name in ("spend", "frequency")},
+            **{
+                name: self.rarely(0.03, ["", *BAD_NUMBERS], self.choice(GOOD_AMOUNTS))
+                for name in ("spend", "frequency")
+            },
             **{name: self.action_list() for name, kind in RAW_AD.items() if kind != "string"},
             "created_time": self.choice(CREATION_TIMES),
         }
@@ -187,11 +192,12 @@ class RoughData(random.Random):
 def write_rough_tables(folder: Path, seed: int = 1) -> str:
     data = RoughData(seed)
     runs = [data.run(run_id) for run_id in range(150)]
+    in_months_without_ads = numbered(raw_row("2024-10-05", run_id=-1), raw_row("2023-01-05", run_id=-1))
     months = ["2024-09", "2024-10", "2024-12", "2025-03", "2025-3", "2025-09"]
     return write_tables(
         folder,
         ad_feed=data.feed(runs),
-        account_feed=data.feed(runs),
+        account_feed=[*data.feed(runs), *in_months_without_ads],
         ad_pages=data.pages(runs, RAW_AD),
         account_pages=data.pages(runs, RAW_ACCOUNT),
         load_runs=runs[5:],

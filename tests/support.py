@@ -113,7 +113,8 @@ def stored_row(day: str | date = "2025-01-10", **values) -> dict:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several, with decimals as floats."""
-    found = [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows.selectExpr(*columns).collect()]
+    chosen = rows.selectExpr(*columns).collect()
+    found = [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in chosen]
     return [row if len(columns) > 1 else row[0] for row in sorted(found, key=_nulls_first)]
 
 

@@ -3,11 +3,11 @@
 import pytest
 
 from adtally import cli
+from adtally.analysis.deliveries import report_completeness
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.plans import sql
 from adtally.sinks.database import Database
 from adtally.sources.landing import Landing
-from adtally.sources.platform import fetch_receipts
 from adtally.sources.tables import Tables
 from adtally.store.store import Store
 from tests.support import assert_same_rows, run_sql, values
@@ -46,7 +46,8 @@ def test_fetch_asks_once_for_each_listed_account(spark, tmp_path, monkeypatch):
     landing = Landing(spark, tmp_path / "landing")
     places = ["--url", "https://ads.example", "--accounts", str(tmp_path / "accounts.txt"), "--landing", landing.folder]
     cli.main(["fetch", *places, "--days-back", "2", "--pause", "0"])
-    assert values(fetch_receipts(landing), "row_count", "complete") == [(3, True)] * 4
+    reports = report_completeness(landing.pages(AD_REPORT), landing.pages(ACCOUNT_REPORT))
+    assert values(reports, "row_count", "complete") == [(3, True)] * 4
 
 
 def test_a_command_is_required():

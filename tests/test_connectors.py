@@ -10,8 +10,9 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 from pyspark import cloudpickle
 
+from adtally.analysis.deliveries import report_completeness
 from adtally.operators.pages import flatten
-from adtally.operators.reports import AD_REPORT
+from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.plans.publishing import publish_to_database
 from adtally.schemas import AD_KEY, EXPORTED_AD_DAY, LOAD_RUN, RAW_AD
 from adtally.sinks.database import Database
@@ -104,7 +105,8 @@ def test_runs_are_fetched_for_their_windows_and_landed(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     platform.fetch_reports(frame(spark, LOAD_RUN, runs), OneDayPerPage(), landing, RateLimit(connections=2, pause=0))
 
-    assert values(platform.fetch_receipts(landing), "report", "run_id", "row_count", "complete") == [
+    reports = report_completeness(landing.pages(AD_REPORT), landing.pages(ACCOUNT_REPORT))
+    assert values(reports, "report", "run_id", "row_count", "complete") == [
         (report, *run) for report in ("account", "ad") for run in ((0, 8, True), (1, 1, True), (2, 0, False))
     ]
     first_run = flatten(landing.pages(AD_REPORT), AD_REPORT).where("run_id = 0")
@@ -129,7 +131,8 @@ def test_publishing_twice_leaves_every_stored_row_once(spark, data_dirs, tmp_pat
     database = Database.sqlite(str(tmp_path / "db"))
     for _ in range(2):
         receipts = publish_to_database(spark, data_dirs[data], database).collect()
-    for receipt, source in zip(receipts, STORED, strict=True):
+    for table, source in zip(("ad_days", "account_days", "monthly_summary"), STORED):
         _, ids = run_sql(data_dirs[data], f"SELECT id FROM {source} ORDER BY id")
-        assert database.execute(f"SELECT id FROM {receipt.table_name} ORDER BY id") == ids
-        assert receipt.rows_sent == receipt.rows_in_database == len(ids)
+        assert database.execute(f"SELECT id FROM {table} ORDER BY id") == ids
+        assert sum(receipt.rows_sent for receipt in receipts if receipt.table_name == table) == len(ids)
+    assert all(receipt.rows_sent == receipt.rows_in_database for receipt in receipts)

@@ -49,4 +49,4 @@ def test_an_empty_alias_matches_every_name_but_an_empty_one(spark, names, inline
 def test_a_joined_roster_gives_the_same_audit(spark, data_dirs, data):
     tables = Tables(spark, data_dirs[data])
     joined = Roster(tables.read("creator_roster"), inline_limit=0)
-    assert_same_rows(tag_audit(tables.ad_days(), joined).collect(), tag_audit(tables.ad_days(), tables.roster()).collect())
+    assert_same_rows(*(tag_audit(tables.ad_days(), roster).collect() for roster in (joined, tables.roster())))

@@ -31,7 +31,7 @@ def half_away(number: Fraction, places: int) -> Fraction:
 def awkward_pairs() -> list[tuple[int, int]]:
     """Quotients on a half, as near to one as 18 digits allow, and of every size."""
     draw = random.Random(5)
-    pairs = [(draw.randrange(10 ** draw.randint(1, 18)), draw.randrange(1, 10 ** draw.randint(1, 18))) for _ in range(900)]
+    pairs = [tuple(draw.randrange(1, 10 ** draw.randint(1, 18)) for _ in AMOUNTS) for _ in range(900)] + [(0, 7)]
     for places in (2, 4, 6):
         for _ in range(150):
             odd, scale = 2 * draw.randrange(10**places) + 1, draw.randrange(1, 10 ** draw.randint(1, 17 - places))

@@ -92,7 +92,8 @@ def test_matured_revenue_ignores_later_fetches(spark, data_dirs):
 
 @pytest.mark.parametrize("as_of", [MID_MONTH_DAY, date(2024, 11, 12)])
 def test_the_forecast_beats_repeating_last_week(spark, data_dirs, as_of):
-    _, daily = run_sql(data_dirs["sf0.1"], "SELECT account_id, date_start + 7, sum(spend) FROM stored_ad_days GROUP BY ALL")
+    a_week_on = "SELECT account_id, date_start + 7, sum(spend) FROM stored_ad_days GROUP BY ALL"
+    _, daily = run_sql(data_dirs["sf0.1"], a_week_on)
     week_before = {(account, day): spend or 0 for account, day, spend in daily}
     rows = account_spend(Tables(spark, data_dirs["sf0.1"]).ad_days(), as_of).collect()
     forecast, actual = numbers(rows, "forecast_spend", "actual_spend")

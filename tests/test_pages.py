@@ -50,7 +50,8 @@ def test_a_repeated_member_name_does_not_lose_the_page(spark):
 
 
 def test_only_a_json_false_closes_a_run(spark):
-    pages = pages_with(spark, *(f'{{"data":[],"has_next":{flag}}}' for flag in ("false", '"false"', "0", "null", "true")))
+    flags = ("false", '"false"', "0", "null", "true")
+    pages = pages_with(spark, *(f'{{"data":[],"has_next":{flag}}}' for flag in flags))
     assert values(page_completeness(pages).where("complete"), "run_id") == [0]
 
 

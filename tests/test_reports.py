@@ -128,4 +128,5 @@ def test_account_falls_back_to_the_requested_one_only_when_null(spark):
         raw_row(account_id="", reach=""),
     )
     days = account_records(ACCOUNT_REPORT.valid_rows(frame(spark, ACCOUNT_FEED, raw)))
-    assert values(days, "account_id", "reach", "day(date_stop)", "frequency") == [("", 0, 10, 0), ("act", 2, 11, 1.0001)]
+    found = values(days, "account_id", "reach", "day(date_stop)", "frequency")
+    assert found == [("", 0, 10, 0), ("act", 2, 11, 1.0001)]

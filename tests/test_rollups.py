@@ -77,7 +77,8 @@ def test_a_month_shows_fresh_figures_or_else_stored_ones(tables, month, spend):
 
 
 def test_the_current_month_is_that_of_today(spark, tmp_path):
-    rows = [stored_row(day, ad_id=str(day), spend=2000, purchase_value=20000) for day in (utc_now().date(), "2020-01-01")]
+    days = (utc_now().date(), "2020-01-01")
+    rows = [stored_row(day, ad_id=str(day), spend=2000, purchase_value=20000) for day in days]
     ad_days = Tables(spark, write_tables(tmp_path, stored_ad_days=rows)).ad_days()
     assert values(champions.of_month(ad_days), "ad_id") == [rows[0]["ad_id"]]
 

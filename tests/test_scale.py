@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 
 from adtally.analysis import champions
-from adtally.analysis.lifecycle import families
+from adtally.analysis.lifecycle import families, name_history
 from adtally.analysis.revisions import restatements
 from adtally.operators.components import connected_components
 from adtally.operators.records import derive_reported
@@ -95,7 +95,13 @@ def test_crowded_ads_have_the_same_restatements(spark, data_dirs, large_inputs,
     assert_same_rows(restatements(Tables(spark, data_dirs["rough"]).read("ad_feed"), crowded_rows).collect(), expected)
 
 
-def test_one_history_can_span_every_task(spark):
+@pytest.mark.parametrize("crowded_rows", [0, 50])
+def test_crowded_ads_have_the_same_name_history(spark, data_dirs, large_inputs, crowded_rows):
+    _, expected = run_sql(data_dirs["rough"], sql.statement("ad_name_history"))
+    assert_same_rows(name_history(Tables(spark, data_dirs["rough"]).ad_days(), crowded_rows).collect(), expected)
+
+
+def test_one_history_can_span_every_task(spark, large_inputs):
     draw = random.Random(2)
     spends = [draw.choice([1, 1, 1, 2]) for _ in range(400)]
     feed = frame(spark, AD_FEED, numbered(*(raw_row(spend=str(spend)) for spend in spends)) * 2)

@@ -44,7 +44,8 @@ def load_ads(store, number, *rows):
 
 
 def ad_table(store):
-    return values(store.ad_days(), "string(date_start)", "spend", "ad_name", *map(march_day, ("created_at", "updated_at")))
+    written = map(march_day, ("created_at", "updated_at"))
+    return values(store.ad_days(), "date_format(date_start, 'MM-dd')", "spend", "ad_name", *written)
 
 
 def march_day(instant):
@@ -59,7 +60,7 @@ def test_a_sequence_of_loads(spark, tmp_path, grain):
     first_ids = set(values(store.ad_days(), "id"))
 
     load_ads(store, 2, raw_row("2025-01-31", spend="25"), raw_row("2025-02-01", spend="30"))
-    assert ad_table(store) == [("2025-01-05", 10, "x", 1, 1), ("2025-01-31", 25, None, 1, 2), ("2025-02-01", 30, None, 2, 2)]
+    assert ad_table(store) == [("01-05", 10, "x", 1, 1), ("01-31", 25, None, 1, 2), ("02-01", 30, None, 2, 2)]
 
     version = store.ad_table.version()
     load_ads(store, 3)
@@ -69,7 +70,7 @@ def test_a_sequence_of_loads(spark, tmp_path, grain):
     assert list(store.ad_table.locations(changed_since=version.number)) == [version.partition_of("2025-02-01")]
 
     load_ads(store, 5, *({**row, "replay": {"fetched_at": "2025-03-01", "run_id": 1}} for row in first))
-    assert ad_table(store) == [("2025-01-05", 10, "x", 1, 5), ("2025-01-31", 25, None, 1, 2), ("2025-02-01", 32, None, 2, 4)]
+    assert ad_table(store) == [("01-05", 10, "x", 1, 5), ("01-31", 25, None, 1, 2), ("02-01", 32, None, 2, 4)]
     assert first_ids < set(values(Store(spark, tmp_path).ad_days(), "id"))
 
 
@@ -208,7 +209,8 @@ def test_an_empty_load_still_refreshes_the_summary_but_an_incremental_one_does_n
 def test_the_scheduled_load_takes_one_account_and_quarantines_what_may_be_in_its_window(spark, store, tmp_path):
     # The malformed values and the cut-off body are made up.
     rows = [raw_row(spend="1"), raw_row(spend="?"), raw_row("soon"), raw_row("2024-01-01", spend="?")]
-    pages = [page(*rows), page(body='{"data":[', page=2), page(raw_row(ad_id="B"), run_id=2, request_account_id="other")]
+    foreign = page(raw_row(ad_id="B"), run_id=2, request_account_id="other")
+    pages = [page(*rows), page(body='{"data":[', page=2), foreign]
     landing = Landing(spark, tmp_path / "landing")
     landing.land(AD_REPORT, frame(spark, PAGE, pages))
 

@@ -50,7 +50,8 @@ def test_session_views_follow_every_load(spark, tmp_path):
     assert values(spark.table("champion_ads"), "ad_id") == ["B"]
     assert values(spark.table("monthly_summary"), "total_purchase_value") == [30000]
 
-    quotients = "safe_divide(sum(purchase_value), sum(spend)), safe_divide(1, 0), safe_divide(1, NULL), safe_divide(1, -2)"
+    operands = ("sum(purchase_value), sum(spend)", "1, 0", "1, NULL", "1, -2")
+    quotients = ", ".join(f"safe_divide({pair})" for pair in operands)
     assert tuple(spark.sql(f"SELECT {quotients} FROM ad_days").first()) == (7.5, None, None, -0.5)
 
 
