@@ -9,6 +9,7 @@ from adtally.functions.ratios import named_ratios, ratio
 from adtally.functions.sums import sums, sums_or_zero
 from adtally.operators.changes import CROWDED_ROWS, crowded_ids, with_changes
 from adtally.operators.components import connected_components
+from adtally.operators.lookup import look_up
 from adtally.schemas import AD_KEY, IDENTITY, PERIOD, VIEWS
 from adtally.workspace import checkpointed
 
@@ -104,17 +105,17 @@ def families(ad_days: DataFrame) -> DataFrame:
         .groupBy(*name_key)
         .agg(F.expr("min(ad_id) AS hub"))
     )
-    attached = names.join(hubs, name_key, "left")
+    attached = look_up(names, hubs, *name_key)
     ads = checkpointed(
         attached.groupBy("ad_id").agg(F.expr("nvl(min(hub), ad_id) AS node"), *sums("spend", "purchase_value"))
     )
     roots = connected_components(attached.join(ads, "ad_id").where("hub != node").select("hub", "node"))
 
-    members = ads.join(roots, "node", "left").withColumn("family_id", F.expr("nvl(root, node)"))
+    members = look_up(ads, roots, "node").withColumn("family_id", F.expr("nvl(root, node)"))
     totals = members.groupBy("family_id").agg(
         F.expr("count(*) AS family_ads"), *sums_or_zero("spend", "purchase_value")
     )
-    return members.select("ad_id", "family_id").join(totals, "family_id").select(
+    return look_up(members.select("ad_id", "family_id"), totals, "family_id").select(
         "ad_id",
         "family_id",
         "family_ads",

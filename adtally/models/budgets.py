@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import in_month, or_today
 from adtally.functions.literals import Number, decimal_literal, exact
 from adtally.functions.sums import sums
+from adtally.operators.lookup import look_up
 from adtally.operators.running import magnitude_band, with_running_totals
 from adtally.workspace import checkpointed
 
@@ -56,4 +57,4 @@ def reallocate(
         .agg(F.expr("max_by(nvl(try_divide(unspent, slope), factor), factor) AS factor"))
     )
     budget = f"least(greatest(double(purchase_value) * factor, double({floor})), double({ceiling})) AS budget"
-    return campaigns.join(factors, "account_id", "left").selectExpr(*campaigns.columns, budget)
+    return look_up(campaigns, factors, "account_id").selectExpr(*campaigns.columns, budget)

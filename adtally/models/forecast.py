@@ -14,6 +14,9 @@ from adtally.workspace import checkpointed
 HISTORY_DAYS = 28
 ACTIVE_DAYS = 7
 
+# An account that ran this many ads lately is taken to replace half of those that stop; larger ones, more.
+HALF_REPLACEMENT_ADS = 10
+
 
 def _weekday_factors(history: DataFrame) -> list[float]:
     """How the spend of all accounts together on each weekday, Monday first, compares with an average day."""
@@ -27,8 +30,9 @@ def account_spend(ad_days: DataFrame, as_of: date | None = None, horizon: int =
 
     An account's spend jumps as its ads start and stop, so the forecast is built from the ads that still
     ran on ``as_of``. Each contributes its median day of the last four weeks, which ignores spikes,
-    scaled by the weekday and by the chance that an ad lasts that much longer. Accounts appear if they
-    had a row in the last week. Nothing after ``as_of`` enters the forecast.
+    scaled by the weekday and by the chance that an ad lasts that much longer. As they stop, new ads
+    bring the account back toward its usual spend. Accounts appear if they had a row in the last week.
+    Nothing after ``as_of`` enters the forecast.
     """
     day = or_today(as_of)
     owned = ad_days.where("account_id IS NOT NULL")
@@ -47,13 +51,17 @@ def account_spend(ad_days: DataFrame, as_of: date | None = None, horizon: int =
     )
     survival = ads.agg(F.expr("nvl(1 - try_divide(count_if(idle_days > 0), sum(dates)), 1D)")).first()[0]
 
+    accounts = ads.groupBy("account_id").agg(
+        F.expr("min(idle_days) AS idle_days"),
+        F.expr("sum(if(idle_days = 0, level, 0)) AS running"),
+        F.expr(f"sum(level * dates) / {HISTORY_DAYS} AS usual"),
+        F.expr(f"count(*) / (count(*) + {HALF_REPLACEMENT_ADS}) AS replaced"),
+    )
     forecasts = (
-        ads.where(f"idle_days < {ACTIVE_DAYS}")
-        .groupBy("account_id")
-        .agg(F.expr("sum(if(idle_days = 0, level, 0)) AS level"))
+        accounts.where(f"idle_days < {ACTIVE_DAYS}")
         .withColumn("days_ahead", F.expr(f"explode(sequence(1, {horizon:d}, 1))"))
-        .withColumn("date_start", F.date_add(F.lit(day), "days_ahead"))
-        .withColumn("forecast_spend", F.col("level") * weekday_factor * F.pow(survival, "days_ahead"))
+        .withColumns({"date_start": F.date_add(F.lit(day), "days_ahead"), "lasting": F.pow(survival, "days_ahead")})
+        .withColumn("forecast_spend", F.expr("running * lasting + usual * replaced * (1 - lasting)") * weekday_factor)
     )
     ahead = DateWindow(day + timedelta(days=1), day + timedelta(days=horizon))
     actual = daily_totals(owned.where(ahead.holds()), "account_id", "spend")

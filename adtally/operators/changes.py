@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.workspace import checkpointed
@@ -10,27 +10,34 @@ from adtally.workspace import checkpointed
 # More rows than this are too many to be put in order by one task.
 CROWDED_ROWS = 100_000
 
+# With more crowded ids than this, all ids are treated as crowded rather than listed.
+LISTED_IDS = 10_000
 
-def crowded_ids(rows: DataFrame, column: str, limit: int = CROWDED_ROWS) -> DataFrame:
-    """The non-null values of one column that more than ``limit`` rows share. No other column is read."""
-    return rows.groupBy(column).count().where(f"{column} IS NOT NULL AND count > {limit:d}").select(column)
 
+def crowded_ids(rows: DataFrame, column: str, limit: int = CROWDED_ROWS) -> Column | None:
+    """A test for the ids that more than ``limit`` rows share, or ``None`` if there are none.
 
-def with_changes(rows: DataFrame, history: Sequence[str], order: Sequence[str], crowded: DataFrame) -> DataFrame:
+    Only the id column is read, and null ids are ignored.
+    """
+    found = rows.groupBy(column).count().where(f"{column} IS NOT NULL AND count > {limit:d}").take(LISTED_IDS + 1)
+    if len(found) > LISTED_IDS:
+        return F.lit(True)
+    return F.col(column).isin([row[column] for row in found]) if found else None
+
+
+def with_changes(rows: DataFrame, history: Sequence[str], order: Sequence[str], crowded: Column | None) -> DataFrame:
     """Follow the struct column ``state`` through each ``history`` in ``order``.
 
     Adds ``previous``, the state of the row before (null for the first), and ``changes``, how often the
     state has changed up to and including this row.
 
-    A history is normally short, and one window handles it. ``crowded`` lists, as :func:`crowded_ids`
-    does, the ids whose histories may not be. Those are spread over many tasks, and exact copies of a
-    row, which cannot be spread, are reduced to one.
+    A history is normally short, and one window handles it. Those that :func:`crowded_ids` has found are
+    spread over many tasks instead. Exact copies of a row cannot be spread, so there they count once.
     """
-    if crowded.isEmpty():
+    if crowded is None:
         return _compare(rows, history, order)
-    crowded = checkpointed(crowded)
-    usual = _compare(rows.join(crowded, crowded.columns, "left_anti"), history, order)
-    return usual.unionByName(_compare_in_slices(rows.join(crowded, crowded.columns, "left_semi"), history, order))
+    usual = _compare(rows.where(~crowded), history, order)
+    return usual.unionByName(_compare_in_slices(rows.where(crowded), history, order))
 
 
 def _compare(rows: DataFrame, history: Sequence[str], order: Sequence[str]) -> DataFrame:

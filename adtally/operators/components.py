@@ -8,6 +8,7 @@ the length of its chains. Edges always point from a ``node`` to a smaller ``root
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.lookup import look_up
 from adtally.workspace import checkpointed
 
 
@@ -18,12 +19,12 @@ def _smallest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own smallest neighbour."""
     onward = _smallest_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "nvl(smallest, root) AS root")
+    return look_up(edges, onward, "root").selectExpr("node", "nvl(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its smaller neighbours, to the smallest of them."""
-    joined = edges.join(_smallest_roots(edges), "node")
+    joined = look_up(edges, _smallest_roots(edges), "node")
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 

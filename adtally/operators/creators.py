@@ -5,6 +5,8 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.lookup import look_up
+
 MATCHES = "array<struct<priority:bigint,alias:string,creator:string>>"
 
 # Up to this many aliases travel inside the query and are tried one by one on every row.
@@ -67,4 +69,4 @@ class Roster:
             .groupBy("adset_name")
             .agg(F.expr("sort_array(collect_list(struct(priority, alias, creator))) AS matches"))
         )
-        return rows.join(matches, "adset_name", "left").select(*rows.columns, "matches")
+        return look_up(rows, matches, "adset_name").select(*rows.columns, "matches")

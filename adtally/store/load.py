@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
@@ -134,10 +134,16 @@ def load_landed(
 
     The platform keeps revising recent days, so every run replaces them. A large ``days_back`` makes it
     a backfill. Repeated pages need no removal here, since only one arrival per day wins anyway.
+
+    Files older than ``landed_after`` are not opened. A load up to today skips by itself those that landed
+    before its window began in any time zone, so its cost does not grow with the folder's history.
     """
+    window = DateWindow.lookback(days_back, as_of)
+    if as_of is None and landed_after is None:
+        landed_after = datetime.combine(window.first - timedelta(days=1), time.min, timezone.utc)
     raw_ads, raw_accounts = (
         flatten(landing.pages(report, account, landed_after), report, keep_unreadable=True)
         for report in (AD_REPORT, ACCOUNT_REPORT)
     )
-    load = Load(store, roster, DateWindow.lookback(days_back, as_of), strict, run_time or utc_now())
+    load = Load(store, roster, window, strict, run_time or utc_now())
     return load.run(raw_ads, raw_accounts, incremental)

@@ -5,8 +5,8 @@ import json
 import math
 import pkgutil
 import uuid
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from importlib import import_module
@@ -122,6 +122,21 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings, named without their prefix ``spark.sql``, for the length of a block."""
+    before = {name: spark.conf.get(f"spark.sql.{name}", None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(f"spark.sql.{name}")
+            if value is not None:
+                spark.conf.set(f"spark.sql.{name}", value)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

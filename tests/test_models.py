@@ -91,11 +91,12 @@ def test_matured_revenue_ignores_later_fetches(spark, data_dirs):
 
 
 @pytest.mark.parametrize("as_of", [MID_MONTH_DAY, date(2024, 11, 12)])
-def test_the_forecast_beats_repeating_last_week(spark, data_dirs, as_of):
-    a_week_on = "SELECT account_id, date_start + 7, sum(spend) FROM stored_ad_days GROUP BY ALL"
-    _, daily = run_sql(data_dirs["sf0.1"], a_week_on)
-    week_before = {(account, day): spend or 0 for account, day, spend in daily}
-    rows = account_spend(Tables(spark, data_dirs["sf0.1"]).ad_days(), as_of).collect()
+@pytest.mark.parametrize("account", ["account_id", "if(crc32(account_id) % 3 = 0, 'a third of all', account_id)"])
+def test_the_forecast_beats_repeating_last_week(spark, data_dirs, as_of, account):
+    facts = Tables(spark, data_dirs["sf0.1"]).ad_days().withColumn("account_id", F.expr(account))
+    a_week_on = facts.groupBy("account_id", F.date_add("date_start", 7)).sum("spend").collect()
+    week_before = {(account_id, day): spend or 0 for account_id, day, spend in a_week_on}
+    rows = account_spend(facts, as_of).collect()
     forecast, actual = numbers(rows, "forecast_spend", "actual_spend")
     repeated = np.array([float(week_before.get(row[:2], 0)) for row in rows])
     assert np.abs(forecast - actual).sum() < 0.8 * np.abs(repeated - actual).sum()

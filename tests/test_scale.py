@@ -11,12 +11,23 @@ from adtally.analysis import champions
 from adtally.analysis.lifecycle import families, name_history
 from adtally.analysis.revisions import restatements
 from adtally.operators.components import connected_components
+from adtally.operators.lookup import look_up
 from adtally.operators.records import derive_reported
 from adtally.operators.running import magnitude_band, with_running_totals
 from adtally.plans import loads, publishing, sql, streams
 from adtally.schemas import AD_FEED, EXPORTED_AD_DAY
 from adtally.sources.tables import Tables
-from tests.support import assert_same_rows, frame, named_queries, numbered, raw_row, run_sql, stored_row, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    named_queries,
+    numbered,
+    raw_row,
+    run_sql,
+    sql_settings,
+    stored_row,
+    values,
+)
 
 QUERIES = named_queries()
 
@@ -41,12 +52,8 @@ def plan_of(capsys):
 @pytest.fixture
 def large_inputs(spark):
     """Plan as Spark would if no table were small."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with sql_settings(spark, {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.parametrize("name", COMPUTED)
@@ -109,6 +116,26 @@ def test_one_history_can_span_every_task(spark, large_inputs):
     assert values(restatements(feed, crowded_rows=10), "revision", "spend_delta") == list(enumerate(changes, start=1))
 
 
+def test_too_many_crowded_ads_to_list_give_the_same_restatements(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr("adtally.operators.changes.LISTED_IDS", 1)
+    _, expected = run_sql(data_dirs["rough"], sql.statement("restatement_log"))
+    assert_same_rows(restatements(Tables(spark, data_dirs["rough"]).read("ad_feed"), 50).collect(), expected)
+
+
+def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS name")
+    in_miniature = {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "32",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with sql_settings(spark, in_miniature):
+        joined = look_up(rows, rows.groupBy("key").count(), "key")
+        assert sum(row["count"] == 20_000 for row in joined.collect()) == 20_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_running_totals_equal_a_plain_accumulation(spark):
     amounts = sorted(random.Random(4).sample(range(1, 3000), 600))
     rows = frame(spark, {"g": "string", "n": "bigint"}, [{"g": g, "n": n} for g in (None, "a") for n in amounts])

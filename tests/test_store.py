@@ -1,5 +1,6 @@
 """Loads into a store on disk: merge rules, audit columns, failures and restarts."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adtally.files import Folder
-from adtally.functions.dates import DateWindow
+from adtally.functions.dates import DateWindow, utc_now
 from adtally.operators.conform import KeyViolation
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.schemas import ACCOUNT_FEED, AD_DAY, AD_FEED, EXPORTED_AD_DAY, MEASURES, PAGE
@@ -224,6 +225,15 @@ def test_the_scheduled_load_takes_one_account_and_quarantines_what_may_be_in_its
     assert store.quarantine.rows(ACCOUNT_REPORT).isEmpty()
 
 
+def test_a_load_up_to_today_does_not_open_files_from_before_its_window(spark, store, tmp_path):
+    landing = Landing(spark, tmp_path / "landing")
+    landing.land(AD_REPORT, frame(spark, PAGE, [page(raw_row(str(utc_now().date())))]))
+    old = tmp_path / "landing" / "ad" / "old.json"
+    old.write_text("made up to fail if it were read")
+    os.utime(old, (at("2020-01-01").timestamp(),) * 2)
+    assert load_landed(store, landing).valid_rows == 1
+
+
 def test_a_log_takes_each_batch_once_and_hides_unfinished_ones(spark, tmp_path):
     log = Log(spark, tmp_path / "log", {"id": "bigint"})
     with stop_before_write("log"), pytest.raises(Stop):
