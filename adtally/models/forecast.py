@@ -14,8 +14,8 @@ from adtally.workspace import checkpointed
 HISTORY_DAYS = 28
 ACTIVE_DAYS = 7
 
-# An account that ran this many ads lately is taken to replace half of those that stop; larger ones, more.
-HALF_REPLACEMENT_ADS = 10
+# With this many recent ads, an account is half way from following single ads to following averages.
+MID_SIZE_ADS = 10
 
 
 def _weekday_factors(history: DataFrame) -> list[float]:
@@ -29,10 +29,11 @@ def account_spend(ad_days: DataFrame, as_of: date | None = None, horizon: int =
     """The forecast for each of the ``horizon`` days after ``as_of``, beside what was then spent.
 
     An account's spend jumps as its ads start and stop, so the forecast is built from the ads that still
-    ran on ``as_of``. Each contributes its median day of the last four weeks, which ignores spikes,
-    scaled by the weekday and by the chance that an ad lasts that much longer. As they stop, new ads
-    bring the account back toward its usual spend. Accounts appear if they had a row in the last week.
-    Nothing after ``as_of`` enters the forecast.
+    ran on ``as_of``, each at its median day of the last four weeks, scaled by the weekday. A small account
+    most likely sees no spike, and loses an ad's spend when it stops. In a large one, spikes average out
+    and new ads take the place of stopped ones. The account's number of ads decides between the two.
+
+    Accounts appear if they had a row in the last week. Nothing after ``as_of`` enters the forecast.
     """
     day = or_today(as_of)
     owned = ad_days.where("account_id IS NOT NULL")
@@ -42,26 +43,32 @@ def account_spend(ad_days: DataFrame, as_of: date | None = None, horizon: int =
     ads = checkpointed(
         history.groupBy("account_id", "ad_id", "date_start")
         .agg(*sums_or_zero("spend"))
+        .withColumn("adjusted", F.expr("greatest(double(spend), 0D)") / weekday_factor)
         .groupBy("account_id", "ad_id")
         .agg(
-            F.median(F.expr("greatest(double(spend), 0D)") / weekday_factor).alias("level"),
+            F.expr("median(adjusted) AS level"),
+            F.expr("sum(adjusted) AS total"),
             F.expr("count(*) AS dates"),
             F.expr(f"datediff(DATE'{day}', max(date_start)) AS idle_days"),
         )
     )
-    survival = ads.agg(F.expr("nvl(1 - try_divide(count_if(idle_days > 0), sum(dates)), 1D)")).first()[0]
+    stop_rate, spike_share = ads.agg(
+        F.expr("nvl(try_divide(count_if(idle_days > 0), sum(dates)), 0D)"),
+        F.expr("nvl(try_divide(sum(total), sum(level * dates)) - 1, 0D)"),
+    ).first()
 
     accounts = ads.groupBy("account_id").agg(
         F.expr("min(idle_days) AS idle_days"),
         F.expr("sum(if(idle_days = 0, level, 0)) AS running"),
-        F.expr(f"sum(level * dates) / {HISTORY_DAYS} AS usual"),
-        F.expr(f"count(*) / (count(*) + {HALF_REPLACEMENT_ADS}) AS replaced"),
+        F.expr(f"count(*) / (count(*) + {MID_SIZE_ADS}) AS largeness"),
     )
+    lost = (1 - F.pow(1 - stop_rate, "days_ahead")) * (1 - F.col("largeness"))
+    spikes = F.col("largeness") * spike_share
     forecasts = (
         accounts.where(f"idle_days < {ACTIVE_DAYS}")
         .withColumn("days_ahead", F.expr(f"explode(sequence(1, {horizon:d}, 1))"))
-        .withColumns({"date_start": F.date_add(F.lit(day), "days_ahead"), "lasting": F.pow(survival, "days_ahead")})
-        .withColumn("forecast_spend", F.expr("running * lasting + usual * replaced * (1 - lasting)") * weekday_factor)
+        .withColumn("date_start", F.date_add(F.lit(day), "days_ahead"))
+        .withColumn("forecast_spend", F.col("running") * weekday_factor * (1 - lost) * (1 + spikes))
     )
     ahead = DateWindow(day + timedelta(days=1), day + timedelta(days=horizon))
     actual = daily_totals(owned.where(ahead.holds()), "account_id", "spend")
