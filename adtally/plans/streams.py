@@ -1,5 +1,6 @@
 """Queries that replay the exported feeds through a streaming job and return what it has written."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +19,27 @@ from adtally.streaming.restatements import StoreUpdater
 from adtally.workspace import scratch_folder, side_by_side, work_folder
 
 
-def _replay(job: StreamJob, tables: Tables, feeds: list[str], batches: int) -> None:
+def _replay[Job: StreamJob](make_job: Callable[[], Job], tables: Tables, feeds: list[str], batches: int) -> Job:
+    """Set up a job while its feeds are made ready, and let it catch up with them."""
     with scratch_folder(tables.spark) as scratch:
         replays = (partial(replay_feed, tables, feed, scratch, batches) for feed in feeds)
-        job.catch_up(*side_by_side(tables.spark, *replays))
+        job, *streams = side_by_side(tables.spark, make_job, *replays)
+        job.catch_up(*streams)
+    return job
 
 
 def _live_report(kind: type[LiveReport], tables: Tables, feeds: list[str], batches: int) -> DataFrame:
-    report = kind(tables.spark, work_folder(tables.spark, "live-report"), grain_for(tables.size(*feeds)))
-    _replay(report, tables, feeds, batches)
-    return report.result()
+    folder, grain = work_folder(tables.spark, "live-report"), grain_for(tables.size(*feeds))
+    return _replay(lambda: kind(tables.spark, folder, grain), tables, feeds, batches).result()
 
 
 def stream_restatements(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream both feeds into a store, applying revisions of any age, and return the final summary."""
     tables = Tables(spark, data_dir)
     roster = tables.roster()
-    store = new_store(tables, roster)
-    _replay(StoreUpdater(store, roster), tables, ["ad_feed", "account_feed"], batches)
-    return store.summary().drop("id", "updated_at")
+    feeds = ["ad_feed", "account_feed"]
+    updater = _replay(lambda: StoreUpdater(new_store(tables, roster), roster), tables, feeds, batches)
+    return updater.store.summary().drop("id", "updated_at")
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -51,10 +54,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, batches: int = DEFAUL
 def stream_champion_status(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream the ad feed past the stored facts, log who gains or loses the status, and return the champions."""
     tables = Tables(spark, data_dir)
-    grain = grain_for(tables.size("stored_ad_days", "ad_feed"))
-    watch = ChampionWatch(spark, work_folder(spark, "champion-watch"), grain)
-    watch.begin_with(tables.ad_days())
-    _replay(watch, tables, ["ad_feed"], batches)
+    folder, grain = work_folder(spark, "champion-watch"), grain_for(tables.size("stored_ad_days", "ad_feed"))
+    watch = _replay(lambda: ChampionWatch(spark, folder, tables.ad_days(), grain), tables, ["ad_feed"], batches)
     return watch.champions()
 
 

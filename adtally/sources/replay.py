@@ -14,6 +14,11 @@ from adtally.sources.tables import SCHEMAS, Tables
 
 DEFAULT_BATCHES = 3
 
+# A copy is read once and in full, so dictionaries and statistics would cost more than they save.
+PLAIN_PARQUET = dict.fromkeys(
+    ("parquet.enable.dictionary", "parquet.column.statistics.enabled", "parquet.size.statistics.enabled"), False
+)
+
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
     """Few enough rows that every batch has a file for each core."""
@@ -30,7 +35,7 @@ def replay_feed(tables: Tables, name: str, scratch: str, batches: int = DEFAULT_
     rows, folder = tables.read(name), tables.path(name)
     if len(rows.inputFiles()) < max(batches, 2):
         folder = f"{scratch}/{name}"
-        rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
+        rows.write.options(**PLAIN_PARQUET, maxRecordsPerFile=_rows_per_file(rows, batches)).parquet(folder)
         rows = spark.read.schema(schema).parquet(folder)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _files_per_batch(rows, batches))
     return reader.parquet(folder)

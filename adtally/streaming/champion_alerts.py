@@ -28,26 +28,21 @@ ALERT: Schema = {"batch_number": "bigint", **AD_MONTH, "change": "string", "aler
 class ChampionWatch(StreamJob):
     """Follows the ad feed and logs, batch by batch, who ``gained`` and who ``lost`` the status of a month.
 
-    Champions are judged by ``ad_id`` alone. A batch's alerts are logged before the list of champions
-    moves on, and at most once, so that a restart neither loses nor repeats any.
+    A new job starts from the stored facts ``ad_days``, whose champions raise no alerts; one that resumes
+    ignores them. Champions are judged by ``ad_id`` alone. A batch's alerts are logged before the list of
+    champions moves on, and at most once, so that a restart neither loses nor repeats any.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month", rule: ChampionRule = CHAMPION):
+    def __init__(
+        self, spark: SparkSession, folder: str, ad_days: DataFrame, grain: str = "month", rule: ChampionRule = CHAMPION
+    ):
         super().__init__(spark, folder)
         self.rule = rule
         self.alerts = Log(spark, f"{self.folder}/alerts", ALERT)
         self._snapshots = Table(spark, self.folder, SNAPSHOTS, grain)
         self._champions = Table(spark, self.folder, CHAMPIONS)
-
-    def begin_with(self, ad_days: DataFrame) -> None:
-        """Take stored ad facts as the starting point, without alerts. Does nothing once the job has begun."""
-
-        def fill(table: Table, rows: DataFrame) -> None:
-            if table.version().number == 0:
-                table.rewrite(lambda _: rows, keys_checked=True)
-
         side_by_side(
-            self.spark, lambda: fill(self._snapshots, ad_days), lambda: fill(self._champions, self._judge(ad_days))
+            spark, lambda: _seed(self._snapshots, ad_days), lambda: _seed(self._champions, self._judge(ad_days))
         )
 
     def champions(self) -> DataFrame:
@@ -75,6 +70,11 @@ class ChampionWatch(StreamJob):
         return champions.withColumn("month_start", F.expr("date(concat(month_year, '-01'))"))
 
 
+def _seed(table: Table, rows: DataFrame) -> None:
+    if table.version().number == 0:
+        table.rewrite(lambda _: rows, keys_checked=True)
+
+
 def _changes(before: DataFrame, now: DataFrame) -> DataFrame:
     """The ad-months that are in only one of two lists of champions."""
     votes = before.selectExpr(*AD_MONTH, "-1 AS vote").union(now.selectExpr(*AD_MONTH, "1 AS vote"))

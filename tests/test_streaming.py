@@ -117,15 +117,10 @@ def test_alerts_are_neither_lost_nor_repeated(spark, ads, tmp_path, before_write
     stored = [stored_row(ad_id=ad_id, spend=2000, purchase_value=20000) for ad_id in ("A", "steady")]
     ad_days = Tables(spark, write_tables(tmp_path / "tables", stored_ad_days=stored)).ad_days()
 
-    def watch():
-        job = ChampionWatch(spark, tmp_path / "job")
-        job.begin_with(ad_days)
-        return job
-
     ads.deliver(earning("A", 0, 1), earning("B", 12000, 1), earning("steady", 15000, 1))
-    stop_in_batch(watch(), before_write, ads.stream)
+    stop_in_batch(ChampionWatch(spark, tmp_path / "job", ad_days), before_write, ads.stream)
     ads.deliver(earning("A", 13000, 2))
-    resumed = watch()
+    resumed = ChampionWatch(spark, tmp_path / "job", ad_days)
     resumed.catch_up(ads.stream)
     alerts = values(resumed.alerts.read(), "batch_number", "ad_id", "change")
     assert alerts == [(0, "A", "lost"), (0, "B", "gained"), (1, "A", "gained")]
