@@ -35,7 +35,7 @@ def unique_reach(account_days: DataFrame) -> DataFrame:
     exposure = f"""aggregate(
         sequence(1, {NEWTON_STEPS}),
         least(frequency, 2 * (frequency - 1)),
-        (x, step) -> x - (x + frequency * expm1(-x)) / (1 - frequency * exp(-x))
+        (x, step) -> x - nvl(try_divide(x + frequency * expm1(-x), 1 - frequency * exp(-x)), 0)
     )"""
     sized = days.withColumn("audience", F.expr(f"if(frequency IS NULL, NULL, greatest(mean_shown / {exposure}, peak))"))
     months = sized.groupBy("account_id", "month_year").agg(

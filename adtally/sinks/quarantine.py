@@ -33,7 +33,8 @@ class Quarantine:
 
     def keep_rows(self, report: Report, invalid: DataFrame, label: int | None = None) -> None:
         """Set aside raw rows that have ``bad_fields``. A batch with a label is only ever kept once."""
-        self._log(report).append(invalid, label)
+        # Invalid rows are few and scattered, so every task would otherwise write a tiny file.
+        self._log(report).append(invalid.hint("rebalance"), label)
 
     def keep_pages(self, report: Report, unreadable: DataFrame) -> None:
         """Set aside whole pages."""
