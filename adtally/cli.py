@@ -106,6 +106,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish(database, store.ad_days(options.months), store.account_days(options.months), store.summary()).show()
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that no table needs any more, for a retention job."""
+    for table in _store(spark, options).tables:
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -147,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--sqlite", help=f"an SQLite file, instead of the database in ${DSN_VARIABLE}")
     publishing.add_argument("--client", default="psycopg", help="the DB-API module to connect with")
 
+    command("unused", _unused)
+
     for each in (set_up, load):
         each.add_argument("--roster", help="a Parquet table of creator aliases: priority, alias, creator")
     for each in (fetch, load):

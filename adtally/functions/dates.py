@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many past days a load re-reads unless told otherwise; most late purchases arrive within a week.
 DEFAULT_DAYS_BACK = 7
 
 

@@ -2,7 +2,8 @@
 
 Each file holds one statement over views named like the exported tables. A line ``-- uses: a, b`` makes
 the statements of other files available under their names, and ``a=c`` puts file ``c`` in the place of
-``a``, also for the files used after it. Steps that several queries share lie in ``parts``.
+``a``, also for the files used after it. ``parts`` holds the steps that several queries share, and the
+exact figures that estimates are checked against.
 """
 
 import re

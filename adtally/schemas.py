@@ -28,6 +28,7 @@ ENVELOPE: Schema = {
 }
 PAGE: Schema = {**ENVELOPE, "body": "string"}
 
+# The fields that are requested for the ad report and for the account report, as the platform names them.
 RAW_AD: Schema = {
     **dict.fromkeys(IDENTITY, "string"),
     "date_start": "string",
@@ -61,6 +62,7 @@ ROSTER: Schema = {"priority": "bigint", "alias": "string", "creator": "string"}
 VIEWS = "video_watched_actions"
 THRUPLAYS = "video_thruplay_watched_actions"
 
+# The seven measures that can be added up, and the six ratios that daily rows derive from them.
 MEASURES: Schema = {
     "impressions": "bigint",
     "spend": MONEY,
@@ -102,6 +104,8 @@ ACCOUNT_RECORD: Schema = {
     "reach": "bigint",
     "fetched_at": "timestamp",
 }
+
+# The 15 dashboard figures of a month.
 SUMMARY_MEASURES: Schema = {
     "total_spend": MONEY,
     "total_impressions": "bigint",

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Rows per transaction.
 BATCH_ROWS = 500
 
 # Columns that keep the value of their first insert.

@@ -77,7 +77,8 @@ class Table:
     """The table declared by ``spec``, in a folder of its name below ``root``.
 
     ``grain`` only matters to a table that does not exist yet. There is to be one writer at a time:
-    of two that start from the same version, the second fails and changes nothing.
+    of two that start from the same version, the second fails and changes nothing. The functions in
+    ``after_write`` are called after each write, to keep SQL views current.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, grain: str = "month"):
@@ -93,6 +94,7 @@ class Table:
 
     def version(self) -> Version:
         """The current version; its number is 0 if the table does not exist."""
+        # Versions are numbered without gaps, so a few probes find the last one however many there are.
         number, step = self._known.number, 1
         while step:
             if self._versions.has(_version_file(number + step)):
@@ -178,13 +180,12 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add, exactly as they are, the rows whose key the table lacks."""
+        days = None
         if self.version().writes:
             rows = rows.join(self.read(), list(self.spec.key), "left_anti")
             if rows.isEmpty():
                 return
             days = dates_in(rows, self.spec.dated_by) if self.spec.dated_by else None
-        else:
-            days = None
         missing = conform(rows, self.spec.schema, self.spec.defaults)
         self.rewrite(lambda stored: stored.unionByName(missing), days)
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from adtally import plans
 from adtally.files import Folder
-from adtally.schemas import ACTION_LIST, MONEY, RATE, Schema
+from adtally.functions.dates import with_month
+from adtally.schemas import ACTION_LIST, EXPORTED_AD_DAY, MONEY, RATE, Schema
 from adtally.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -77,6 +78,10 @@ def frame(spark: SparkSession, schema: Schema, rows: Iterable[dict]) -> DataFram
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def ad_days(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return with_month(frame(spark, EXPORTED_AD_DAY, rows))
+
+
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """A folder with all input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

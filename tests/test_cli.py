@@ -34,6 +34,8 @@ def test_set_up_load_query_and_publish(spark, data_dirs, tmp_path, capsys):
     assert "2025-03" in shown and "|2 " in shown and "|3 " not in shown
     assert "2025-04" in run("sql", "SELECT max(month_year) FROM ad_days")
 
+    assert "month_year=2025-03" in run("unused")
+
     run("publish", "--sqlite", str(tmp_path / "db"), "--months", "2025-04")
     assert Database.sqlite(str(tmp_path / "db")).execute("SELECT DISTINCT month_year FROM ad_days") == [("2025-04",)]
 

@@ -19,15 +19,7 @@ def assert_near(estimate: int, exact: int) -> None:
 
 
 def test_active_ids_are_within_three_percent(spark, data_dirs, data):
-    _, exact = run_sql(
-        data_dirs[data],
-        """SELECT report_period, count(*), count(DISTINCT ad_id), count(DISTINCT adset_id),
-                  count(DISTINCT campaign_id), count(DISTINCT account_id)
-           FROM (SELECT *, unnest([strftime(date_start, '%Y-%m'), strftime(date_start, '%Y'),
-                                   year(date_start) || '-Q' || quarter(date_start)]) AS report_period
-                 FROM stored_ad_days WHERE impressions > 0)
-           GROUP BY ALL""",
-    )
+    _, exact = run_sql(data_dirs[data], sql.statement("exact_active_ids"))
     for got, wanted in zip(sorted(approx_active_ads(spark, data_dirs[data]).collect()), sorted(exact), strict=True):
         assert got[:2] == wanted[:2]
         for estimate, count in zip(got[2:], wanted[2:], strict=True):
@@ -35,14 +27,7 @@ def test_active_ids_are_within_three_percent(spark, data_dirs, data):
 
 
 def test_rolling_active_ads_are_within_three_percent(spark, data_dirs, data):
-    _, rows = run_sql(
-        data_dirs[data],
-        """SELECT today.account_id, today.date_start, count(*), count(DISTINCT ad_id)
-           FROM (SELECT DISTINCT account_id, date_start FROM stored_ad_days WHERE impressions > 0) AS today
-           JOIN stored_ad_days AS past ON past.account_id IS NOT DISTINCT FROM today.account_id
-           WHERE impressions > 0 AND today.date_start - past.date_start BETWEEN 0 AND 27
-           GROUP BY ALL""",
-    )
+    _, rows = run_sql(data_dirs[data], sql.statement("exact_rolling_active_ads"))
     exact = {row[:2]: row[2:] for row in rows}
     for row in approx_rolling_active_ads(spark, data_dirs[data]).collect():
         ad_days, ads = exact.pop(row[:2])

@@ -16,17 +16,13 @@ from adtally.models.revenue import matured_revenue
 from adtally.models.segments import FEATURES, video_segments
 from adtally.plans import MID_MONTH_DAY, estimates, sql
 from adtally.plans.creators import creator_lift
-from adtally.schemas import EXPORTED_ACCOUNT_DAY, EXPORTED_AD_DAY, VIEWS
+from adtally.schemas import EXPORTED_ACCOUNT_DAY, VIEWS
 from adtally.sources.tables import Tables
-from tests.support import assert_same_rows, frame, run_sql, stored_row, values
+from tests.support import ad_days, assert_same_rows, frame, run_sql, stored_row, values
 
 ALL_DATA = ["rough", "sf0.01", "empty"]
 
 
-def ad_days(spark, rows):
-    return with_month(frame(spark, EXPORTED_AD_DAY, rows))
-
-
 def numbers(rows, *columns) -> np.ndarray:
     """One array per column."""
     return np.array([[float(row[name]) for row in rows] for name in columns])
