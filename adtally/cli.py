@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from importlib import import_module
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from adtally.analysis.champions import top_of_month
 from adtally.functions.dates import DEFAULT_DAYS_BACK, utc_now
 from adtally.operators.creators import Roster
+from adtally.operators.pages import flatten
+from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.schemas import ROSTER, ddl
 from adtally.sinks.database import Database
 from adtally.sinks.table import GRAINS
@@ -24,11 +26,15 @@ from adtally.store.load import load_landed
 from adtally.store.publish import publish
 from adtally.store.store import Store
 from adtally.store.views import offer_in_catalog, offer_in_session
+from adtally.streaming.restatements import StoreUpdater
 
 # Secrets come from the environment, so that they never show in a process list.
 TOKEN_VARIABLE = "ADTALLY_PLATFORM_TOKEN"
 DSN_VARIABLE = "ADTALLY_DATABASE_DSN"
 
+# How far the file system's clock may lag behind this machine's.
+CLOCK_TOLERANCE = timedelta(hours=1)
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -78,6 +84,23 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"loaded {intake.valid_rows} rows of {len(intake.days)} dates, quarantined {intake.invalid_rows}")
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """The daily job: fetch the trailing days, load what was just landed, and refresh the summary."""
+    options.as_of, options.landed_after = utc_now().date(), utc_now() - CLOCK_TOLERANCE
+    _fetch(spark, options)
+    _load(spark, options)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load every landed file exactly once, whatever its dates, as a stream that remembers its progress."""
+    landing = Landing(spark, options.landing)
+    feeds = (
+        flatten(landing.stream(report, options.files_per_batch), report, keep_unreadable=True)
+        for report in (AD_REPORT, ACCOUNT_REPORT)
+    )
+    StoreUpdater(_store(spark, options), _roster(spark, options)).start(*feeds, every=options.every).awaitTermination()
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the monthly summary without loading anything."""
     _store(spark, options).refresh_summary(months=options.months)
@@ -117,9 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, on_store: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(name: str, action: Command, on_store: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
         if on_store:
             added.add_argument("--store", required=True, help="the store's folder")
             added.add_argument("--catalog-database", help="keep the store registered in this catalog database")
@@ -130,16 +153,17 @@ def _parser() -> argparse.ArgumentParser:
     set_up.add_argument("--grain", choices=GRAINS, default="month", help="partitioning; large stores want day")
 
     fetch = command("fetch", _fetch, on_store=False)
-    fetch.add_argument("--url", required=True, help=f"the platform's base URL; the token is in ${TOKEN_VARIABLE}")
-    fetch.add_argument("--accounts", required=True, help="a text file with one account id per line")
-    fetch.add_argument("--connections", type=int, default=RateLimit.connections, help="calls at the same time")
-    fetch.add_argument("--pause", type=float, default=RateLimit.pause, help="seconds between a connection's calls")
 
     load = command("load", _load)
     load.add_argument("--account", help="load only this account's pages")
     load.add_argument("--landed-after", type=datetime.fromisoformat, help="skip files that landed before this time")
-    load.add_argument("--strict", action="store_true", help="stop on invalid input instead of quarantining it")
-    load.add_argument("--incremental", action="store_true", help="refresh only the months that the load touches")
+
+    run = command("run", _run)
+    run.set_defaults(account=None)
+
+    follow = command("follow", _follow)
+    follow.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
+    follow.add_argument("--files-per-batch", type=int, help="take at most this many files of a report at once")
 
     refresh = command("refresh", _refresh)
 
@@ -156,11 +180,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command("unused", _unused)
 
-    for each in (set_up, load):
-        each.add_argument("--roster", help="a Parquet table of creator aliases: priority, alias, creator")
-    for each in (fetch, load):
+    for each in (fetch, run):
+        each.add_argument("--url", required=True, help=f"the platform's base URL; the token is in ${TOKEN_VARIABLE}")
+        each.add_argument("--accounts", required=True, help="a text file with one account id per line")
+        each.add_argument("--connections", type=int, default=RateLimit.connections, help="calls at the same time")
+        each.add_argument("--pause", type=float, default=RateLimit.pause, help="seconds between a connection's calls")
+    for each in (fetch, load, run, follow):
         each.add_argument("--landing", required=True, help="the folder of landed pages")
+    for each in (fetch, load, run):
         each.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK, help="how many past days to re-read")
+    for each in (load, run):
+        each.add_argument("--strict", action="store_true", help="stop on invalid input instead of quarantining it")
+        each.add_argument("--incremental", action="store_true", help="refresh only the months that the load touches")
+    for each in (set_up, load, run, follow):
+        each.add_argument("--roster", help="a Parquet table of creator aliases: priority, alias, creator")
     for each in (load, report):
         each.add_argument("--as-of", type=date.fromisoformat, help="the date to take as today")
     for each in (refresh, publishing):
@@ -173,4 +206,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
-    options.run(SparkSession.builder.appName("adtally").getOrCreate(), options)
+    options.action(SparkSession.builder.appName("adtally").getOrCreate(), options)

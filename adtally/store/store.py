@@ -7,10 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import or_today
+from adtally.operators.conform import conform
 from adtally.operators.creators import Roster
 from adtally.operators.records import with_derived_columns
 from adtally.operators.rollups import monthly_summary
-from adtally.schemas import ACCOUNT_DAY, ACCOUNT_KEY, AD_DAY, AD_KEY, ARRIVAL, MEASURES, MONEY, POSITION, SUMMARY
+from adtally.schemas import (
+    ACCOUNT_DAY,
+    ACCOUNT_KEY,
+    AD_DAY,
+    AD_KEY,
+    ARRIVAL,
+    EXPORTED_AD_DAY,
+    MEASURES,
+    MONEY,
+    POSITION,
+    SUMMARY,
+)
 from adtally.sinks.quarantine import Quarantine
 from adtally.sinks.table import Table, TableSpec
 from adtally.workspace import side_by_side
@@ -54,7 +66,7 @@ class Store:
         that are in the store already stay as they are, so setting up again is harmless.
         """
         if ad_days is not None:
-            ad_days = with_derived_columns(ad_days, roster)
+            ad_days = with_derived_columns(conform(ad_days, EXPORTED_AD_DAY, AD_TABLE.defaults), roster)
 
         def take_over(table: Table, rows: DataFrame | None) -> None:
             table.create()

@@ -3,7 +3,6 @@
 import pytest
 
 from adtally import cli
-from adtally.analysis.deliveries import report_completeness
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.plans import sql
 from adtally.sinks.database import Database
@@ -40,16 +39,29 @@ def test_set_up_load_query_and_publish(spark, data_dirs, tmp_path, capsys):
     assert Database.sqlite(str(tmp_path / "db")).execute("SELECT DISTINCT month_year FROM ad_days") == [("2025-04",)]
 
 
-def test_fetch_asks_once_for_each_listed_account(spark, tmp_path, monkeypatch):
-    # The token is made up, and no call leaves the machine.
+@pytest.fixture
+def fetch_options(tmp_path, monkeypatch):
+    """Options to fetch three days of two accounts. The token is made up, and no call leaves the machine."""
     monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
     monkeypatch.setattr(cli, "HttpPlatform", lambda url, token: OneDayPerPage())
-    (tmp_path / "accounts.txt").write_text("a\n\n b \na\n")
-    landing = Landing(spark, tmp_path / "landing")
-    places = ["--url", "https://ads.example", "--accounts", str(tmp_path / "accounts.txt"), "--landing", landing.folder]
-    cli.main(["fetch", *places, "--days-back", "2", "--pause", "0"])
-    reports = report_completeness(landing.pages(AD_REPORT), landing.pages(ACCOUNT_REPORT))
-    assert values(reports, "row_count", "complete") == [(3, True)] * 4
+    accounts = tmp_path / "accounts.txt"
+    accounts.write_text("a\n\n b \na\n")
+    return ["--url", "https://ads.example", "--accounts", str(accounts), "--days-back", "2", "--pause", "0"]
+
+
+def test_the_daily_job_fetches_and_loads_each_listed_account(spark, tmp_path, fetch_options):
+    store = Store(spark, tmp_path / "store")
+    cli.main(["run", "--store", store.root, "--landing", str(tmp_path / "landing"), *fetch_options])
+    assert values(store.ad_days(), "ad_id") == values(store.account_days(), "account_id") == ["a"] * 3 + ["b"] * 3
+    assert store.current_summary().count() == 1
+
+
+def test_following_loads_each_landed_file_once(spark, tmp_path, fetch_options):
+    store, landing = Store(spark, tmp_path / "store"), ["--landing", str(tmp_path / "landing")]
+    cli.main(["fetch", *landing, *fetch_options])
+    for _ in range(2):
+        cli.main(["follow", "--store", store.root, *landing])
+    assert (store.ad_days().count(), store.ad_table.version().number) == (6, 1)
 
 
 def test_a_command_is_required():

@@ -94,7 +94,8 @@ class OneDayPerPage:
         if request.account == "closed":
             raise PlatformError(403, "no access")
         day = date.fromordinal(int(cursor)) if cursor else request.since
-        return [{"date_start": str(day)}], str(day.toordinal() + 1) if day < request.until else None
+        row = {"ad_id": request.account, "date_start": str(day), "date_stop": str(day)}
+        return [row], str(day.toordinal() + 1) if day < request.until else None
 
 
 def test_runs_are_fetched_for_their_windows_and_landed(spark, tmp_path):

@@ -119,9 +119,10 @@ def test_setting_up_again_changes_nothing_and_keeps_later_loads(spark, store):
 
 def test_writes_are_cast_to_the_declared_types_and_omitted_measures_are_zero(spark, store):
     given = dict.fromkeys(("ad_id", "date_start", "date_stop", "spend", "clicks"), "string")
-    store.ad_table.upsert(frame(spark, given, [raw_row(spend="1.005", clicks=None)]))
+    store.set_up(frame(spark, given, [raw_row(spend="1.005", clicks=None)]))
+    store.ad_table.upsert(frame(spark, given, [raw_row(spend="1.005", clicks=None, ad_id="B")]))
     assert store.ad_days().dtypes == list(AD_DAY.items())
-    assert values(store.ad_days(), "month_year", *MEASURES) == [("2025-01", 0, 1.01, None, 0, 0, 0, 0)]
+    assert values(store.ad_days(), "month_year", *MEASURES) == [("2025-01", 0, 1.01, None, 0, 0, 0, 0)] * 2
 
 
 @pytest.mark.parametrize("keys", [[{}, {}], [{"ad_id": None}], [{"date_start": None}]], ids=str)
