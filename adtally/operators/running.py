@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS_PER_DOUBLING = 64
+BANDS_PER_DOUBLING = 1024
 
 
 def magnitude_band(amount: str) -> Column:
-    """A band for positive amounts: about one percent wide, and never lower for a higher amount."""
+    """A band for positive amounts: under 0.1 percent wide, and never lower for a higher amount."""
     return F.expr(f"floor(log2({amount}) * {BANDS_PER_DOUBLING})")
 
 

@@ -85,7 +85,8 @@ class Load:
         """Check and type the rows in the window. One without a readable date may be in it, so it is rejected."""
         if self.window:
             raw = raw.where(~self.window.holds(as_date("date_start")).eqNullSafe(False))
-        return report.screen(raw)
+        # Repaired rows from the quarantine still carry their old verdict.
+        return report.screen(raw.drop("bad_fields"))
 
     def merge(self, report: Report, screened: DataFrame) -> Intake:
         """Write screened rows to their table and the quarantine. They are read repeatedly, so cache them."""

@@ -200,6 +200,14 @@ def test_a_strict_load_stops_before_the_table_of_the_invalid_report(store):
     assert values(store.control_totals(), "ad_rows", "account_rows", "summary_spend") == [(1, 0, None)]
 
 
+def test_quarantined_rows_can_be_repaired_and_loaded(store):
+    # The decimal comma is made up to be rejected.
+    load_ads(store, 1, raw_row(spend="12,50"))
+    repaired = store.quarantine.rows(AD_REPORT).withColumn("spend", F.translate("spend", ",", "."))
+    Load(store, strict=True).ads(repaired)
+    assert values(store.ad_days(), "spend") == [12.5]
+
+
 def test_an_empty_load_still_refreshes_the_summary_but_an_incremental_one_does_not(store):
     load_ads(store, 1, raw_row(spend="3"))
     Load(store).run(*both_feeds(store), incremental=True)
