@@ -1,15 +1,18 @@
 """Audits of the stored facts: what a load would change, and what the monthly sums get wrong."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.analysis.deliveries import with_run_window
-from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow, fetch_lag
+from adtally.functions.dates import DEFAULT_DAYS_BACK, EPOCH, DateWindow, dates_in, fetch_lag
+from adtally.functions.parsing import as_date
 from adtally.functions.sums import money, sums, sums_or_zero
 from adtally.operators.arrivals import KEY_HASH, latest, with_key_hash
+from adtally.operators.lookup import look_up
+from adtally.operators.reports import AD_REPORT
 from adtally.operators.rollups import monthly_summary
 from adtally.operators.running import with_running_totals
 from adtally.schemas import ACCOUNT_KEY, AD_KEY, IDENTITY, MEASURES, MONEY, RATE, SUMMARY_MEASURES, Schema
@@ -66,12 +69,18 @@ def unsettled(ad_days: DataFrame, as_of: date | None = None, settle_days: int =
     )
 
 
-def merge_effects(ad_rows: DataFrame, ad_days: DataFrame) -> DataFrame:
-    """A dry run of the ad upsert: what it would do to each incoming ad-day, and how the money would move."""
+def merge_effects(raw_ads: DataFrame, ad_days: DataFrame) -> DataFrame:
+    """A dry run of the ad upsert: what it would do to each incoming ad-day, and how the money would move.
+
+    A first look at the feed's date column spares the rest of the stored history from being read.
+    """
+    reported = dates_in(raw_ads.select("date_start").distinct(), as_date("date_start"))
+    concerned = ad_days.where(F.col("date_start").isin([F.expr(f"DATE'{day}'") for day in reported]))
+
     content = ", ".join([*IDENTITY, "ad_created_time", *MEASURES, "outbound_ctr"])
     key = [KEY_HASH, *AD_KEY]
-    incoming = latest(ad_rows, AD_KEY).selectExpr(*key, "fetched_at", f"struct({content}) AS new")
-    stored = with_key_hash(ad_days, AD_KEY).selectExpr(*key, "fetched_at AS stored_at", f"struct({content}) AS old")
+    incoming = latest(AD_REPORT.valid_rows(raw_ads), AD_KEY).selectExpr(*key, "fetched_at", f"struct({content}) AS new")
+    stored = with_key_hash(concerned, AD_KEY).selectExpr(*key, "fetched_at AS stored_at", f"struct({content}) AS old")
     effect = F.expr(
         """CASE WHEN old IS NULL THEN 'insert'
                 WHEN stored_at > fetched_at THEN 'stale'
@@ -92,7 +101,7 @@ def overlaps(ad_days: DataFrame) -> DataFrame:
     at those two points give its overlaps. Only ads that have a period of several days are looked at.
     """
     candidates = ad_days.where("date_stop > date_start").select("ad_id").distinct()
-    periods = ad_days.where("date_stop >= date_start").join(candidates, "ad_id", "left_semi")
+    periods = look_up(ad_days.where("date_stop >= date_start"), candidates, "ad_id", how="left_semi")
     edges = checkpointed(periods.select(*AD_KEY, "spend")).selectExpr(
         "*", "stack(2, unix_date(date_start), true, unix_date(date_stop) + 1, false) AS (day, opens)"
     )
@@ -126,29 +135,41 @@ def overlaps(ad_days: DataFrame) -> DataFrame:
 
 def withdrawn(ad_days: DataFrame, runs: DataFrame, ad_rows: DataFrame) -> DataFrame:
     """Stored ad-days that later runs asked for but no longer got. Upserts would keep them for ever."""
+    feed_runs = with_run_window(runs.where("landed_as = 'feed'"))
+    span = _shared_span(ad_days, feed_runs)
     fetch = ["account_id", "date_start", "fetched"]
     # An unknown fetch time counts as earlier than everything.
-    stored = ad_days.selectExpr(
+    stored = ad_days.where(span.holds()).selectExpr(
         *AD_KEY, "account_id", "spend", f"nvl(unix_micros(fetched_at), {-(2**62)}) AS fetched"
     )
-    asked = stored.join(_later_runs(stored.select(*fetch), runs), fetch)
-    refetches = ad_rows.groupBy(*AD_KEY).agg(F.expr("max(unix_micros(fetched_at)) AS refetched"))
+    asked = stored.join(_later_runs(stored.select(*fetch), feed_runs, span), fetch)
+    refetches = ad_rows.where(span.holds()).groupBy(*AD_KEY).agg(F.expr("max(unix_micros(fetched_at)) AS refetched"))
     missing = asked.join(refetches, list(AD_KEY), "left").where("refetched IS NULL OR refetched <= fetched")
     return missing.select(*AD_KEY, "account_id", "spend", "asking_runs")
 
 
-def _later_runs(fetches: DataFrame, runs: DataFrame) -> DataFrame:
+def _shared_span(ad_days: DataFrame, runs: DataFrame) -> DateWindow:
+    """A window that holds every date that is both stored and asked for, so that nothing else need be read."""
+    stored = ad_days.selectExpr("nvl(unix_date(min(date_start)), 0)", "nvl(unix_date(max(date_start)), 0)")
+    asked = runs.where("first_day <= run_day").selectExpr("nvl(min(first_day), 0)", "nvl(max(run_day), 0)")
+    firsts, lasts = zip(*stored.union(asked).collect())
+    return DateWindow(EPOCH + timedelta(days=max(firsts)), EPOCH + timedelta(days=min(lasts)))
+
+
+def _later_runs(fetches: DataFrame, runs: DataFrame, span: DateWindow) -> DataFrame:
     """For each account, date and fetch time, count the runs that asked for that date afterwards.
 
     Joining rows to runs would multiply a large account's rows by its many runs. Instead, fetches and
     runs are put on one timeline per account and date, newest first, and the runs are counted along it.
     """
-    oldest = fetches.agg(F.expr("unix_date(min(date_start))")).scalar()
+    in_span = {
+        "first_day": F.expr(f"greatest(first_day, unix_date(DATE'{span.first}'))"),
+        "last_day": F.expr(f"least(run_day, unix_date(DATE'{span.last}'))"),
+    }
     requests = (
-        with_run_window(runs.where("landed_as = 'feed'"))
-        .withColumn("oldest", oldest)
-        .where("run_day >= first_day AND run_day >= oldest")
-        .selectExpr("*", "explode(sequence(greatest(first_day, oldest), run_day)) AS day")
+        runs.withColumns(in_span)
+        .where("first_day <= last_day")
+        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
         .selectExpr(
             "request_account_id AS account_id",
             "date_from_unix_date(day) AS date_start",

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # How many past days a load re-reads unless told otherwise; most late purchases arrive within a week.
 DEFAULT_DAYS_BACK = 7
 
+EPOCH = date(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The present instant."""
@@ -62,6 +64,12 @@ def fetch_lag() -> Column:
     return F.datediff(utc_date("fetched_at"), "date_start")
 
 
+def dates_in(rows: DataFrame, column: str) -> list[str]:
+    """The distinct dates in a column or expression, written YYYY-MM-DD. The calendar bounds their number."""
+    days = rows.selectExpr(f"string(date({column})) AS day").where("day IS NOT NULL").distinct()
+    return sorted(row.day for row in days.collect())
+
+
 @dataclass(frozen=True)
 class DateWindow:
     """The dates from ``first`` to ``last``, both included."""

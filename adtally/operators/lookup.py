@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, *key: str) -> DataFrame:
-    """Left-join ``per_key``, which has one row per key, so that adaptive execution can split a crowded key.
+def look_up(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -> DataFrame:
+    """Join ``per_key``, which has one row per key, so that adaptive execution can split a crowded key.
 
     Spark only splits the skewed partitions of a join whose two sides come straight from its own
     shuffles. An aggregate on the same key would be joined where it lies, with each key in one task.
     Rebalancing it first, which moves one row per key, prevents that.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), "left")
+    return rows.join(per_key.hint("rebalance"), list(key), how)

@@ -54,7 +54,7 @@ def unsettled_ad_days(spark: SparkSession, data_dir: str, as_of: date | None = L
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ad upsert would do to each incoming ad-day, without writing anything."""
     tables = Tables(spark, data_dir)
-    return integrity.merge_effects(tables.ad_rows(), tables.ad_days())
+    return integrity.merge_effects(tables.read("ad_feed"), tables.ad_days())
 
 
 def overlapping_periods(spark: SparkSession, data_dir: str) -> DataFrame:

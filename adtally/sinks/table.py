@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.files import Folder
-from adtally.functions.dates import month_key, utc_now
+from adtally.functions.dates import dates_in, month_key, utc_now
 from adtally.operators.arrivals import KEY_HASH
 from adtally.operators.conform import check_key, conform, no_rows
 from adtally.operators.merge import upsert
@@ -38,12 +38,6 @@ def grain_for(size: int) -> str:
     return "day" if size > DAY_GRAIN_BYTES else "month"
 
 
-def dates_in(rows: DataFrame, column: str) -> list[str]:
-    """The distinct dates of a column, written YYYY-MM-DD. The calendar bounds how many there are."""
-    days = rows.selectExpr(f"string(date({column})) AS day").where("day IS NOT NULL").distinct()
-    return sorted(row.day for row in days.collect())
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration.

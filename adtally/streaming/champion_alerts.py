@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.champion import CHAMPION, ChampionRule
+from adtally.functions.dates import dates_in
 from adtally.operators.arrivals import latest
 from adtally.operators.conform import conform
 from adtally.operators.reports import AD_REPORT
 from adtally.operators.rollups import ad_id_months
 from adtally.schemas import AD_KEY, ARRIVAL, MONEY, Schema
 from adtally.sinks.log import Log
-from adtally.sinks.table import Table, TableSpec, dates_in
+from adtally.sinks.table import Table, TableSpec
 from adtally.streaming.job import StreamJob
 from adtally.streaming.live_reports import SNAPSHOT
 from adtally.workspace import cached, side_by_side

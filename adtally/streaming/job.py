@@ -5,9 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.functions.dates import dates_in
 from adtally.operators.arrivals import latest
 from adtally.operators.conform import conform
-from adtally.sinks.table import Table, TableSpec, dates_in
+from adtally.sinks.table import Table, TableSpec
 from adtally.workspace import cached
 
 
