@@ -211,13 +211,13 @@ class Table:
         write = uuid.uuid4().hex
         if self.spec.dated_by:
             rows = rows.withColumn("month_year", month_key(self.spec.dated_by))
-        # Rebalancing splits large partitions over many files and gathers small ones in few.
-        rows = conform(rows, self.spec.schema, self.spec.defaults).hint("rebalance", *partition_by)
+        rows = conform(rows, self.spec.schema, self.spec.defaults)
         if not partition_by:
             rows.write.parquet(self._location(write))
             return {"": write}
-        # Rows in date order let readers skip row groups by their statistics.
-        ordered = rows.sortWithinPartitions("month_year", self.spec.dated_by)
+        # Rebalancing splits large partitions over many files and gathers small ones in few. Rows in date
+        # order let readers skip row groups by their statistics.
+        ordered = rows.hint("rebalance", *partition_by).sortWithinPartitions("month_year", self.spec.dated_by)
         ordered.write.partitionBy(*partition_by).parquet(self._location(write))
         pattern = "/".join(f"{column}=*" for column in partition_by)
         return dict.fromkeys(Folder(self.spark, self._location(write)).find(pattern), write)

@@ -127,7 +127,7 @@ def test_alerts_are_neither_lost_nor_repeated(spark, ads, tmp_path, before_write
     assert values(resumed.champions(), "ad_id", "roas") == [("A", 6.5), ("B", 6), ("steady", 7.5)]
 
 
-@pytest.mark.parametrize("before_write", ["archive", "quarantine", None])
+@pytest.mark.parametrize("before_write", ["archive", "quarantine", "seen_pages", None])
 def test_each_page_is_archived_once(spark, tmp_path, before_write):
     # The malformed amount and the empty body are made up.
     first = [page(raw_row(spend="1"), raw_row(spend="?")), page(body="", page=2)]
