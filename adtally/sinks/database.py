@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -101,7 +101,7 @@ def _send(database: Database, statement: str, batches: Iterator[pa.RecordBatch])
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     sent = transactions = 0
     with closing(database.connect()) as connection:
-        while chunk := list(islice(rows, database.batch_rows)):
+        for chunk in batched(rows, database.batch_rows):
             connection.cursor().executemany(statement, chunk)
             connection.commit()
             sent, transactions = sent + len(chunk), transactions + 1

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
 from http.client import HTTPException
+from itertools import batched
 from time import sleep
 from typing import Protocol
 from urllib.error import HTTPError
@@ -28,6 +29,7 @@ from adtally.sources.landing import Landing
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PAGES_HELD = 32
 PAGE_ARROW_SCHEMA = pa.schema(
     zip(PAGE, (pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.string()))
 )
@@ -143,13 +145,17 @@ def page_bodies(platform: Platform, request: ReportRequest, limit: RateLimit) ->
 def _fetch_runs(
     platform: Platform, limit: RateLimit, level: str, fields: tuple[str, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Fetch one task's runs, handing on each page as it comes so that no report is ever held whole."""
-    for batch in batches:
-        for run in batch.to_pylist():
-            request = ReportRequest(run["request_account_id"], level, fields, run["since"], run["until"])
-            envelope = {**run, "fetched_at": datetime.now(timezone.utc)}
-            for number, body in enumerate(page_bodies(platform, request, limit), start=1):
-                yield pa.RecordBatch.from_pylist([{**envelope, "page": number, "body": body}], PAGE_ARROW_SCHEMA)
+    """Fetch one task's runs, handing on a few pages at a time so that no report is ever held whole."""
+
+    def pages_of(run: dict) -> Iterator[dict]:
+        request = ReportRequest(run["request_account_id"], level, fields, run["since"], run["until"])
+        envelope = {**run, "fetched_at": datetime.now(timezone.utc)}
+        for number, body in enumerate(page_bodies(platform, request, limit), start=1):
+            yield {**envelope, "page": number, "body": body}
+
+    pages = (page for batch in batches for run in batch.to_pylist() for page in pages_of(run))
+    for some in batched(pages, PAGES_HELD):
+        yield pa.RecordBatch.from_pylist(list(some), PAGE_ARROW_SCHEMA)
 
 
 def fetch_reports(runs: DataFrame, platform: Platform, landing: Landing, limit: RateLimit = RateLimit()) -> None:

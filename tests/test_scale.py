@@ -10,12 +10,16 @@ import pytest
 from adtally.analysis import champions
 from adtally.analysis.lifecycle import families, name_history
 from adtally.analysis.revisions import restatements
+from adtally.functions.dates import utc_now
 from adtally.operators.components import connected_components
 from adtally.operators.lookup import look_up
-from adtally.operators.records import derive_reported
+from adtally.operators.merge import upsert
+from adtally.operators.pages import flatten
+from adtally.operators.records import ad_records, derive_reported, with_derived_columns
+from adtally.operators.reports import AD_REPORT
 from adtally.operators.running import magnitude_band, with_running_totals
 from adtally.plans import loads, publishing, sql, streams
-from adtally.schemas import AD_FEED, EXPORTED_AD_DAY
+from adtally.schemas import AD_FEED, AD_KEY, EXPORTED_AD_DAY
 from adtally.sources.tables import Tables
 from tests.support import (
     assert_same_rows,
@@ -39,6 +43,11 @@ COMPUTED = sorted(name for name, query in QUERIES.items() if query.__module__ no
 LONGEST_COMPILED_METHOD = 8000
 
 
+def assert_compilable(generated_code: str) -> None:
+    method_sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", generated_code)]
+    assert method_sizes and all(0 <= size <= LONGEST_COMPILED_METHOD for size in method_sizes)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows, mode="simple"):
@@ -63,8 +72,16 @@ def test_plans_have_no_bottleneck(spark, data_dirs, large_inputs, plan_of, name)
     assert not re.search("Cartesian|Broadcast|EvalPython", plan)
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "Aggregate(keys=[]" in gathered, "only a finished aggregate may be gathered in one task"
-    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(result, "codegen")))
-    assert all(0 <= size <= LONGEST_COMPILED_METHOD for size in method_sizes)
+    assert_compilable(plan_of(result, "codegen"))
+
+
+def test_the_widest_steps_of_a_load_can_be_compiled(spark, data_dirs, large_inputs, plan_of):
+    tables = Tables(spark, data_dirs["sf0.001"])
+    stored = loads.new_store(tables).ad_table.read()
+    screened = AD_REPORT.screen(flatten(tables.read("ad_pages"), AD_REPORT, keep_unreadable=True))
+    merged = upsert(stored, ad_records(tables.ad_rows(), tables.roster()), AD_KEY, utc_now())
+    for step in (with_derived_columns(tables.ad_days(), tables.roster()), screened, merged):
+        assert_compilable(plan_of(step, "codegen"))
 
 
 def test_rows_are_checked_typed_rated_and_tagged_without_a_shuffle(spark, data_dirs, plan_of):
