@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same in every session."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._at(""))

@@ -25,23 +25,24 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
     return max(1, ceil(rows.count() / (batches * rows.sparkSession.sparkContext.defaultParallelism)))
 
 
-def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    return max(1, ceil(len(rows.inputFiles()) / batches))
+def _files_per_batch(files: int, batches: int) -> int:
+    return max(1, ceil(files / batches))
 
 
 def replay_feed(tables: Tables, name: str, scratch: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream a table's files in place or, if it has fewer files than ``batches``, a copy of it in ``scratch``."""
     spark, schema = tables.spark, ddl(SCHEMAS[name])
     rows, folder = tables.read(name), tables.path(name)
-    if len(rows.inputFiles()) < max(batches, 2):
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
         folder = f"{scratch}/{name}"
         rows.write.options(**PLAIN_PARQUET, maxRecordsPerFile=_rows_per_file(rows, batches)).parquet(folder)
-        rows = spark.read.schema(schema).parquet(folder)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _files_per_batch(rows, batches))
+        files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _files_per_batch(files, batches))
     return reader.parquet(folder)
 
 
 def replay_pages(pages: DataFrame, report: Report, landing: Landing, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Land archived pages again, and stream the landing folder."""
     landing.land(report, pages, _rows_per_file(pages, batches))
-    return landing.stream(report, _files_per_batch(landing.pages(report), batches))
+    return landing.stream(report, _files_per_batch(len(landing.pages(report).inputFiles()), batches))

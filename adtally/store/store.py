@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.files import Folder
 from adtally.functions.dates import or_today
 from adtally.operators.conform import conform
 from adtally.operators.creators import Roster
@@ -46,7 +47,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).absolute()
         self.ad_table = Table(spark, self.root, AD_TABLE, grain)
         self.account_table = Table(spark, self.root, ACCOUNT_TABLE, grain)
         self.summary_table = Table(spark, self.root, SUMMARY_TABLE)

@@ -43,7 +43,9 @@ class ChampionWatch(StreamJob):
         self._snapshots = Table(spark, self.folder, SNAPSHOTS, grain)
         self._champions = Table(spark, self.folder, CHAMPIONS)
         side_by_side(
-            spark, lambda: _seed(self._snapshots, ad_days), lambda: _seed(self._champions, self._judge(ad_days))
+            spark,
+            lambda: _seed(self._snapshots, ad_days),
+            lambda: _seed(self._champions, self._champions_among(ad_days)),
         )
 
     def champions(self) -> DataFrame:
@@ -61,12 +63,12 @@ class ChampionWatch(StreamJob):
         self._snapshots.rewrite(lambda known: latest(known.union(arrived), AD_KEY), days, number, keys_checked=True)
 
         months = {day[:7] for day in days}
-        with cached(self._judge(self._snapshots.read(months))) as now:
+        with cached(self._champions_among(self._snapshots.read(months))) as now:
             changes = _changes(self._champions.read(months), now)
             self.alerts.append(changes.withColumn("batch_number", F.lit(number)), number)
             self._champions.rewrite(lambda _: now, days, number, keys_checked=True)
 
-    def _judge(self, ad_days: DataFrame) -> DataFrame:
+    def _champions_among(self, ad_days: DataFrame) -> DataFrame:
         champions = ad_id_months(ad_days, self.rule).where("champion")
         return champions.withColumn("month_start", F.expr("date(concat(month_year, '-01'))"))
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import date
 
 import pytest
@@ -31,6 +32,31 @@ def test_only_strict_json_is_readable(spark):
     assert values(kept, "run_id", "pos", "body") == [(number, None, body) for number, body in enumerate(bodies)]
 
 
+def test_damaged_bodies_are_read_exactly_as_pythons_parser_reads_them(spark):
+    row = {"ad_id": "A\né", "clicks": 10, "actions": [{"value": "1"}, None], "outbound_clicks_ctr": [{"value": "2"}]}
+    sound, draw = page(row, {"ad_id": "B", "more": {"x": [True]}})["body"], random.Random(7)
+    bodies = [sound[:end] for end in range(len(sound))]
+    for _ in range(3000):
+        place, patch = draw.randrange(len(sound)), draw.choice(["", *'{}[]",:\\0 \t'])
+        bodies.append(sound[:place] + patch + sound[place + draw.choice([0, 1, 1, 9]) :])
+
+    def ad_ids(body):
+        try:
+            data = json.loads(body)["data"]
+        except (ValueError, KeyError):
+            return None
+        return [element.get("ad_id") if isinstance(element, dict) else None for element in data]
+
+    expected = dict(enumerate(map(ad_ids, bodies)))
+    pages = pages_with(spark, *bodies)
+    assert values(unreadable_pages(pages), "run_id") == [number for number, ids in expected.items() if ids is None]
+    assert values(flatten(pages, AD_REPORT), "run_id", "pos", "ad_id") == [
+        (number, pos, ad_id if ad_id is None else str(ad_id))
+        for number, ids in expected.items()
+        for pos, ad_id in enumerate(ids or [])
+    ]
+
+
 def test_an_empty_page_is_readable_and_gives_no_row(spark):
     pages = pages_with(spark, '{"data":[]}')
     assert unreadable_pages(pages).isEmpty()
