@@ -113,6 +113,13 @@ def test_a_month_is_picked_by_the_scan(spark, data_dirs, plan_of):
     assert re.search(r"PartitionFilters: .*month_year#\d+ = 2025-03", partitioned)
 
 
+@pytest.mark.parametrize("name", ["daily_load", "stream_champion_status"])
+def test_tables_large_enough_for_daily_partitions_give_the_same_results(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr("adtally.sinks.table.DAY_GRAIN_BYTES", 0)
+    _, expected = run_sql(data_dirs["rough"], sql.statement(name))
+    assert_same_rows(QUERIES[name](spark, data_dirs["rough"]).collect(), expected)
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 110])
 def test_crowded_ads_have_the_same_restatements(spark, data_dirs, large_inputs, crowded_rows):
     _, expected = run_sql(data_dirs["rough"], sql.statement("restatement_log"))
