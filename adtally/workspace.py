@@ -44,6 +44,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once, into a new Parquet table below ``folder`` (default: the shared folder).
+
+    Like a checkpoint, the table survives lost executors. Unlike one, it is read column by column, and Spark
+    knows its size when it decides whether a join may broadcast it.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "table")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several jobs read them. Lost blocks are simply recomputed."""
