@@ -142,7 +142,7 @@ def withdrawn(ad_days: DataFrame, runs: DataFrame, ad_rows: DataFrame) -> DataFr
     stored = ad_days.where(span.holds()).selectExpr(
         *AD_KEY, "account_id", "spend", f"nvl(unix_micros(fetched_at), {-(2**62)}) AS fetched"
     )
-    asked = stored.join(_later_runs(stored.select(*fetch), feed_runs, span), fetch)
+    asked = look_up(stored, _later_runs(stored.select(*fetch), feed_runs, span), *fetch, how="inner")
     refetches = ad_rows.where(span.holds()).groupBy(*AD_KEY).agg(F.expr("max(unix_micros(fetched_at)) AS refetched"))
     missing = asked.join(refetches, list(AD_KEY), "left").where("refetched IS NULL OR refetched <= fetched")
     return missing.select(*AD_KEY, "account_id", "spend", "asking_runs")

@@ -7,7 +7,7 @@ from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.functions.dates import month_key, month_number
 from adtally.functions.ratios import named_ratios, ratio
 from adtally.functions.sums import sums, sums_or_zero
-from adtally.operators.changes import CROWDED_ROWS, crowded_ids, with_changes
+from adtally.operators.changes import with_changes
 from adtally.operators.components import connected_components
 from adtally.operators.lookup import look_up
 from adtally.schemas import AD_KEY, IDENTITY, PERIOD, VIEWS
@@ -16,13 +16,13 @@ from adtally.workspace import checkpointed
 PLACEMENT = tuple(name for name in IDENTITY if name != "ad_id")
 
 
-def name_history(ad_days: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+def name_history(ad_days: DataFrame) -> DataFrame:
     """The successive versions of each ad's names and placement, with the dates they were in force.
 
     Going back to an earlier name starts a new version; dates without rows do not.
     """
     rows = ad_days.select(*AD_KEY, "id", F.struct(*PLACEMENT).alias("state"))
-    compared = with_changes(rows, ["ad_id"], [*PERIOD, "id"], crowded_ids(ad_days, "ad_id", crowded_rows))
+    compared = with_changes(rows, ["ad_id"], [*PERIOD, "id"], month_key())
     # The row that opens a version also closes the one before it.
     roles = compared.selectExpr("*", "explode(if(state != previous, array(false, true), array(false))) AS closes")
     versions = roles.groupBy(

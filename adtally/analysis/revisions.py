@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.champion import CHAMPION, ChampionRule
-from adtally.functions.dates import fetch_lag, utc_date, with_month
+from adtally.functions.dates import fetch_lag, utc_date, utc_hour, with_month
 from adtally.functions.sums import money, sums
 from adtally.operators.arrivals import KEY_HASH, latest, with_key_hash
-from adtally.operators.changes import CROWDED_ROWS, crowded_ids, with_changes
+from adtally.operators.changes import with_changes
 from adtally.operators.reports import AD_REPORT
 from adtally.schemas import AD_KEY, ARRIVAL, MEASURES, MONEY
 
@@ -23,13 +23,13 @@ DELTAS = {
 OUTCOMES = ("spend", "purchases", "purchase_value")
 
 
-def restatements(raw_ads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+def restatements(raw_ads: DataFrame) -> DataFrame:
     """Every arrival whose figures differ from the arrival before it, numbered per ad-day, with the changes."""
     history = [KEY_HASH, *AD_KEY]
     arrivals = with_key_hash(AD_REPORT.valid_rows(raw_ads), AD_KEY).select(
         *history, *ARRIVAL, F.struct(*DELTAS).alias("state")
     )
-    compared = with_changes(arrivals, history, list(ARRIVAL), crowded_ids(raw_ads, "ad_id", crowded_rows))
+    compared = with_changes(arrivals, history, list(ARRIVAL), utc_hour("fetched_at"))
     return compared.where("state != previous").select(
         *AD_KEY,
         F.expr("int(changes) AS revision"),

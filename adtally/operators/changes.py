@@ -5,70 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.workspace import checkpointed
 
-# More rows than this are too many to be put in order by one task.
-CROWDED_ROWS = 100_000
-
-# With more crowded ids than this, all ids are treated as crowded rather than listed.
-LISTED_IDS = 10_000
-
-
-def crowded_ids(rows: DataFrame, column: str, limit: int = CROWDED_ROWS) -> Column | None:
-    """A test for the ids that more than ``limit`` rows share, or ``None`` if there are none.
-
-    Only the id column is read, and null ids are ignored.
-    """
-    found = rows.groupBy(column).count().where(f"{column} IS NOT NULL AND count > {limit:d}").take(LISTED_IDS + 1)
-    if len(found) > LISTED_IDS:
-        return F.lit(True)
-    return F.col(column).isin([row[column] for row in found]) if found else None
-
-
-def with_changes(rows: DataFrame, history: Sequence[str], order: Sequence[str], crowded: Column | None) -> DataFrame:
+def with_changes(rows: DataFrame, history: Sequence[str], order: Sequence[str], period: Column) -> DataFrame:
     """Follow the struct column ``state`` through each ``history`` in ``order``.
 
     Adds ``previous``, the state of the row before (null for the first), and ``changes``, how often the
     state has changed up to and including this row.
 
-    A history is normally short, and one window handles it. Those that :func:`crowded_ids` has found are
-    spread over many tasks instead. Exact copies of a row cannot be spread, so there they count once.
+    No history goes to one task whole. ``period``, such as the hour or the month, cuts it into slices that follow
+    each other in ``order``, and each slice is compared on its own. One row per slice then tells the next which
+    state and how many changes came before it. Neither ``history`` nor ``period`` may be null.
     """
-    if crowded is None:
-        return _compare(rows, history, order)
-    usual = _compare(rows.where(~crowded), history, order)
-    return usual.unionByName(_compare_in_slices(rows.where(crowded), history, order))
-
-
-def _compare(rows: DataFrame, history: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*history).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    paired = rows.withColumn("previous", F.lag("state").over(in_order))
-    return paired.withColumn("changes", F.expr("count_if(state != previous)").over(so_far))
-
-
-def _compare_in_slices(rows: DataFrame, history: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the rows into even, consecutive slices and compare within each.
-
-    One row per history and slice then tells the next slice which state and how many changes came before
-    it. The first checkpoint spares the input a second pass for sampling the slices' bounds; the second
-    fixes those bounds.
-    """
-    ranges = checkpointed(rows.distinct()).repartitionByRange(*history, *order)
-    part = [*history, "slice"]
-    inside = _compare(checkpointed(ranges.withColumn("slice", F.spark_partition_id())), part, order)
+    part = [*history, "period"]
+    in_slice = Window.partitionBy(*part).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (
+        rows.withColumn("period", period)
+        .withColumns({"previous": F.lag("state").over(in_slice), "closes": F.lead("period").over(in_slice).isNull()})
+        .withColumn("changes", F.expr("count_if(state != previous)").over(so_far))
+    )
 
-    slices = Window.partitionBy(*history).orderBy("slice")
-    changes_through = F.expr("sum(inner_changes + if(opening != carried, 1, 0))").over(slices)
+    slices = Window.partitionBy(*history).orderBy("period")
+    changes_through = F.expr("sum(changes + if(opening != carried, 1, 0))").over(slices)
     seams = (
-        inside.groupBy(*part)
-        .agg(
-            F.min_by("state", F.struct(*order)).alias("opening"),
-            F.max_by("state", F.struct(*order)).alias("closing"),
-            F.expr("max(changes) AS inner_changes"),
-        )
-        .withColumn("carried", F.lag("closing").over(slices))
-        .select(*part, "carried", (changes_through - F.col("inner_changes")).alias("earlier_changes"))
+        inside.withColumn("opening", F.first("state").over(so_far))
+        .where("closes")
+        .withColumn("carried", F.lag("state").over(slices))
+        .select(*part, "carried", (changes_through - F.col("changes")).alias("earlier_changes"))
     )
     stitched = {"previous": F.expr("nvl(previous, carried)"), "changes": F.expr("changes + earlier_changes")}
-    return inside.join(seams, part).withColumns(stitched).drop("slice", "carried", "earlier_changes")
+    return inside.join(seams, part).withColumns(stitched).drop("period", "closes", "carried", "earlier_changes")
