@@ -6,20 +6,20 @@ of the unit's creators. Units with the same account and tags form a *cell*, and
 and sums are needed.
 """
 
+import json
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.sums import sums, sums_or_zero
 from adtally.operators.creators import Roster
-from adtally.workspace import checkpointed
+from adtally.workspace import cached, checkpointed
+
+RELATIVE_TOLERANCE = 1e-11
 
-# Up to this many creators, their normal equations (8 MB at most) are solved in one step.
-DIRECT_CREATORS = 1000
-RELATIVE_TOLERANCE = 1e-12
+TERMS = "collect_list(if(place IS NULL, NULL, struct(place, share))) AS terms"
 
 # A cell's creators with their share of its credit; no rows for an untagged cell.
 SHARES = """inline(CASE WHEN creator_2 IS NOT NULL THEN array(struct(creator_1 AS creator, 0.5D AS share),
@@ -27,9 +27,7 @@ SHARES = """inline(CASE WHEN creator_2 IS NOT NULL THEN array(struct(creator_1 A
                         WHEN creator_1 IS NOT NULL THEN array(struct(creator_1 AS creator, 1D AS share)) END)"""
 
 
-def creator_effects(
-    ad_days: DataFrame, roster: Roster, penalty: float = 5.0, direct_limit: int = DIRECT_CREATORS
-) -> DataFrame:
+def creator_effects(ad_days: DataFrame, roster: Roster, penalty: float = 5.0, max_iterations: int = 500) -> DataFrame:
     """Each creator's ``units`` and ``lift``, the factor by which they multiply ``1 + roas``.
 
     ``penalty`` weighs the squared effects, which pulls those with few units toward no effect.
@@ -46,86 +44,60 @@ def creator_effects(
         .groupBy(*cell)
         .agg(F.expr("count(*) AS units"), F.expr("sum(log1p(double(purchase_value) / double(spend))) AS y"))
     )
-    credited = cells.selectExpr("units", SHARES).groupBy("creator").agg(*sums("units"))
-    creators = sorted(row.creator for row in credited.take(direct_limit + 1))
-    if not creators:
-        return credited.withColumn("lift", F.lit(1.0))
-
-    mean = cells.agg(F.expr("sum(y) / sum(units)")).first()[0]
-    cells = cells.withColumn("y", F.col("y") - F.col("units") * mean)
-    if len(creators) <= direct_limit:
-        effects = F.lit(_solve_directly(cells, creators, penalty).tolist())
-        fitted = credited.withColumn("effect", F.map_from_arrays(F.lit(creators), effects)[F.col("creator")])
-    else:
-        fitted = credited.join(_solve_by_iteration(cells, penalty), "creator")
-    return fitted.selectExpr("creator", "units", "exp(effect) AS lift")
-
-
-def _solve_directly(cells: DataFrame, creators: list[str], penalty: float) -> np.ndarray:
-    """Solve the normal equations for the creators alone.
-
-    A unit has only one account, so the accounts' effects can be eliminated in closed form. What that
-    takes away from the creators' equations is a Gram matrix with one row per account, which Spark adds
-    up. Only arrays whose size depends on the roster are collected.
+    credited = cells.selectExpr("units", SHARES).groupBy("creator").agg(*sums("units")).toArrow().sort_by("creator")
+    effects = np.zeros(len(credited))
+    if len(credited):
+        mean = cells.agg(F.expr("sum(y) / sum(units)")).first()[0]
+        centred = cells.withColumn("y", F.col("y") - F.col("units") * mean)
+        places = credited.select(["creator"]).append_column("place", pa.array(range(len(credited))))
+        with cached(_equations(centred, cells.sparkSession.createDataFrame(places), penalty)) as equations:
+            effects = _solve(equations, len(credited), penalty, max_iterations)
+    return cells.sparkSession.createDataFrame(credited.append_column("lift", pa.array(np.exp(effects))))
+
+
+def _equations(cells: DataFrame, places: DataFrame, penalty: float) -> DataFrame:
+    """The creators' normal equations as a sum over rows with a sparse vector ``terms``, a ``weight`` and a ``target``.
+
+    Each row adds ``weight`` times the outer product of its vector to the matrix, and ``target`` times the vector
+    to the right side. Each team of creators has a row. A unit has only one account, so the accounts' effects can
+    be eliminated in closed form, which gives each account a row of negative weight.
     """
-    size, place = len(creators), {creator: at for at, creator in enumerate(creators)}
-    matrix, target = penalty * np.eye(size), np.zeros(size)
-    teams = cells.where("creator_1 IS NOT NULL").groupBy("creator_1", "creator_2").agg(*sums("units", "y"))
-    for team in teams.collect():
-        members = [place[creator] for creator in (team.creator_1, team.creator_2) if creator is not None]
-        matrix[np.ix_(members, members)] += team.units / len(members) ** 2
-        target[members] += team.y / len(members)
-
-    credits = (
-        cells.selectExpr("account_id", "units", SHARES)
-        .groupBy("account_id", "creator")
-        .agg(F.expr("sum(units * share) AS credit"))
-    )
-    accounts = (
-        credits.unionByName(cells.select("account_id", "units", "y"), allowMissingColumns=True)
-        .groupBy("account_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(if(creator IS NULL, NULL, struct(creator, credit)))) AS credits"),
-            *sums("units", "y"),
-        )
-        .withColumns({"creators": F.lit(creators), "scale": F.sqrt(F.col("units") + penalty)})
-    )
-    row = F.expr("array_append(transform(creators, creator -> nvl(credits[creator], 0) / scale), y / scale)")
-    vectors = MLUtils.convertVectorColumnsFromML(accounts.select(array_to_vector(row).alias("row")))
-    gram = RowMatrix(vectors, numCols=size + 1).computeGramianMatrix().toArray()
-    return np.linalg.solve(matrix - gram[:size, :size], target - gram[:size, size])
-
-
-def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
-    """Solve for all effects by preconditioned conjugate gradients, with every vector kept distributed."""
-    keyed = cells.withColumn("cell", F.struct("account_id", "creator_1", "creator_2"))
-    columns = ("cell", "units", "y")
-    design = checkpointed(
-        keyed.selectExpr(*columns, SHARES)
-        .selectExpr(*columns, "struct(true AS is_creator, creator AS name) AS term", "share")
-        .union(keyed.selectExpr(*columns, "struct(false AS is_creator, account_id AS name)", "1D"))
+    by_team = cells.groupBy("creator_1", "creator_2").agg(*sums("units", "y")).selectExpr("*", SHARES)
+    teams = by_team.join(places, "creator").groupBy("creator_1", "creator_2", "units", "y").agg(F.expr(TERMS))
+
+    by_creator = cells.selectExpr("account_id", "units", SHARES).groupBy("account_id", "creator")
+    credits = by_creator.agg(F.expr("sum(units * share) AS share")).join(places, "creator")
+    accounts = credits.unionByName(cells.select("account_id", "units", "y"), allowMissingColumns=True)
+    accounts = accounts.groupBy("account_id").agg(F.expr(TERMS), *sums("units", "y"))
+    weight = -1 / (F.col("units") + penalty)
+    return teams.selectExpr("terms", "double(units) AS weight", "y AS target").union(
+        accounts.select("terms", weight, weight * F.col("y"))
     )
-    state = design.groupBy("term").agg(
-        (F.expr("sum(units * share * share)") + penalty).alias("diagonal"), F.expr("sum(share * y) AS residual")
-    )
-    state = checkpointed(state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
-
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.agg(F.expr(f"sum({term})")).first()[0]
-
-    error = first_error = total(state, "residual * residual / diagonal")
-    momentum = 0.0
-    while error > first_error * RELATIVE_TOLERANCE**2:
-        state = state.withColumn("direction", F.expr("residual / diagonal") + F.col("direction") * momentum)
-        moves = design.join(state, "term").groupBy("cell").agg(F.expr("sum(share * direction) AS move"))
-        pulls = design.join(moves, "cell").groupBy("term").agg(F.expr("sum(units * share * move) AS pull"))
-        state = checkpointed(state.join(pulls, "term").withColumn("pull", F.col("pull") + F.col("direction") * penalty))
-        step = error / total(state, "direction * pull")
-        state = (
-            state.withColumn("effect", F.col("effect") + F.col("direction") * step)
-            .withColumn("residual", F.col("residual") - F.col("pull") * step)
-            .drop("pull")
-        )
-        last_error, error = error, total(state, "residual * residual / diagonal")
-        momentum = error / last_error
-    return state.where("term.is_creator").selectExpr("term.name AS creator", "effect")
+
+
+def _solve(equations: DataFrame, size: int, penalty: float, max_iterations: int) -> np.ndarray:
+    """Preconditioned conjugate gradients. The matrix stays on the cluster; a vector has one number per creator."""
+
+    def per_creator(factor: Column, term: str = "factor * share") -> np.ndarray:
+        parts = equations.select("terms", factor.alias("factor")).selectExpr("factor", "inline(terms)")
+        totals = dict(parts.groupBy("place").agg(F.expr(f"sum({term})")).collect())
+        return np.array([totals[place] for place in range(size)])
+
+    def times_matrix(vector: np.ndarray) -> np.ndarray:
+        listed = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+        along = F.aggregate("terms", F.lit(0.0), lambda total, term: total + term["share"] * listed[term["place"]])
+        return penalty * vector + per_creator(F.col("weight") * along)
+
+    diagonal = penalty + per_creator(F.col("weight"), "factor * share * share")
+    effects, residual = np.zeros(size), per_creator(F.col("target"))
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    for _ in range(max_iterations):
+        if error <= first_error * RELATIVE_TOLERANCE**2:
+            return effects
+        pull = times_matrix(direction)
+        step = error / (direction @ pull)
+        effects, residual = effects + step * direction, residual - step * pull
+        last_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    raise ArithmeticError(f"the creators' effects did not converge in {max_iterations} iterations")

@@ -140,14 +140,10 @@ def test_creator_lift_equals_a_dense_ridge_regression(spark, data_dirs, data):
     assert_same_rows(result.collect(), zip(creators, (design > 0).sum(axis=0).tolist(), np.exp(effects).tolist()))
 
 
-def test_a_roster_too_long_to_solve_directly_gives_the_same_lift(spark, data_dirs):
-    teams = [("act", "Otto"), ("act", "Otto Ida"), (None, "Ida"), (None, "nobody"), (None, "Otto"), ("act", "Otto")]
-    rows = [
-        stored_row(ad_id=str(number), account_id=account, adset_name=name, spend=3, purchase_value=number**3)
-        for number, (account, name) in enumerate(teams)
-    ]
-    facts, roster = ad_days(spark, rows), Tables(spark, data_dirs["rough"]).roster()
-    assert_same_rows(creator_effects(facts, roster, direct_limit=0).collect(), creator_effects(facts, roster).collect())
+def test_a_lift_that_has_not_converged_is_an_error(spark, data_dirs):
+    tables = Tables(spark, data_dirs["rough"])
+    with pytest.raises(ArithmeticError, match="converge"):
+        creator_effects(tables.ad_days(), tables.roster(), max_iterations=2)
 
 
 @pytest.mark.parametrize(
