@@ -1,78 +1,105 @@
 """Flatten JSON response pages into raw report rows.
 
 A page is readable if its ``body`` is exactly one valid JSON object whose member ``data`` is a list.
-Within a readable page nothing is an error: an element that is no object gives a row of nulls, and a
-list member that is no list gives null.
+Within a readable page nothing is an error, and each value is read by the same rules whatever stands beside it:
+what should be an object or a list and is not gives null, a string is decoded, any other value gives its compact
+JSON text with numbers as they were written, and of a repeated member name the last counts.
+
+A regular page takes one direct parse. Spark's parser gives up on a page with a value of an unexpected type, and
+reprints fractions, so such a page is instead taken apart level by level, with its numbers marked as text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.parsing import as_date
 from adtally.operators.reports import Report
-from adtally.schemas import ENVELOPE, PAGE, ddl
+from adtally.schemas import ACTION_LIST, ENVELOPE, PAGE, Schema, ddl
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw'"
+ACTION: Schema = {"action_type": "string", "value": "string"}
 
-# The platform often sends bare text instead of this list, so it is typed only after parsing.
-LOOSELY_TYPED = ("outbound_clicks_ctr",)
+# The platform often sends bare text instead of this list, which must not make a page irregular.
+LOOSELY_TYPED = "outbound_clicks_ctr"
 
+# What a direct parse could misread: an unquoted fraction, exponent or negative zero, an ASCII character in
+# disguise, or text that looks like the loosely typed list.
+IRREGULAR = rf'[:,\[]\s*+(?:-?\d++[.eE]|-0)|\\u00(?:01|[2-7])|"{LOOSELY_TYPED}"\s*+:\s*+"\['
 
-def _wrapped_body() -> Column:
-    """The body inside an outer document, because Spark would overlook anything after its first value."""
-    return F.expr("""concat('{"bodies":[', body, '],"closed":true}')""")
+# Each pattern runs from the end of its last match over whole strings to the next token to mark. A mark is the
+# character U+0001 and a letter: "s" before a string that could pass for JSON or for a mark, "n" before a number.
+INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+UP_TO_DOUBTFUL_STRING = (
+    rf'\G((?:[^"]++|"(?![\[{{]|\\u00){INSIDE_STRING}"|"{INSIDE_STRING}"\s*+:)*+)"({INSIDE_STRING}")'
+)
+UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{INSIDE_STRING}")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}}])'
 
 
-def _wrapper(element: str) -> str:
-    return f"bodies array<struct<data array<{element}>, has_next variant>>, closed boolean, unparsed string"
+def _parsed(body: str, element: str) -> str:
+    """SQL for a body's ``data`` and ``has_next``; null unless all of it parses without a flaw.
 
+    The body goes inside an outer document, because Spark would overlook anything after its first value.
+    The lambda keeps it to a single parse.
+    """
+    wrapped = f"""concat('{{"bodies":[', {body}, '],"closed":true}}')"""
+    wrapper = f"bodies array<struct<data array<{element}>, has_next variant>>, closed boolean, flaw string"
+    flawless = "doc -> doc.flaw IS NULL AND doc.closed AND size(doc.bodies) = 1"
+    return f"get(get(filter(array(from_json({wrapped}, '{wrapper}', map({STRICT_JSON}))), {flawless}), 0).bodies, 0)"
 
-def _unwrapped(document: Column) -> Column:
-    """The one body in a flawlessly parsed document, else null. The lambda keeps it to a single parse."""
-    flawless = F.filter(
-        F.array(document), lambda doc: doc["unparsed"].isNull() & doc["closed"] & (F.size(doc["bodies"]) == 1)
-    )
-    return F.get(F.get(flawless, 0)["bodies"], 0)
 
+def _marked(body: str) -> str:
+    strings = rf"""regexp_replace({body}, r'{UP_TO_DOUBTFUL_STRING}', r'$1"\\u0001s$2')"""
+    return rf"""regexp_replace({strings}, r'{UP_TO_NUMBER}', r'$1"\\u0001n$2"')"""
 
-def _parsed(element: str) -> Column:
-    return _unwrapped(F.from_json(_wrapped_body(), _wrapper(element), STRICT_JSON))
 
+def _as_text(marked: str) -> str:
+    unmarked_json = rf"""regexp_replace({marked}, r'(?<!\\)(?:"\\u0001n([^"]*)"|(")\\u0001s)', '$1$2')"""
+    return f"""CASE WHEN startswith({marked}, char(1)) THEN substring({marked}, 3)
+        WHEN left({marked}, 1) IN ('[', '{{') THEN {unmarked_json} ELSE {marked} END"""
 
-def _elements(row_type: str) -> Column:
-    """The page's ``data`` as typed rows; null if the page is unreadable.
 
-    Regular pages take one direct parse. Pages with values of unexpected types are read again as a
-    variant, which tolerates those but not repeated member names; pages with both go element by element.
-    """
-    as_variant = F.try_parse_json(_wrapped_body()).try_cast(f"struct<{_wrapper(row_type)}>")
-    return F.coalesce(
-        _parsed(row_type)["data"],
-        _unwrapped(as_variant)["data"],
-        F.transform(_parsed("string")["data"], lambda text: F.from_json(text, row_type)),
-    )
+def _as_objects(texts: str, members: Schema) -> str:
+    """SQL that reads each of a list of marked texts as an object. The loosely typed member stays marked text."""
+    as_texts = ddl(dict.fromkeys(members, "string"))
+    objects = f"transform({texts}, text -> if(startswith(text, '{{'), from_json(text, '{as_texts}'), NULL))"
+    readers = {name: _as_list if kind == ACTION_LIST else _as_text for name, kind in members.items()}
+    fields = (f"{(str if name == LOOSELY_TYPED else read)(f'item.{name}')} AS {name}" for name, read in readers.items())
+    return f"transform({objects}, item -> if(item IS NULL, NULL, struct({', '.join(fields)})))"
 
 
-def without_repeated_pages(pages: DataFrame) -> DataFrame:
-    """One row for each page of each run, however often it landed."""
-    return pages.dropDuplicates(["run_id", "page"])
+def _as_list(marked: str) -> str:
+    return _as_objects(f"if(startswith({marked}, '['), from_json({marked}, 'array<string>'), NULL)", ACTION)
+
+
+def _elements(report: Report) -> Column:
+    """The page's ``data`` as rows, whose loosely typed member is still marked text; null if the page is unreadable."""
+    members = {name: "string" if name == LOOSELY_TYPED else kind for name, kind in report.raw.items()}
+    direct = _parsed(f"if(body RLIKE r'{IRREGULAR}', NULL, body)", f"struct<{ddl(members)}>")
+    by_levels = _as_objects(f"{_parsed(_marked('body'), 'string')}.data", report.raw)
+    return F.expr(f"coalesce({direct}.data, {by_levels})")
 
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Add ``row_count``, null for an unreadable page, and ``is_last``: whether ``has_next`` is false."""
-    return pages.withColumn("outline", _parsed("string")).selectExpr(
+    return pages.withColumn("outline", F.expr(_parsed("body", "string"))).selectExpr(
         *pages.columns,
         "array_size(outline.data) AS row_count",
         "to_json(outline.has_next) <=> 'false' AS is_last",
     )
 
 
+def with_day_range(pages: DataFrame) -> DataFrame:
+    """Add ``first_day`` and ``last_day`` of the page's rows. They are null unless every row has a valid start date."""
+    days = f"transform({_parsed('body', 'struct<date_start string>')}.data, row -> {as_date('row.date_start')})"
+    # Nulls sort first, and exploding a list of one value keeps the parse from being repeated for each use.
+    return pages.selectExpr("*", f"explode(array(sort_array({days}))) AS days").selectExpr(
+        "get(days, 0) AS first_day", "nvl2(get(days, 0), array_max(days), NULL) AS last_day", *pages.columns
+    )
+
+
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that are null, empty, cut off or an error reply."""
-    return pages.where(_parsed("string")["data"].isNull()).select(*PAGE)
+    return pages.where(f"{_parsed('body', 'string')}.data IS NULL").select(*PAGE)
 
 
 def flatten(pages: DataFrame, report: Report, keep_unreadable: bool = False) -> DataFrame:
@@ -81,10 +108,9 @@ def flatten(pages: DataFrame, report: Report, keep_unreadable: bool = False) ->
     With ``keep_unreadable``, each other page gives one row with a null ``pos`` and its ``body``, which
     validation then rejects. That way a load parses every page once.
     """
-    members = {name: "variant" if name in LOOSELY_TYPED else kind for name, kind in report.raw.items()}
-    columns = [f"try_cast(element.{name} AS {kind}) AS {name}" for name, kind in report.raw.items()]
+    columns = [f"{(_as_list if name == LOOSELY_TYPED else str)(f'element.{name}')} AS {name}" for name in report.raw]
     rows = (
-        pages.withColumn("data", _elements(f"struct<{ddl(members)}>"))
+        pages.withColumn("data", _elements(report))
         .selectExpr(*ENVELOPE, "data", "data IS NULL AS unreadable", "if(data IS NULL, body, NULL) AS body")
         .selectExpr(*ENVELOPE, "unreadable", "body", "posexplode_outer(data) AS (pos, element)")
     )

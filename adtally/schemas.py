@@ -27,6 +27,7 @@ ENVELOPE: Schema = {
     "page": "int",
 }
 PAGE: Schema = {**ENVELOPE, "body": "string"}
+PAGE_KEY = ("run_id", "page")
 
 # The fields that are requested for the ad report and for the account report, as the platform names them.
 RAW_AD: Schema = {

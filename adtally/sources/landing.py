@@ -1,65 +1,87 @@
-"""The landing folder: response pages as JSON lines, exactly as they were received."""
+"""The landing folder: response pages as JSON lines, with their bodies exactly as they were received."""
 
-from datetime import datetime, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.files import Folder
 from adtally.functions.dates import DateWindow
 from adtally.functions.parsing import as_date
-from adtally.operators.pages import flatten, unreadable_pages, without_repeated_pages
+from adtally.operators.pages import flatten, unreadable_pages, with_day_range
 from adtally.operators.reports import Report
-from adtally.schemas import PAGE, ddl
+from adtally.schemas import PAGE, PAGE_KEY, ddl
 from adtally.sinks.quarantine import Quarantine
+from adtally.workspace import side_by_side, stored
 
 # Arrival order needs the microseconds that Spark's default format drops. A line that is not a page
 # envelope means a damaged file rather than a bad response, and stops the read.
 LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC", "mode": "FAILFAST"}
+LINE = {"first_day": "date", "last_day": "date", **PAGE}
+
+UNDATED = "week=unknown"
 
 
 class Landing:
-    """Pages of each report under ``<folder>/<report name>``, one envelope with its ``body`` per line."""
+    """Pages of each report under ``<folder>/<report name>``, one envelope with its ``body`` per line.
+
+    :meth:`land` notes the first and last date that a page reports on, and files it in ``week=<Monday>`` of the
+    last. Readers of a window thus skip the pages wholly outside it, and nothing else: a page whose dates are not
+    all known is always read. So is any file that another program puts straight into the report's folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def _path(self, report: Report) -> str:
-        folder = Folder(self.spark, f"{self.folder}/{report.name}")
-        folder.create()
-        return folder.path
-
     def land(self, report: Report, pages: DataFrame, pages_per_file: int = 0) -> None:
         """Add pages as new files, each with at most ``pages_per_file`` of them if that is positive."""
-        writer = pages.select(*PAGE).write.options(**LINE_FORMAT, maxRecordsPerFile=pages_per_file)
-        writer.mode("append").json(self._path(report))
+        week = F.expr("nvl(string(last_day - weekday(last_day)), 'unknown')")
+        writer = with_day_range(pages.select(*PAGE)).withColumn("week", week).write.partitionBy("week")
+        writer.options(**LINE_FORMAT, maxRecordsPerFile=pages_per_file).mode("append").json(self._of(report).path)
 
-    def pages(self, report: Report, account: str | None = None, landed_after: datetime | None = None) -> DataFrame:
-        """The landed pages, repeats included, optionally of one account.
-
-        ``landed_after`` skips older files without opening them.
-        """
-        reader = self.spark.read.schema(ddl(PAGE)).options(**LINE_FORMAT)
-        if landed_after:
-            reader = reader.option("modifiedAfter", f"{landed_after.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}")
-        pages = reader.json(self._path(report))
-        return pages if account is None else pages.where(pages["request_account_id"] == account)
+    def pages(self, report: Report, account: str | None = None, window: DateWindow | None = None) -> DataFrame:
+        """The landed pages, repeats included; optionally those of one account, or that may reach into a window."""
+        folder = self._of(report)
+        if window is None:
+            return self._read([folder.path], account)
+        first_week = f"week={window.first - timedelta(days=window.first.weekday())}"
+        names = (name for name in folder.find("[!_.]*") if not name.startswith("week=") or name >= first_week)
+        overlaps = f"first_day <= DATE'{window.last}' AND last_day >= DATE'{window.first}'"
+        return self._read([f"{folder.path}/{name}" for name in names], account, f"last_day IS NULL OR {overlaps}")
 
     def stream(self, report: Report, files_per_batch: int | None = None) -> DataFrame:
         """The pages as a stream that picks up files as they land."""
-        reader = self.spark.readStream.schema(ddl(PAGE)).options(**LINE_FORMAT)
+        reader = self.spark.readStream.schema(ddl(PAGE)).options(**LINE_FORMAT, recursiveFileLookup=True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.json(self._path(report))
+        return reader.json(self._of(report).path)
 
     def scan(
         self, report: Report, quarantine: Quarantine, account: str | None = None, window: DateWindow | None = None
     ) -> DataFrame:
         """The raw rows of all readable pages, unvalidated. The other pages go to the quarantine.
 
-        A page that landed twice counts once. ``window`` keeps the rows that start on one of its dates.
+        A page that landed twice counts once. Such pages are found from their envelopes, so while they are few
+        no other body is shuffled. ``window`` keeps the rows that start on one of its dates.
         """
-        pages = self.pages(report, account)
-        quarantine.keep_pages(report, unreadable_pages(pages))
-        rows = flatten(without_repeated_pages(pages), report)
+        pages, folder = self.pages(report, account, window), self._of(report)
+        undated = (name for name in folder.find("[!_.]*") if name == UNDATED or not name.startswith("week="))
+        doubtful = self._read([f"{folder.path}/{name}" for name in undated], account)
+        repeated, _ = side_by_side(
+            self.spark,
+            lambda: stored(pages.groupBy(*PAGE_KEY).count().where("count > 1").drop("count")),
+            lambda: quarantine.keep_pages(report, unreadable_pages(doubtful)),
+        )
+        once = pages.join(repeated, list(PAGE_KEY), "left_anti")
+        rows = flatten(once.union(pages.join(repeated, list(PAGE_KEY), "left_semi").distinct()), report)
         return rows if window is None else rows.where(window.holds(as_date("date_start")))
+
+    def _of(self, report: Report) -> Folder:
+        Folder(self.spark, f"{self.folder}/{report.name}/{UNDATED}").create()
+        return Folder(self.spark, f"{self.folder}/{report.name}")
+
+    def _read(self, paths: list[str], account: str | None, condition: str = "true") -> DataFrame:
+        reader = self.spark.read.schema(ddl(LINE)).options(**LINE_FORMAT, recursiveFileLookup=True)
+        pages = reader.json(paths).where(condition).select(*PAGE)
+        return pages if account is None else pages.where(pages["request_account_id"] == account)

@@ -1,7 +1,6 @@
 """Landing, reading and flattening response pages. The damaged bodies are made up for the tests."""
 
 import json
-import os
 import random
 from datetime import date
 
@@ -16,7 +15,7 @@ from adtally.schemas import PAGE
 from adtally.sinks.quarantine import Quarantine
 from adtally.sources.landing import Landing
 from tests.rough_tables import UNREADABLE_BODIES
-from tests.support import assert_same_rows, at, frame, page, values
+from tests.support import assert_same_rows, frame, page, values
 
 
 def pages_with(spark, *bodies):
@@ -101,14 +100,65 @@ def test_scan_filters_by_account_and_dates_and_quarantines_unreadable_pages(spar
     assert values(quarantine.pages(AD_REPORT), "page", "body") == [(2, "{")]
 
 
-def test_files_that_landed_earlier_can_be_skipped(spark, tmp_path):
+def test_a_window_skips_the_pages_that_lie_wholly_outside_it_and_no_others(spark, tmp_path):
+    days = [["01-07"], ["01-10"], ["01-01"], ["01-08"], ["01-09", "03-01"], ["01-01", "03-01"], ["01-01", "soon"], []]
+    pages = [page(*({"date_start": f"2025-{day}"} for day in each), run_id=at) for at, each in enumerate(days)]
     landing = Landing(spark, tmp_path)
-    landing.land(AD_REPORT, frame(spark, PAGE, [page()]))
-    landed_at = at("2025-01-01T12:00").timestamp()
-    for file in tmp_path.glob("ad/*.json"):
-        os.utime(file, (landed_at, landed_at))
-    assert landing.pages(AD_REPORT, landed_after=at("2025-01-01T11:59")).count() == 1
-    assert landing.pages(AD_REPORT, landed_after=at("2025-01-01T12:01")).isEmpty()
+    landing.land(AD_REPORT, frame(spark, PAGE, pages))
+    (tmp_path / "ad" / "by-hand").write_text(json.dumps(page(run_id=8, fetched_at="2020-01-01T00:00:00Z")))
+    (tmp_path / "ad" / "week=2024-12-30" / "unread.json").write_text("made up to fail if it were opened")
+    window = DateWindow(date(2025, 1, 8), date(2025, 1, 9))
+    assert values(landing.pages(AD_REPORT, window=window), "run_id") == [3, 4, 5, 6, 7, 8]
+
+
+@pytest.mark.parametrize("neighbours", ["", ",5", ',{"a":1,"a":2}', ',{"a":1,"a":2,"actions":{}},"x"'])
+def test_numbers_keep_their_text_and_odd_entries_their_place_beside_any_neighbour(spark, neighbours):
+    elements = [
+        '{"spend":12345678.50,"clicks":0.0005,"impressions":100.0}',
+        '{"spend":1.50,"clicks":-0,"impressions":1E3}',
+        json.dumps('{"spend":"ghost"}'),
+        '{"actions":[5,{"action_type":"purchase","value":3}]}',
+    ]
+    rows = flatten(pages_with(spark, *(f'{{"data":[{element}{neighbours}]}}' for element in elements)), AD_REPORT)
+    assert values(rows.where("pos = 0"), "run_id", "spend", "clicks", "impressions", "actions.value") == [
+        (0, "12345678.50", "0.0005", "100.0", None),
+        (1, "1.50", "-0", "1E3", None),
+        (2, None, None, None, None),
+        (3, None, None, None, [None, "3"]),
+    ]
+
+
+def test_any_element_reads_the_same_alone_and_among_others(spark):
+    draw, lists = random.Random(3), ("actions", "outbound_clicks_ctr")
+    strings = ["", "a", ": 1.5,", '{"value":"x"}', '[{"value":"x"}]', "\x01n1", 'q"\\', '"\x01s', "é", " ["]
+    atoms = [*((json.dumps(text, ensure_ascii=False), text) for text in strings), ("null", None)]
+    atoms += [(token, token) for token in ("7", "-0", "1.50", "2e-7", "1" * 45, "true", "{}", "[]")]
+
+    def value(depth=0):
+        """JSON text, and what a text column makes of it."""
+        if depth > 1 or draw.random() < 0.85:
+            return draw.choice(atoms)
+        nested = draw.choice(['{{"z":{},"a":{}}}', "[{},{}]"]).format(value(depth + 1)[0], value(depth + 1)[0])
+        return nested, nested
+
+    def entry():
+        text, read = value()
+        return (f'{{"value": {text}}}', (None, read)) if draw.random() < 0.8 else (json.dumps(text), None)
+
+    def listed():
+        entries = [entry() for _ in range(draw.randrange(3))]
+        text = f"[{' , '.join(text for text, _ in entries)}]"
+        return draw.choice([(text, [read for _, read in entries])] * 6 + [(json.dumps(text), None), ("{}", None)])
+
+    def element():
+        members = {"spend": value(), **{name: listed() for name in lists}}
+        text = ",".join(f'"{name}":{text}' for name, (text, _) in members.items())
+        return f'{{"spend":"first",{text}}}', [read for _, read in members.values()]
+
+    texts, expected = zip(*(element() for _ in range(1500)))
+    for bodies in (texts, [",".join(texts)]):
+        rows = flatten(pages_with(spark, *(f'{{"data":[{body}]}}' for body in bodies)), AD_REPORT)
+        assert_same_rows(rows.select("spend", *lists).collect(), expected)
 
 
 def test_a_damaged_landing_file_stops_the_read(spark, tmp_path):
