@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 
@@ -12,33 +12,32 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from adtally.analysis.champions import top_of_month
-from adtally.functions.dates import DEFAULT_DAYS_BACK, utc_now
+from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow, utc_now
+from adtally.operators.conform import no_rows
 from adtally.operators.creators import Roster
 from adtally.operators.pages import flatten
-from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
+from adtally.operators.reports import REPORTS
 from adtally.schemas import ROSTER, ddl
 from adtally.sinks.database import Database
 from adtally.sinks.table import GRAINS
 from adtally.sources.landing import Landing
-from adtally.sources.platform import HttpPlatform, RateLimit, fetch_reports
-from adtally.sources.tables import Tables
-from adtally.store.load import load_landed
-from adtally.store.publish import publish
+from adtally.sources.platform import Fetch, HttpPlatform, RateLimit, fetch_reports
+from adtally.sources.tables import SCHEMAS, Tables
+from adtally.store.load import Intake, Load, load_landed
+from adtally.store.publish import load_and_publish, prepare, publish, send_written
 from adtally.store.store import Store
-from adtally.store.views import offer_in_catalog, offer_in_session
+from adtally.store.upkeep import History, hand_over, replace_roster, revoke_loads
+from adtally.store.views import SqlReader, offer_in_catalog
 from adtally.streaming.restatements import StoreUpdater
 
 # Secrets come from the environment, so that they never show in a process list.
 TOKEN_VARIABLE = "ADTALLY_PLATFORM_TOKEN"
 DSN_VARIABLE = "ADTALLY_DATABASE_DSN"
 
-# How far the file system's clock may lag behind this machine's.
-CLOCK_TOLERANCE = timedelta(hours=1)
-
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def _store(spark: SparkSession, options: argparse.Namespace, grain: str = "month") -> Store:
+def _store(spark: SparkSession, options: argparse.Namespace, grain: str = "day") -> Store:
     store = Store(spark, options.store, grain)
     if options.catalog_database:
         offer_in_catalog(store, options.catalog_database)
@@ -55,49 +54,67 @@ def _set_up(spark: SparkSession, options: argparse.Namespace) -> None:
     _store(spark, options, options.grain).set_up(**exported, roster=_roster(spark, options))
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch both reports of every listed account into the landing folder."""
+def _database(options: argparse.Namespace) -> Database:
+    if options.sqlite:
+        return Database.sqlite(options.sqlite)
+    return Database(partial(import_module(options.client).connect, os.environ[DSN_VARIABLE]))
+
+
+def _fetch_accounts(spark: SparkSession, options: argparse.Namespace, started_at: datetime) -> Fetch:
     accounts = spark.read.text(options.accounts).selectExpr("trim(value) AS request_account_id")
     runs = (
         accounts.where("request_account_id != ''")
         .distinct()
-        .withColumns({"started_at": F.lit(utc_now()), "days_back": F.lit(options.days_back)})
+        .withColumns({"started_at": F.lit(started_at), "days_back": F.lit(options.days_back)})
         .withColumn("run_id", F.xxhash64("request_account_id", "started_at"))
     )
     platform = HttpPlatform(options.url, os.environ[TOKEN_VARIABLE])
-    fetch_reports(runs, platform, Landing(spark, options.landing), RateLimit(options.connections, options.pause))
+    limit = RateLimit(options.connections, options.pause)
+    return fetch_reports(runs, lambda run: platform, Landing(spark, options.landing), limit)
+
+
+def _fail_unless_whole(fetch: Fetch) -> None:
+    if failed := fetch.failures().count():
+        fetch.failures().show(truncate=False)
+        raise SystemExit(f"{failed} runs did not get both reports whole")
+
+
+def _print_intake(intake: Intake) -> None:
+    print(f"loaded {intake.valid_rows} rows of {len(intake.days)} dates, quarantined {intake.invalid_rows}")
+
+
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch both reports of every listed account into the landing folder. Fails if any is incomplete."""
+    _fail_unless_whole(_fetch_accounts(spark, options, utc_now()))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the trailing days of both landed reports, and refresh the summary."""
-    intake = load_landed(
-        _store(spark, options),
-        Landing(spark, options.landing),
-        _roster(spark, options),
-        days_back=options.days_back,
-        as_of=options.as_of,
-        account=options.account,
-        landed_after=options.landed_after,
-        strict=options.strict,
-        incremental=options.incremental,
-    )
-    print(f"loaded {intake.valid_rows} rows of {len(intake.days)} dates, quarantined {intake.invalid_rows}")
+    load = partial(load_and_publish, database=_database(options)) if options.publish else load_landed
+    settings = {name: getattr(options, name) for name in ("days_back", "as_of", "account", "strict", "incremental")}
+    landing, roster = Landing(spark, options.landing), _roster(spark, options)
+    _print_intake(load(_store(spark, options), landing, roster=roster, **settings))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """The daily job: fetch the trailing days, load what was just landed, and refresh the summary."""
-    options.as_of, options.landed_after = utc_now().date(), utc_now() - CLOCK_TOLERANCE
-    _fetch(spark, options)
-    _load(spark, options)
+    """The daily job: fetch, load the reports that arrived whole, refresh the summary, then fail if any did not."""
+    now = utc_now()
+    window = DateWindow.lookback(options.days_back, now.date())
+    load = Load(_store(spark, options), _roster(spark, options), window, options.strict, now)
+    if options.publish:
+        prepare(_database(options))
+    fetch = _fetch_accounts(spark, options, now)
+    intake = load.run_fetched(fetch, options.incremental)
+    if options.publish:
+        send_written(_database(options), intake)
+    _print_intake(intake)
+    _fail_unless_whole(fetch)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load every landed file exactly once, whatever its dates, as a stream that remembers its progress."""
     landing = Landing(spark, options.landing)
-    feeds = (
-        flatten(landing.stream(report, options.files_per_batch), report, keep_unreadable=True)
-        for report in (AD_REPORT, ACCOUNT_REPORT)
-    )
+    feeds = (flatten(landing.stream(each, options.files_per_batch), each, keep_unreadable=True) for each in REPORTS)
     StoreUpdater(_store(spark, options), _roster(spark, options)).start(*feeds, every=options.every).awaitTermination()
 
 
@@ -115,18 +132,40 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a statement over ad_days, account_days, monthly_summary and champion_ads."""
-    offer_in_session(_store(spark, options))
-    spark.sql(options.statement).show(options.rows, truncate=False)
+    SqlReader(_store(spark, options)).sql(options.statement).show(options.rows, truncate=False)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the store's tables into the dashboard database."""
-    if options.sqlite:
-        database = Database.sqlite(options.sqlite)
-    else:
-        database = Database(partial(import_module(options.client).connect, os.environ[DSN_VARIABLE]))
-    store = _store(spark, options)
-    publish(database, store.ad_days(options.months), store.account_days(options.months), store.summary()).show()
+    store, months = _store(spark, options), options.months
+    publish(_database(options), store.ad_days(months), store.account_days(months), store.summary()).show()
+
+
+def _retag(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the store's creator roster, and retag the stored rows."""
+    print(f"retagged {replace_roster(_store(spark, options), _roster(spark, options)).count()} rows")
+
+
+def _revoke(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo what was fetched on some dates, going back to the other landed pages and the exported rows."""
+    feeds = (flatten(Landing(spark, options.landing).pages(report), report) for report in REPORTS)
+    exported = (
+        Tables(spark, options.exports).read(name) if options.exports else no_rows(spark, SCHEMAS[name])
+        for name in ("stored_ad_days", "stored_account_days")
+    )
+    revoked = revoke_loads(_store(spark, options), DateWindow(*options.fetched), History(*feeds, *exported))
+    print(f"restored or removed {revoked.count()} ad rows")
+
+
+def _hand_over(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move an account into a store of its own."""
+    hand_over(_store(spark, options), options.account, options.to)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold recent writes into their partitions now, ahead of the schedule."""
+    for table in _store(spark, options).tables:
+        table.compact()
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,14 +188,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     set_up = command("set-up", _set_up)
-    set_up.add_argument("--exports", help="a folder with stored_ad_days, stored_account_days and stored_summary")
-    set_up.add_argument("--grain", choices=GRAINS, default="month", help="partitioning; large stores want day")
+    set_up.add_argument("--grain", choices=GRAINS, default="day", help="what one partition of the facts holds")
 
     fetch = command("fetch", _fetch, on_store=False)
 
     load = command("load", _load)
     load.add_argument("--account", help="load only this account's pages")
-    load.add_argument("--landed-after", type=datetime.fromisoformat, help="skip files that landed before this time")
 
     run = command("run", _run)
     run.set_defaults(account=None)
@@ -175,25 +212,38 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--rows", type=int, default=100, help="how many rows to show")
 
     publishing = command("publish", _publish)
-    publishing.add_argument("--sqlite", help=f"an SQLite file, instead of the database in ${DSN_VARIABLE}")
-    publishing.add_argument("--client", default="psycopg", help="the DB-API module to connect with")
+    retag = command("retag", _retag)
+
+    revoke = command("revoke", _revoke)
+    revoke.add_argument("--fetched", required=True, nargs=2, type=date.fromisoformat, help="first and last UTC date")
+
+    leave = command("hand-over", _hand_over)
+    leave.add_argument("--account", required=True, help="the account that leaves")
+    leave.add_argument("--to", required=True, help="the folder of its new store")
 
+    command("compact", _compact)
     command("unused", _unused)
 
+    for each in (set_up, revoke):
+        each.add_argument("--exports", help="a folder with stored_ad_days, stored_account_days and stored_summary")
+    for each in (load, run, publishing):
+        each.add_argument("--sqlite", help=f"an SQLite file, instead of the database in ${DSN_VARIABLE}")
+        each.add_argument("--client", default="psycopg", help="the DB-API module to connect with")
     for each in (fetch, run):
         each.add_argument("--url", required=True, help=f"the platform's base URL; the token is in ${TOKEN_VARIABLE}")
         each.add_argument("--accounts", required=True, help="a text file with one account id per line")
         each.add_argument("--connections", type=int, default=RateLimit.connections, help="calls at the same time")
         each.add_argument("--pause", type=float, default=RateLimit.pause, help="seconds between a connection's calls")
-    for each in (fetch, load, run, follow):
+    for each in (fetch, load, run, follow, revoke):
         each.add_argument("--landing", required=True, help="the folder of landed pages")
     for each in (fetch, load, run):
         each.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK, help="how many past days to re-read")
     for each in (load, run):
         each.add_argument("--strict", action="store_true", help="stop on invalid input instead of quarantining it")
         each.add_argument("--incremental", action="store_true", help="refresh only the months that the load touches")
-    for each in (set_up, load, run, follow):
-        each.add_argument("--roster", help="a Parquet table of creator aliases: priority, alias, creator")
+        each.add_argument("--publish", action="store_true", help="send the rows written to the dashboard database")
+    for each in (set_up, load, run, follow, retag):
+        each.add_argument("--roster", required=each is retag, help="a Parquet table with priority, alias and creator")
     for each in (load, report):
         each.add_argument("--as-of", type=date.fromisoformat, help="the date to take as today")
     for each in (refresh, publishing):

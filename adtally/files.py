@@ -36,10 +36,6 @@ class Folder:
         matches = self._system.globStatus(self._at(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._system.getContentSummary(self._at("")).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._at(name))

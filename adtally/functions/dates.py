@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -70,6 +71,12 @@ def dates_in(rows: DataFrame, column: str) -> list[str]:
     return sorted(row.day for row in days.collect())
 
 
+def on_days(column: str, days: Iterable[str]) -> Column:
+    """Whether a date is one of those written YYYY-MM-DD; a test that Parquet scans can use."""
+    listed = ", ".join(f"DATE'{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 @dataclass(frozen=True)
 class DateWindow:
     """The dates from ``first`` to ``last``, both included."""

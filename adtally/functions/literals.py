@@ -20,6 +20,6 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parquet_files(path: str) -> str:
-    """A Parquet file or folder as a table name, which Spark resolves anew in every query."""
-    return f"parquet.`{path.replace('`', '``')}`"
+def files_in(path: str, file_format: str = "parquet") -> str:
+    """A file or folder as a table name, which Spark resolves anew in every query."""
+    return f"{file_format}.`{path.replace('`', '``')}`"

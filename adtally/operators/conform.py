@@ -1,16 +1,12 @@
-"""Bring rows into a table's declared shape, and check its keys."""
+"""Bring rows into a table's declared shape."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.schemas import Schema
 
 
-class KeyViolation(ValueError):
-    """Rows would leave a table with a null or repeated key."""
-
-
 def conform(rows: DataFrame, schema: Schema, defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Exactly the schema's columns, cast to its types.
 
@@ -24,11 +20,3 @@ def conform(rows: DataFrame, schema: Schema, defaults: Mapping[str, str] | None
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return conform(spark.sql("SELECT 0 AS placeholder WHERE false"), schema)
-
-
-def check_key(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise :class:`KeyViolation` if the key is null or repeated in any row."""
-    any_null = " OR ".join(f"{name} IS NULL" for name in key)
-    offenders = rows.groupBy(*key).count().where(f"count > 1 OR {any_null}").take(1)
-    if offenders:
-        raise KeyViolation(f"the key ({', '.join(key)}) is null or repeated, as in {offenders[0].asDict()}")

@@ -24,6 +24,7 @@ class Roster:
     """
 
     def __init__(self, aliases: DataFrame, inline_limit: int = INLINE_ALIASES):
+        self.entries = aliases.select("priority", "alias", "creator")
         self._aliases = aliases.selectExpr("priority", "upper(alias) AS alias", "nvl(creator, alias) AS creator")
         head = self._aliases.take(inline_limit + 1)
         self._inline = [row.asDict() for row in sorted(head)] if len(head) <= inline_limit else None

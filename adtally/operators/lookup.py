@@ -1,6 +1,7 @@
 """Join rows to an aggregate of their group, when one group may hold much of the data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -11,3 +12,9 @@ def look_up(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -
     Rebalancing it first, which moves one row per key, prevents that.
     """
     return rows.join(per_key.hint("rebalance"), list(key), how)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Null agrees with null."""
+    wanted = keys.selectExpr(*(f"{name} AS wanted_{name}" for name in keys.columns)).distinct().hint("rebalance")
+    return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in keys.columns)), "left_semi")

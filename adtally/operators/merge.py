@@ -13,35 +13,27 @@ from adtally.schemas import ARRIVAL
 AUDIT_COLUMNS = {
     "id": "if(old IS NULL, uuid(), old.id)",
     "created_at": "if(old IS NULL, run_time, old.created_at)",
-    "updated_at": "if(replaced, run_time, old.updated_at)",
+    "updated_at": "run_time",
 }
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], run_time: datetime) -> DataFrame:
-    """The stored rows after inserting or replacing the incoming ones. Each side has one row per key.
+def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], run_time: datetime) -> DataFrame:
+    """The incoming rows that are inserted or replace a stored one, as the table holds them afterwards.
 
-    An incoming row replaces the stored one whole, nulls included, unless the stored one arrived later;
-    so replaying old input cannot undo newer input. Nothing is deleted. A row keeps its ``id`` and
-    ``created_at`` for life, and ``updated_at`` moves whenever the row is written, changed or not.
+    Each side has one row per key. An incoming row replaces the stored one whole, nulls included, unless the
+    stored one arrived later; so replaying old input cannot undo newer input. One without a fetch time was
+    fetched at ``run_time``. A row keeps its ``id`` and ``created_at`` for life, and ``updated_at`` moves whenever
+    the row is written, changed or not. Of the stored rows, only keys, ids and times are read.
     """
-    values = [name for name in stored.columns if name not in key and name not in AUDIT_COLUMNS]
-    join_key = [KEY_HASH, *key]
-
-    def packed(rows: DataFrame, names: Sequence[str], side: str) -> DataFrame:
-        hashed = rows if KEY_HASH in rows.columns else with_key_hash(rows, key)
-        return hashed.selectExpr(*join_key, f"struct({', '.join(names)}) AS {side}")
-
-    def arrival(side: str) -> str:
-        return f"struct({', '.join(f'{side}.{name}' for name in ARRIVAL if name in values)})"
-
-    def merged(name: str) -> str:
-        return AUDIT_COLUMNS.get(name, f"if(replaced, new.{name}, old.{name})")
-
-    old = packed(stored, [name for name in stored.columns if name not in key], "old")
-    # Inside a struct null sorts first, so a stored row of unknown arrival is never the later one.
-    replaced = F.expr(f"new IS NOT NULL AND {arrival('old')} <= {arrival('new')}")
-    return (
-        old.join(packed(incoming, values, "new"), join_key, "full")
-        .withColumns({"replaced": replaced, "run_time": F.lit(run_time)})
-        .selectExpr(*(name if name in key else f"{merged(name)} AS {name}" for name in stored.columns))
-    )
+    arrival = [name for name in ARRIVAL if name in stored.columns]
+    remembered = [name for name in stored.columns if name in (*arrival, "id", "created_at")]
+    old = with_key_hash(stored, key).selectExpr(KEY_HASH, *key, f"struct({', '.join(remembered)}) AS old")
+
+    new = incoming if KEY_HASH in incoming.columns else with_key_hash(incoming, key)
+    new = new.withColumn("run_time", F.lit(run_time))
+    if arrival:
+        new = new.withColumn("fetched_at", F.expr("nvl(fetched_at, run_time)"))
+    # Inside a struct null sorts first, so a missing row, or one of unknown arrival, is never the later one.
+    in_time = f"struct({', '.join(f'old.{name}' for name in arrival)}) <= struct({', '.join(arrival)})"
+    merged = new.join(old, [KEY_HASH, *key], "left").where(in_time)
+    return merged.selectExpr(*(f"{AUDIT_COLUMNS.get(name, name)} AS {name}" for name in stored.columns))

@@ -146,3 +146,5 @@ ACCOUNT_REPORT = Report(
         _count("reach"),
     ),
 )
+
+REPORTS = (AD_REPORT, ACCOUNT_REPORT)

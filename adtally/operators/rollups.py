@@ -72,12 +72,32 @@ def monthly_summary(
     The ad facts are read once: champions are judged on the per-ad totals that the month's totals are
     then added up from.
     """
+    return summary_figures(month_totals(ad_days, by, rule), account_days, by, video_basis)
+
+
+def month_totals(ad_days: DataFrame, by: Sequence[str] = (), rule: ChampionRule = CHAMPION) -> DataFrame:
+    """The sums and counts behind each month's figures. Those of separate sets of ads add up."""
+    keys = [*by, "month_year"]
+    counts = F.count("weighted_ctr").alias("rated_ads"), F.count_if(rule.passes()).alias("champion_ads_count")
+    return _totals(ad_days, *keys, "ad_id").groupBy(*keys).agg(*sums(*MEASURES, "weighted_ctr"), *counts)
+
+
+def revised_totals(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pooled :func:`month_totals` after a load has changed those of some ads from ``old`` to ``new``.
+
+    A load leaves no measure null, but it can take away a month's last outbound click rate.
+    """
+    amounts = totals.columns[1:]
+    taken_back = old.selectExpr("month_year", *(f"-{name}" for name in amounts))
+    revised = totals.union(taken_back).union(new).groupBy("month_year").agg(*sums(*amounts))
+    return revised.withColumn("weighted_ctr", F.expr("if(rated_ads > 0, weighted_ctr, NULL)"))
+
+
+def summary_figures(
+    totals: DataFrame, account_days: DataFrame, by: Sequence[str] = (), video_basis: str = "monthly"
+) -> DataFrame:
+    """The 15 dashboard figures from :func:`month_totals` and the account facts."""
     keys = [*by, "month_year"]
-    months = (
-        _totals(ad_days, *keys, "ad_id")
-        .groupBy(*keys)
-        .agg(*sums(*MEASURES, "weighted_ctr"), F.count_if(rule.passes()).alias("champion_ads_count"))
-    )
     figures = {
         **{f"total_{name}": F.expr(name) for name in MEASURES if f"total_{name}" in SUMMARY_MEASURES},
         **{
@@ -87,7 +107,7 @@ def monthly_summary(
         "avg_frequency": F.expr("nvl(avg_frequency, 0)"),
         "avg_reach": F.expr("nvl(avg_reach, 0)"),
     }
-    joined = months.join(monthly_frequency(account_days, by), keys, "left")
+    joined = totals.join(monthly_frequency(account_days, by), keys, "left")
     return joined.withColumns(figures).select(*keys, *SUMMARY_MEASURES)
 
 

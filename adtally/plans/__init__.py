@@ -17,5 +17,11 @@ LAST_LANDED_DAY = date(2025, 6, 30)
 # A day early enough that a whole stored week follows it.
 MID_MONTH_DAY = date(2025, 3, 20)
 
+# A day whose trailing week holds both stored and newly reported dates.
+DAILY_LOAD_DAY = date(2025, 4, 2)
+
+# These queries fill their tables in a few bulk writes, so they never compact and need no folder per day.
+BULK_GRAIN = "month"
+
 # The time that loads stamp on the rows they write.
 RUN_TIME = datetime(2025, 7, 1, tzinfo=timezone.utc)

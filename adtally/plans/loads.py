@@ -1,31 +1,55 @@
 """Queries that set up a store from the exported tables, load it, and return what was written."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow
 from adtally.operators.creators import Roster
-from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
-from adtally.plans import LAST_LANDED_DAY, RUN_TIME
-from adtally.sinks.table import grain_for
+from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT, REPORTS, Report
+from adtally.plans import BULK_GRAIN, DAILY_LOAD_DAY, LAST_LANDED_DAY, RUN_TIME
 from adtally.sources.landing import Landing
 from adtally.sources.tables import STORED, Tables
 from adtally.store.load import Load, load_landed
 from adtally.store.store import Store
 from adtally.store.views import offer_in_session
-from adtally.workspace import scratch_folder, side_by_side, work_folder
+from adtally.workspace import cached, scratch_folder, side_by_side, work_folder
 
 
 def new_store(tables: Tables, roster: Roster | None = None, exports: Sequence[str] = STORED) -> Store:
     """A new store that has taken over the exported rows of the given tables."""
-    store = Store(tables.spark, work_folder(tables.spark, "store"), grain_for(tables.size(*exports)))
+    store = Store(tables.spark, work_folder(tables.spark, "store"), BULK_GRAIN)
     store.set_up(**tables.stored(*exports), roster=roster)
     return store
 
 
+def loaded_store(tables: Tables, reports: Sequence[Report], exports: Sequence[str] = STORED, **options) -> Store:
+    """A new store with the whole feeds of some reports merged in. They are checked while it is being set up."""
+    spark, roster = tables.spark, tables.roster() if AD_REPORT in reports else None
+    load = Load(Store(spark, work_folder(spark, "store"), BULK_GRAIN), roster, **options)
+    with ExitStack() as kept:
+        feeds = (load.screen(report, tables.read(f"{report.name}_feed")) for report in reports)
+        screened = [kept.enter_context(cached(feed)) for feed in feeds]
+        set_up = partial(load.store.set_up, **tables.stored(*exports), roster=roster)
+        side_by_side(spark, set_up, *(feed.count for feed in screened))
+        side_by_side(spark, *(partial(load.merge, report, feed) for report, feed in zip(reports, screened)))
+    return load.store
+
+
+@contextmanager
+def store_with_landed_pages(tables: Tables) -> Iterator[tuple[Store, Landing]]:
+    """A new store with its roster and, for the length of the block, the archived pages landed as JSON files."""
+    with scratch_folder(tables.spark) as scratch:
+        landing = Landing(tables.spark, scratch)
+        landings = (partial(landing.land, report, tables.read(f"{report.name}_pages")) for report in REPORTS)
+        store, *_ = side_by_side(tables.spark, lambda: new_store(tables, tables.roster()), *landings)
+        yield store, landing
+
+
 def set_up_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store and its SQL views, take over the exported rows, and return the ad table."""
     tables = Tables(spark, data_dir)
@@ -37,10 +61,7 @@ def set_up_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ad_days(spark: SparkSession, data_dir: str, strict: bool = False, run_time: datetime = RUN_TIME) -> DataFrame:
     """Upsert the whole ad feed into the ad table, and return that table."""
     tables = Tables(spark, data_dir)
-    roster = tables.roster()
-    store = new_store(tables, roster, ["stored_ad_days"])
-    Load(store, roster, strict=strict, run_time=run_time).ads(tables.read("ad_feed"))
-    return store.ad_days()
+    return loaded_store(tables, [AD_REPORT], ["stored_ad_days"], strict=strict, run_time=run_time).ad_days()
 
 
 def load_account_days(
@@ -48,8 +69,7 @@ def load_account_days(
 ) -> DataFrame:
     """Upsert the whole account feed into the account table, and return that table."""
     tables = Tables(spark, data_dir)
-    store = new_store(tables, exports=["stored_account_days"])
-    Load(store, strict=strict, run_time=run_time).accounts(tables.read("account_feed"))
+    store = loaded_store(tables, [ACCOUNT_REPORT], ["stored_account_days"], strict=strict, run_time=run_time)
     return store.account_days()
 
 
@@ -68,25 +88,14 @@ def daily_load(
     spark: SparkSession,
     data_dir: str,
     days_back: int = DEFAULT_DAYS_BACK,
-    as_of: date | None = date(2025, 4, 2),
+    as_of: date | None = DAILY_LOAD_DAY,
     account: str | None = None,
     strict: bool = False,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run the scheduled load on the archived pages, landed as JSON files, and return the summary."""
-    tables = Tables(spark, data_dir)
-    roster = tables.roster()
-    with scratch_folder(spark) as scratch:
-        landing = Landing(spark, scratch)
-        store, *_ = side_by_side(
-            spark,
-            lambda: new_store(tables, roster),
-            lambda: landing.land(AD_REPORT, tables.read("ad_pages")),
-            lambda: landing.land(ACCOUNT_REPORT, tables.read("account_pages")),
-        )
-        load_landed(
-            store, landing, roster, days_back=days_back, as_of=as_of, account=account, strict=strict, run_time=run_time
-        )
+    with store_with_landed_pages(Tables(spark, data_dir)) as (store, landing):
+        load_landed(store, landing, days_back=days_back, as_of=as_of, account=account, strict=strict, run_time=run_time)
     return store.summary().drop("id")
 
 

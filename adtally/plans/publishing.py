@@ -1,15 +1,22 @@
-"""The query that publishes the exported tables to the dashboard database."""
+"""Queries that end in the dashboard database."""
 
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.functions.dates import DEFAULT_DAYS_BACK
+from adtally.operators.conform import no_rows
 from adtally.operators.records import with_derived_columns
+from adtally.plans import DAILY_LOAD_DAY, RUN_TIME
+from adtally.plans.loads import store_with_landed_pages
 from adtally.sinks.database import Database
 from adtally.sources.tables import Tables
-from adtally.store.publish import publish
-from adtally.workspace import work_folder
+from adtally.store.publish import CHAMPION_GROUP, load_and_publish, publish, published_champions
+from adtally.store.store import AD_TABLE
+from adtally.workspace import stored, work_folder
 
 
 def _database_file(spark: SparkSession) -> Database:
@@ -29,3 +36,29 @@ def publish_to_database(spark: SparkSession, data_dir: str, database: Database |
     tables = Tables(spark, data_dir)
     ad_days = with_derived_columns(tables.read("stored_ad_days"))
     return publish(database or _database_file(spark), ad_days, tables.account_days(), tables.read("stored_summary"))
+
+
+def daily_run_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    days_back: int = DEFAULT_DAYS_BACK,
+    as_of: date | None = DAILY_LOAD_DAY,
+    strict: bool = False,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Fill ``database`` from a new store, run the daily load, and send it only the rows that the load wrote.
+
+    Returns the champions that the database's own view then lists, with how many of their rows were sent.
+    """
+    tables, database = Tables(spark, data_dir), database or _database_file(spark)
+    with store_with_landed_pages(tables) as (store, landing):
+        publish(database, store.ad_days(), store.account_days(), store.summary())
+        options = {"days_back": days_back, "as_of": as_of, "strict": strict, "run_time": run_time}
+        written = load_and_publish(store, landing, database, **options).written
+
+    group = F.struct(*CHAMPION_GROUP).alias("group")
+    sent = written.get(AD_TABLE.name, no_rows(spark, AD_TABLE.schema)).groupBy(group).count()
+    champions = stored(published_champions(spark, database, store.ad_table.months()))
+    counted = champions.select("*", group).join(sent, "group", "left")
+    return counted.selectExpr(*champions.columns, "nvl(count, 0) AS sent_rows")

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.reports import AD_REPORT
+from adtally.plans import BULK_GRAIN
 from adtally.plans.loads import new_store
-from adtally.sinks.table import grain_for
 from adtally.sources.landing import Landing
 from adtally.sources.replay import DEFAULT_BATCHES, replay_feed, replay_pages
 from adtally.sources.tables import Tables
@@ -29,8 +29,8 @@ def _replay[Job: StreamJob](make_job: Callable[[], Job], tables: Tables, feeds:
 
 
 def _live_report(kind: type[LiveReport], tables: Tables, feeds: list[str], batches: int) -> DataFrame:
-    folder, grain = work_folder(tables.spark, "live-report"), grain_for(tables.size(*feeds))
-    return _replay(lambda: kind(tables.spark, folder, grain), tables, feeds, batches).result()
+    folder = work_folder(tables.spark, "live-report")
+    return _replay(lambda: kind(tables.spark, folder, BULK_GRAIN), tables, feeds, batches).result()
 
 
 def stream_restatements(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_restatements(spark: SparkSession, data_dir: str, batches: int = DEFAU
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream the ad report's pages from a landing folder into a typed archive, and return the archive."""
-    archiver = PageArchiver(spark, work_folder(spark, "page-archive"))
+    archiver = PageArchiver(spark, work_folder(spark, "page-archive"), BULK_GRAIN)
     with scratch_folder(spark) as scratch:
         pages = Tables(spark, data_dir).read("ad_pages")
         archiver.catch_up(replay_pages(pages, AD_REPORT, Landing(spark, scratch), batches))
@@ -54,8 +54,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, batches: int = DEFAUL
 def stream_champion_status(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream the ad feed past the stored facts, log who gains or loses the status, and return the champions."""
     tables = Tables(spark, data_dir)
-    folder, grain = work_folder(spark, "champion-watch"), grain_for(tables.size("stored_ad_days", "ad_feed"))
-    watch = _replay(lambda: ChampionWatch(spark, folder, tables.ad_days(), grain), tables, ["ad_feed"], batches)
+    folder = work_folder(spark, "champion-watch")
+    watch = _replay(lambda: ChampionWatch(spark, folder, tables.ad_days(), BULK_GRAIN), tables, ["ad_feed"], batches)
     return watch.champions()
 
 

@@ -17,7 +17,10 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from adtally.operators.conform import conform
+from adtally.schemas import Schema, ddl
 
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,6 +53,7 @@ class Database:
 
     connect: Callable[[], Any]
     placeholder: str = "%s"
+    create_view: str = "CREATE OR REPLACE VIEW"
     as_text: bool = False
     connections: int = 8
     batch_rows: int = BATCH_ROWS
@@ -57,26 +61,41 @@ class Database:
     @classmethod
     def sqlite(cls, path: str, **settings: int) -> Database:
         """An SQLite file, which all executors must be able to reach and lock."""
-        return cls(partial(sqlite3.connect, path, timeout=3600), placeholder="?", as_text=True, **settings)
+        dialect = {"placeholder": "?", "create_view": "CREATE VIEW IF NOT EXISTS", "as_text": True}
+        return cls(partial(sqlite3.connect, path, timeout=3600), **dialect, **settings)
 
-    def execute(self, statement: str) -> list[tuple]:
+    def execute(self, statement: str, *parameters: str) -> list[tuple]:
         """Run and commit one statement, and return its rows, if any."""
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
-            cursor.execute(statement)
+            cursor.execute(statement, parameters)
             rows = cursor.fetchall() if cursor.description else []
             connection.commit()
             return rows
 
+    def create_table(
+        self, table: str, schema: Schema, primary_key: str, key: Sequence[str], required: Sequence[str]
+    ) -> None:
+        """Create a table with a primary key, a unique key and columns that are never null, unless it exists."""
+        columns = (
+            f"{name} {COLUMN_TYPES.get(kind, kind)}{' NOT NULL' * (name in required)}" for name, kind in schema.items()
+        )
+        keys = f"PRIMARY KEY ({primary_key}), UNIQUE ({', '.join(key)})"
+        self.execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, {keys})")
+
+    def read(self, spark: SparkSession, table: str, schema: Schema, column: str, values: Sequence[str]) -> DataFrame:
+        """The rows of a table or view whose text ``column`` has one of ``values``, which the executors share out."""
+        statement = f"SELECT {', '.join(schema)} FROM {table} WHERE {column} = {self.placeholder}"
+        tasks = spark.range(len(values), numPartitions=self.connections)
+        fetch = partial(_fetch, self, statement, values, list(schema))
+        return conform(tasks.mapInArrow(fetch, ddl(dict.fromkeys(schema, "string"))), schema)
+
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> Sent:
-        """Insert or update rows by key, one transaction per batch, creating the table if it is missing.
+        """Insert or update rows by their unique key, one transaction per batch.
 
         Each key goes to one task, so tasks never wait for each other's rows. Sending a row twice is
         harmless, so a lost task or a stopped job can simply be run again.
         """
-        columns = ", ".join(f"{name} {COLUMN_TYPES.get(kind, kind)}" for name, kind in rows.dtypes)
-        self.execute(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, PRIMARY KEY ({', '.join(key)}))")
-
         updates = (f"{name} = excluded.{name}" for name in rows.columns if name not in (*key, *INSERT_ONLY))
         statement = (
             f"INSERT INTO {table} ({', '.join(rows.columns)}) "
@@ -106,3 +125,16 @@ def _send(database: Database, statement: str, batches: Iterator[pa.RecordBatch])
             connection.commit()
             sent, transactions = sent + len(chunk), transactions + 1
     yield pa.RecordBatch.from_pydict({"rows": [sent], "batches": [transactions]})
+
+
+def _fetch(
+    database: Database, statement: str, values: Sequence[str], names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fetch the rows for the values at one task's places, as text."""
+    with closing(database.connect()) as connection:
+        for place in (place for batch in batches for place in batch["id"].to_pylist()):
+            cursor = connection.cursor()
+            cursor.execute(statement, (values[place],))
+            while rows := cursor.fetchmany(database.batch_rows):
+                texts = ([value if value is None else str(value) for value in column] for column in zip(*rows))
+                yield pa.record_batch([pa.array(column, pa.string()) for column in texts], names)

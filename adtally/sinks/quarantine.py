@@ -53,5 +53,5 @@ class Quarantine:
         return without_copies(self._log(report).read().where("pos IS NOT NULL").drop("body"))
 
     def pages(self, report: Report) -> DataFrame:
-        """The unreadable pages, each once."""
+        """The unreadable pages and those of incomplete reports, each once."""
         return without_copies(self._log(report).read().where("pos IS NULL")).select(*PAGE)

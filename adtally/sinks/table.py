@@ -1,13 +1,14 @@
-"""A keyed Parquet table whose partitions are replaced all at once or not at all.
+"""A keyed Parquet table whose writes show all at once or not at all.
 
 Overwriting Parquet in place loses rows if the job dies half way. So every write goes to a new folder,
-and a small numbered file then says which folder holds each partition::
+and a small numbered file then says which folders hold each partition::
 
-    <table>/data/write=<random>/month_year=2025-03/part-....parquet
+    <table>/data/write=0000000007-<random>/month_year=2025-03/date_start=2025-03-09/part-....parquet
     <table>/versions/0000000007.json
 
-Readers follow the highest version, so they never see an unfinished write, and partitions that a write
-did not touch are neither read nor copied. No file is ever changed or removed.
+Readers follow the highest version, so they never see an unfinished write. A load writes only the rows that
+it changes, and where a partition has several folders, a key's row in the newest one counts. On a fixed
+schedule such partitions are compacted into one folder again. No file is ever changed or removed.
 """
 
 from __future__ import annotations
@@ -21,27 +22,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.files import Folder
-from adtally.functions.dates import dates_in, month_key, utc_now
-from adtally.operators.arrivals import KEY_HASH
-from adtally.operators.conform import check_key, conform, no_rows
-from adtally.operators.merge import upsert
+from adtally.functions.dates import dates_in, month_key, on_days, utc_now
+from adtally.operators.arrivals import KEY_HASH, latest
+from adtally.operators.conform import conform, no_rows
+from adtally.operators.constraints import check_constraints
+from adtally.operators.lookup import matching
+from adtally.operators.merge import upserted
 from adtally.schemas import Schema, ddl
 
 GRAINS = ("month", "day")
 
-# Beyond this size, rewriting a month to revise a few days costs more than having a folder per day.
-DAY_GRAIN_BYTES = 64 * 2**30
+# A table is compacted whenever its version number reaches a multiple of this.
+COMPACT_EVERY = 16
 
-
-def grain_for(size: int) -> str:
-    """The partition grain that suits a table of so many bytes."""
-    return "day" if size > DAY_GRAIN_BYTES else "month"
+Writes = Mapping[str, list[str]]
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration.
 
+    ``key`` is unique, and so is ``primary_key`` if there is one. The ``required`` columns are never null.
     ``dated_by`` names the date column that ``month_year`` and the partitions follow. It must be fixed
     by the key, so that a row never moves. ``defaults`` holds SQL for the columns a write may omit.
     """
@@ -51,38 +52,56 @@ class TableSpec:
     key: tuple[str, ...]
     dated_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    primary_key: str | None = None
+    required: tuple[str, ...] = ()
+
+    def check(self, rows: DataFrame, others: DataFrame) -> None:
+        """Refuse rows that break a rule, among themselves or beside the table's other rows."""
+        unique = {self.primary_key: (self.primary_key,)} if self.primary_key else {}
+        check_constraints(self.name, rows, others, self.required, {**unique, "key": self.key})
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the write that holds each partition, and the last stream batch applied."""
+    """One state of a table: the writes that hold each partition, and the last stream batch applied."""
 
     number: int
     partition_by: list[str]
-    writes: dict[str, str]
+    writes: Writes
     batch: int | None = None
 
     def partition_of(self, day: str) -> str:
         """The partition for the rows of a date written YYYY-MM-DD."""
         return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, (day[:7], day)))
 
+    def writes_around(self, days: Iterable[str] | None) -> Writes:
+        """The writes of the partitions that hold any of the dates; of all partitions for ``None``."""
+        wanted = self.writes if days is None else set(map(self.partition_of, days))
+        return {partition: writes for partition, writes in self.writes.items() if partition in wanted}
+
+    def has_applied(self, batch: int | None) -> bool:
+        """Whether this state already contains a stream's batch."""
+        return batch is not None and self.batch is not None and batch <= self.batch
+
 
 class Table:
     """The table declared by ``spec``, in a folder of its name below ``root``.
 
-    ``grain`` only matters to a table that does not exist yet. There is to be one writer at a time:
-    of two that start from the same version, the second fails and changes nothing. The functions in
-    ``after_write`` are called after each write, to keep SQL views current.
+    ``grain`` is what one partition holds, and only matters to a table that does not exist yet. There is to be
+    one writer at a time: of two that start from the same version, the second fails and changes nothing.
+
+    Every write is cast to the declared types and refused whole if it breaks a declared rule. A caller whose
+    rows have met those rules already says so with ``checked``, which spares reading them again. A stream
+    passes its ``batch`` number, and a batch that was applied before is skipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, grain: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, grain: str = "day"):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
         self.spark = spark
         self.spec = spec
         self.data = Folder(spark, f"{root}/{spec.name}/data")
-        self.after_write: dict[str, Callable[[Table], None]] = {}
-        self._versions = Folder(spark, f"{root}/{spec.name}/versions")
+        self.versions = Folder(spark, f"{root}/{spec.name}/versions")
         partition_by = ["month_year", spec.dated_by][: GRAINS.index(grain) + 1] if spec.dated_by else []
         self._known = Version(0, partition_by, {})
 
@@ -91,97 +110,92 @@ class Table:
         # Versions are numbered without gaps, so a few probes find the last one however many there are.
         number, step = self._known.number, 1
         while step:
-            if self._versions.has(_version_file(number + step)):
+            if self.versions.has(_version_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
         if number != self._known.number:
-            self._known = self._load(number)
+            self._known = Version(**json.loads(self.versions.read_text(_version_file(number))))
         return self._known
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         current = self.version()
         if current.number == 0:
-            self._publish(Version(1, current.partition_by, {}))
-
-    def locations(self, changed_since: int = 0) -> dict[str, str]:
-        """The folder of each current partition, or of those written after a given version."""
-        earlier = self._load(changed_since).writes if changed_since else {}
-        changed = sorted(self.version().writes.items() - earlier.items())
-        return {partition: self._location(write, partition) for partition, write in changed}
+            self._publish(current, {})
 
     def months(self) -> set[str]:
         """The months in which a dated table has rows."""
         return set(map(_month_of, self.version().writes))
 
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the given months of it. Later writes do not affect the frame."""
-        writes = self.version().writes
+    def read(
+        self, months: Iterable[str] | None = None, keys: DataFrame | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The table, or some months of it, as it is now or in an earlier version. Later writes do not affect the frame.
+
+        ``keys`` has some of the key's columns, and keeps the rows that agree with one of its rows.
+        """
+        writes = (version or self.version()).writes
         if months is not None:
             wanted = set(months)
-            writes = {partition: write for partition, write in writes.items() if _month_of(partition) in wanted}
-        return self._read(writes)
-
-    def read_around(self, days: Iterable[str]) -> DataFrame:
-        """All rows of the partitions that hold any of the dates, which are written YYYY-MM-DD."""
-        return self._read(_writes_around(self.version(), days))
+            writes = {partition: held for partition, held in writes.items() if _month_of(partition) in wanted}
+        return self._read(writes, keys)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        days: Iterable[str] | None = None,
-        batch: int | None = None,
-        keys_checked: bool = False,
-    ) -> None:
-        """Replace the partitions that hold ``days`` (default all) by ``change`` of their present rows.
+    def read_days(self, days: Iterable[str], keys: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows of some dates, which are written YYYY-MM-DD."""
+        return self._read_days(self.version(), list(days), keys)
 
-        The result is cast to the declared types, and refused if a key is null or repeated; a caller
-        whose change cannot produce either says so with ``keys_checked``. A stream passes its ``batch``
-        number, and a batch that was applied before is skipped.
-        """
-        base = self.version()
-        if batch is not None and base.batch is not None and batch <= base.batch:
-            return
-        replaced = base.writes if days is None else _writes_around(base, days)
-        kept = {partition: write for partition, write in base.writes.items() if partition not in replaced}
-        written = self._write(change(self._read(replaced)), base.partition_by)
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"{self.spec.name}: rows fall outside the partitions being rewritten: {strays}")
-        if not keys_checked:
-            check_key(self._read(written), self.spec.key)
-        applied = base.batch if batch is None else batch
-        self._publish(Version(base.number + 1, base.partition_by, {**kept, **written}, applied))
+    def append(self, rows: DataFrame, batch: int | None = None, checked: bool = False) -> DataFrame:
+        """Write rows that take the place of any with the same key, and return them as written."""
+        return self._append(self.version(), rows, batch, checked)
 
     def upsert(
         self,
         rows: DataFrame,
         run_time: datetime | None = None,
         days: Iterable[str] | None = None,
-        keys_checked: bool = False,
-    ) -> None:
-        """Insert or replace rows by key, as :func:`adtally.operators.merge.upsert` describes.
+        checked: bool = False,
+    ) -> DataFrame:
+        """Insert or replace rows as :func:`adtally.operators.merge.upserted` describes, and return those written.
 
-        ``days`` spares a pass over the rows if the caller knows their dates already.
+        ``days`` spares a pass over the rows if the caller knows all their dates already.
         """
-        spec = self.spec
-        if days is None and spec.dated_by:
-            days = dates_in(rows, spec.dated_by)
+        spec, base = self.spec, self.version()
+        if spec.dated_by:
+            stored = self._read_days(base, dates_in(rows, spec.dated_by) if days is None else list(days))
+        else:
+            stored = self._read(base.writes)
         hashed = {KEY_HASH: "bigint"} if KEY_HASH in rows.columns else {}
         incoming = conform(rows, {**spec.schema, **hashed}, spec.defaults)
-        written_at = run_time or utc_now()
-        self.rewrite(lambda stored: upsert(stored, incoming, spec.key, written_at), days, keys_checked=keys_checked)
+        return self._append(base, upserted(stored, incoming, spec.key, run_time or utc_now()), None, checked)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows exactly as they are. One whose id or key the table holds already breaks a rule."""
+        base = self.version()
+        written = self._write(base, rows)
+        self.spec.check(self._read(written), self._read(base.writes))
+        self._publish_on_top(base, written)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add, exactly as they are, the rows whose key the table lacks."""
-        days = None
         if self.version().writes:
             rows = rows.join(self.read(), list(self.spec.key), "left_anti")
             if rows.isEmpty():
                 return
-            days = dates_in(rows, self.spec.dated_by) if self.spec.dated_by else None
-        missing = conform(rows, self.spec.schema, self.spec.defaults)
-        self.rewrite(lambda stored: stored.unionByName(missing), days)
+        self.insert(rows)
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], days: Iterable[str] | None = None, checked: bool = False
+    ) -> None:
+        """Replace the partitions that hold ``days`` (default all) by ``change`` of their rows, as deleting takes."""
+        base = self.version()
+        self._replace(base, base.writes_around(days), change, checked)
+
+    def compact(self) -> None:
+        """Rewrite each partition that has several folders into one, which readers then need not merge."""
+        base = self.version()
+        if layered := {partition: writes for partition, writes in base.writes.items() if len(writes) > 1}:
+            self._replace(base, layered, lambda rows: rows, checked=True)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and failed writes.
@@ -189,44 +203,76 @@ class Table:
         A retention job can remove them while no write is running, once older readers have finished.
         """
         current = self.version()
-        pattern = "/".join(f"{column}=*" for column in ("write", *current.partition_by))
+        pattern = "/".join(["write=[0-9]*", *(f"{column}=*" for column in current.partition_by)])
         found = {f"{self.data.path}/{folder}" for folder in self.data.find(pattern)}
-        return sorted(found - set(self.locations().values()))
-
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._versions.read_text(_version_file(number))))
-
-    def _location(self, write: str, partition: str = "") -> str:
-        return f"{self.data.path}/write={write}/{partition}".rstrip("/")
-
-    def _read(self, writes: Mapping[str, str]) -> DataFrame:
-        if not writes:
-            return no_rows(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(ddl({**self.spec.schema, "write": "string"}))
-        folders = [self._location(write, partition) for partition, write in writes.items()]
-        return reader.option("basePath", self.data.path).parquet(*folders).selectExpr(*self.spec.schema)
-
-    def _write(self, rows: DataFrame, partition_by: list[str]) -> dict[str, str]:
-        """Write rows to a new folder and tell which partitions they filled."""
-        write = uuid.uuid4().hex
+        return sorted(found - set(self._folders(current.writes)))
+
+    def _folders(self, writes: Writes) -> list[str]:
+        pairs = ((write, partition) for partition, held in writes.items() for write in held)
+        return [f"{self.data.path}/write={write}/{partition}".rstrip("/") for write, partition in pairs]
+
+    def _read(self, writes: Writes, keys: DataFrame | None = None) -> DataFrame:
+        def scan(chosen: Writes) -> DataFrame:
+            reader = self.spark.read.schema(ddl({**self.spec.schema, "write": "string"}))
+            found = reader.option("basePath", self.data.path).parquet(*self._folders(chosen))
+            return found if keys is None else matching(found, keys)
+
+        rows = None
+        if plain := {partition: held for partition, held in writes.items() if len(held) == 1}:
+            rows = scan(plain).selectExpr(*self.spec.schema)
+        if layered := {partition: held for partition, held in writes.items() if len(held) > 1}:
+            merged = latest(scan(layered), self.spec.key, ["write"]).selectExpr(*self.spec.schema)
+            rows = merged if rows is None else rows.union(merged)
+        return no_rows(self.spark, self.spec.schema) if rows is None else rows
+
+    def _read_days(self, version: Version, days: list[str], keys: DataFrame | None = None) -> DataFrame:
+        return self._read(version.writes_around(days), keys).where(on_days(self.spec.dated_by, days))
+
+    def _append(self, base: Version, rows: DataFrame, batch: int | None, checked: bool) -> DataFrame:
+        written = {} if base.has_applied(batch) else self._write(base, rows)
+        rows = self._read(written)
+        if not checked:
+            self.spec.check(rows, self._read(base.writes).join(rows, list(self.spec.key), "left_anti"))
+        self._publish_on_top(base, written, batch)
+        return rows
+
+    def _replace(self, base: Version, old: Writes, change: Callable[[DataFrame], DataFrame], checked: bool) -> None:
+        kept = {partition: held for partition, held in base.writes.items() if partition not in old}
+        written = self._write(base, change(self._read(old)))
+        if strays := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"{self.spec.name}: rows fall outside the partitions being rewritten: {strays}")
+        if not checked:
+            self.spec.check(self._read(written), self._read(kept))
+        self._publish(base, {**kept, **written})
+
+    def _write(self, base: Version, rows: DataFrame) -> Writes:
+        """Write rows to a new folder, whose name sorts after earlier ones, and tell which partitions they filled."""
+        write = f"{base.number + 1:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.data.path}/write={write}"
         if self.spec.dated_by:
             rows = rows.withColumn("month_year", month_key(self.spec.dated_by))
         rows = conform(rows, self.spec.schema, self.spec.defaults)
-        if not partition_by:
-            rows.write.parquet(self._location(write))
-            return {"": write}
+        if not base.partition_by:
+            rows.write.parquet(folder)
+            return {"": [write]}
         # Rebalancing splits large partitions over many files and gathers small ones in few. Rows in date
         # order let readers skip row groups by their statistics.
-        ordered = rows.hint("rebalance", *partition_by).sortWithinPartitions("month_year", self.spec.dated_by)
-        ordered.write.partitionBy(*partition_by).parquet(self._location(write))
-        pattern = "/".join(f"{column}=*" for column in partition_by)
-        return dict.fromkeys(Folder(self.spark, self._location(write)).find(pattern), write)
-
-    def _publish(self, version: Version) -> None:
-        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        ordered = rows.hint("rebalance", *base.partition_by).sortWithinPartitions("month_year", self.spec.dated_by)
+        ordered.write.partitionBy(*base.partition_by).parquet(folder)
+        pattern = "/".join(f"{column}=*" for column in base.partition_by)
+        return {partition: [write] for partition in Folder(self.spark, folder).find(pattern)}
+
+    def _publish_on_top(self, base: Version, written: Writes, batch: int | None = None) -> None:
+        if written:
+            layered = {partition: base.writes.get(partition, []) + new for partition, new in written.items()}
+            self._publish(base, {**base.writes, **layered}, batch)
+            if (base.number + 1) % COMPACT_EVERY == 0:
+                self.compact()
+
+    def _publish(self, base: Version, writes: Writes, batch: int | None = None) -> None:
+        version = Version(base.number + 1, base.partition_by, writes, base.batch if batch is None else batch)
+        self.versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
-        for listener in self.after_write.values():
-            listener(self)
 
 
 def _month_of(partition: str) -> str:
@@ -235,8 +281,3 @@ def _month_of(partition: str) -> str:
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
-
-
-def _writes_around(version: Version, days: Iterable[str]) -> dict[str, str]:
-    wanted = {version.partition_of(day) for day in days}
-    return {partition: write for partition, write in version.writes.items() if partition in wanted}

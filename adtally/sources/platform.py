@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, count
 from time import sleep
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -22,17 +22,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import DEFAULT_DAYS_BACK, utc_date
-from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
+from adtally.operators.reports import REPORTS, Report
 from adtally.schemas import PAGE, ddl
 from adtally.sources.landing import Landing
+from adtally.workspace import side_by_side, stored
 
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGES_HELD = 32
-PAGE_ARROW_SCHEMA = pa.schema(
-    zip(PAGE, (pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.string()))
-)
+
+# What a fetch records: a row for each page received, and after each report a row without a page that closes it.
+RECEIVED = {**PAGE, "report": "string", "readable": "boolean", "complete": "boolean"}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "boolean": pa.bool_(),
+}
 
 
 @dataclass(frozen=True)
@@ -60,11 +68,24 @@ class PlatformError(Exception):
         return self.code in (0, 429) or self.code >= 500
 
 
+class Reply(NamedTuple):
+    """A page's JSON ``body``, the ``cursor`` that asks for the next one and, if the platform tells, its time."""
+
+    body: str | None
+    cursor: str | None = None
+    fetched_at: datetime | None = None
+
+
 class Platform(Protocol):
-    """A connection to the ad platform. It is pickled and used on the executors."""
+    """A connection to the ad platform, used on the executors."""
+
+    def page(self, request: ReportRequest, cursor: str | None) -> Reply:
+        """The page at a cursor, or the first one."""
+
 
-    def page(self, request: ReportRequest, cursor: str | None) -> tuple[list[dict], str | None]:
-        """One page of rows, and the cursor of the next page if there is one."""
+def reply_with(rows: list[dict], cursor: str | None) -> Reply:
+    """A page of rows as it is landed. It is the last one unless there is a cursor."""
+    return Reply(json.dumps({"data": rows, "has_next": cursor is not None}, separators=(",", ":")), cursor)
 
 
 @dataclass(frozen=True)
@@ -76,8 +97,8 @@ class HttpPlatform:
     page_size: int = 500
     timeout: float = 120.0
 
-    def page(self, request: ReportRequest, cursor: str | None) -> tuple[list[dict], str | None]:
-        """One page of rows, and the cursor of the next page if there is one."""
+    def page(self, request: ReportRequest, cursor: str | None) -> Reply:
+        """The page at a cursor, or the first one. Unquoted fractions are passed on as text, digit for digit."""
         query = {
             "level": request.level,
             "fields": ",".join(request.fields),
@@ -94,9 +115,9 @@ class HttpPlatform:
         call.add_unredirected_header("Authorization", f"Bearer {self.token}")
         try:
             with urlopen(call, timeout=self.timeout) as response:
-                reply = json.load(response)
+                reply = json.load(response, parse_float=str)
             paging = reply.get("paging", {})
-            return reply["data"], paging["cursors"]["after"] if paging.get("next") else None
+            return reply_with(reply["data"], paging["cursors"]["after"] if paging.get("next") else None)
         except HTTPError as refusal:
             wait = refusal.headers.get("Retry-After", "")
             raise PlatformError(refusal.code, refusal.reason, float(wait) if wait.isdigit() else 0.0) from refusal
@@ -118,59 +139,104 @@ class RateLimit:
     first_backoff: float = 2.0
 
 
-def page_bodies(platform: Platform, request: ReportRequest, limit: RateLimit) -> Iterator[str]:
-    """The JSON body of each page of a report.
+@dataclass(frozen=True)
+class Fetch:
+    """What one call of :func:`fetch_reports` received, in the columns of :data:`RECEIVED`."""
+
+    received: DataFrame
+
+    def outcomes(self) -> DataFrame:
+        """Each run's ``outcome`` (``ok``, ``ads_failed`` or ``account_failed``) and its readable ``pages_read``."""
+        return self.received.groupBy("run_id", "request_account_id").agg(
+            F.expr("array('ads_failed', 'account_failed', 'ok')[count_if(complete)] AS outcome"),
+            F.expr("count_if(readable) AS pages_read"),
+        )
+
+    def failures(self) -> DataFrame:
+        """The outcomes of the runs that did not get both reports whole."""
+        return self.outcomes().where("outcome != 'ok'")
+
+    def pages(self, report: Report, complete: bool = True) -> DataFrame:
+        """The pages of the reports of one kind that arrived whole, or of those that did not."""
+        rows = self.received.where(F.col("report") == report.name)
+        chosen = rows.where(F.col("complete") == complete).select("run_id")
+        return rows.where("page IS NOT NULL").join(chosen, "run_id", "left_semi").select(*PAGE)
+
+
+def fetch_reports(
+    runs: DataFrame, connect: Callable[[dict], Platform], landing: Landing, limit: RateLimit = RateLimit()
+) -> Fetch:
+    """Fetch each run's ad report and, if that arrives whole, its account report. Every reply is landed.
+
+    ``runs`` has a unique ``run_id``, ``request_account_id``, ``started_at`` and ``days_back`` (null means 7).
+    ``connect`` gives the platform for a run from its row, whose other columns can say how to reach the account.
+    Runs are spread over the connections by their id, so a large account is best split into several runs. A failed
+    run holds up no other. A task that is lost leaves nothing behind and is simply run again.
+    """
+    since = F.expr(f"until - greatest(-1, least(nvl(days_back, {DEFAULT_DAYS_BACK}), unix_date(until)))")
+    requests = runs.withColumn("until", utc_date("started_at")).withColumn("since", since)
+    fetch = partial(_fetch_runs, connect, limit, {report.name: tuple(report.raw) for report in REPORTS})
+    received = stored(requests.repartition(limit.connections, "run_id").mapInArrow(fetch, ddl(RECEIVED)))
+
+    def land(report: Report) -> None:
+        landing.land(report, received.where(F.col("report") == report.name).where("page IS NOT NULL"))
+
+    side_by_side(runs.sparkSession, *(partial(land, report) for report in REPORTS))
+    return Fetch(received)
+
+
+def report_pages(platform: Platform, request: ReportRequest, limit: RateLimit) -> Iterator[dict]:
+    """Follow a report from its first page while ``has_next`` is true, then say whether a false one closed it.
 
-    If the platform keeps failing, the last body is its error. One broken account thus shows up as an
-    incomplete run in the page audit and does not hold up the others.
+    A lasting refusal is received as an error page. A call that is never answered gives no page.
     """
-    cursor, failures = None, 0
-    while True:
+    cursor, started_at = None, datetime.now(timezone.utc)
+    for number in count(1):
+        reply = _patiently(platform, request, cursor, limit)
+        readable, has_next = _outline(reply and reply.body)
+        if reply:
+            cursor, fetched_at = reply.cursor, reply.fetched_at or started_at
+            yield {"page": number, "body": reply.body, "fetched_at": fetched_at, "readable": readable}
+        if has_next is not True:
+            yield {"complete": has_next is False}
+            return
+
+
+def _patiently(platform: Platform, request: ReportRequest, cursor: str | None, limit: RateLimit) -> Reply | None:
+    for failures in count():
         sleep(limit.pause)
         try:
-            rows, cursor = platform.page(request, cursor)
+            return platform.page(request, cursor)
         except PlatformError as error:
             if not error.is_passing or failures == limit.retries:
-                yield json.dumps({"error": {"code": error.code, "message": str(error)}})
-                return
+                return Reply(json.dumps({"error": {"code": error.code, "message": str(error)}})) if error.code else None
             sleep(max(error.retry_after, limit.first_backoff * 2**failures))
-            failures += 1
-            continue
-        failures = 0
-        yield json.dumps({"data": rows, "has_next": cursor is not None}, separators=(",", ":"))
-        if cursor is None:
-            return
+
+
+def _outline(body: str | None) -> tuple[bool, object]:
+    """Whether a body is a readable page, and if so its ``has_next``. NaN is no JSON, and ``int`` refuses it."""
+    try:
+        page = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return False, None
+    readable = isinstance(page, dict) and isinstance(page.get("data"), list)
+    return readable, page.get("has_next") if readable else None
 
 
 def _fetch_runs(
-    platform: Platform, limit: RateLimit, level: str, fields: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+    connect: Callable[[dict], Platform], limit: RateLimit, fields: dict[str, tuple], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Fetch one task's runs, handing on a few pages at a time so that no report is ever held whole."""
 
-    def pages_of(run: dict) -> Iterator[dict]:
-        request = ReportRequest(run["request_account_id"], level, fields, run["since"], run["until"])
-        envelope = {**run, "fetched_at": datetime.now(timezone.utc)}
-        for number, body in enumerate(page_bodies(platform, request, limit), start=1):
-            yield {**envelope, "page": number, "body": body}
-
-    pages = (page for batch in batches for run in batch.to_pylist() for page in pages_of(run))
-    for some in batched(pages, PAGES_HELD):
-        yield pa.RecordBatch.from_pylist(list(some), PAGE_ARROW_SCHEMA)
-
-
-def fetch_reports(runs: DataFrame, platform: Platform, landing: Landing, limit: RateLimit = RateLimit()) -> None:
-    """Fetch both reports for each run and land the pages.
-
-    ``runs`` has ``run_id``, ``request_account_id``, ``started_at`` and ``days_back`` (null means 7). Runs
-    are spread over the connections by their id, so an account with many runs does not fill one task. A
-    task that is lost leaves no files behind and is simply run again.
-    """
-    requests = (
-        runs.withColumns({"until": utc_date("started_at"), "days_back": F.expr(f"nvl(days_back, {DEFAULT_DAYS_BACK})")})
-        .where("days_back >= 0")
-        .selectExpr("run_id", "request_account_id", "until - least(days_back, unix_date(until)) AS since", "until")
-        .repartition(limit.connections, "run_id")
-    )
-    for report in (AD_REPORT, ACCOUNT_REPORT):
-        fetch = partial(_fetch_runs, platform, limit, report.name, tuple(report.raw))
-        landing.land(report, requests.mapInArrow(fetch, ddl(PAGE)))
+    def rows_of(run: dict) -> Iterator[dict]:
+        platform, account = connect(run), run["request_account_id"]
+        for level, names in fields.items():
+            for row in report_pages(platform, ReportRequest(account, level, names, run["since"], run["until"]), limit):
+                yield {"run_id": run["run_id"], "request_account_id": account, "report": level, **row}
+                if row.get("complete") is False:
+                    return
+
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in RECEIVED.items())
+    rows = (row for batch in batches for run in batch.to_pylist() for row in rows_of(run))
+    for some in batched(rows, PAGES_HELD):
+        yield pa.RecordBatch.from_pylist(list(some), schema)

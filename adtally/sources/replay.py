@@ -29,15 +29,16 @@ def _files_per_batch(files: int, batches: int) -> int:
     return max(1, ceil(files / batches))
 
 
-def replay_feed(tables: Tables, name: str, scratch: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream a table's files in place or, if it has fewer files than ``batches``, a copy of it in ``scratch``."""
-    spark, schema = tables.spark, ddl(SCHEMAS[name])
-    rows, folder = tables.read(name), tables.path(name)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = f"{scratch}/{name}"
+def replay_feed(tables: Tables, name: str, scratch: str | None, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Stream a table from a copy in ``scratch`` that is cut into even batches.
+
+    Without ``scratch`` the table's own folder is streamed, in as many of the batches as its files allow.
+    """
+    spark, schema, folder = tables.spark, ddl(SCHEMAS[name]), tables.path(name)
+    if scratch:
+        rows, folder = tables.read(name), f"{scratch}/{name}"
         rows.write.options(**PLAIN_PARQUET, maxRecordsPerFile=_rows_per_file(rows, batches)).parquet(folder)
-        files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _files_per_batch(files, batches))
     return reader.parquet(folder)
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
-from adtally.files import Folder
 from adtally.functions.dates import month_key_sql, with_month
-from adtally.functions.literals import parquet_files
+from adtally.functions.literals import files_in
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 
@@ -38,10 +37,6 @@ class Tables:
         """A table as it was exported, read with its declared schema."""
         return self.spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(self.path(name))
 
-    def size(self, *names: str) -> int:
-        """The bytes in the named tables."""
-        return sum(Folder(self.spark, self.path(name)).size() for name in names)
-
     def stored(self, *names: str) -> dict[str, DataFrame]:
         """The named ones of :data:`STORED` (default all), as the arguments of a store's ``set_up``."""
         return {name.removeprefix("stored_"): self.read(name) for name in names or STORED}
@@ -52,7 +47,7 @@ class Tables:
 
     def live_ad_days(self) -> str:
         """:meth:`ad_days` as a subquery for views, which looks at the table's files anew on each use."""
-        files = parquet_files(self.path("stored_ad_days"))
+        files = files_in(self.path("stored_ad_days"))
         return f"(SELECT *, {month_key_sql()} AS month_year FROM {files})"
 
     def account_days(self) -> DataFrame:

@@ -7,19 +7,23 @@ any point is therefore finished by running it again.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
-from datetime import date, datetime, time, timedelta, timezone
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.dates import DEFAULT_DAYS_BACK, DateWindow, utc_now
 from adtally.functions.parsing import as_date
+from adtally.functions.sums import sums
 from adtally.operators.creators import Roster
 from adtally.operators.pages import flatten
 from adtally.operators.records import account_records, ad_records
-from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT, Report, accepted, rejected
-from adtally.sinks.quarantine import refuse_invalid
+from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT, REPORTS, Report, accepted, rejected
+from adtally.sinks.quarantine import InvalidInput, refuse_invalid
 from adtally.sources.landing import Landing
+from adtally.sources.platform import Fetch
 from adtally.store.store import Store
 from adtally.workspace import cached, side_by_side
 
@@ -28,11 +32,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Intake:
-    """What a load took in: how many rows passed and failed validation, and the dates of those that passed."""
+    """What a load took in: how many rows passed and failed validation, and the dates of those that passed.
+
+    ``written`` has, by the name of each table that the load wrote to, the rows that it inserted or overwrote.
+    """
 
     valid_rows: int
     invalid_rows: int
     days: frozenset[str]
+    written: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def months(self) -> list[str]:
@@ -40,9 +48,8 @@ class Intake:
         return sorted({day[:7] for day in self.days})
 
     def __add__(self, other: Intake) -> Intake:
-        return Intake(
-            self.valid_rows + other.valid_rows, self.invalid_rows + other.invalid_rows, self.days | other.days
-        )
+        counts = self.valid_rows + other.valid_rows, self.invalid_rows + other.invalid_rows
+        return Intake(*counts, self.days | other.days, {**self.written, **other.written})
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class Load:
     """One load of raw report rows into a store.
 
     Rows that start outside ``window`` are ignored. Invalid rows go to the store's quarantine or, if
-    ``strict``, stop the load before their table is written. Without a ``roster`` no creator is tagged.
+    ``strict``, stop the load before their table is written. Without a ``roster`` the store's own is used.
     """
 
     store: Store
@@ -68,8 +75,17 @@ class Load:
                 self.store.spark, lambda: self.ads(raw_ads), lambda: self.accounts(raw_accounts)
             )
         intake = ads + accounts
-        self.store.refresh_summary(self.run_time, intake.months if incremental else None)
-        return intake
+        summary = self.store.refresh_summary(self.run_time, intake.months if incremental else None)
+        return replace(intake, written={**intake.written, self.store.summary_table.spec.name: summary})
+
+    def run_fetched(self, fetch: Fetch, incremental: bool = False) -> Intake:
+        """Like :meth:`run`, for the reports of a fetch that arrived whole. The others go to the quarantine."""
+        if self.strict and (culprits := fetch.failures().take(1)):
+            raise InvalidInput(f"a report did not arrive whole: {culprits[0].asDict()}")
+        for report in REPORTS:
+            self.store.quarantine.keep_pages(report, fetch.pages(report, complete=False))
+        raw_ads, raw_accounts = (flatten(fetch.pages(report), report, keep_unreadable=True) for report in REPORTS)
+        return self.run(raw_ads, raw_accounts, incremental)
 
     def ads(self, raw: DataFrame) -> Intake:
         """Load raw rows of the ad report."""
@@ -95,19 +111,23 @@ class Load:
         if self.strict and intake.invalid_rows:
             refuse_invalid(report, rejected(screened))
 
-        def write_valid() -> None:
+        def write_valid() -> dict[str, DataFrame]:
+            if not intake.valid_rows:
+                return {}
             if report is AD_REPORT:
-                table, records = self.store.ad_table, ad_records(accepted(screened), self.roster)
+                self.store.adopt_roster(self.roster)
+                table, records = self.store.ad_table, ad_records(accepted(screened), self.roster or self.store.roster())
             else:
                 table, records = self.store.account_table, account_records(accepted(screened))
-            table.upsert(records, self.run_time, intake.days, keys_checked=True)
+            # Valid records have their required columns and one row per key, and ids are kept or new.
+            return {table.spec.name: table.upsert(records, self.run_time, intake.days, checked=True)}
 
         def write_invalid() -> None:
-            self.store.quarantine.keep_rows(report, rejected(screened))
+            if intake.invalid_rows:
+                self.store.quarantine.keep_rows(report, rejected(screened))
 
-        writes = {write_valid: intake.valid_rows, write_invalid: intake.invalid_rows}
-        side_by_side(self.store.spark, *(write for write, rows in writes.items() if rows))
-        return intake
+        written, _ = side_by_side(self.store.spark, write_valid, write_invalid)
+        return replace(intake, written=written)
 
 
 def _count(screened: DataFrame) -> Intake:
@@ -126,7 +146,6 @@ def load_landed(
     days_back: int = DEFAULT_DAYS_BACK,
     as_of: date | None = None,
     account: str | None = None,
-    landed_after: datetime | None = None,
     strict: bool = False,
     incremental: bool = False,
     run_time: datetime | None = None,
@@ -136,15 +155,27 @@ def load_landed(
     The platform keeps revising recent days, so every run replaces them. A large ``days_back`` makes it
     a backfill. Repeated pages need no removal here, since only one arrival per day wins anyway.
 
-    Files older than ``landed_after`` are not opened. A load up to today skips by itself those that landed
-    before its window began in any time zone, so its cost does not grow with the folder's history.
+    Pages count whenever they were fetched or landed. Those known to lie wholly outside the window are not
+    parsed again, so the cost of a run does not grow with the folder's history.
     """
     window = DateWindow.lookback(days_back, as_of)
-    if as_of is None and landed_after is None:
-        landed_after = datetime.combine(window.first - timedelta(days=1), time.min, timezone.utc)
     raw_ads, raw_accounts = (
-        flatten(landing.pages(report, account, landed_after), report, keep_unreadable=True)
-        for report in (AD_REPORT, ACCOUNT_REPORT)
+        flatten(landing.pages(report, account, window), report, keep_unreadable=True) for report in REPORTS
     )
     load = Load(store, roster, window, strict, run_time or utc_now())
     return load.run(raw_ads, raw_accounts, incremental)
+
+
+def run_results(store: Store, fetch: Fetch) -> DataFrame:
+    """Each run's outcome after its load, with its quarantined rows and the facts that now hold its arrivals."""
+    invalid = DataFrame.union(*(store.quarantine.rows(report).select("run_id") for report in REPORTS))
+    per_run = (
+        invalid.groupBy("run_id").agg(F.expr("count(*) AS bad_rows")),
+        store.ad_table.read().groupBy("run_id").agg(F.expr("count(*) AS ad_rows"), *sums("spend")),
+        store.account_table.read().groupBy("run_id").agg(F.expr("count(*) AS account_rows")),
+    )
+    results = fetch.outcomes()
+    for counts in per_run:
+        results = results.join(counts, "run_id", "left")
+    amounts = ["bad_rows", "ad_rows", "account_rows", "spend"]
+    return results.fillna(0, amounts).select(*fetch.outcomes().columns, *amounts)

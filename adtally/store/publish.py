@@ -1,31 +1,108 @@
-"""Publish the store's three tables to the dashboard database."""
+"""Publish the store's three tables to the dashboard database, which lists champions in a view of its own."""
 
 import logging
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.champion import CHAMPION, ChampionRule
+from adtally.functions.literals import exact
+from adtally.operators.rollups import monthly_ratios
+from adtally.schemas import IDENTITY, MEASURES, MONEY, POSITION
 from adtally.sinks.database import Database
 from adtally.sinks.table import TableSpec
-from adtally.store.store import ACCOUNT_TABLE, AD_TABLE, SUMMARY_TABLE
+from adtally.sources.landing import Landing
+from adtally.store.load import Intake, load_landed
+from adtally.store.store import ACCOUNT_TABLE, AD_TABLE, SUMMARY_TABLE, Store
+from adtally.store.views import CHAMPION_VIEW
 
 logger = logging.getLogger(__name__)
 
+# The facts go first, so that the summary never runs ahead of them.
+PUBLISHED = (AD_TABLE, ACCOUNT_TABLE, SUMMARY_TABLE)
+CHAMPION_GROUP = ("month_year", *IDENTITY)
+
+
+def prepare(database: Database, rule: ChampionRule = CHAMPION) -> None:
+    """Create the missing tables with their declared columns and constraints, and the champion view."""
+    for spec in PUBLISHED:
+        columns = {name: kind for name, kind in spec.schema.items() if name not in POSITION}
+        database.create_table(spec.name, columns, spec.primary_key, spec.key, spec.required)
+        database.execute(f"CREATE INDEX IF NOT EXISTS {spec.name}_by_month ON {spec.name} (month_year)")
+    database.execute(f"{database.create_view} {CHAMPION_VIEW} AS {_champion_query(rule)}")
+
 
 def publish(database: Database, ad_days: DataFrame, account_days: DataFrame, summary: DataFrame) -> DataFrame:
-    """Upsert the facts and then the summary, so that it never runs ahead of them.
+    """Upsert the given rows of the three tables.
 
     Returns a receipt: for each table and month, the rows sent and the rows that the database now holds.
     """
-    tables = ((AD_TABLE, ad_days), (ACCOUNT_TABLE, account_days), (SUMMARY_TABLE, summary))
+    prepare(database)
+    tables = zip(PUBLISHED, (ad_days, account_days, summary))
     return reduce(DataFrame.union, [_publish_table(database, spec, rows) for spec, rows in tables])
 
 
-def _publish_table(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def send_written(database: Database, intake: Intake) -> None:
+    """Upsert exactly the rows that a load wrote. If this stops, running the load again sends them all again."""
+    for spec in PUBLISHED:
+        if spec.name in intake.written:
+            _send(database, spec, intake.written[spec.name].drop(*POSITION))
+
+
+def load_and_publish(store: Store, landing: Landing, database: Database, **options) -> Intake:
+    """:func:`~adtally.store.load.load_landed` with its options, such as ``days_back`` and ``as_of``, then publish."""
+    prepare(database)
+    intake = load_landed(store, landing, **options)
+    send_written(database, intake)
+    return intake
+
+
+def published_champions(spark: SparkSession, database: Database, months: Iterable[str]) -> DataFrame:
+    """What the database's own view lists for the given months, each read by a task of its own."""
+    columns = {**dict.fromkeys(CHAMPION_GROUP, "string"), **MEASURES, **dict.fromkeys(monthly_ratios(), "double")}
+    return database.read(spark, CHAMPION_VIEW, columns, "month_year", sorted(months))
+
+
+def _send(database: Database, spec: TableSpec, rows: DataFrame) -> None:
     sent = database.upsert(rows, spec.name, spec.key)
     logger.info("%s: sent %d rows in %d batches", spec.name, sent.rows, sent.batches)
-    held = database.execute(f"SELECT month_year, count(*) FROM {spec.name} GROUP BY month_year")
-    counted = rows.groupBy("month_year").agg(F.expr("count(*) AS rows_sent"))
-    read_back = rows.sparkSession.createDataFrame(held, "month_year string, rows_in_database bigint")
-    return counted.join(read_back, "month_year", "left").select(F.lit(spec.name).alias("table_name"), "*")
+
+
+def _publish_table(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    _send(database, spec, rows)
+    in_month = f"SELECT count(*) FROM {spec.name} WHERE month_year = {database.placeholder}"
+    sent = rows.groupBy("month_year").count().collect()
+    receipt = [(month, count, database.execute(in_month, month)[0][0]) for month, count in sent]
+    columns = "month_year string, rows_sent bigint, rows_in_database bigint"
+    return rows.sparkSession.createDataFrame(receipt, columns).select(F.lit(spec.name).alias("table_name"), "*")
+
+
+def _champion_query(rule: ChampionRule) -> str:
+    """Portable SQL. Money is added up and tested in whole cents, since SQLite would use floats."""
+
+    def total(name: str) -> str:
+        return f"sum(CAST(round({name} * 100) AS bigint))" if MEASURES[name] == MONEY else f"sum({name})"
+
+    def as_double(name: str) -> str:
+        return f"CAST({name} AS double precision)"
+
+    groups, (above, per) = ", ".join(CHAMPION_GROUP), exact(rule.min_roas).as_integer_ratio()
+    totals = (f"{total(name)}{' / 100.0' * (kind == MONEY)} AS {name}" for name, kind in MEASURES.items())
+    ratios = (
+        f"{'100 * ' * ratio.in_percent}{as_double(ratio.dividend)} / nullif({as_double(ratio.divisor)}, 0) AS {name}"
+        for name, ratio in monthly_ratios().items()
+    )
+    spend, surplus = total("spend"), f"{per} * {total('purchase_value')} - {above} * {total('spend')}"
+    return f"""
+        SELECT {groups}, {", ".join(MEASURES)}, {", ".join(ratios)}
+        FROM (
+            SELECT {groups}, {", ".join(totals)}, sum({as_double("outbound_ctr")} * impressions) AS weighted_ctr
+            FROM {AD_TABLE.name}
+            GROUP BY {groups}
+            HAVING {spend} > {exact(rule.min_spend) * 100:f}
+                AND ({spend} > 0 AND {surplus} > 0 OR {spend} < 0 AND {surplus} < 0)
+        ) AS totals
+        ORDER BY month_year DESC, roas DESC
+    """

@@ -1,4 +1,4 @@
-"""The store: two daily fact tables, the monthly summary computed from them, and a quarantine."""
+"""The store: two daily fact tables, the monthly summary computed from them, the roster and a quarantine."""
 
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -22,6 +22,7 @@ from adtally.schemas import (
     MEASURES,
     MONEY,
     POSITION,
+    ROSTER,
     SUMMARY,
 )
 from adtally.sinks.quarantine import Quarantine
@@ -32,26 +33,50 @@ AUDIT_DEFAULTS = {"id": "uuid()", "created_at": "now()", "updated_at": "now()"}
 
 # The facts remember exactly where each row arrived, so that the order of loads cannot matter.
 AD_TABLE = TableSpec(
-    "ad_days", {**AD_DAY, **ARRIVAL}, AD_KEY, "date_start", {**AUDIT_DEFAULTS, **dict.fromkeys(MEASURES, "0")}
+    "ad_days",
+    {**AD_DAY, **ARRIVAL},
+    AD_KEY,
+    dated_by="date_start",
+    defaults={**AUDIT_DEFAULTS, **dict.fromkeys(MEASURES, "0")},
+    primary_key="id",
+    required=("id", *AD_KEY),
+)
+ACCOUNT_TABLE = TableSpec(
+    "account_days",
+    {**ACCOUNT_DAY, **ARRIVAL},
+    ACCOUNT_KEY,
+    dated_by="date_start",
+    defaults=AUDIT_DEFAULTS,
+    primary_key="id",
+    required=("id", *ACCOUNT_KEY, "date_stop"),
+)
+SUMMARY_TABLE = TableSpec(
+    "monthly_summary",
+    SUMMARY,
+    ("month_year",),
+    defaults=AUDIT_DEFAULTS,
+    primary_key="id",
+    required=("id", "month_year"),
 )
-ACCOUNT_TABLE = TableSpec("account_days", {**ACCOUNT_DAY, **ARRIVAL}, ACCOUNT_KEY, "date_start", AUDIT_DEFAULTS)
-SUMMARY_TABLE = TableSpec("monthly_summary", SUMMARY, ("month_year",), defaults=AUDIT_DEFAULTS)
+ROSTER_TABLE = TableSpec("roster", ROSTER, ("priority",), required=("priority", "alias"))
 
 
 class Store:
     """The tables below ``root``. The object holds no data, so a new one carries on where another stopped.
 
-    ``grain`` is the partitioning of fact tables that do not exist yet. A load rewrites the partitions it
-    touches, so a large store should use ``"day"``: a daily load then costs eight days, not two months.
+    ``grain`` is the partitioning of fact tables that do not exist yet. Compacting and deleting rewrite whole
+    partitions, so ``"month"`` only suits a store that is loaded in bulk rather than day after day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
         self.root = Folder(spark, root).absolute()
+        self.grain = grain
         self.ad_table = Table(spark, self.root, AD_TABLE, grain)
         self.account_table = Table(spark, self.root, ACCOUNT_TABLE, grain)
         self.summary_table = Table(spark, self.root, SUMMARY_TABLE)
         self.tables = (self.ad_table, self.account_table, self.summary_table)
+        self.roster_table = Table(spark, self.root, ROSTER_TABLE)
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
 
     def set_up(
@@ -67,7 +92,8 @@ class Store:
         that are in the store already stay as they are, so setting up again is harmless.
         """
         if ad_days is not None:
-            ad_days = with_derived_columns(conform(ad_days, EXPORTED_AD_DAY, AD_TABLE.defaults), roster)
+            exported = conform(ad_days, EXPORTED_AD_DAY, AD_TABLE.defaults)
+            ad_days = with_derived_columns(exported, roster or self.roster())
 
         def take_over(table: Table, rows: DataFrame | None) -> None:
             table.create()
@@ -79,19 +105,35 @@ class Store:
             lambda: take_over(self.ad_table, ad_days),
             lambda: take_over(self.account_table, account_days),
             lambda: take_over(self.summary_table, summary),
+            lambda: self.adopt_roster(roster),
         )
 
-    def refresh_summary(self, run_time: datetime | None = None, months: Iterable[str] | None = None) -> None:
-        """Recompute the figures of the given months (default all) and upsert them into the summary.
+    def roster(self) -> Roster | None:
+        """The creator roster that is kept with the store, if it has one."""
+        return Roster(self.roster_table.read()) if self.roster_table.version().number else None
+
+    def keep_roster(self, roster: Roster) -> None:
+        """Make this the roster of all later loads. :func:`adtally.store.upkeep.replace_roster` also retags."""
+        kept, given = self.roster_table.read(), roster.entries
+        if not self.roster_table.version().number or kept.exceptAll(given).union(given.exceptAll(kept)).take(1):
+            self.roster_table.rewrite(lambda _: given)
+
+    def adopt_roster(self, roster: Roster | None) -> None:
+        """Keep the first roster that the store is given, so that a later load without one erases no tags."""
+        if roster and not self.roster_table.version().number:
+            self.keep_roster(roster)
+
+    def refresh_summary(self, run_time: datetime | None = None, months: Iterable[str] | None = None) -> DataFrame:
+        """Recompute the figures of the given months (default all), upsert them, and return the rows written.
 
         Months without ad rows keep whatever the summary says about them.
         """
         months = None if months is None else list(months)
-        self.summarize(self.ad_days(months), self.account_days(months), run_time)
+        return self.summarize(self.ad_days(months), self.account_days(months), run_time)
 
-    def summarize(self, ad_days: DataFrame, account_days: DataFrame, run_time: datetime | None = None) -> None:
+    def summarize(self, ad_days: DataFrame, account_days: DataFrame, run_time: datetime | None = None) -> DataFrame:
         """Upsert the figures of whole months of facts into the summary, wherever those facts are kept."""
-        self.summary_table.upsert(monthly_summary(ad_days, account_days), run_time, keys_checked=True)
+        return self.summary_table.upsert(monthly_summary(ad_days, account_days), run_time, checked=True)
 
     def ad_days(self, months: Iterable[str] | None = None) -> DataFrame:
         """The ad facts, or some months of them."""

@@ -1,103 +1,104 @@
-"""What SQL users see: the three tables, the view ``champion_ads`` and the function ``safe_divide``."""
+"""What SQL users see: the three tables, the view ``champion_ads`` and the function ``safe_divide``.
 
-from pyspark.sql import SparkSession
+The views are SQL text that looks up a table's current version each time it is used. So they follow every
+writer, in whatever process, and no writer needs to know about them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 
-from adtally.files import Folder
 from adtally.functions.champion import CHAMPION, ChampionRule
-from adtally.functions.literals import parquet_files, text_literal
+from adtally.functions.literals import files_in, text_literal
 from adtally.functions.ratios import EXACT_ROAS
+from adtally.operators.conform import no_rows
 from adtally.operators.rollups import WEIGHTED_CTR, monthly_ratios
-from adtally.schemas import IDENTITY, MEASURES, POSITION, ddl
+from adtally.schemas import IDENTITY, MEASURES, POSITION
 from adtally.sinks.table import Table
 from adtally.store.store import Store
 
 CHAMPION_VIEW = "champion_ads"
-VERSION_PROPERTY = "adtally.version"
 
-DIVISION = """safe_divide(dividend DOUBLE, divisor DOUBLE) RETURNS DOUBLE
-    COMMENT 'The quotient, or null for a null or zero divisor'
+# Operands of 16 digits and six places are the widest whose quotient Spark works out to 16 places.
+DIVISION = """safe_divide(dividend DECIMAL(22, 6), divisor DECIMAL(22, 6)) RETURNS DECIMAL(38, 16)
+    COMMENT 'The decimal quotient, or null for a null or zero divisor'
     RETURN try_divide(dividend, divisor)"""
 
 
-def _champion_query(ad_days: str, rule: ChampionRule) -> str:
-    groups = ", ".join(["month_year", *IDENTITY])
-    totals = ", ".join(f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in MEASURES.items())
-    ratios = ", ".join(f"{formula.sql} AS {name}" for name, formula in monthly_ratios().items())
-    return f"""
-        SELECT {groups}, {", ".join(MEASURES)}, {ratios}
-        FROM (SELECT {groups}, {totals}, {WEIGHTED_CTR} FROM {ad_days} GROUP BY {groups})
-        WHERE {rule.sql}
-        ORDER BY month_year DESC, {", ".join(f"{key} DESC" for key in EXACT_ROAS)}, {", ".join(IDENTITY)}
-    """
+class SqlReader:
+    """Answers SQL over a store, in a session of its own so that its names clash with nobody's."""
 
+    def __init__(self, store: Store, rule: ChampionRule = CHAMPION):
+        self.session = store.spark.newSession()
+        for name, value in store.spark.conf.getAll.items():
+            if self.session.conf.isModifiable(name):
+                self.session.conf.set(name, value)
+        offer_in_session(Store(self.session, store.root, store.grain), rule)
 
-def create_champion_view(spark: SparkSession, ad_days: str, rule: ChampionRule = CHAMPION) -> None:
-    """Create the session's champion view over ``ad_days``, a table name or a subquery in parentheses.
+    def sql(self, statement: str) -> DataFrame:
+        """The statement's answer over the store as it is now."""
+        return self.session.sql(statement)
 
-    The view is kept as SQL text and resolved anew on each use, so it always shows the current rows.
-    """
+
+def create_champion_view(spark: SparkSession, ad_days: str, rule: ChampionRule = CHAMPION) -> None:
+    """Create the session's champion view over ``ad_days``, a table name or a subquery in parentheses."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {CHAMPION_VIEW} AS {_champion_query(ad_days, rule)}")
 
 
 def offer_in_session(store: Store, rule: ChampionRule = CHAMPION) -> None:
-    """Offer the store to this session as temporary views, which follow every write made through ``store``."""
-
-    def show(table: Table) -> None:
-        table.read().drop(*POSITION).createOrReplaceTempView(table.spec.name)
-
-    for table in store.tables:
-        show(table)
-        table.after_write["session"] = show
-    create_champion_view(store.spark, store.ad_table.spec.name, rule)
-    store.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {DIVISION}")
+    """Offer the store to this session as temporary views."""
+    _offer(store, "TEMPORARY", "", rule)
 
 
 def offer_in_catalog(store: Store, database: str, rule: ChampionRule = CHAMPION) -> None:
-    """Offer the store to every session that shares the catalog, as external tables in ``database``.
+    """Offer the store, once and for all, to every session that shares the catalog, as views in ``database``."""
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text_literal(f'{store.root}/catalog')}")
+    _offer(store, "", f"{database}.", rule)
+
+
+def _offer(store: Store, scope: str, prefix: str, rule: ChampionRule) -> None:
+    views = {table.spec.name: _current_rows(table) for table in store.tables}
+    views[CHAMPION_VIEW] = _champion_query(prefix + store.ad_table.spec.name, rule)
+    for name, query in views.items():
+        store.spark.sql(f"CREATE OR REPLACE {scope} VIEW {prefix}{name} AS {query}")
+    store.spark.sql(f"CREATE OR REPLACE {scope} FUNCTION {prefix}{DIVISION}")
+
+
+def _current_rows(table: Table) -> str:
+    """:meth:`Table.read` as SQL. Its conditions name only folders, so no file outside the version is scanned."""
+    table.create()
+    version, spec = table.version(), table.spec
+    # Spark takes the columns from a file, so even a table without rows needs one.
+    blank = f"write=blank/{version.partition_of('1970-01-01')}"
+    if not table.data.has(f"{blank}/_SUCCESS"):
+        nothing = no_rows(table.spark, spec.schema).drop(*version.partition_by)
+        nothing.write.parquet(f"{table.data.path}/{blank}", mode="append")
+
+    partition = ", ".join(["'/'", *(f"'{column}=' || {column}" for column in version.partition_by)])
+    writes = f"try_element_at((SELECT writes FROM current_version), concat_ws({partition}))"
+    columns = ", ".join(name for name in spec.schema if name not in POSITION)
+    key = ", ".join(dict.fromkeys([*spec.key, *version.partition_by]))
+    return f"""
+        WITH current_version AS (
+            SELECT from_json(max_by(value, _metadata.file_name), 'writes map<string, array<string>>').writes AS writes
+            FROM {files_in(table.versions.path, "text")}
+        ), stored AS (
+            SELECT * FROM {files_in(table.data.path)} WHERE array_contains({writes}, write)
+        )
+        SELECT {columns} FROM stored WHERE size({writes}) = 1
+        UNION ALL
+        SELECT {columns} FROM (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY write DESC) AS recency
+            FROM stored WHERE size({writes}) > 1
+        ) WHERE recency = 1
+    """
 
-    Jobs that write to the store call this first. Each of their writes then points the catalog's
-    partitions at the new folders, and the call itself catches up with any write that did not.
+
+def _champion_query(ad_days: str, rule: ChampionRule) -> str:
+    groups = ", ".join(["month_year", *IDENTITY])
+    totals = ", ".join(f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in MEASURES.items())
+    ratios = ", ".join(f"{formula.sql} AS {name}" for name, formula in monthly_ratios().items())
+    return f"""
+        SELECT {groups}, {", ".join(MEASURES)}, {ratios}
+        FROM (SELECT {groups}, {totals}, {WEIGHTED_CTR} FROM {ad_days} GROUP BY {groups})
+        WHERE {rule.sql}
+        ORDER BY month_year DESC, {", ".join(f"{key} DESC" for key in EXACT_ROAS)}, {", ".join(IDENTITY)}
     """
-    spark = store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text_literal(f'{store.root}/catalog')}")
-
-    def show(table: Table) -> None:
-        register = _register_partitions if table.spec.dated_by else _register_whole
-        register(table, f"{database}.{table.spec.name}")
-
-    for table in store.tables:
-        show(table)
-        table.after_write[f"catalog {database}"] = show
-    champions = _champion_query(f"{database}.{store.ad_table.spec.name}", rule)
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{CHAMPION_VIEW} AS {champions}")
-    spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{DIVISION}")
-
-
-def _register_whole(table: Table, name: str) -> None:
-    """Show an unpartitioned table as a view of its folder. Sessions would cache the location of a table."""
-    if folder := table.locations().get(""):
-        rows = f"SELECT * FROM {parquet_files(folder)}"
-    else:
-        columns = (f"cast(NULL AS {kind}) AS {column}" for column, kind in table.spec.schema.items())
-        rows = f"SELECT {', '.join(columns)} WHERE false"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
-
-
-def _register_partitions(table: Table, name: str) -> None:
-    """Create the external table if need be, and relocate the partitions written since it was last told."""
-    spark, version = table.spark, table.version()
-    columns = ddl({column: kind for column, kind in table.spec.schema.items() if column not in POSITION})
-    empty = Folder(spark, f"{table.data.path}/empty")
-    empty.create()
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet
-            PARTITIONED BY ({", ".join(version.partition_by)})
-            LOCATION {text_literal(empty.path)} TBLPROPERTIES ('{VERSION_PROPERTY}' = 0)"""
-    )
-    registered = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{VERSION_PROPERTY}')").first().value)
-    for partition, folder in table.locations(changed_since=registered).items():
-        values = (part.split("=") for part in partition.split("/"))
-        which = f"PARTITION ({', '.join(f'{column} = {text_literal(value)}' for column, value in values)})"
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {which} LOCATION {text_literal(folder)}")
-        spark.sql(f"ALTER TABLE {name} {which} SET LOCATION {text_literal(folder)}")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = {version.number})")

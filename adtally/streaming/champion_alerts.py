@@ -21,7 +21,10 @@ AMOUNTS: Schema = {"spend": MONEY, "purchase_value": MONEY}
 
 SNAPSHOTS = TableSpec("snapshots", {**SNAPSHOT, **AMOUNTS}, AD_KEY, "date_start")
 CHAMPIONS = TableSpec(
-    "champions", {**AD_MONTH, **AMOUNTS, "roas": "double", "month_start": "date"}, tuple(AD_MONTH), "month_start"
+    "champions",
+    {**AD_MONTH, **AMOUNTS, "roas": "double", "champion": "boolean", "month_start": "date"},
+    key=tuple(AD_MONTH),
+    dated_by="month_start",
 )
 ALERT: Schema = {"batch_number": "bigint", **AD_MONTH, "change": "string", "alerted_at": "timestamp"}
 
@@ -30,12 +33,13 @@ class ChampionWatch(StreamJob):
     """Follows the ad feed and logs, batch by batch, who ``gained`` and who ``lost`` the status of a month.
 
     A new job starts from the stored facts ``ad_days``, whose champions raise no alerts; one that resumes
-    ignores them. Champions are judged by ``ad_id`` alone. A batch's alerts are logged before the list of
-    champions moves on, and at most once, so that a restart neither loses nor repeats any.
+    ignores them. Champions are judged by ``ad_id`` alone, and a batch judges only the ads that it has rows of. Its
+    alerts are logged before the list of champions moves on, and at most once, so that a restart neither loses nor
+    repeats any.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, ad_days: DataFrame, grain: str = "month", rule: ChampionRule = CHAMPION
+        self, spark: SparkSession, folder: str, ad_days: DataFrame, grain: str = "day", rule: ChampionRule = CHAMPION
     ):
         super().__init__(spark, folder)
         self.rule = rule
@@ -45,12 +49,12 @@ class ChampionWatch(StreamJob):
         side_by_side(
             spark,
             lambda: _seed(self._snapshots, ad_days),
-            lambda: _seed(self._champions, self._champions_among(ad_days)),
+            lambda: _seed(self._champions, self._judged(ad_days).where("champion")),
         )
 
     def champions(self) -> DataFrame:
         """The champions of all months as of the last finished batch."""
-        return self._champions.read().drop("month_start")
+        return self._champions.read().where("champion").drop("champion", "month_start")
 
     def prepare(self, ad_feed: DataFrame) -> DataFrame:
         return AD_REPORT.valid_rows(ad_feed).select(*AD_KEY, *ARRIVAL, *AMOUNTS)
@@ -59,27 +63,22 @@ class ChampionWatch(StreamJob):
         days = dates_in(batch, "date_start")
         if not days:
             return
-        arrived = conform(batch, SNAPSHOTS.schema)
-        self._snapshots.rewrite(lambda known: latest(known.union(arrived), AD_KEY), days, number, keys_checked=True)
+        known = self._snapshots.read_days(days, batch.select(*AD_KEY))
+        self._snapshots.append(latest(known.union(conform(batch, SNAPSHOTS.schema)), AD_KEY), number, checked=True)
 
-        months = {day[:7] for day in days}
-        with cached(self._champions_among(self._snapshots.read(months))) as now:
-            changes = _changes(self._champions.read(months), now)
-            self.alerts.append(changes.withColumn("batch_number", F.lit(number)), number)
-            self._champions.rewrite(lambda _: now, days, number, keys_checked=True)
+        months, ads = {day[:7] for day in days}, batch.select("ad_id")
+        before = self._champions.read(months, ads).where("champion").selectExpr(*AD_MONTH, "true AS was_champion")
+        now = self._judged(self._snapshots.read(months, ads)).join(before, list(AD_MONTH), "left")
+        with cached(now.where("champion OR was_champion")) as concerned:
+            changed = concerned.where("champion != nvl(was_champion, false)")
+            alerts = changed.selectExpr(*AD_MONTH, "if(champion, 'gained', 'lost') AS change", "now() AS alerted_at")
+            self.alerts.append(alerts.withColumn("batch_number", F.lit(number)), number)
+            self._champions.append(concerned, number, checked=True)
 
-    def _champions_among(self, ad_days: DataFrame) -> DataFrame:
-        champions = ad_id_months(ad_days, self.rule).where("champion")
-        return champions.withColumn("month_start", F.expr("date(concat(month_year, '-01'))"))
+    def _judged(self, ad_days: DataFrame) -> DataFrame:
+        return ad_id_months(ad_days, self.rule).withColumn("month_start", F.expr("date(concat(month_year, '-01'))"))
 
 
 def _seed(table: Table, rows: DataFrame) -> None:
     if table.version().number == 0:
-        table.rewrite(lambda _: rows, keys_checked=True)
-
-
-def _changes(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The ad-months that are in only one of two lists of champions."""
-    votes = before.selectExpr(*AD_MONTH, "-1 AS vote").union(now.selectExpr(*AD_MONTH, "1 AS vote"))
-    changed = votes.groupBy(*AD_MONTH).agg(F.expr("sum(vote) AS vote")).where("vote != 0")
-    return changed.selectExpr(*AD_MONTH, "if(vote > 0, 'gained', 'lost') AS change", "now() AS alerted_at")
+        table.rewrite(lambda _: rows, checked=True)

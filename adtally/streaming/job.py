@@ -52,15 +52,16 @@ class StreamJob(ABC):
 
 
 class LiveReport(StreamJob):
-    """A job that folds each batch into a state table, then recomputes its result for the dates touched.
+    """A job that folds each batch into a state table, then recomputes the rows of its result that it touches.
 
-    Both tables are partitioned alike, by ``grain``, so a batch costs only the partitions that it touches.
+    A batch appends one row to each table for each of its keys, however large they are. The result's key is
+    part of the state's, so the state rows behind it are picked out as they are scanned.
     """
 
     STATE: TableSpec
     RESULT: TableSpec
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
         super().__init__(spark, folder)
         self._state = Table(spark, self.folder, self.STATE, grain)
         self._result = Table(spark, self.folder, self.RESULT, grain)
@@ -73,15 +74,16 @@ class LiveReport(StreamJob):
 
     @abstractmethod
     def summarize(self, state: DataFrame) -> DataFrame:
-        """The result rows for whole partitions of the state."""
+        """The result rows for all the state rows behind them."""
 
     def apply(self, batch: DataFrame, number: int) -> None:
         days = dates_in(batch, self.STATE.dated_by)
         if not days:
             return
-        arrived = conform(batch, self.STATE.schema)
-        self._state.rewrite(lambda known: self.fold(known.union(arrived)), days, number, keys_checked=True)
-        self._result.rewrite(lambda _: self.summarize(self._state.read_around(days)), days, number, keys_checked=True)
+        known = self._state.read_days(days, batch.select(*self.STATE.key))
+        self._state.append(self.fold(known.union(conform(batch, self.STATE.schema))), number, checked=True)
+        touched = self._state.read_days(days, batch.select(*self.RESULT.key))
+        self._result.append(self.summarize(touched), number, checked=True)
 
     def result(self) -> DataFrame:
         """The written result as of the last finished batch."""

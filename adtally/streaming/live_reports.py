@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.analysis.integrity import reconciliation_status
-from adtally.functions.dates import utc_date, utc_hour
+from adtally.functions.dates import dates_in, utc_date, utc_hour
 from adtally.functions.ratios import named_ratios
 from adtally.functions.sums import sums
+from adtally.operators.conform import conform
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.schemas import AD_KEY, ARRIVAL, MEASURES, PERIOD, Schema
 from adtally.sinks.table import TableSpec
 from adtally.streaming.job import LiveReport
+from adtally.workspace import cached
 
 MONTH: Schema = {"month_year": "string"}
 SNAPSHOT: Schema = {"ad_id": "string", **PERIOD, **MONTH, **ARRIVAL}
@@ -36,9 +38,25 @@ class CampaignSpend(LiveReport):
         return AD_REPORT.valid_rows(ad_feed).select(*AD_KEY, *ARRIVAL, "campaign_id", *AMOUNTS)
 
     def summarize(self, state: DataFrame) -> DataFrame:
-        totals = state.groupBy(*self.RESULT.key).agg(F.expr("count(*) AS ad_days"), *sums(*AMOUNTS))
+        totals = state.groupBy(*self.RESULT.key).agg(*sums("ad_days", *AMOUNTS))
         return totals.select("*", *named_ratios("roas"))
 
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Add to the result what the batch changes. The state moves last, so a repeat finds the same changes."""
+        days, key = dates_in(batch, "date_start"), self.RESULT.key
+        if not days:
+            return
+        with cached(self._state.read_days(days, batch.select(*AD_KEY))) as known:
+            current = self.fold(known.union(conform(batch, self.STATE.schema)))
+            taken_back = known.selectExpr(*key, "-1L AS ad_days", *(f"-{name} AS {name}" for name in AMOUNTS))
+            changes = taken_back.union(current.selectExpr(*key, "1L", *AMOUNTS))
+            before = self._result.read_days(days, known.select(*key).union(batch.select(*key)))
+            self._result.append(self.summarize(changes.union(before.select(*changes.columns))), number, checked=True)
+            self._state.append(current, number, checked=True)
+
+    def result(self) -> DataFrame:
+        return super().result().where("ad_days > 0")
+
 
 class FeedReconciliation(LiveReport):
     """For each run and date, the account report's impressions beside the sum over the run's ads.

@@ -1,18 +1,17 @@
 """Archive every ad row of every landed page, typed, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.functions.dates import dates_in, utc_date
-from adtally.operators.arrivals import without_copies
-from adtally.operators.conform import conform
 from adtally.operators.pages import flatten
 from adtally.operators.reports import AD_REPORT, accepted, rejected
-from adtally.schemas import ARRIVAL, MEASURES, PERIOD, POSITION, RATE, Schema
+from adtally.schemas import ARRIVAL, MEASURES, PAGE_KEY, PERIOD, POSITION, RATE, Schema
 from adtally.sinks.log import Log
 from adtally.sinks.quarantine import Quarantine
 from adtally.sinks.table import Table, TableSpec
 from adtally.streaming.job import StreamJob
-from adtally.workspace import side_by_side
+from adtally.workspace import cached, side_by_side
 
 ARCHIVE: Schema = {
     **{name: ARRIVAL[name] for name in (*POSITION, "fetched_at")},
@@ -25,7 +24,7 @@ ARCHIVE: Schema = {
 SEEN_PAGES = TableSpec(
     "seen_pages",
     {"run_id": "bigint", "page": "int", "first_batch": "bigint", "fetch_date": "date", "month_year": "string"},
-    key=("run_id", "page"),
+    key=PAGE_KEY,
     dated_by="fetch_date",
 )
 
@@ -34,34 +33,30 @@ class PageArchiver(StreamJob):
     """Appends the valid rows of new pages to ``archive``, and everything else to ``quarantine``.
 
     A page can be delivered again at any time, so the job remembers the batch in which it first saw each
-    one. A copy has its original's fetch time, so only the pages of the same dates need looking up. Spark's
-    own streaming deduplication would hold them all in its state, and send every copy of a page to one task.
+    one, and drops copies before parsing. A copy has its original's fetch time, so only the pages of the same dates
+    need looking up. Spark's own streaming deduplication would hold them all in its state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
         super().__init__(spark, folder)
         self.archive = Log(spark, f"{self.folder}/archive", ARCHIVE)
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
         self._seen = Table(spark, self.folder, SEEN_PAGES, grain)
 
     def prepare(self, ad_pages: DataFrame) -> DataFrame:
-        rows = AD_REPORT.screen(flatten(ad_pages, AD_REPORT, keep_unreadable=True))
-        return rows.withColumn("fetch_date", utc_date("fetched_at"))
+        return ad_pages.withColumn("fetch_date", utc_date("fetched_at"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         days = dates_in(batch, "fetch_date")
         if not days:
             return
-        earlier = self._seen.read_around(days).where(f"first_batch < {number:d}")
-
-        def unseen(rows: DataFrame) -> DataFrame:
-            return rows.join(earlier, list(SEEN_PAGES.key), "left_anti")
-
-        pages = unseen(batch.select(*SEEN_PAGES.key, "fetch_date").distinct())
-        noted = conform(pages, SEEN_PAGES.schema, {"first_batch": str(number)})
-        side_by_side(
-            self.spark,
-            lambda: self.archive.append(unseen(without_copies(accepted(batch))), number),
-            lambda: self.quarantine.keep_rows(AD_REPORT, unseen(without_copies(rejected(batch))), number),
-            lambda: self._seen.rewrite(lambda seen: seen.union(noted), days, number, keys_checked=True),
-        )
+        earlier = self._seen.read_days(days).where(f"first_batch < {number:d}")
+        unseen = batch.distinct().join(earlier, list(PAGE_KEY), "left_anti")
+        noted = batch.select(*PAGE_KEY, "fetch_date").distinct().join(earlier, list(PAGE_KEY), "left_anti")
+        with cached(AD_REPORT.screen(flatten(unseen, AD_REPORT, keep_unreadable=True))) as rows:
+            side_by_side(
+                self.spark,
+                lambda: self.archive.append(accepted(rows), number),
+                lambda: self.quarantine.keep_rows(AD_REPORT, rejected(rows), number),
+                lambda: self._seen.append(noted.withColumn("first_batch", F.lit(number)), number, checked=True),
+            )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from adtally.operators.creators import Roster
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
+from adtally.operators.rollups import month_totals, revised_totals, summary_figures
 from adtally.store.load import Load
 from adtally.store.store import Store
 from adtally.streaming.job import StreamJob
@@ -11,16 +12,19 @@ from adtally.workspace import side_by_side
 
 
 class StoreUpdater(StreamJob):
-    """Loads each batch of the ad and account feeds, however old its days, and refreshes the months it touches.
+    """Loads each batch of the ad and account feeds, however old its days, and keeps the summary current.
 
-    Both feeds share one query, so that the summary has a single writer. The very first batch refreshes
-    all months, because the summary may have been stale before the stream began.
+    Both feeds share one query, so that the summary has a single writer. The job holds each month's totals,
+    and revises them by what a batch changes in the ads that it touches. It adds them up from all facts only
+    in its first batch, and after someone else has written to the ad table.
     """
 
     def __init__(self, store: Store, roster: Roster | None = None):
         super().__init__(store.spark, f"{store.root}/stream")
         self.store = store
         self.roster = roster
+        self._totals: DataFrame | None = None
+        self._totals_version: int | None = None
 
     def prepare(self, ad_feed: DataFrame, account_feed: DataFrame) -> DataFrame:
         ads = AD_REPORT.screen(ad_feed).selectExpr("struct(*) AS ad")
@@ -28,14 +32,23 @@ class StoreUpdater(StreamJob):
         return ads.unionByName(accounts, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        load = Load(self.store, self.roster)
+        load, table = Load(self.store, self.roster), self.store.ad_table
+        before = table.version()
         ads, accounts = side_by_side(
             self.spark,
             lambda: load.merge(AD_REPORT, batch.where("ad IS NOT NULL").select("ad.*")),
             lambda: load.merge(ACCOUNT_REPORT, batch.where("account IS NOT NULL").select("account.*")),
         )
-        touched = (ads + accounts).months
-        if number == 0:
-            self.store.refresh_summary(load.run_time)
-        elif touched:
-            self.store.refresh_summary(load.run_time, touched)
+        totals, months = self._totals, (ads + accounts).months
+        if before.number != self._totals_version:
+            totals, months = month_totals(table.read()), table.months()
+        elif ads.valid_rows:
+            touched = ads.written[table.spec.name].select("ad_id")
+            old, new = (month_totals(table.read(ads.months, touched, version)) for version in (before, None))
+            totals = revised_totals(totals, old, new)
+        # The calendar bounds these rows.
+        self._totals, self._totals_version = self.spark.createDataFrame(totals.toArrow()), table.version().number
+        if months:
+            current = self._totals.where(self._totals["month_year"].isin(months))
+            figures = summary_figures(current, self.store.account_days(months))
+            self.store.summary_table.upsert(figures, load.run_time, checked=True)

@@ -36,10 +36,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: the sample data at each scale, tables full of odd rows, and empty ones."""
+    """Folders of input tables: the samples, generated tables full of odd rows, and empty ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
-        **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
+        **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1", "odd")},
         "rough": write_rough_tables(tmp_path_factory.mktemp("rough")),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

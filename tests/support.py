@@ -5,6 +5,7 @@ import json
 import math
 import pkgutil
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, timezone
@@ -191,3 +192,12 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got\n{got}\ninstead of\n{wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows instead of {len(expected)}"
+
+
+@contextmanager
+def rows_written(folder: Path) -> Iterator[Counter]:
+    """Count, by table, the rows in the Parquet files that a block adds below a folder."""
+    before, counts = set(folder.rglob("*.parquet")), Counter()
+    yield counts
+    for file in set(folder.rglob("*.parquet")) - before:
+        counts[file.relative_to(folder).parts[0]] += pq.read_metadata(file).num_rows

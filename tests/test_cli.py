@@ -23,8 +23,8 @@ def test_set_up_load_query_and_publish(spark, data_dirs, tmp_path, capsys):
         cli.main([command, "--store", store.root, *arguments])
         return capsys.readouterr().out
 
-    run("set-up", "--exports", tables.folder, *roster)
-    assert "of 8 dates" in run("load", "--landing", landing.folder, "--as-of", "2025-04-02", "--incremental", *roster)
+    run("set-up", "--exports", tables.folder, "--grain", "month", *roster)
+    assert "of 8 dates" in run("load", "--landing", landing.folder, "--as-of", "2025-04-02", "--incremental")
     run("refresh")
     _, expected = run_sql(tables.folder, f"SELECT * EXCLUDE (updated_at) FROM ({sql.statement('daily_load')})")
     assert_same_rows(store.summary().drop("id", "updated_at").collect(), expected)
@@ -33,6 +33,8 @@ def test_set_up_load_query_and_publish(spark, data_dirs, tmp_path, capsys):
     assert "2025-03" in shown and "|2 " in shown and "|3 " not in shown
     assert "2025-04" in run("sql", "SELECT max(month_year) FROM ad_days")
 
+    assert "retagged 0 rows" in run("retag", *roster)
+    run("compact")
     assert "month_year=2025-03" in run("unused")
 
     run("publish", "--sqlite", str(tmp_path / "db"), "--months", "2025-04")
@@ -56,6 +58,21 @@ def test_the_daily_job_fetches_and_loads_each_listed_account(spark, tmp_path, fe
     assert store.current_summary().count() == 1
 
 
+def test_the_daily_job_publishes_what_arrived_whole_and_then_fails_for_the_rest(spark, tmp_path, fetch_options):
+    (tmp_path / "accounts.txt").write_text("a\nclosed\n")
+    store, database = Store(spark, tmp_path / "store"), str(tmp_path / "db")
+    places = ["--store", store.root, "--landing", str(tmp_path / "landing")]
+    with pytest.raises(SystemExit, match="1 runs did not"):
+        cli.main(["run", *places, "--publish", "--sqlite", database, *fetch_options])
+    assert Database.sqlite(database).execute("SELECT ad_id FROM ad_days") == [("a",)] * 3
+    assert values(store.quarantine.pages(AD_REPORT), "request_account_id", "page") == [("closed", 1), ("closed", 2)]
+
+    cli.main(["hand-over", "--store", store.root, "--account", "a", "--to", str(tmp_path / "own")])
+    assert values(Store(spark, tmp_path / "own").account_days(), "account_id") == ["a"] * 3
+    cli.main(["revoke", *places, "--fetched", "2000-01-01", "2999-01-01"])
+    assert store.control_totals().isEmpty()
+
+
 def test_following_loads_each_landed_file_once(spark, tmp_path, fetch_options):
     store, landing = Store(spark, tmp_path / "store"), ["--landing", str(tmp_path / "landing")]
     cli.main(["fetch", *landing, *fetch_options])

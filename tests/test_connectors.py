@@ -2,8 +2,10 @@
 
 import io
 import json
+import sqlite3
 import sys
 from datetime import date
+from unittest.mock import patch
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
@@ -14,13 +16,15 @@ from adtally.analysis.deliveries import report_completeness
 from adtally.operators.pages import flatten
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.plans.publishing import publish_to_database
-from adtally.schemas import AD_KEY, EXPORTED_AD_DAY, LOAD_RUN, RAW_AD
+from adtally.schemas import AD_KEY, EXPORTED_AD_DAY, LOAD_RUN, PAGE, RAW_AD
 from adtally.sinks.database import Database
 from adtally.sources import platform
 from adtally.sources.landing import Landing
-from adtally.sources.platform import HttpPlatform, PlatformError, RateLimit, ReportRequest, page_bodies
+from adtally.sources.platform import HttpPlatform, PlatformError, RateLimit, ReportRequest, reply_with, report_pages
 from adtally.sources.tables import STORED
-from tests.support import frame, run_sql, stored_row, values
+from adtally.store.publish import load_and_publish, prepare, publish
+from adtally.store.store import Store
+from tests.support import Stop, entries, frame, page, raw_row, run_sql, stored_row, values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,6 +59,10 @@ def answer_with(monkeypatch):
     return script
 
 
+def page_bodies(client, request, limit):
+    return [row["body"] for row in report_pages(client, request, limit) if "page" in row]
+
+
 def refusal(code, **headers):
     return HTTPError("", code, "refused", {name.replace("_", "-"): value for name, value in headers.items()}, None)
 
@@ -91,11 +99,11 @@ def test_a_lasting_failure_is_landed_as_an_error_page(answer_with, waits, code,
 
 class OneDayPerPage:
     def page(self, request, cursor):
-        if request.account == "closed":
+        if request.account == "closed" and cursor or request.since > request.until:
             raise PlatformError(403, "no access")
         day = date.fromordinal(int(cursor)) if cursor else request.since
         row = {"ad_id": request.account, "date_start": str(day), "date_stop": str(day)}
-        return [row], str(day.toordinal() + 1) if day < request.until else None
+        return reply_with([row], str(day.toordinal() + 1) if day < request.until else None)
 
 
 def test_runs_are_fetched_for_their_windows_and_landed(spark, tmp_path):
@@ -104,11 +112,15 @@ def test_runs_are_fetched_for_their_windows_and_landed(spark, tmp_path):
         for run_id, (account, days_back) in enumerate([("a", None), ("a", 0), ("closed", 3), ("a", -1)])
     ]
     landing = Landing(spark, tmp_path)
-    platform.fetch_reports(frame(spark, LOAD_RUN, runs), OneDayPerPage(), landing, RateLimit(connections=2, pause=0))
+    limit = RateLimit(connections=2, pause=0)
+    fetch = platform.fetch_reports(frame(spark, LOAD_RUN, runs), lambda run: OneDayPerPage(), landing, limit)
+    assert values(fetch.failures(), "run_id", "outcome", "pages_read") == [(2, "ads_failed", 1), (3, "ads_failed", 0)]
 
     reports = report_completeness(landing.pages(AD_REPORT), landing.pages(ACCOUNT_REPORT))
     assert values(reports, "report", "run_id", "row_count", "complete") == [
-        (report, *run) for report in ("account", "ad") for run in ((0, 8, True), (1, 1, True), (2, 0, False))
+        *((report, *run) for report in ("account", "ad") for run in ((0, 8, True), (1, 1, True))),
+        ("ad", 2, 1, False),
+        ("ad", 3, 0, False),
     ]
     first_run = flatten(landing.pages(AD_REPORT), AD_REPORT).where("run_id = 0")
     assert values(first_run, "page", "day(date_start)") == list(enumerate(range(3, 11), start=1))
@@ -116,6 +128,7 @@ def test_runs_are_fetched_for_their_windows_and_landed(spark, tmp_path):
 
 def test_publishing_inserts_then_updates_in_batches(spark, tmp_path):
     database = Database.sqlite(str(tmp_path / "db"), connections=1)
+    database.create_table("ads", EXPORTED_AD_DAY, "id", AD_KEY, AD_KEY)
     old = [stored_row(ad_id=str(n), id=f"old {n}", spend=1, ad_name="x", created_at="2025-01-01") for n in range(1001)]
     assert database.upsert(frame(spark, EXPORTED_AD_DAY, old), "ads", AD_KEY) == (1001, 3)
 
@@ -137,3 +150,34 @@ def test_publishing_twice_leaves_every_stored_row_once(spark, data_dirs, tmp_pat
         assert database.execute(f"SELECT id FROM {table} ORDER BY id") == ids
         assert sum(receipt.rows_sent for receipt in receipts if receipt.table_name == table) == len(ids)
     assert all(receipt.rows_sent == receipt.rows_in_database for receipt in receipts)
+    assert database.execute("SELECT count(creator_1) FROM ad_days") == [(0,)]
+
+
+@pytest.mark.parametrize("row", ["'1','b','d','d'", "'2','a','d','e'", "NULL,'b','d','d'", "'2','b','d',NULL"])
+def test_the_database_enforces_the_declared_rules(tmp_path, row):
+    database, insert = Database.sqlite(str(tmp_path / "db")), "INSERT INTO account_days"
+    prepare(database)
+    database.execute(f"{insert} (id, account_id, date_start, date_stop) VALUES ('1', 'a', 'd', 'd')")
+    with pytest.raises(sqlite3.IntegrityError):
+        database.execute(f"{insert} (id, account_id, date_start, date_stop) VALUES ({row})")
+
+
+def test_a_daily_run_sends_only_what_it_wrote_also_after_a_stop(spark, tmp_path):
+    store, landing = Store(spark, tmp_path / "store"), Landing(spark, tmp_path / "landing")
+    database = Database.sqlite(str(tmp_path / "db"))
+    exported = [
+        stored_row("2024-12-01", ad_id="at the limit", spend="1000.04", purchase_value="5500.22"),
+        stored_row(ad_id="protected", fetched_at="2025-03-01"),
+    ]
+    store.set_up(frame(spark, EXPORTED_AD_DAY, exported))
+    rows = raw_row(ad_id="protected"), raw_row(spend="1000.04", action_values=entries(("purchase", "5500.23")))
+    landing.land(AD_REPORT, frame(spark, PAGE, [page(*rows)]))
+
+    with patch.object(Database, "upsert", side_effect=Stop), pytest.raises(Stop):
+        load_and_publish(store, landing, database, as_of=date(2025, 1, 12))
+    load_and_publish(store, landing, database, as_of=date(2025, 1, 12))
+    assert database.execute("SELECT ad_id, id FROM ad_days") == values(store.ad_days(), "ad_id", "id")[:1]
+    assert database.execute("SELECT count(*) FROM monthly_summary") == [(2,)]
+
+    publish(database, store.ad_days(), store.account_days(), store.summary())
+    assert database.execute("SELECT ad_id, spend FROM champion_ads") == [("A", 1000.04)]

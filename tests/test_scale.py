@@ -8,17 +8,17 @@ from itertools import accumulate
 import pytest
 
 from adtally.analysis import champions
-from adtally.analysis.lifecycle import families, name_history
+from adtally.analysis.lifecycle import families
 from adtally.analysis.revisions import restatements
 from adtally.functions.dates import utc_now
 from adtally.operators.components import connected_components
 from adtally.operators.lookup import look_up
-from adtally.operators.merge import upsert
+from adtally.operators.merge import upserted
 from adtally.operators.pages import flatten
 from adtally.operators.records import ad_records, derive_reported, with_derived_columns
 from adtally.operators.reports import AD_REPORT
 from adtally.operators.running import magnitude_band, with_running_totals
-from adtally.plans import loads, publishing, sql, streams
+from adtally.plans import loads, publishing, sql, streams, upkeep
 from adtally.schemas import AD_FEED, AD_KEY, EXPORTED_AD_DAY
 from adtally.sources.tables import Tables
 from tests.support import (
@@ -36,7 +36,7 @@ from tests.support import (
 QUERIES = named_queries()
 
 # The other queries do their work in writes, and return a plain read of what they wrote.
-WRITING_MODULES = {module.__name__ for module in (loads, publishing, streams)}
+WRITING_MODULES = {module.__name__ for module in (loads, publishing, streams, upkeep)}
 COMPUTED = sorted(name for name, query in QUERIES.items() if query.__module__ not in WRITING_MODULES)
 
 # The JVM does not compile longer methods.
@@ -79,7 +79,7 @@ def test_the_widest_steps_of_a_load_can_be_compiled(spark, data_dirs, large_inpu
     tables = Tables(spark, data_dirs["sf0.001"])
     stored = loads.new_store(tables).ad_table.read()
     screened = AD_REPORT.screen(flatten(tables.read("ad_pages"), AD_REPORT, keep_unreadable=True))
-    merged = upsert(stored, ad_records(tables.ad_rows(), tables.roster()), AD_KEY, utc_now())
+    merged = upserted(stored, ad_records(tables.ad_rows(), tables.roster()), AD_KEY, utc_now())
     for step in (with_derived_columns(tables.ad_days(), tables.roster()), screened, merged):
         assert_compilable(plan_of(step, "codegen"))
 
@@ -114,36 +114,34 @@ def test_a_month_is_picked_by_the_scan(spark, data_dirs, plan_of):
 
 
 @pytest.mark.parametrize("name", ["daily_load", "stream_champion_status"])
-def test_tables_large_enough_for_daily_partitions_give_the_same_results(spark, data_dirs, monkeypatch, name):
-    monkeypatch.setattr("adtally.sinks.table.DAY_GRAIN_BYTES", 0)
+def test_daily_partitions_give_the_same_results(spark, data_dirs, monkeypatch, name):
+    for module in (loads, streams):
+        monkeypatch.setattr(module, "BULK_GRAIN", "day")
     _, expected = run_sql(data_dirs["rough"], sql.statement(name))
     assert_same_rows(QUERIES[name](spark, data_dirs["rough"]).collect(), expected)
 
 
-@pytest.mark.parametrize("crowded_rows", [0, 110])
-def test_crowded_ads_have_the_same_restatements(spark, data_dirs, large_inputs, crowded_rows):
-    _, expected = run_sql(data_dirs["rough"], sql.statement("restatement_log"))
-    assert_same_rows(restatements(Tables(spark, data_dirs["rough"]).read("ad_feed"), crowded_rows).collect(), expected)
-
-
-@pytest.mark.parametrize("crowded_rows", [0, 50])
-def test_crowded_ads_have_the_same_name_history(spark, data_dirs, large_inputs, crowded_rows):
-    _, expected = run_sql(data_dirs["rough"], sql.statement("ad_name_history"))
-    assert_same_rows(name_history(Tables(spark, data_dirs["rough"]).ad_days(), crowded_rows).collect(), expected)
+@pytest.mark.parametrize("name", ["restatement_log", "ad_name_history"])
+def test_a_history_is_read_once_and_always_split_by_period(spark, data_dirs, large_inputs, plan_of, name):
+    result = QUERIES[name](spark, data_dirs["rough"])
+    above_scan, _ = plan_of(result).split("FileScan")
+    assert "period" in re.findall("Exchange.*", above_scan)[-1]
+    assert_same_rows(result.collect(), run_sql(data_dirs["rough"], sql.statement(name))[1])
 
 
 def test_one_history_can_span_every_task(spark, large_inputs):
     draw = random.Random(2)
     spends = [draw.choice([1, 1, 1, 2]) for _ in range(400)]
-    feed = frame(spark, AD_FEED, numbered(*(raw_row(spend=str(spend)) for spend in spends)) * 2)
+    rows = (raw_row(spend=str(spend), fetched_at=f"2025-02-02T{at // 20:02d}") for at, spend in enumerate(spends))
+    feed = frame(spark, AD_FEED, numbered(*rows) * 2)
     changes = [now - before for before, now in zip(spends, spends[1:]) if now != before]
-    assert values(restatements(feed, crowded_rows=10), "revision", "spend_delta") == list(enumerate(changes, start=1))
+    assert values(restatements(feed), "revision", "spend_delta") == list(enumerate(changes, start=1))
 
 
-def test_too_many_crowded_ads_to_list_give_the_same_restatements(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr("adtally.operators.changes.LISTED_IDS", 1)
-    _, expected = run_sql(data_dirs["rough"], sql.statement("restatement_log"))
-    assert_same_rows(restatements(Tables(spark, data_dirs["rough"]).read("ad_feed"), 50).collect(), expected)
+def test_pages_without_a_copy_are_not_shuffled(spark, data_dirs, plan_of):
+    plan = plan_of(QUERIES["scan_ad_pages"](spark, data_dirs["rough"]))
+    single, repeated = plan.split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin.*LeftAnti", single) and re.search("BroadcastHashJoin.*LeftSemi", repeated)
 
 
 def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, plan_of):

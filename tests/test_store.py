@@ -9,17 +9,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adtally.files import Folder
-from adtally.functions.dates import DateWindow, utc_now
-from adtally.operators.conform import KeyViolation
+from adtally.functions.dates import DateWindow
+from adtally.operators.constraints import ConstraintViolation
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
-from adtally.schemas import ACCOUNT_FEED, AD_DAY, AD_FEED, EXPORTED_AD_DAY, MEASURES, PAGE
+from adtally.schemas import ACCOUNT_FEED, AD_DAY, AD_FEED, EXPORTED_ACCOUNT_DAY, EXPORTED_AD_DAY, MEASURES, PAGE
 from adtally.sinks.log import Log
 from adtally.sinks.quarantine import InvalidInput
-from adtally.sinks.table import GRAINS, grain_for
+from adtally.sinks.table import GRAINS
 from adtally.sources.landing import Landing
 from adtally.store.load import Load, load_landed
 from adtally.store.store import Store
-from tests.support import Stop, at, frame, numbered, page, raw_row, stop_before_write, stored_row, values
+from tests.support import Stop, at, frame, numbered, page, raw_row, rows_written, stop_before_write, stored_row, values
 
 
 @pytest.fixture
@@ -68,21 +68,34 @@ def test_a_sequence_of_loads(spark, tmp_path, grain):
     assert store.ad_table.version() == version
 
     load_ads(store, 4, raw_row("2025-02-01", spend="31"), raw_row("2025-02-01", spend="32"))
-    assert list(store.ad_table.locations(changed_since=version.number)) == [version.partition_of("2025-02-01")]
+    changed = [name for name, writes in store.ad_table.version().writes.items() if writes != version.writes[name]]
+    assert changed == [version.partition_of("2025-02-01")]
 
     load_ads(store, 5, *({**row, "replay": {"fetched_at": "2025-03-01", "run_id": 1}} for row in first))
     assert ad_table(store) == [("01-05", 10, "x", 1, 5), ("01-31", 25, None, 1, 2), ("02-01", 32, None, 2, 4)]
     assert first_ids < set(values(Store(spark, tmp_path).ad_days(), "id"))
 
 
-def test_a_store_keeps_its_grain_and_a_daily_one_rewrites_single_days(spark, tmp_path):
-    load_ads(Store(spark, tmp_path, grain_for(10**14)), 1, raw_row("2025-01-05"), raw_row("2025-01-06"))
+@pytest.mark.parametrize("grain", GRAINS)
+def test_a_store_keeps_its_grain_and_a_load_writes_only_its_own_rows(spark, tmp_path, grain):
+    many = (raw_row(f"2025-01-0{day}", ad_id=str(number)) for day in (5, 6) for number in range(200))
+    load_ads(Store(spark, tmp_path, grain), 1, *many)
     reopened = Store(spark, tmp_path)
-    before = reopened.ad_table.version().number
-    load_ads(reopened, 2, raw_row("2025-01-06"))
-    assert list(reopened.ad_table.locations(before)) == ["month_year=2025-01/date_start=2025-01-06"]
+    with rows_written(tmp_path) as written:
+        load_ads(reopened, 2, raw_row("2025-01-06", ad_id="7"))
+    assert written == {"ad_days": 1} and len(reopened.ad_table.version().partition_by) == GRAINS.index(grain) + 1
     assert reopened.ad_days(["2025-01"]).dtypes == list(AD_DAY.items())
-    assert reopened.ad_days(["2025-01"]).count() == 2
+    assert reopened.ad_days(["2025-01"]).count() == 400
+
+
+def test_the_revised_days_and_no_others_are_compacted_on_schedule(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("adtally.sinks.table.COMPACT_EVERY", 3)
+    load_ads(store, 1, *(raw_row(f"2025-01-0{day}", ad_id=ad_id, spend="1") for day in (5, 6) for ad_id in "ABC"))
+    with rows_written(tmp_path / "store") as written:
+        intake = load_ads(store, 2, raw_row("2025-01-06", spend="2"))
+    assert written == {"ad_days": 1 + 3} and values(intake.written["ad_days"], "spend") == [2]
+    assert [len(writes) for writes in store.ad_table.version().writes.values()] == [1, 1]
+    assert values(store.ad_days(), "spend") == [1] * 5 + [2]
 
 
 def test_another_end_date_is_a_new_ad_row_but_the_same_account_row(store):
@@ -129,7 +142,7 @@ def test_writes_are_cast_to_the_declared_types_and_omitted_measures_are_zero(spa
 def test_null_or_repeated_keys_are_refused(spark, store, keys):
     rows = frame(spark, EXPORTED_AD_DAY, [stored_row(**key) for key in keys])
     for write in (store.set_up, store.ad_table.upsert):
-        with pytest.raises(KeyViolation):
+        with pytest.raises(ConstraintViolation):
             write(rows)
     assert store.ad_days().isEmpty()
 
@@ -161,7 +174,37 @@ def test_the_second_of_two_simultaneous_writers_fails(spark, store):
 def test_a_rewrite_cannot_spill_into_partitions_that_it_did_not_read(spark, store):
     load_ads(store, 1, raw_row())
     with pytest.raises(ValueError, match="outside"):
-        store.ad_table.upsert(frame(spark, EXPORTED_AD_DAY, [stored_row("2025-01-20")]), days=["2025-02-01"])
+        store.ad_table.rewrite(lambda _: frame(spark, EXPORTED_AD_DAY, [stored_row(ad_id="B")]), days=["2025-02-01"])
+
+
+def test_a_refusal_counts_the_rows_that_break_each_rule(spark, store):
+    store.set_up(account_days=frame(spark, EXPORTED_ACCOUNT_DAY, [stored_row(id="taken")]))
+    batch = [
+        stored_row("2025-02-01", id="taken"),
+        stored_row(id=None),
+        stored_row("2025-02-02", id=None, date_stop=None),
+        *[stored_row("2025-02-03", id="twice", account_id=None)] * 2,
+    ]
+    with pytest.raises(ConstraintViolation, match="repeated_id in 3 rows") as refusal:
+        store.account_table.insert(frame(spark, EXPORTED_ACCOUNT_DAY, batch))
+    nulls = {"null_id": 2, "null_account_id": 2, "null_date_start": 0, "null_date_stop": 1}
+    assert refusal.value.violations == {**nulls, "repeated_id": 3, "repeated_key": 1}
+    assert values(store.account_days(), "id") == ["taken"]
+
+
+@pytest.mark.parametrize("fault", [{"id": "taken"}, {"id": None}, {"date_stop": None}], ids=str)
+def test_every_kind_of_write_is_held_to_the_rules(spark, store, fault):
+    store.set_up(account_days=frame(spark, EXPORTED_ACCOUNT_DAY, [stored_row(id="taken")]))
+    table, rows = store.account_table, frame(spark, EXPORTED_ACCOUNT_DAY, [stored_row("2025-02-01", **fault)])
+    for write in (table.insert_missing, table.append, lambda new: table.rewrite(lambda _: new, ["2025-02-01"])):
+        with pytest.raises(ConstraintViolation):
+            write(rows)
+
+
+def test_an_update_without_a_fetch_time_counts_as_fetched_now(spark, store):
+    load_ads(store, 1, raw_row(spend="1"))
+    store.ad_table.upsert(frame(spark, EXPORTED_AD_DAY, [stored_row(spend=2)]).drop("fetched_at"), at("2025-03-09"))
+    assert values(store.ad_days(), "spend", march_day("fetched_at")) == [(2, 9)]
 
 
 @pytest.mark.parametrize("table", ["ad_days", "account_days", "monthly_summary"])
@@ -182,13 +225,13 @@ def test_a_load_stopped_before_any_write_is_finished_by_running_it_again(spark,
 
 def test_unused_folders_are_those_of_replaced_partitions_and_failed_writes(store):
     load_ads(store, 1, raw_row("2025-01-10"), raw_row("2025-02-10"))
-    replaced = store.ad_table.locations()["month_year=2025-01"]
     load_ads(store, 2, raw_row("2025-01-10"))
+    assert store.ad_table.unused_folders() == []
+    store.ad_table.compact()
     with stop_before_write("ad_days"), pytest.raises(Stop):
         load_ads(store, 3, raw_row("2025-03-10"))
-    unused = store.ad_table.unused_folders()
-    assert replaced in unused
-    assert sorted(Path(folder).name for folder in unused) == ["month_year=2025-01", "month_year=2025-03"]
+    days = [Path(folder).name.removeprefix("date_start=") for folder in store.ad_table.unused_folders()]
+    assert days == ["2025-01-10", "2025-01-10", "2025-03-10"]
 
 
 def test_a_strict_load_stops_before_the_table_of_the_invalid_report(store):
@@ -234,13 +277,16 @@ def test_the_scheduled_load_takes_one_account_and_quarantines_what_may_be_in_its
     assert store.quarantine.rows(ACCOUNT_REPORT).isEmpty()
 
 
-def test_a_load_up_to_today_does_not_open_files_from_before_its_window(spark, store, tmp_path):
+def test_a_load_takes_the_same_rows_whatever_the_files_times(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("adtally.functions.dates.utc_now", lambda: at("2025-01-10"))
     landing = Landing(spark, tmp_path / "landing")
-    landing.land(AD_REPORT, frame(spark, PAGE, [page(raw_row(str(utc_now().date())))]))
-    old = tmp_path / "landing" / "ad" / "old.json"
-    old.write_text("made up to fail if it were read")
-    os.utime(old, (at("2020-01-01").timestamp(),) * 2)
-    assert load_landed(store, landing).valid_rows == 1
+    # The cut-off body is made up.
+    landing.land(AD_REPORT, frame(spark, PAGE, [page(raw_row()), page(body='{"data":[', page=2)]))
+    for file in (tmp_path / "landing").rglob("*.json"):
+        os.utime(file, (at("2020-01-01").timestamp(),) * 2)
+    for as_of in (None, date(2025, 1, 10)):
+        intake = load_landed(store, landing, as_of=as_of)
+        assert (intake.valid_rows, intake.invalid_rows) == (1, 1)
 
 
 def test_a_log_takes_each_batch_once_and_hides_unfinished_ones(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally.operators.reports import AD_REPORT
+from adtally.operators.rollups import monthly_summary
 from adtally.plans import sql
 from adtally.plans.streams import stream_fetch_volume
 from adtally.schemas import ACCOUNT_FEED, AD_FEED, PAGE, ddl
@@ -15,12 +16,14 @@ from adtally.sinks.table import GRAINS
 from adtally.sources.landing import Landing
 from adtally.sources.replay import replay_feed
 from adtally.sources.tables import Tables
+from adtally.store.load import Load
 from adtally.store.store import Store
 from adtally.streaming.champion_alerts import ChampionWatch
 from adtally.streaming.live_reports import CampaignSpend, FeedReconciliation, FetchVolume
 from adtally.streaming.page_archive import PageArchiver
 from adtally.streaming.restatements import StoreUpdater
 from tests.support import (
+    ad_days,
     arrow_table,
     assert_same_rows,
     entries,
@@ -28,6 +31,7 @@ from tests.support import (
     numbered,
     page,
     raw_row,
+    rows_written,
     run_sql,
     stop_before_write,
     stored_row,
@@ -161,13 +165,55 @@ def test_the_number_of_batches_does_not_matter(spark, data_dirs, batches):
     assert_same_rows(stream_fetch_volume(spark, data_dirs["rough"], batches).collect(), expected)
 
 
-@pytest.mark.parametrize("files, copied", [(1, True), (6, False)])
-def test_a_table_is_replayed_in_several_batches_and_copied_only_if_it_must_be(spark, tmp_path, files, copied):
+@pytest.mark.parametrize("files, copied", [(1, True), (6, True), (6, False)])
+def test_a_table_is_replayed_in_several_batches_from_a_copy_or_in_place(spark, tmp_path, files, copied):
     table = Inbox(spark, tmp_path / "ad_feed.parquet")
     for _ in range(files):
         table.deliver(*[raw_row()] * (60 // files))
     sizes = []
-    stream = replay_feed(Tables(spark, tmp_path), "ad_feed", str(tmp_path / "scratch"), batches=3)
+    stream = replay_feed(Tables(spark, tmp_path), "ad_feed", str(tmp_path / "scratch") if copied else None, batches=3)
     writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
     writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
     assert (len(sizes), sum(sizes), (tmp_path / "scratch").exists()) == (3, 60, copied)
+
+
+@pytest.mark.parametrize("before_write", ["campaign_days", "snapshots", None])
+def test_a_repeated_batch_changes_a_campaigns_spend_once(spark, ads, tmp_path, before_write):
+    ads.deliver(raw_row(spend="5"), raw_row(ad_id="B", spend="1"))
+    CampaignSpend(spark, tmp_path / "job").catch_up(ads.stream)
+    ads.deliver(raw_row(spend="7", run_id=2))
+    stop_in_batch(CampaignSpend(spark, tmp_path / "job"), before_write, ads.stream)
+    resumed = CampaignSpend(spark, tmp_path / "job")
+    resumed.catch_up(ads.stream)
+    assert values(resumed.result(), "campaign_id", "ad_days", "spend") == [(None, 2, 8)]
+
+
+@pytest.mark.parametrize(
+    "make_job, feeds, tables",
+    [
+        (CampaignSpend, 1, ["snapshots", "campaign_days"]),
+        (FeedReconciliation, 2, ["snapshots", "run_days"]),
+        (lambda spark, path: ChampionWatch(spark, path, ad_days(spark, [])), 1, ["snapshots", "alerts", "champions"]),
+        (lambda spark, path: StoreUpdater(Store(spark, path)), 2, ["ad_days", "monthly_summary"]),
+    ],
+)
+def test_one_row_into_a_large_state_writes_one_row_per_table(spark, ads, accounts, tmp_path, make_job, feeds, tables):
+    job, sources = make_job(spark, tmp_path / "job"), (ads.stream, accounts.stream)[:feeds]
+    ads.deliver(*({**earning(str(number), 20000, number), "campaign_id": str(number)} for number in range(2000)))
+    job.catch_up(*sources)
+    ads.deliver({**earning("7", 0, 7), "campaign_id": "7", "page": 2})
+    with rows_written(tmp_path / "job") as written:
+        job.catch_up(*sources)
+    assert written == dict.fromkeys(tables, 1)
+
+
+def test_revised_totals_equal_a_full_refresh_also_after_another_writer(spark, ads, accounts, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    updater, rated = StoreUpdater(store), {"impressions": "10", "outbound_clicks_ctr": entries(("x", "2"))}
+    for run_id, revenue, more in ((1, 20000, rated), (2, 100, {"impressions": "10"}), (3, 30000, {})):
+        if run_id == 3:
+            Load(Store(spark, store.root)).ads(frame(spark, AD_FEED, numbered(earning("other", 5, 1))))
+        ads.deliver({**earning("A", revenue, run_id), **more})
+        updater.catch_up(ads.stream, accounts.stream)
+        expected = monthly_summary(store.ad_days(), store.account_days()).collect()
+        assert_same_rows(store.summary().drop("id", "updated_at").collect(), expected)

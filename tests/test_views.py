@@ -9,7 +9,17 @@ from adtally.sinks.table import GRAINS
 from adtally.store.load import Load
 from adtally.store.store import Store
 from adtally.store.views import offer_in_catalog, offer_in_session
-from tests.support import entries, frame, numbered, raw_row, stored_row, values
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    entries,
+    frame,
+    numbered,
+    raw_row,
+    stop_before_write,
+    stored_row,
+    values,
+)
 
 
 def load(store, run_id, **revenue_of_ads):
@@ -40,19 +50,25 @@ def test_the_view_over_exported_files_shows_files_added_later(spark, tmp_path):
     assert values(spark.table("champion_ads"), "ad_id") == ["A", "B"]
 
 
-def test_session_views_follow_every_load(spark, tmp_path):
+def test_session_views_follow_every_writer(spark, tmp_path):
     store = Store(spark, tmp_path)
     offer_in_session(store, ChampionRule(min_roas=9))
     assert spark.table("champion_ads").isEmpty()
     load(store, 1, A=20000, B=12000)
     assert values(spark.table("champion_ads"), "ad_id") == ["A"]
-    load(store, 2, A=0, B=30000)
+    load(Store(spark.newSession(), tmp_path), 2, A=0, B=30000)
     assert values(spark.table("champion_ads"), "ad_id") == ["B"]
     assert values(spark.table("monthly_summary"), "total_purchase_value") == [30000]
 
     operands = ("sum(purchase_value), sum(spend)", "1, 0", "1, NULL", "1, -2")
     quotients = ", ".join(f"safe_divide({pair})" for pair in operands)
     assert tuple(spark.sql(f"SELECT {quotients} FROM ad_days").first()) == (7.5, None, None, -0.5)
+    nearly = "safe_divide(55000000000000.06, 10000000000000.01)"
+    assert tuple(spark.sql(f"SELECT safe_divide(5500.22, 1000.04) = 5.5, {nearly} > 5.5").first()) == (True, True)
+
+    store.ad_table.compact()
+    assert spark.table("ad_days").dtypes == store.ad_days().dtypes
+    assert_same_rows(spark.table("ad_days").collect(), store.ad_days().collect())
 
 
 @pytest.mark.parametrize("grain", GRAINS)
@@ -65,8 +81,8 @@ def test_catalog_tables_follow_loads_in_other_sessions(spark, tmp_path, grain):
     assert values(reader.table(f"{database}.champion_ads"), "ad_id") == ["A"]
     assert values(reader.table(f"{database}.monthly_summary"), "total_spend") == [2000]
 
-    unregistered = Store(spark, tmp_path)
-    load(unregistered, 2, A=0, B=30000)
-    offer_in_catalog(unregistered, database)
+    load(Store(spark, tmp_path), 2, A=0, B=30000)
+    with stop_before_write("ad_days"), pytest.raises(Stop):
+        load(store, 3, unfinished=50000)
     assert values(reader.table(f"{database}.champion_ads"), "ad_id") == ["B"]
     assert values(reader.table(f"{database}.monthly_summary"), f"{database}.safe_divide(total_spend, 2)") == [2000]
