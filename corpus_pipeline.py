@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from adtally.llm import near_duplicates, packing, quality_rules, toxicity
 from adtally.llm.decontamination import with_leaks
 from adtally.llm.queries import DECISION_SCORE
-from adtally.llm.tables import read_labels, read_table, stored
+from adtally.llm.tables import read_labels, read_table
+from adtally.workspace import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
