@@ -8,7 +8,6 @@ index lists each item under all such block values. The benchmark travels to the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,14 +19,14 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import map_texts, portions
 from adtally.llm.ragged import Ragged, offsets_of, ranges, run_offsets
-from adtally.llm.tables import stored
 from adtally.llm.words import bare_words, mix, shingles
 from adtally.operators.running import with_running_totals
+from adtally.workspace import stored
 
 BLOCKS, BLOCK_VALUES = 4, 1 << 16
 
 # A word that is in every item weighs 1, and one more for each halving of that share, up to this weight.
-RARE_WEIGHT = 8
+MAX_WEIGHT = 8
 
 # The most common words of the benchmark that can get a lower weight than the rare ones.
 WEIGHED_WORDS = 100_000
@@ -60,6 +59,18 @@ class Criteria(NamedTuple):
     size_tolerance: float = 0.1
 
 
+class WordWeights(NamedTuple):
+    """The ``common`` words, which many items share as they do a question template, weigh less than ``rare`` ones."""
+
+    common: pd.Index
+    weights: np.ndarray
+    rare: int
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """Each word's weight."""
+        return np.append(self.weights, self.rare)[self.common.get_indexer(words)]
+
+
 class HammingTable:
     """Fingerprints, each listed under every block value that is near one of its own."""
 
@@ -91,26 +102,26 @@ class HammingTable:
 class ItemIndex:
     """Some benchmark items, sorted by length. The lookup tables are built where they are first used."""
 
-    def __init__(self, items: pa.Table, common_words: pd.Series, criteria: Criteria):
+    def __init__(self, items: pa.Table, weights: WordWeights, criteria: Criteria):
         words = bare_words(items["text"].combine_chunks()).hashes()
         order = np.argsort(words.sizes, kind="stable")
         order = order[words.sizes[order] >= criteria.shingle_words]
         self.ids, self.words = items["item_id"].combine_chunks().take(order), words.take(order)
-        self.common_words, self.criteria = common_words, criteria
-
-    def weigh(self, words: np.ndarray) -> np.ndarray:
-        """Each word's weight."""
-        return np.append(self.common_words.to_numpy(), RARE_WEIGHT)[self.common_words.index.get_indexer(words)]
+        self.weights, self.criteria = weights, criteria
 
     def running_votes(self, words: np.ndarray) -> np.ndarray:
-        """For each bit, the weight of the words so far that have it set, less that of the others."""
-        kind = np.int16 if len(words) * RARE_WEIGHT < 2**15 else np.int32
-        weights = self.weigh(words).astype(kind)[:, None]
-        votes = np.zeros((len(words) + 1, 64), kind)
-        np.multiply(np.unpackbits(words.view(np.uint8)).reshape(-1, 64), 2 * weights, out=votes[1:])
+        """For each word and bit, the weight of the earlier words that have the bit set, less that of the others.
+
+        A common word votes together with the next one. Alone, such words would give all long windows one fingerprint.
+        """
+        kind = np.int16 if len(words) * MAX_WEIGHT < 2**15 else np.int32
+        weights = self.weights.of(words[:-1]).astype(kind)
+        voters = np.where(weights < self.weights.rare, mix(words[:-1]) ^ words[1:], words[:-1])
+        votes = np.zeros((len(words), 64), kind)
+        np.multiply(np.unpackbits(voters.view(np.uint8)).reshape(-1, 64), 2 * weights[:, None], out=votes[1:])
         # No counter can overflow into the next, so several are added at once as one long number.
         np.cumsum(votes.view(np.uint64), axis=0, out=votes.view(np.uint64))
-        votes[1:] -= np.cumsum(weights, axis=0, dtype=kind)
+        votes[1:] -= np.cumsum(weights, dtype=kind)[:, None]
         return votes
 
     def fingerprints(self, words: np.ndarray, sizes: list[int], limit: int) -> list[np.ndarray]:
@@ -119,7 +130,7 @@ class ItemIndex:
         for first in range(0, min(limit, len(words)), VOTES_AT_ONCE):
             votes = self.running_votes(words[first : first + VOTES_AT_ONCE + sizes[-1] - 1])
             for size, found in zip(sizes, prints):
-                ends = votes[size : size + min(VOTES_AT_ONCE, limit - first)]
+                ends = votes[size - 1 :][: min(VOTES_AT_ONCE, limit - first)]
                 found.append(np.packbits(ends > votes[: len(ends)]))
         return [np.concatenate(found).view(np.uint64) for found in prints]
 
@@ -151,7 +162,7 @@ class ItemIndex:
         """The exact weighted similarity of each window to the item in the same row."""
         sides = []
         for words in (windows, items):
-            hashes, running = shingles(words, self.criteria.shingle_words), offsets_of(self.weigh(words.values))
+            hashes, running = shingles(words, self.criteria.shingle_words), offsets_of(self.weights.of(words.values))
             keys, first = np.unique(mix(hashes.values + hashes.rows.astype(np.uint64)), return_index=True)
             starts = ranges(words.offsets[:-1], hashes.sizes)[first]
             sides.append((keys, hashes.rows[first], running[starts + self.criteria.shingle_words] - running[starts]))
@@ -191,12 +202,12 @@ def with_leaks(
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     items = stored(_with_passes(items.distinct(), pass_bytes))
-    common_words = _common_words(items)
+    weights = _word_weights(items)
     passes = sorted(row["pass"] for row in items.select("pass").distinct().collect())
 
     found = docs.withColumn("leaks", F.array().cast(LEAKS))
     for number in passes:
-        index = ItemIndex(items.where(F.col("pass") == number).toArrow(), common_words, criteria)
+        index = ItemIndex(items.where(F.col("pass") == number).toArrow(), weights, criteria)
         more = map_texts(index.leaks, LEAKS, F.col("text").cast("string"))
         found = found.withColumn("leaks", F.sort_array(F.concat("leaks", more)))
         found = found if number == passes[-1] else stored(found)
@@ -209,14 +220,14 @@ def _with_passes(items: DataFrame, pass_bytes: int) -> DataFrame:
     return placed.selectExpr("item_id", "text", f"size_before DIV {int(pass_bytes)} AS pass")
 
 
-def _common_words(items: DataFrame) -> pd.Series:
-    """The weights of the words that many items share, such as those of a question template, by their hash."""
-
+def _word_weights(items: DataFrame) -> WordWeights:
     def distinct_words(texts: pa.Array) -> pa.Array:
         words = bare_words(texts).hashes().distinct()
         return Ragged(words.values.view(np.int64), words.offsets).to_lists()
 
     shares = items.select(F.explode(map_texts(distinct_words, "array<long>", "text")).alias("word")).groupBy("word")
-    weighed = shares.agg((1 + F.floor(F.log2(F.lit(items.count()) / F.count("*")))).alias("weight"))
-    common = weighed.where(F.col("weight") < RARE_WEIGHT).orderBy("weight", "word").limit(WEIGHED_WORDS).toArrow()
-    return pd.Series(common["weight"].to_numpy(), common["word"].to_numpy().view(np.uint64))
+    count = items.count()
+    rare = min(MAX_WEIGHT, count.bit_length())
+    weighed = shares.agg(F.length(F.bin(F.expr(f"{count} DIV count(*)"))).alias("weight"))
+    common = weighed.where(F.col("weight") < rare).orderBy("weight", "word").limit(WEIGHED_WORDS).toArrow()
+    return WordWeights(pd.Index(common["word"].to_numpy().view(np.uint64)), common["weight"].to_numpy(), rare)

@@ -1,4 +1,4 @@
-"""What the licence classifier learns from: public licences' names and standard notices, and wordings that are neither."""
+"""What the licence classifier learns from: public licences' names and standard notices, and look-alikes."""
 
 from typing import NamedTuple
 
@@ -42,7 +42,8 @@ def _gnu(short: str, name: str, *versions: str) -> Family:
 
 
 def _creative_commons(*variants: tuple[str, str]) -> Family:
-    spellings = ("CC {code} 4.0", "CC {code} 3.0", "Creative Commons {name} 4.0 International", "Creative Commons {name}")
+    in_full = "Creative Commons {name}"
+    spellings = ("CC {code} 4.0", "CC {code} 3.0", f"{in_full} 4.0 International", in_full)
     return Family(tuple(spelling.format(code=code, name=name) for code, name in variants for spelling in spellings))
 
 

@@ -132,7 +132,7 @@ def with_licences(
 def train(
     ordinary: Sequence[str], families: Mapping[str, Family] = FAMILIES, per_class: int = 150, steps: int = 120
 ) -> LicenceModel:
-    """Fit on ``per_class`` examples of each family, then calibrate on a third as many more. The result is repeatable."""
+    """Fit on ``per_class`` examples of each family, then calibrate on a third as many more, repeatably."""
     templates = [[], [], *([*_granted(family.names), *family.notices] for family in families.values())]
     wordings = _words([*(text for texts in templates for text in texts), *_granted(OTHER_LICENCES), *MENTIONS])
     ngrams = np.unique(np.concatenate([shingles(wordings, n).values for n in range(1, LONGEST_NGRAM + 1)]))
@@ -140,11 +140,11 @@ def train(
     pairs = [shingles(_words(texts), 2).distinct() for texts in templates]
     model = LicenceModel([None, "unknown", *families], pd.Index(ngrams), weights, bias, templates, pairs)
 
-    def examples(prose: Sequence[str], count: int, seed: int) -> tuple[Ragged, np.ndarray]:
-        texts, labels = zip(*_examples(list(families.values()), prose, count, random.Random(seed)))
+    def drawn(prose: Sequence[str], count: int, seed: int) -> tuple[Ragged, np.ndarray]:
+        texts, labels = zip(*examples(list(families.values()), prose, count, random.Random(seed)))
         return model.features(_words(texts)), np.eye(len(templates))[list(labels)]
 
-    features, truth = examples([line for at, line in enumerate(ordinary) if at % 4], per_class, seed=0)
+    features, truth = drawn([line for at, line in enumerate(ordinary) if at % 4], per_class, seed=0)
     by_ngram = np.argsort(features.values, kind="stable")
     holders = Ragged(features.rows[by_ngram], offsets_of(np.bincount(features.values, minlength=len(ngrams))))
     optimizer = Adam([weights, bias], 0.3, steps)
@@ -152,7 +152,7 @@ def train(
         errors = softmax(model.logits(features)) - truth
         optimizer.step([holders.sum(errors.take(holders.values, axis=0)) + 0.2 * weights, errors.sum(axis=0)])
 
-    features, truth = examples(ordinary[::4], per_class // 3, seed=1)
+    features, truth = drawn(ordinary[::4], per_class // 3, seed=1)
     sharpness, unknown_bias = _calibration(model.logits(features), truth)
     weights *= sharpness
     bias *= sharpness
@@ -168,7 +168,7 @@ def _granted(names: Sequence[str]) -> list[str]:
     return [grant.format(name) for name in names for grant in GRANTS]
 
 
-def _examples(families: list[Family], prose: Sequence[str], count: int, chance: random.Random) -> Iterator[tuple]:
+def examples(families: list[Family], prose: Sequence[str], count: int, chance: random.Random) -> Iterator[tuple]:
     """Texts with their classes. Some statements lose a word, and some stand among other sentences."""
 
     def among_others(text: str) -> str:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import map_texts, sorted_groups
 from adtally.llm.ragged import Ragged
-from adtally.llm.tables import ids_and_texts, stored
+from adtally.llm.tables import ids_and_texts
 from adtally.llm.words import mix, shingles, spaced_words
 from adtally.operators.components import connected_components
 from adtally.operators.lookup import look_up
-from adtally.workspace import scratch_folder
+from adtally.workspace import scratch_folder, stored
 
 # One side of a cell weighs about this much, where a node weighs its text's bytes plus a fixed amount.
 SIDE_WEIGHT = 2_000_000

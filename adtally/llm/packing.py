@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import portions, text_slices
 from adtally.llm.ragged import Ragged, offsets_of, ranges, run_offsets
-from adtally.llm.tables import stored, tasks_for, text_bytes
+from adtally.llm.tables import tasks_for, text_bytes
 from adtally.llm.tokenizing import Encoder
 from adtally.operators.running import with_running_totals
+from adtally.workspace import stored
 
 # Bytes of text for one tokenizing task, which gets faster the more words it has met, and for one call within it.
 TASK_BYTES = 80_000_000

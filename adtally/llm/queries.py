@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from adtally.llm import byte_cnn, licences, packing, perspectives, quality_rules, suffix_tree, toxicity
 from adtally.llm.decontamination import with_leaks
 from adtally.llm.near_duplicates import Matcher, group_near_duplicates
-from adtally.llm.tables import ids_and_texts, read_labels, read_table, stored
+from adtally.llm.tables import ids_and_texts, read_labels, read_table
 from adtally.llm.warc import Archive
-from adtally.workspace import work_folder
+from adtally.workspace import stored, work_folder
 
 # A classifier predicts label 1 from this score on.
 DECISION_SCORE = 0.7
@@ -84,8 +84,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which and where."""
-    found = with_leaks(ids_and_texts(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    docs = ids_and_texts(read_table(spark, data_dir, "documents"))
+    return with_leaks(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id", "size(leaks) > 0 AS contaminated", "nvl(array_max(leaks.similarity), 0) AS similarity", "leaks"
     )
 

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import portions, sorted_groups, text_slices
 from adtally.llm.ragged import Ragged, run_offsets
-from adtally.llm.tables import ids_and_texts, stored, tasks_for, text_bytes
+from adtally.llm.tables import ids_and_texts, tasks_for, text_bytes
 from adtally.llm.words import mix, spaced_words
+from adtally.workspace import stored
 
 # The empty context, and the token that ends a text and also stands before its first word.
 ROOT = 0

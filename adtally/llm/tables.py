@@ -1,13 +1,10 @@
-"""The corpus tables, and intermediate tables in the cluster's shared folder."""
+"""Read the corpus tables, and size the work on them."""
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.workspace import work_folder
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at ``<data_dir>/<name>.parquet``."""
@@ -32,15 +29,3 @@ def text_bytes(docs: DataFrame) -> int:
 def tasks_for(docs: DataFrame, total: int, each: int) -> int:
     """How many tasks it takes to deal out ``total`` in shares of ``each``, but at least one for every core."""
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / each))
-
-
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute the rows once, into a new Parquet table below ``folder`` (default: the shared folder).
-
-    Like a checkpoint, the table survives lost executors. Unlike one, it is read column by column, and Spark
-    knows its size when it decides whether a join may broadcast it.
-    """
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "corpus")
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)

@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from adtally.files import Folder
 from adtally.llm.batches import portions
-from adtally.llm.tables import stored
 from adtally.operators.lookup import look_up
-from adtally.workspace import scratch_folder
+from adtally.workspace import scratch_folder, stored
 
 GZIP_FORMAT = 31
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -182,8 +181,8 @@ def _record(page: dict, captured: str) -> tuple[dict, bytes]:
             "Refers-To-Page-ID": original["page_id"],
         }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    entry = {name: page[name] for name in ("page_id", "url", "payload_bytes")}
-    entry |= {"record_type": fields["WARC-Type"], "refers_to": fields.get("Refers-To-Page-ID"), "payload_digest": digest}
+    entry = {name: page[name] for name in ("page_id", "url", "payload_bytes")} | {"payload_digest": digest}
+    entry |= {"record_type": fields["WARC-Type"], "refers_to": fields.get("Refers-To-Page-ID")}
     return entry, zlib.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 3, GZIP_FORMAT)
 
 
