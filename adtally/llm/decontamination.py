@@ -26,6 +26,7 @@ from adtally.workspace import stored
 BLOCKS, BLOCK_VALUES = 4, 1 << 16
 
 # A word that is in every item weighs 1, and one more for each halving of that share, up to this weight.
+# One that is in no item weighs as if it were in one.
 MAX_WEIGHT = 8
 
 # The most common words of the benchmark that can get a lower weight than the rare ones.

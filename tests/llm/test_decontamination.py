@@ -54,7 +54,7 @@ def test_edited_items_get_their_weighted_similarity_and_look_alikes_are_left_alo
     assert all(leaks == [] for _, leaks in others)
 
     shares = Counter(word for item in ITEMS for word in set(item.split()))
-    weight = {word: min(8, 1 + int(math.log2(50 / shares[word]))) if shares[word] else 8 for word in words + changed}
+    weight = {word: 1 + int(math.log2(len(ITEMS) / max(shares[word], 1))) for word in words + changed}
     own, theirs = ({tuple(row[at : at + 5]) for at in range(len(row) - 4)} for row in (words, changed))
     both, *each = (sum(weight[word] for shingle in part for word in shingle) for part in (own & theirs, own, theirs))
     assert (leak.item_id, leak.similarity) == (45, pytest.approx(2 * both / sum(each)))
