@@ -27,12 +27,15 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """The column that ``function`` computes from slices of ``text``, one value for each row."""
+    """The column that ``function`` computes from slices of ``text``, one value for each row.
+
+    Bytes that are not valid UTF-8 arrive as replacement characters.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts)])
 
-    return F.arrow_udf(apply, result_type)(text)
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[Iterator[pa.RecordBatch]]:

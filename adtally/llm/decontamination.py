@@ -209,7 +209,7 @@ def with_leaks(
     found = docs.withColumn("leaks", F.array().cast(LEAKS))
     for number in passes:
         index = ItemIndex(items.where(F.col("pass") == number).toArrow(), weights, criteria)
-        more = map_texts(index.leaks, LEAKS, F.col("text").cast("string"))
+        more = map_texts(index.leaks, LEAKS, "text")
         found = found.withColumn("leaks", F.sort_array(F.concat("leaks", more)))
         found = found if number == passes[-1] else stored(found)
     return found

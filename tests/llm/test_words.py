@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from adtally.llm import tokenizing
-from adtally.llm.batches import sorted_groups, text_slices
+from adtally.llm.batches import map_texts, sorted_groups, text_slices
 from adtally.llm.words import bare_words, shingles, spaced_words
 from tests.llm.corpus import ODD_TEXTS, prose, words_of
 
@@ -42,6 +42,12 @@ def test_slices_keep_every_text_whole_and_in_order():
     assert len(parts) > 2 and pa.concat_arrays(parts).to_pylist() == ODD_TEXTS * 2
 
 
+def test_broken_utf8_does_not_stop_a_job(spark):
+    # The stray byte is made up.
+    counts = map_texts(lambda texts: pa.array(bare_words(texts).hashes().sizes), "long", "text")
+    assert spark.sql("SELECT string(X'61FF62') AS text").select(counts).first()[0] == 2
+
+
 def test_a_group_may_span_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
     assert [sum(map(len, group)) for group in sorted_groups(batches, "key")] == [1, 3, 1]
