@@ -44,6 +44,13 @@ class Encoder:
         self.size = 1 + max(chain(settings["model"]["vocab"].values(), (t["id"] for t in settings["added_tokens"])))
         self._forget()
 
+    def __getstate__(self) -> tuple[str, int]:
+        return self.definition, self.size
+
+    def __setstate__(self, state: tuple[str, int]) -> None:
+        self.definition, self.size = state
+        self._forget()
+
     def _forget(self) -> None:
         self.known = pd.Index([], np.uint64)
         self.known_ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))

@@ -1,5 +1,7 @@
 """The batch helpers agree with plain Python on any text."""
 
+import pickle
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -79,6 +81,12 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(encoder, whole_tex
     assert len(encoder.known) < 100
 
 
+def test_a_used_encoder_reaches_a_task_fresh(encoder, whole_text_ids):
+    encoder.encode(pa.array(["used"]))
+    copy, texts = pickle.loads(pickle.dumps(encoder)), ["<|endoftext|>"]
+    assert len(copy.known) == 0 and copy.encode(pa.array(texts)).to_lists().to_pylist() == whole_text_ids(texts)
+
+
 def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(encoder, tmp_path):
     tokenizer = Tokenizer.from_str(encoder.definition)
     tokenizer.pre_tokenizer.add_prefix_space = True
