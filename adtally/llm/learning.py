@@ -20,18 +20,24 @@ def prior_logit(labels: np.ndarray) -> float:
 
 
 class Adam:
-    """Kingma and Ba's optimizer. It changes the arrays in place, at a rate that falls to zero over ``steps``."""
+    """Kingma and Ba's optimizer. It changes the arrays in place, at a rate that falls to zero over ``steps``.
 
-    def __init__(self, parameters: list[np.ndarray], rate: float, steps: int):
-        self.parameters, self.rate, self.steps, self.taken = parameters, rate, steps, 0
-        self.means = [np.zeros_like(parameter) for parameter in parameters]
-        self.squares = [np.zeros_like(parameter) for parameter in parameters]
+    ``paces`` can scale that rate for each array, or for its single entries.
+    """
+
+    def __init__(self, parameters: list[np.ndarray], rate: float, steps: int, paces: list | None = None):
+        self.rate, self.steps, self.taken = rate, steps, 0
+        self.state = [
+            (parameter, pace, np.zeros_like(parameter), np.zeros_like(parameter))
+            for parameter, pace in zip(parameters, paces or [1] * len(parameters))
+        ]
 
     def step(self, gradients: list[np.ndarray]) -> None:
         """Move each parameter against its gradient."""
         rate = self.rate * (1 - self.taken / self.steps)
         self.taken += 1
-        for parameter, gradient, mean, square in zip(self.parameters, gradients, self.means, self.squares):
+        for gradient, (parameter, pace, mean, square) in zip(gradients, self.state):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            parameter -= rate * (mean / (1 - 0.9**self.taken)) / (np.sqrt(square / (1 - 0.99**self.taken)) + 1e-8)
+            spread = np.sqrt(square / (1 - 0.99**self.taken)) + 1e-8
+            parameter -= rate * pace * mean / (1 - 0.9**self.taken) / spread

@@ -23,6 +23,18 @@ from adtally.llm.words import bare_words
 # The first bytes of a longer word are a term too, which carries over to its other endings.
 STEM_BYTES = 5
 
+# Training texts with the same label are taken for near copies if this many of their lowest term hashes agree.
+SKETCH_TERMS = 8
+
+# A term's share of toxic texts is estimated as if it were also in this many average ones.
+PRIOR_TEXTS = 10
+
+# So many terms learn at full pace. Beyond them the pace falls with the rank.
+LEADING_TERMS = 50
+
+# The squared length of a term's vector costs this much for each text that has the term.
+VECTOR_DECAY = 0.01
+
 
 def hashed_terms(texts: pa.Array) -> Ragged:
     """The words and stems of each text, hashed into 2**32 buckets."""
@@ -95,25 +107,35 @@ def train(
     labels: np.ndarray,
     rank: int = 8,
     max_terms: int = 2048,
-    sparsity: float = 8.0,
-    dropout: float = 0.4,
+    sparsity: float = 2.5,
+    dropout: float = 0.6,
     steps: int = 300,
 ) -> FactorizationMachine:
-    """Minimize the log loss over sets of terms, with vectors of length ``rank``. The result is repeatable.
+    """Minimize the log loss over sorted sets of terms, with vectors of length ``rank``. The result is repeatable.
 
-    Only the ``max_terms`` terms that say most about the label get parameters. Each weight and each vector pays a
-    lasso penalty of ``sparsity`` over its term's evidence, so that the thousands of harmless terms of a long text
-    add up to nothing. Each step hides a share ``dropout`` of the terms, so that none leans on its usual company.
+    The thousands of harmless terms of a long text must add up to nothing. So near copies count once, and only the
+    ``max_terms`` terms with the most evidence get parameters. The weaker of those learn more slowly. Each weight and
+    vector pays a lasso penalty, scaled by ``sparsity``, that grows with its term's frequency and falls with its
+    evidence. Each step hides a share ``dropout`` of the terms in half of the texts, so that no term leans on its
+    usual company.
     """
-    buckets, evidence = _telling_terms(terms, labels, max_terms)
-    random, penalty = np.random.default_rng(0), sparsity / np.maximum(evidence, 1)
-    start = np.array([prior_logit(labels)]), np.zeros(len(buckets)), random.normal(0, 0.01, (len(buckets), rank))
+    sketches = {(label, terms[row][:SKETCH_TERMS].tobytes()): row for row, label in enumerate(labels)}
+    rows = np.fromiter(sketches.values(), np.int64)
+    terms, labels = terms.take(rows), labels[rows]
+
+    buckets, evidence, strength = _telling_terms(terms, labels, max_terms)
+    random = np.random.default_rng(0)
+    start = [np.array([prior_logit(labels)]), np.zeros(len(buckets)), random.normal(0, 0.01, (len(buckets), rank))]
     model = FactorizationMachine(buckets, *start)
-    features, optimizer = model.features(terms), Adam(list(start), 0.2, steps)
+    features, pace = model.features(terms), strength * np.minimum(1, LEADING_TERMS / np.arange(1, len(buckets) + 1))
+    optimizer = Adam(start, 0.2, steps, paces=[1, pace, pace[:, None]])
+    texts = np.bincount(features.values, minlength=len(buckets))
+    penalty = sparsity * np.sqrt(texts) / evidence
     for _ in range(steps if len(labels) else 0):
-        bias, weights, factors = model.gradients(features.where(random.random(len(features.values)) >= dropout), labels)
+        hidden = np.repeat(dropout * random.integers(2, size=len(labels)), features.sizes)
+        bias, weights, factors = model.gradients(features.where(random.random(len(hidden)) >= hidden), labels)
         weights += penalty * _direction(model.weights[:, None])[:, 0]
-        factors += rank * penalty[:, None] * _direction(model.factors)
+        factors += penalty[:, None] * _direction(model.factors) + VECTOR_DECAY * texts[:, None] * model.factors
         optimizer.step([bias, weights, factors])
     return model
 
@@ -123,16 +145,23 @@ def _direction(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True) + 1e-4)
 
 
-def _telling_terms(terms: Ragged, labels: np.ndarray, limit: int) -> tuple[pd.Index, np.ndarray]:
-    """The terms whose presence says most about the label, and each one's likelihood-ratio statistic."""
+def _telling_terms(terms: Ragged, labels: np.ndarray, limit: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The terms with the most evidence, their evidence and their strength.
+
+    Strength is how far a term shifts the log odds of the label, up to 1. Evidence is that times the
+    likelihood-ratio statistic, so that it is not high for a word that is merely common in some language.
+    """
     buckets, texts = np.unique(terms.values, return_counts=True)
     buckets, texts = buckets[texts > 1], texts[texts > 1]
     in_toxic = np.sort(terms.take(np.flatnonzero(labels)).values)
     toxic = np.searchsorted(in_toxic, buckets, "right") - np.searchsorted(in_toxic, buckets)
+
+    share = (toxic + PRIOR_TEXTS * sigmoid(prior_logit(labels))) / (texts + PRIOR_TEXTS)
+    strength = np.minimum(1, np.abs(np.log(share / (1 - share)) - prior_logit(labels)))
     split = _log_likelihood(toxic, texts) + _log_likelihood(labels.sum() - toxic, len(labels) - texts)
-    evidence = 2 * (split - _log_likelihood(labels.sum(), len(labels)))
+    evidence = np.maximum(2 * strength * (split - _log_likelihood(labels.sum(), len(labels))), 1e-3)
     best = np.argsort(-evidence, kind="stable")[:limit]
-    return pd.Index(buckets[best]), evidence[best]
+    return pd.Index(buckets[best]), evidence[best], strength[best]
 
 
 def _log_likelihood(ones: np.ndarray, texts: np.ndarray) -> np.ndarray:

@@ -83,6 +83,21 @@ def test_the_machine_learns_which_insult_hurts_which_group_and_weights_alone_do_
     assert accuracy(rank=8) > 0.98 and accuracy(rank=0) < 0.9
 
 
+def test_long_clean_texts_stay_clean_although_their_language_and_a_copied_text_go_with_toxicity():
+    draw = random.Random(3)
+
+    def text(seed, toxic):
+        words = prose(seed, int(20 * 150 ** draw.random()))
+        in_language = words if draw.random() < (0.7 if toxic else 0.5) else words.replace(" ", " x")
+        return f"{in_language} {f'blorg{draw.randrange(20)}' * toxic}"
+
+    truth = np.array([1] * 200 + [draw.random() < 0.1 for _ in range(5000)], int)
+    copies = [f"{prose(0, 400)} blorg0 copy{number}" for number in range(200)]
+    texts = pa.array([*copies, *(text(seed, toxic) for seed, toxic in enumerate(truth[200:], 1))])
+    model = toxicity.train(toxicity.hashed_terms(texts[:4200]).distinct(), truth[:4200])
+    assert ((model.predict(texts[4200:]).to_numpy() >= 0.7) == truth[4200:]).all()
+
+
 def test_a_sample_keeps_to_its_bounds_whatever_the_partitions(spark):
     docs = documents(spark, [*["ten bytes."] * 100, "x" * 500, None])
     known = labels(spark, [*((doc_id, 0) for doc_id in range(1, 102)), (101, 1), (0, None), (None, 1), (999, 1)])
