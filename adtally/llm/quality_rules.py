@@ -202,28 +202,36 @@ def _best_step(ladder: int) -> Column:
 
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Most texts repeat no window, which their hashes show. The others sort their windows to find the equal ones."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    hashed = F.transform(starts, lambda start: F.xxhash64(*(hashes[start + step] for step in range(WINDOW_WORDS))))
-    windows = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS)).alias("text"), at.alias("at"))
-    )
+    """Sort the windows by a hash to find the few that may repeat, and those again by their text to be sure."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def repeated(window: Column, rank: Column) -> Column:
-            return window["text"].isin(F.get(ordered, rank - 1)["text"], F.get(ordered, rank + 1)["text"])
+    def hashed(start: Column) -> Column:
+        window_hash = F.hash(*(hashes[start + step] for step in range(WINDOW_WORDS)))
+        return F.shiftleft(window_hash.cast("long"), 32) + start
 
-        return F.sort_array(F.filter(ordered, repeated)["at"])
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)).alias("text"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         new_words = F.transform(found, lambda start, rank: F.least(F.lit(WINDOW_WORDS), start - F.get(found, rank - 1)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    return (
-        F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(hashed)) == F.size(words) - WINDOW_WORDS + 1, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), covered))
-    )
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    suspects = _with_twins(F.transform(starts, hashed), lambda packed: F.shiftright(packed, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["text"])
+    return F.when(F.size(words) > WINDOW_WORDS, _let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they sort, with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), among)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
