@@ -14,13 +14,15 @@ def with_changes(rows: DataFrame, history: Sequence[str], order: Sequence[str],
 
     No history goes to one task whole. ``period``, such as the hour or the month, cuts it into slices that follow
     each other in ``order``, and each slice is compared on its own. One row per slice then tells the next which
-    state and how many changes came before it. Neither ``history`` nor ``period`` may be null.
+    state and how many changes came before it. Rows without a history or a period are left out.
     """
     part = [*history, "period"]
     in_slice = Window.partitionBy(*part).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = (
         rows.withColumn("period", period)
+        # The join would add this filter on one side only, and the two could then not share their shuffle.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in part))
         .withColumns({"previous": F.lag("state").over(in_slice), "closes": F.lead("period").over(in_slice).isNull()})
         .withColumn("changes", F.expr("count_if(state != previous)").over(so_far))
     )
@@ -32,6 +34,7 @@ def with_changes(rows: DataFrame, history: Sequence[str], order: Sequence[str],
         .where("closes")
         .withColumn("carried", F.lag("state").over(slices))
         .select(*part, "carried", (changes_through - F.col("changes")).alias("earlier_changes"))
+        .where("carried IS NOT NULL")
     )
-    stitched = {"previous": F.expr("nvl(previous, carried)"), "changes": F.expr("changes + earlier_changes")}
-    return inside.join(seams, part).withColumns(stitched).drop("period", "closes", "carried", "earlier_changes")
+    stitched = {"previous": F.expr("nvl(previous, carried)"), "changes": F.expr("changes + nvl(earlier_changes, 0)")}
+    return inside.join(seams, part, "left").withColumns(stitched).drop("period", "closes", "carried", "earlier_changes")
