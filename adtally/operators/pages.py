@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.parsing import as_date
 from adtally.operators.reports import Report
-from adtally.schemas import ACTION_LIST, ENVELOPE, PAGE, Schema, ddl
+from adtally.schemas import ACTION_LIST, ENVELOPE, PAGE, PAGE_KEY, Schema, ddl
 
 STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw'"
 ACTION: Schema = {"action_type": "string", "value": "string"}
@@ -48,11 +48,13 @@ def _parsed(body: str, element: str) -> str:
 
 
 def _marked(body: str) -> str:
+    """SQL that marks a body. Whether it is valid JSON does not change."""
     strings = rf"""regexp_replace({body}, r'{UP_TO_DOUBTFUL_STRING}', r'$1"\\u0001s$2')"""
     return rf"""regexp_replace({strings}, r'{UP_TO_NUMBER}', r'$1"\\u0001n$2"')"""
 
 
 def _as_text(marked: str) -> str:
+    """SQL that takes the marks off a value again, also inside nested JSON."""
     unmarked_json = rf"""regexp_replace({marked}, r'(?<!\\)(?:"\\u0001n([^"]*)"|(")\\u0001s)', '$1$2')"""
     return f"""CASE WHEN startswith({marked}, char(1)) THEN substring({marked}, 3)
         WHEN left({marked}, 1) IN ('[', '{{') THEN {unmarked_json} ELSE {marked} END"""
@@ -60,11 +62,16 @@ def _as_text(marked: str) -> str:
 
 def _as_objects(texts: str, members: Schema) -> str:
     """SQL that reads each of a list of marked texts as an object. The loosely typed member stays marked text."""
+
+    def member(name: str) -> str:
+        if name == LOOSELY_TYPED:
+            return f"item.{name}"
+        return _as_list(f"item.{name}") if members[name] == ACTION_LIST else _as_text(f"item.{name}")
+
     as_texts = ddl(dict.fromkeys(members, "string"))
     objects = f"transform({texts}, text -> if(startswith(text, '{{'), from_json(text, '{as_texts}'), NULL))"
-    readers = {name: _as_list if kind == ACTION_LIST else _as_text for name, kind in members.items()}
-    fields = (f"{(str if name == LOOSELY_TYPED else read)(f'item.{name}')} AS {name}" for name, read in readers.items())
-    return f"transform({objects}, item -> if(item IS NULL, NULL, struct({', '.join(fields)})))"
+    fields = ", ".join(f"{member(name)} AS {name}" for name in members)
+    return f"transform({objects}, item -> if(item IS NULL, NULL, struct({fields})))"
 
 
 def _as_list(marked: str) -> str:
@@ -79,6 +86,15 @@ def _elements(report: Report) -> Column:
     return F.expr(f"coalesce({direct}.data, {by_levels})")
 
 
+def without_repeated_pages(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for each page, given the keys of those that are ``repeated``.
+
+    While Spark knows those keys to be few, it shuffles no other page.
+    """
+    copies = pages.join(repeated, list(PAGE_KEY), "left_semi")
+    return pages.join(repeated, list(PAGE_KEY), "left_anti").union(copies.distinct())
+
+
 def with_outline(pages: DataFrame) -> DataFrame:
     """Add ``row_count``, null for an unreadable page, and ``is_last``: whether ``has_next`` is false."""
     return pages.withColumn("outline", F.expr(_parsed("body", "string"))).selectExpr(
@@ -108,7 +124,8 @@ def flatten(pages: DataFrame, report: Report, keep_unreadable: bool = False) ->
     With ``keep_unreadable``, each other page gives one row with a null ``pos`` and its ``body``, which
     validation then rejects. That way a load parses every page once.
     """
-    columns = [f"{(_as_list if name == LOOSELY_TYPED else str)(f'element.{name}')} AS {name}" for name in report.raw]
+    late = {LOOSELY_TYPED: _as_list(f"element.{LOOSELY_TYPED}")}
+    columns = [f"{late.get(name, f'element.{name}')} AS {name}" for name in report.raw]
     rows = (
         pages.withColumn("data", _elements(report))
         .selectExpr(*ENVELOPE, "data", "data IS NULL AS unreadable", "if(data IS NULL, body, NULL) AS body")

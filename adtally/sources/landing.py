@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.files import Folder
 from adtally.functions.dates import DateWindow
 from adtally.functions.parsing import as_date
-from adtally.operators.pages import flatten, unreadable_pages, with_day_range
+from adtally.operators.pages import flatten, unreadable_pages, with_day_range, without_repeated_pages
 from adtally.operators.reports import Report
 from adtally.schemas import PAGE, PAGE_KEY, ddl
 from adtally.sinks.quarantine import Quarantine
@@ -73,8 +73,7 @@ class Landing:
             lambda: stored(pages.groupBy(*PAGE_KEY).count().where("count > 1").drop("count")),
             lambda: quarantine.keep_pages(report, unreadable_pages(doubtful)),
         )
-        once = pages.join(repeated, list(PAGE_KEY), "left_anti")
-        rows = flatten(once.union(pages.join(repeated, list(PAGE_KEY), "left_semi").distinct()), report)
+        rows = flatten(without_repeated_pages(pages, repeated), report)
         return rows if window is None else rows.where(window.holds(as_date("date_start")))
 
     def _of(self, report: Report) -> Folder:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import dates_in, utc_date
-from adtally.operators.pages import flatten
+from adtally.operators.pages import flatten, without_repeated_pages
 from adtally.operators.reports import AD_REPORT, accepted, rejected
 from adtally.schemas import ARRIVAL, MEASURES, PAGE_KEY, PERIOD, POSITION, RATE, Schema
 from adtally.sinks.log import Log
@@ -47,16 +47,18 @@ class PageArchiver(StreamJob):
         return ad_pages.withColumn("fetch_date", utc_date("fetched_at"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        days = dates_in(batch, "fetch_date")
-        if not days:
-            return
-        earlier = self._seen.read_days(days).where(f"first_batch < {number:d}")
-        unseen = batch.distinct().join(earlier, list(PAGE_KEY), "left_anti")
-        noted = batch.select(*PAGE_KEY, "fetch_date").distinct().join(earlier, list(PAGE_KEY), "left_anti")
-        with cached(AD_REPORT.screen(flatten(unseen, AD_REPORT, keep_unreadable=True))) as rows:
-            side_by_side(
-                self.spark,
-                lambda: self.archive.append(accepted(rows), number),
-                lambda: self.quarantine.keep_rows(AD_REPORT, rejected(rows), number),
-                lambda: self._seen.append(noted.withColumn("first_batch", F.lit(number)), number, checked=True),
-            )
+        with cached(batch.groupBy(*PAGE_KEY, "fetch_date").count()) as envelopes:
+            days = dates_in(envelopes, "fetch_date")
+            if not days:
+                return
+            earlier = self._seen.read_days(days).where(f"first_batch < {number:d}")
+            unseen = envelopes.join(earlier, list(PAGE_KEY), "left_anti").withColumn("first_batch", F.lit(number))
+            pages = batch.join(unseen, list(PAGE_KEY), "left_semi")
+            pages = without_repeated_pages(pages, envelopes.where("count > 1"))
+            with cached(AD_REPORT.screen(flatten(pages, AD_REPORT, keep_unreadable=True))) as rows:
+                side_by_side(
+                    self.spark,
+                    lambda: self.archive.append(accepted(rows), number),
+                    lambda: self.quarantine.keep_rows(AD_REPORT, rejected(rows), number),
+                    lambda: self._seen.append(unseen, number, checked=True),
+                )
