@@ -44,15 +44,19 @@ def creator_effects(ad_days: DataFrame, roster: Roster, penalty: float = 5.0, ma
         .groupBy(*cell)
         .agg(F.expr("count(*) AS units"), F.expr("sum(log1p(double(purchase_value) / double(spend))) AS y"))
     )
-    credited = cells.selectExpr("units", SHARES).groupBy("creator").agg(*sums("units")).toArrow().sort_by("creator")
-    effects = np.zeros(len(credited))
-    if len(credited):
-        mean = cells.agg(F.expr("sum(y) / sum(units)")).first()[0]
-        centred = cells.withColumn("y", F.col("y") - F.col("units") * mean)
-        places = credited.select(["creator"]).append_column("place", pa.array(range(len(credited))))
-        with cached(_equations(centred, cells.sparkSession.createDataFrame(places), penalty)) as equations:
-            effects = _solve(equations, len(credited), penalty, max_iterations)
-    return cells.sparkSession.createDataFrame(credited.append_column("lift", pa.array(np.exp(effects))))
+    credited = cells.selectExpr("units", SHARES).groupBy("creator").agg(*sums("units"))
+    creators = sorted(row.creator for row in credited.collect())
+    if not creators:
+        return credited.withColumn("lift", F.lit(1.0))
+
+    def by_creator(**values: np.ndarray) -> DataFrame:
+        return cells.sparkSession.createDataFrame(pa.table({"creator": creators, **values}))
+
+    mean = cells.agg(F.expr("sum(y) / sum(units)")).first()[0]
+    centred = cells.withColumn("y", F.col("y") - F.col("units") * mean)
+    with cached(_equations(centred, by_creator(place=np.arange(len(creators))), penalty)) as equations:
+        effects = _solve(equations, len(creators), penalty, max_iterations)
+    return credited.join(by_creator(lift=np.exp(effects)), "creator")
 
 
 def _equations(cells: DataFrame, places: DataFrame, penalty: float) -> DataFrame:

@@ -221,7 +221,9 @@ class Table:
         if plain := {partition: held for partition, held in writes.items() if len(held) == 1}:
             rows = scan(plain).selectExpr(*self.spec.schema)
         if layered := {partition: held for partition, held in writes.items() if len(held) > 1}:
-            merged = latest(scan(layered), self.spec.key, ["write"]).selectExpr(*self.spec.schema)
+            # The key fixes the month; naming it too lets a filter on the month reach the folders.
+            key = list(dict.fromkeys([*self.spec.key, *self._known.partition_by]))
+            merged = latest(scan(layered), key, ["write"]).selectExpr(*self.spec.schema)
             rows = merged if rows is None else rows.union(merged)
         return no_rows(self.spark, self.spec.schema) if rows is None else rows
 
