@@ -40,7 +40,8 @@ BLOCK_BYTES = 10_000_000
 SHARD_TOKENS = 1_000_000
 PAIRS_AT_ONCE = 1_000_000
 
-PAIR_COLUMNS = "shard long, tokens array<long>, runs array<int>, nodes array<int>"
+# A node's upper half travels apart from its lower, because it is mostly zero and then compresses to nothing.
+PAIR_COLUMNS = "shard long, tokens array<long>, runs array<int>, nodes array<short>, upper_halves array<short>"
 COUNT_COLUMNS = f"{PAIR_COLUMNS}, counts array<long>"
 ANSWER_COLUMNS = "block long, shard long, log_p array<float>, token_counts array<long>"
 SCORE_COLUMNS = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_depth double"
@@ -55,9 +56,10 @@ class Pairs(NamedTuple):
 
     @classmethod
     def of_rows(cls, rows: pa.RecordBatch) -> Pairs:
-        nodes = Ragged.of_lists(rows["nodes"])
-        tokens = np.repeat(rows["tokens"].flatten().to_numpy(), rows["runs"].flatten().to_numpy())
-        return cls(np.repeat(rows["shard"].to_numpy(), nodes.sizes), tokens.view(np.uint64), nodes.values)
+        tokens, runs, *halves = (Ragged.of_lists(rows[name]) for name in ("tokens", "runs", "nodes", "upper_halves"))
+        nodes = np.stack([half.values for half in halves], axis=1).view("<i4").ravel()
+        shards = np.repeat(rows["shard"].to_numpy(), halves[0].sizes)
+        return cls(shards, np.repeat(tokens.values, runs.values).view(np.uint64), nodes)
 
     def to_rows(self, **per_pair: np.ndarray) -> pa.RecordBatch:
         by_shard, by_token = run_offsets(self.shards), run_offsets(self.shards, self.tokens)
@@ -65,7 +67,8 @@ class Pairs(NamedTuple):
         lists = {
             "tokens": Ragged(self.tokens[by_token[:-1]].view(np.int64), tokens_by_shard),
             "runs": Ragged(np.diff(by_token).astype(np.int32), tokens_by_shard),
-            "nodes": Ragged(self.nodes, by_shard),
+            "nodes": Ragged(self.nodes.astype(np.int16), by_shard),
+            "upper_halves": Ragged((self.nodes >> 16).astype(np.int16), by_shard),
             **{name: Ragged(values, by_shard) for name, values in per_pair.items()},
         }
         return pa.record_batch({"shard": self.shards[by_shard[:-1]]} | {k: v.to_lists() for k, v in lists.items()})
