@@ -22,13 +22,19 @@ ACTION: Schema = {"action_type": "string", "value": "string"}
 # The platform often sends bare text instead of this list, which must not make a page irregular.
 LOOSELY_TYPED = "outbound_clicks_ctr"
 
-# What a direct parse could misread: an unquoted fraction, exponent or negative zero, an ASCII character in
-# disguise, or text that looks like the loosely typed list.
-IRREGULAR = rf'[:,\[]\s*+(?:-?\d++[.eE]|-0)|\\u00(?:01|[2-7])|"{LOOSELY_TYPED}"\s*+:\s*+"\['
+# Its usual content, one plain entry, can be read off between the quotes.
+PLAIN_ENTRY = r'\A\[\{"action_type":"\w*+","value":"[\d.]*+"\}\]\z'
+
+INSIDE_STRING = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+
+# A direct parse is safe if no fraction, exponent or negative zero stands outside the strings, and if there is
+# neither an ASCII character in disguise nor text that looks like an object or like the loosely typed list.
+ONLY_INTEGERS = rf'\A(?:(?>[^".eE-]*)(?:"{INSIDE_STRING}"|(?<=[us])e|-(?!0)))*+(?>[^".eE-]*)\z'
+DISGUISED = r"\\u00(?:01|[2-7])"
+LOOKS_LIKE_LIST = rf'"{LOOSELY_TYPED}"\s*+:\s*+"\['
 
 # Each pattern runs from the end of its last match over whole strings to the next token to mark. A mark is the
 # character U+0001 and a letter: "s" before a string that could pass for JSON or for a mark, "n" before a number.
-INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
 UP_TO_DOUBTFUL_STRING = (
     rf'\G((?:[^"]++|"(?![\[{{]|\\u00){INSIDE_STRING}"|"{INSIDE_STRING}"\s*+:)*+)"({INSIDE_STRING}")'
 )
@@ -78,10 +84,17 @@ def _as_list(marked: str) -> str:
     return _as_objects(f"if(startswith({marked}, '['), from_json({marked}, 'array<string>'), NULL)", ACTION)
 
 
+def _as_loose_list(marked: str) -> str:
+    entry = f"""struct(split_part({marked}, '"', 4) AS action_type, split_part({marked}, '"', 8) AS value)"""
+    return f"if({marked} RLIKE r'{PLAIN_ENTRY}', array({entry}), {_as_list(marked)})"
+
+
 def _elements(report: Report) -> Column:
     """The page's ``data`` as rows, whose loosely typed member is still marked text; null if the page is unreadable."""
     members = {name: "string" if name == LOOSELY_TYPED else kind for name, kind in report.raw.items()}
-    direct = _parsed(f"if(body RLIKE r'{IRREGULAR}', NULL, body)", f"struct<{ddl(members)}>")
+    doubtful = f"""body RLIKE r'{DISGUISED}' OR contains(body, '"{{') OR body RLIKE r'{LOOKS_LIKE_LIST}'"""
+    safe = f"body RLIKE r'{ONLY_INTEGERS}' AND NOT ({doubtful})"
+    direct = _parsed(f"if({safe}, body, NULL)", f"struct<{ddl(members)}>")
     by_levels = _as_objects(f"{_parsed(_marked('body'), 'string')}.data", report.raw)
     return F.expr(f"coalesce({direct}.data, {by_levels})")
 
@@ -124,7 +137,7 @@ def flatten(pages: DataFrame, report: Report, keep_unreadable: bool = False) ->
     With ``keep_unreadable``, each other page gives one row with a null ``pos`` and its ``body``, which
     validation then rejects. That way a load parses every page once.
     """
-    late = {LOOSELY_TYPED: _as_list(f"element.{LOOSELY_TYPED}")}
+    late = {LOOSELY_TYPED: _as_loose_list(f"element.{LOOSELY_TYPED}")}
     columns = [f"{late.get(name, f'element.{name}')} AS {name}" for name in report.raw]
     rows = (
         pages.withColumn("data", _elements(report))
