@@ -54,7 +54,7 @@ class LicenceModel:
     def features(self, words: Ragged) -> Ragged:
         """The known n-grams of each paragraph, each once."""
         keys = []
-        for grams in (shingles(words, size) for size in range(1, LONGEST_NGRAM + 1)):
+        for grams in _ngrams(words):
             found = self.ngrams.get_indexer(grams.values)
             known = Ragged(found, grams.offsets).where(found >= 0)
             keys.append(known.rows * len(self.ngrams) + known.values)
@@ -124,7 +124,7 @@ def with_licences(
     no findings, and columns with the two new names are replaced.
     """
     settings = separator, min_probability, min_similarity
-    findings = map_texts(lambda texts: model.findings(texts, *settings), FINDINGS, F.col("text").cast("string"))
+    findings = map_texts(lambda texts: model.findings(texts, *settings), FINDINGS, "text")
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
     return docs.withColumn("findings", findings).withColumn("licences", F.sort_array(F.array_distinct(confirmed)))
 
@@ -135,7 +135,7 @@ def train(
     """Fit on ``per_class`` examples of each family, then calibrate on a third as many more, repeatably."""
     templates = [[], [], *([*_granted(family.names), *family.notices] for family in families.values())]
     wordings = _words([*(text for texts in templates for text in texts), *_granted(OTHER_LICENCES), *MENTIONS])
-    ngrams = np.unique(np.concatenate([shingles(wordings, n).values for n in range(1, LONGEST_NGRAM + 1)]))
+    ngrams = np.unique(np.concatenate([grams.values for grams in _ngrams(wordings)]))
     weights, bias = np.zeros((len(ngrams), len(templates))), np.zeros(len(templates))
     pairs = [shingles(_words(texts), 2).distinct() for texts in templates]
     model = LicenceModel([None, "unknown", *families], pd.Index(ngrams), weights, bias, templates, pairs)
@@ -164,6 +164,12 @@ def _words(texts: Sequence[str]) -> Ragged:
     return bare_words(pa.array(texts, pa.string())).hashes()
 
 
+def _ngrams(words: Ragged) -> list[Ragged]:
+    """By length. The start of a paragraph counts as a word, which tells "License: ..." from a mention."""
+    started = Ragged(np.insert(words.values, words.offsets[:-1], 1), offsets_of(words.sizes + 1))
+    return [words, *(shingles(started, size) for size in range(2, LONGEST_NGRAM + 1))]
+
+
 def _granted(names: Sequence[str]) -> list[str]:
     return [grant.format(name) for name in names for grant in GRANTS]
 

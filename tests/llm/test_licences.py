@@ -45,7 +45,9 @@ def test_families_are_recognized_and_confirmed(model, family, text):
     assert verdicts(model, text) == [(family, True)]
 
 
-@pytest.mark.parametrize("text", ["Licensed under the Frobnitz Public License, version 3.", "License: Zlib"])
+@pytest.mark.parametrize(
+    "text", ["Licensed under the Frobnitz Public License, version 3.", "Released under the WTFPL.", "License: Zlib"]
+)
 def test_other_licences_are_unknown(model, text):
     assert verdicts(model, text) == [("unknown", False)]
 
