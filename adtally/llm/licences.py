@@ -24,6 +24,7 @@ from adtally.llm.batches import map_texts
 from adtally.llm.learning import Adam, softmax
 from adtally.llm.licence_wordings import FAMILIES, GRANTS, MENTIONS, OTHER_LICENCES, Family
 from adtally.llm.ragged import Ragged, offsets_of
+from adtally.llm.sampling import first_drawn
 from adtally.llm.words import bare_words, shingles
 
 # The first two classes. The families follow.
@@ -98,13 +99,14 @@ class LicenceModel:
 def fit(docs: DataFrame, max_paragraphs: int = 2_000, families: Mapping[str, Family] = FAMILIES) -> LicenceModel:
     """Train the classifier, with up to ``max_paragraphs`` lines of ``text`` as its examples of ordinary text.
 
-    They are chosen by a hash, one from a document at most, among those of under 1,000 characters without legal
+    A hash chooses the documents and one line of each, which counts if it has under 1,000 characters and no legal
     words. Without any documents, the built-in examples are all that it learns from.
     """
     lines = F.split(F.col("text").cast("string"), "\n")
-    drawn = docs.select(F.get(lines, F.pmod(F.hash("text"), F.size(lines))).alias("line"))
-    ordinary = drawn.where(F.length("line").between(1, 999) & ~F.col("line").rlike(LEGAL_WORDS))
-    sample = ordinary.orderBy(F.xxhash64("line")).limit(max_paragraphs).collect()
+    line = F.get(lines, F.pmod(F.hash("text"), F.size(lines)))
+    ordinary = F.when(F.length(line).between(1, 999) & ~line.rlike(LEGAL_WORDS), line)
+    drawn = docs.select(F.xxhash64("text").alias("draw"), ordinary.alias("line"))
+    sample = first_drawn(drawn, max_paragraphs, docs.count()).dropna().collect()
     return train(sorted({row.line for row in sample}), families)
 
 

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 from adtally.llm.tables import ids_and_texts
 
 
+def first_drawn(rows: DataFrame, size: int, population: int) -> DataFrame:
+    """The ``size`` distinct rows with the lowest ``draw``, a 64-bit hash of each member of a population.
+
+    They lie in a known sliver of the hash range, so the task that picks them gets as few rows for any population.
+    """
+    share = min(1.0, (4 * size + 100) / max(population, 1))
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct().orderBy("draw").limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """``draw``, ``text`` and ``label`` of at most ``max_rows`` whole documents, with at most ``max_bytes`` in all.
 
@@ -15,13 +24,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     not fit the remaining bytes is passed over. The sample does not depend on how the tables are partitioned.
     """
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    drawn = (
-        known.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.col("label").cast("int")).alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_rows)
-    )
+    known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.expr("int(max(label)) AS label"))
+    drawn = first_drawn(known.withColumn("draw", F.xxhash64("doc_id")), max_rows, known.count())
     texts = ids_and_texts(docs)
     sized = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "draw", "label")
     sized = sized.agg(F.expr("sum(nvl(octet_length(text), 0)) AS bytes"), F.count("*").alias("rows"))
