@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from adtally.files import Folder
 from adtally.llm.batches import portions
+from adtally.llm.tables import tasks_for
 from adtally.operators.lookup import look_up
 from adtally.workspace import scratch_folder, stored
 
@@ -39,8 +40,9 @@ URI_PUNCTUATION = "%!#$&'()*+,/:;=?@[]"
 MAX_GAP = 64 * 1024
 PAYLOAD_AT_ONCE = 4_000_000
 
-# A file is dealt out to reading tasks in stripes of this many bytes.
+# A file is dealt out in stripes of this many bytes, to tasks that each read about this much payload.
 STRIPE_BYTES = 2_000_000
+TASK_PAYLOAD = 128_000_000
 
 INDEX_COLUMNS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -98,13 +100,15 @@ class Archive:
         """
         index = self.index()
         selected = index.where(selection)
+        # Index rows are small, so Spark would by itself give a task far too many of them.
+        tasks = tasks_for(index, selected.agg(F.sum("payload_bytes")).first()[0] or 0, TASK_PAYLOAD)
         responses = index.where("record_type = 'response'").groupBy("payload_digest")
         originals = responses.agg(F.min(F.struct(*Span._fields)).alias("original"))
         revisits = look_up(selected.where("record_type = 'revisit'"), originals, "payload_digest")
         return (
             revisits.unionByName(selected.where("record_type = 'response'"), allowMissingColumns=True)
             .select("url", "payload_bytes", F.struct(*Span._fields).alias("own"), "original")
-            .repartition("own.file", F.expr(f"own.offset DIV {STRIPE_BYTES}"))
+            .repartition(tasks, "own.file", F.expr(f"own.offset DIV {STRIPE_BYTES}"))
             .sortWithinPartitions("own")
             .mapInArrow(partial(_read_records, f"{self.folder}/records"), RECORD_COLUMNS)
         )
