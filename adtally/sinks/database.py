@@ -83,13 +83,6 @@ class Database:
         keys = f"PRIMARY KEY ({primary_key}), UNIQUE ({', '.join(key)})"
         self.execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, {keys})")
 
-    def read(self, spark: SparkSession, table: str, schema: Schema, column: str, values: Sequence[str]) -> DataFrame:
-        """The rows of a table or view whose text ``column`` has one of ``values``, which the executors share out."""
-        statement = f"SELECT {', '.join(schema)} FROM {table} WHERE {column} = {self.placeholder}"
-        tasks = spark.range(len(values), numPartitions=self.connections)
-        fetch = partial(_fetch, self, statement, values, list(schema))
-        return conform(tasks.mapInArrow(fetch, ddl(dict.fromkeys(schema, "string"))), schema)
-
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> Sent:
         """Insert or update rows by their unique key, one transaction per batch.
 
@@ -109,6 +102,16 @@ class Database:
         return Sent(sum(task.rows for task in per_task), sum(task.batches for task in per_task))
 
 
+def read_rows(
+    spark: SparkSession, database: Database, table: str, schema: Schema, column: str, values: Sequence[str]
+) -> DataFrame:
+    """The rows of a table or view whose text ``column`` has one of ``values``, which the executors share out."""
+    statement = f"SELECT {', '.join(schema)} FROM {table} WHERE {column} = {database.placeholder}"
+    tasks = spark.range(len(values), numPartitions=database.connections)
+    fetch = partial(_fetch, database, statement, values, list(schema))
+    return conform(tasks.mapInArrow(fetch, ddl(dict.fromkeys(schema, "string"))), schema)
+
+
 def _as_text(name: str, kind: str) -> str:
     if kind == "timestamp":
         return f"concat(string(timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ'1970-01-01')), '+00:00')"

@@ -11,7 +11,7 @@ from adtally.functions.champion import CHAMPION, ChampionRule
 from adtally.functions.literals import exact
 from adtally.operators.rollups import monthly_ratios
 from adtally.schemas import IDENTITY, MEASURES, MONEY, POSITION
-from adtally.sinks.database import Database
+from adtally.sinks.database import Database, read_rows
 from adtally.sinks.table import TableSpec
 from adtally.sources.landing import Landing
 from adtally.store.load import Intake, load_landed
@@ -62,7 +62,7 @@ def load_and_publish(store: Store, landing: Landing, database: Database, **optio
 def published_champions(spark: SparkSession, database: Database, months: Iterable[str]) -> DataFrame:
     """What the database's own view lists for the given months, each read by a task of its own."""
     columns = {**dict.fromkeys(CHAMPION_GROUP, "string"), **MEASURES, **dict.fromkeys(monthly_ratios(), "double")}
-    return database.read(spark, CHAMPION_VIEW, columns, "month_year", sorted(months))
+    return read_rows(spark, database, CHAMPION_VIEW, columns, "month_year", sorted(months))
 
 
 def _send(database: Database, spec: TableSpec, rows: DataFrame) -> None:
