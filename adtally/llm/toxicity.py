@@ -69,7 +69,7 @@ class FactorizationMachine:
         errors = sigmoid(logits) - labels
 
         def by_feature(per_text: np.ndarray) -> np.ndarray:
-            return np.bincount(features.values, np.repeat(per_text, features.sizes), len(self.buckets))
+            return np.bincount(features.values, np.repeat(per_text, features.sizes), len(self.buckets)).astype(float)
 
         weights = by_feature(errors)
         factors = np.transpose([by_feature(errors * column) for column in summed.T]).reshape(self.factors.shape)
