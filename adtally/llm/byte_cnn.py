@@ -64,8 +64,8 @@ class ByteNetwork(NamedTuple):
     def convolve(self, chunks: np.ndarray) -> np.ndarray:
         """Each filter's response, by position, chunk and filter."""
         windows = sliding_window_view(chunks.T, WIDTH, axis=0)
-        embedded = self.embedding.take(windows, axis=0).reshape(-1, len(self.filters))
-        return (embedded @ self.filters).reshape(CHUNK, len(chunks), -1)
+        # One small product per position stays on one thread, where a large one would fight Spark for the cores.
+        return self.embedding.take(windows, axis=0).reshape(CHUNK, len(chunks), -1) @ self.filters
 
     def combine(self, texts: Ragged, peaks: np.ndarray) -> tuple[np.ndarray, ...]:
         """From each chunk's peak responses: its activations and share of its text, then the texts' summaries."""
