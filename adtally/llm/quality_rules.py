@@ -47,7 +47,8 @@ class Rule(NamedTuple):
 
     def ladder(self) -> Column:
         """The cutoffs of steps 1 and up."""
-        return F.lit([self.lenient * (self.strict / self.lenient) ** (step / (STEPS - 1)) for step in range(STEPS)])
+        cutoffs = (self.lenient * (self.strict / self.lenient) ** (step / (STEPS - 1)) for step in range(STEPS))
+        return F.expr(f"array({', '.join(f'{cutoff!r}D' for cutoff in cutoffs)})")
 
     def first_step(self) -> Column:
         """The first step that rejects the document, or one beyond the last."""
@@ -153,10 +154,12 @@ def judge(measured: DataFrame, calibration: DataFrame, stratum: str, rules: Sequ
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee: float) -> DataFrame:
     """The rows that :func:`judge` keeps after :func:`calibrate`, with all their columns, whatever they are named."""
-    rows = docs.select("doc_id", "text", F.col(stratum).alias("stratum"), F.struct("*").alias("document"))
-    calibration = calibrate(_fenced(measure(rows, "doc_id", "stratum")), labels, "stratum", **guarantee)
-    judged = judge(_fenced(measure(rows, "stratum", "document")), calibration, "stratum")
-    return judged.where("kept").select("document.*")
+    row = F.struct("doc_id", F.xxhash64("text", stratum)).alias("row")
+    rows = docs.select("doc_id", "text", F.col(stratum).alias("stratum"), row)
+    measured = stored(measure(rows, "doc_id", "stratum", "row"))
+    judged = judge(measured, calibrate(measured, labels, "stratum", **guarantee), "stratum")
+    rejected = stored(judged.where("NOT kept").select("row").distinct())
+    return docs.select(row, F.struct("*").alias("document")).join(rejected, "row", "left_anti").select("document.*")
 
 
 def binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
@@ -237,8 +240,3 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, even where ``use`` reads it inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def _fenced(measured: DataFrame) -> DataFrame:
-    """Keep filters on the counts from being pushed below them, which would count everything twice."""
-    return measured.select(F.inline(F.array(F.struct("*"))))
