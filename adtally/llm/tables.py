@@ -5,9 +5,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table at ``<data_dir>/<name>.parquet``."""
+    """The table at ``<data_dir>/<name>.parquet``.
+
+    Its rows are large, so a session that has not limited the batches it sends to Python is given a limit here.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "8m")
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
