@@ -6,8 +6,11 @@ The pruning is from Satuluri and Parthasarathy, "Bayesian Locality Sensitive Has
 1. Documents with equal shingle sets become one node.
 2. Each node that shares a bucket is compared with one partner, its ``home``: the most central node in its
    buckets. That settles a group of near copies of any size in linear work.
-3. Whatever else shares a bucket, and is not already linked through one home, meets in cells of bounded size.
-   A cell compares its nodes in memory and returns only the links that connect something new.
+3. Whatever else shares a bucket, and is not already linked through one home, has to meet. Where a crowd meets a
+   crowd, as the pages of one template do, the shingles that no other node has give an exact upper bound on a node's
+   similarities. A node meets only those tiers of the other crowd with which it can reach the threshold.
+4. The rest meets in cells of bounded size. A cell compares its nodes in memory and returns only the links that
+   connect something new.
 """
 
 from __future__ import annotations
@@ -34,6 +37,12 @@ from adtally.workspace import scratch_folder, stored
 SIDE_WEIGHT = 2_000_000
 NODE_WEIGHT = 4_000
 
+# A crowd has this many tiers for each doubling of the number of shingles that belong to one text alone.
+TIERS_PER_DOUBLING = 4
+
+# The part that a node is dealt to.
+PART = "pmod(xxhash64(node), parts)"
+
 SKETCH = "struct<n_shingles: long, set_id: binary, signature: binary>"
 
 
@@ -73,6 +82,11 @@ class Matcher:
         """Each text's distinct shingles, sorted."""
         return shingles(spaced_words(texts).hashes(), self.shingle_words).distinct()
 
+    def listed_sets(self, texts: pa.Array) -> pa.Array:
+        """The sets as lists of signed numbers, which Spark can hold."""
+        sets = self.sets(texts)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The size of each set, a 128-bit digest of it, and the low 16 bits of each of its minimum hashes."""
         sets = self.sets(texts)
@@ -156,11 +170,12 @@ def group_near_duplicates(docs: DataFrame, matcher: Matcher | None = None) -> Da
         members = stored(_bucket_members(nodes, matcher), folder)
 
         with_home = texts.withColumnRenamed("doc_id", "node").join(stored(_homes(members), folder), "node").distinct()
-        candidates = with_home.select("*", sketch["signature"].alias("signature"), F.octet_length("text").alias("size"))
-        candidates = stored(candidates, folder)
+        candidates = with_home.withColumns({"sketch": sketch, "size": F.octet_length("text")})
+        candidates = stored(candidates.select("*", "sketch.signature", "sketch.n_shingles").drop("sketch"), folder)
         home_links = stored(_compare(_home_cells(candidates), candidates, matcher), folder)
-        placed = stored(_with_parts(_with_groups(candidates, home_links), "group"), folder)
-        other_links = stored(_compare(_remaining_cells(members, placed), candidates, matcher), folder)
+        meetings = stored(_meetings(members, _with_groups(candidates, home_links)), folder)
+        meetings = _within_reach(meetings, candidates, matcher, folder)
+        other_links = stored(_compare(_meeting_cells(meetings), candidates, matcher), folder)
         roots = connected_components(home_links.union(other_links))
 
         copies = sketches.where(linkable).drop("signature")
@@ -205,16 +220,15 @@ def _homes(members: DataFrame) -> DataFrame:
     return look_up(members, centres, "bucket").groupBy("node").agg(F.max("centre")["node"].alias("home"))
 
 
-def _with_parts(nodes: DataFrame, key: str) -> DataFrame:
-    """Deal the nodes of each ``key`` into as many ``parts`` as it takes for one ``part`` to be a side of a cell."""
-    parts = nodes.groupBy(key).agg(F.ceil(F.sum(F.col("size") + NODE_WEIGHT) / SIDE_WEIGHT).alias("parts"))
-    return look_up(nodes, parts, key).selectExpr("node", key, "parts", "pmod(xxhash64(node), parts) AS part")
+def _parts(nodes: DataFrame, *key: str) -> DataFrame:
+    """Into how many ``parts`` the nodes of each ``key`` must be dealt for one part to be a side of a cell."""
+    return nodes.groupBy(*key).agg(F.ceil(F.sum(F.col("size") + NODE_WEIGHT) / SIDE_WEIGHT).alias("parts"))
 
 
 def _home_cells(candidates: DataFrame) -> DataFrame:
     """Seats in cells that have a home on one side and some of the nodes that chose it on the other."""
-    guests = _with_parts(candidates.where("node != home").select("node", "home", "size"), "home")
-    guests = guests.withColumn("cell", F.concat_ws(" ", "home", "part"))
+    guests = candidates.where("node != home").select("node", "home", "size")
+    guests = look_up(guests, _parts(guests, "home"), "home").withColumn("cell", F.concat_ws(" ", "home", F.expr(PART)))
     hosts = guests.selectExpr("cell", "home AS node", "0 AS side").distinct()
     return hosts.union(guests.selectExpr("cell", "node", "2 AS side"))
 
@@ -227,14 +241,68 @@ def _with_groups(candidates: DataFrame, home_links: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_cells(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """Seat each node opposite every part of the groups that it shares a bucket with and may not be linked to."""
-    present = members.join(placed, "node")
-    groups = present.groupBy("bucket", F.col("group").alias("other"), F.col("parts").alias("other_parts")).count()
+def _meetings(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Each node of a ``group`` with every ``other`` group that it shares a bucket with and may not be linked to."""
+    present = members.join(grouped, "node")
+    groups = present.groupBy("bucket", F.col("group").alias("other")).count()
     return (
         look_up(present, groups, "bucket", how="inner")
         .where("group != other OR (NOT group.linked AND count > 1)")
-        .select("node", "group", "part", "other", "other_parts")
+        .select("node", "size", "group", "other")
+        .distinct()
+    )
+
+
+def _with_parts(meetings: DataFrame) -> DataFrame:
+    """Add the ``parts`` of a node's own side and the ``other_parts``. A meeting with an empty side is left out."""
+    own = _parts(meetings, "group", "other")
+    both = own.join(own.toDF("other", "group", "other_parts"), ["group", "other"])
+    return look_up(meetings, both, "group", "other", how="inner")
+
+
+def _within_reach(meetings: DataFrame, candidates: DataFrame, matcher: Matcher, folder: str) -> DataFrame:
+    """Split each meeting of two crowds into meetings of tiers, without the nodes that provably have no link there.
+
+    Two texts share at most the shingles of one that are not private, and their union holds all of either text and
+    the private shingles of the other. A tier holds texts with about as many private shingles, so that a few true
+    copies, which have hardly any, do not weaken that bound for all.
+    """
+    sized = stored(_with_parts(meetings).withColumn("crowds", F.least("parts", "other_parts") > 1), folder)
+    crowded = sized.where("crowds")
+    if crowded.isEmpty():
+        return meetings
+    counted = crowded.join(_private_counts(candidates.join(crowded, "node", "semi"), matcher), "node")
+    counted = stored(counted.selectExpr("*", f"floor(log2(1 + private) * {TIERS_PER_DOUBLING}) AS tier"), folder)
+    tiers = counted.groupBy("group", "other", "tier").min("private", "n_shingles")
+    facing = look_up(counted, tiers.toDF("other", "group", "other_tier", "least_private", "least"), "group", "other")
+
+    shared, union = F.expr("n_shingles - private"), F.expr("greatest(n_shingles + least_private, private + least)")
+    reachable = facing.where(shared * matcher.threshold.denominator >= union * matcher.threshold.numerator)
+    unsplit = sized.where("NOT crowds").selectExpr("*", "0L AS tier", "0L AS other_tier")
+    columns = "node", "size", "struct(group, tier) AS group", "struct(other AS group, other_tier AS tier) AS other"
+    return stored(reachable.selectExpr(*columns).union(unsplit.selectExpr(*columns)), folder)
+
+
+def _private_counts(candidates: DataFrame, matcher: Matcher) -> DataFrame:
+    """For each text: its ``node``, its ``n_shingles``, and how many of them are ``private``, in no other of these."""
+    texts = candidates.withColumn("text_id", F.xxhash64("text"))
+    shingle = F.explode(map_texts(matcher.listed_sets, "array<long>", "text")).alias("shingle")
+    private = (
+        texts.select("node", "text_id", shingle)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("text_id").alias("text_id"))
+        .where("texts = 1")
+        .groupBy("node", "text_id")
+        .count()
+    )
+    return texts.join(private, ["node", "text_id"], "left").selectExpr("node", "n_shingles", "nvl(count, 0) AS private")
+
+
+def _meeting_cells(meetings: DataFrame) -> DataFrame:
+    """Seat each node opposite every part of the other side of its meetings."""
+    return (
+        _with_parts(meetings)
+        .selectExpr("node", "group", f"{PART} AS part", "other", "other_parts")
         .distinct()
         .selectExpr("*", "explode(sequence(0, other_parts - 1)) AS other_part")
         .selectExpr("node", "concat(string(group), part) AS here", "concat(string(other), other_part) AS there")

@@ -51,6 +51,41 @@ def test_crowds_chains_and_near_misses_give_exactly_the_plain_groups(spark, monk
     assert values(found, *found.columns) == plain_groups(dict(enumerate(texts)), 85)
 
 
+def filled_in(template: str, name: object, words: int) -> str:
+    """A template followed by words that no text of another name has."""
+    return " ".join([template, *(f"{name}-{at}" for at in range(words))])
+
+
+def test_pages_of_one_template_take_linear_work_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SIDE_WEIGHT", 60_000)
+    seats, compare = [], near_duplicates._compare
+
+    def counting(rows, *others):
+        seats.append(rows.count())
+        return compare(rows, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    template = filled_in("page", "template", 150)
+    texts = [filled_in(template, page, 15) for page in range(900)]
+    texts += [filled_in(template, page, 12) + " and three others" for page in range(0, 900, 90)]
+    found = group_near_duplicates(documents(spark, texts), Matcher(0.85))
+    assert values(found, *found.columns) == plain_groups(dict(enumerate(texts)), 85)
+    assert found.where("NOT kept").count() == 10 and sum(seats) < 4 * len(texts)
+
+
+def test_the_bound_spares_a_pair_exactly_at_the_threshold_and_judges_each_text_of_an_id(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_duplicates, "SIDE_WEIGHT", 5_000)
+    # The template has 85 shingles, so only the texts that add 7 and 8 reach 85 of 100.
+    added = [7, 8, 30, 9, 40]
+    texts = [filled_in(filled_in("page", "template", 88), words, words) for words in added]
+    candidates = documents(spark, texts, doc_id=[0, 1, 1, 2, 3]).selectExpr(
+        "doc_id AS node", "text", "length(text) AS size", "bigint(size(split(text, ' ')) - 4) AS n_shingles"
+    )
+    meetings = candidates.selectExpr("node", "size", "0 AS group", "0 AS other")
+    left = near_duplicates._within_reach(meetings, candidates, Matcher(0.85), str(tmp_path))
+    assert set(values(left, "node")) == {0, 1}
+
+
 def test_a_similarity_exactly_at_the_threshold_links_and_just_below_it_does_not(spark):
     texts = [" ".join(f"{name}{at}" for at in range(n + 4)) for name, n in zip("aabb", (85, 100, 849, 1000))]
     assert values(group_near_duplicates(documents(spark, texts), Matcher(0.85)), "component_id") == [0, 0, 2, 3]
