@@ -171,9 +171,22 @@ class ItemIndex:
         shared = np.bincount(rows, weights * np.isin(keys, item_keys, assume_unique=True))
         return 2 * shared / (np.bincount(rows, weights) + np.bincount(item_rows, item_weights))
 
+    def with_margins(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
+        """Each text between unknown words, and how many stand on either side of it.
+
+        A window can then reach beyond a text, as it must for an item that is cut off there or is longer than the text.
+        """
+        longest = np.minimum(2 * words.sizes, self.words.sizes.max(initial=0))
+        margins = np.ceil((1 - self.criteria.min_similarity) * longest).astype(np.int64)
+        sizes = words.sizes + 2 * margins
+        padded = Ragged(mix(ranges(1, sizes).view(np.uint64)), offsets_of(sizes))
+        padded.values[ranges(padded.offsets[:-1] + margins, words.sizes)] = words.values
+        return padded, margins
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the best window of every item that it leaks; of equally good ones the first."""
-        words = bare_words(texts).hashes()
+        bare = bare_words(texts).hashes()
+        words, margins = self.with_margins(bare)
         start, item, distance = self.candidates(words.values)
         row, size = np.searchsorted(words.offsets, start, "right") - 1, self.words.sizes[item]
         in_one_text = start + size <= words.offsets[row + 1]
@@ -186,7 +199,8 @@ class ItemIndex:
         good = np.flatnonzero(similarity >= self.criteria.min_similarity)
         good = good[np.lexsort((start[good], -similarity[good], item[good], row[good]))]
         best = good[run_offsets(row[good], item[good])[:-1]]
-        columns = {"start": start - words.offsets[row], "words": size, "distance": distance, "similarity": similarity}
+        first, end = np.clip([start, start + size] - words.offsets[row] - margins[row], 0, bare.sizes[row])
+        columns = {"start": first, "words": end - first, "distance": distance, "similarity": similarity}
         found = pa.record_batch({"item_id": self.ids.take(item), **columns}).take(best).to_struct_array()
         return pa.ListArray.from_arrays(np.searchsorted(row[best], np.arange(len(words) + 1)), found)
 
@@ -197,9 +211,10 @@ def with_leaks(
     """Add ``leaks``, the items of ``benchmark`` (``item_id``, ``text``) that each whole ``text`` contains.
 
     Each leak has the item's id, the window's first word and number of words, and its fingerprint distance and
-    similarity. Case and punctuation are ignored. Every row is judged alone and stays one row; a null or empty text
-    leaks nothing, and a column named ``leaks`` is replaced. Repeated items count once. A benchmark of more than
-    ``pass_bytes`` is searched in several passes over the documents, with the same result.
+    similarity. Case and punctuation are ignored. Where a text's start or end cuts an item short, the missing words
+    count as different ones. Every row is judged alone and stays one row; a null or empty text leaks nothing, and a
+    column named ``leaks`` is replaced. Repeated items count once. A benchmark of more than ``pass_bytes`` is searched
+    in several passes over the documents, with the same result.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     items = stored(_with_passes(items.distinct(), pass_bytes))

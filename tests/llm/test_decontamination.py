@@ -60,6 +60,17 @@ def test_edited_items_get_their_weighted_similarity_and_look_alikes_are_left_alo
     assert (leak.item_id, leak.similarity) == (45, pytest.approx(2 * both / sum(each)))
 
 
+def test_an_item_that_the_edge_of_a_text_cuts_short_is_found_beside_any_neighbour(spark):
+    words = ITEMS[45].split()
+    cuts = [words[1:], words[:-1], words[1:-1], [*prose(1, 40).split(), *words[:-2]]]
+    docs, items = documents(spark, map(" ".join, cuts)), benchmark(spark, enumerate(ITEMS))
+    together = values(with_leaks(docs.coalesce(1), items), "doc_id", "leaks")
+    # In the last text, the windows from word 38 to word 40 share equally much with the item, and the first counts.
+    assert [leak[:3] for _, [leak] in together] == [(45, 0, 58), (45, 0, 58), (45, 0, 57), (45, 38, 59)]
+    assert all(0.9 < leak.similarity < 1 for _, [leak] in together)
+    assert values(with_leaks(docs.repartitionByRange(4, "doc_id"), items), "doc_id", "leaks") == together
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     docs = documents(spark, [ITEMS[0]] * 3, doc_id=[None, 4, 4])
     found = with_leaks(docs, benchmark(spark, [(None, ITEMS[0])]))
