@@ -2,6 +2,10 @@
 
 Spark's JDBC writer can only append or overwrite, so the executors send ``INSERT ... ON CONFLICT``
 statements through a DB-API connection instead. PostgreSQL and SQLite both understand them.
+
+SQLite takes one writer at a time, and a commit rewrites every page that it touched. With random ids that is an
+index page for each row of a small transaction. So its tasks prepare their rows side by side, and then take
+turns to upsert all their batches in one transaction, in an order that keeps to few pages at a time.
 """
 
 from __future__ import annotations
@@ -13,11 +17,12 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from math import ceil
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from adtally.operators.conform import conform
 from adtally.schemas import Schema, ddl
@@ -25,9 +30,13 @@ from adtally.schemas import Schema, ddl
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows per transaction.
+# Rows per upsert.
 BATCH_ROWS = 500
 
+# Rows per SQLite transaction, and a page cache that holds their part of the key's index.
+STAGED_ROWS = 1_000_000
+CACHE_KIB = 128 * 1024
+
 # Columns that keep the value of their first insert.
 INSERT_ONLY = ("id", "created_at")
 
@@ -36,7 +45,7 @@ COLUMN_TYPES = {"string": "text", "timestamp": "timestamp with time zone", "doub
 
 
 class Sent(NamedTuple):
-    """How many rows went to the database, and in how many transactions."""
+    """How many rows went to the database, and in how many batches."""
 
     rows: int
     batches: int
@@ -49,6 +58,7 @@ class Database:
     ``connect`` opens a DB-API connection and is called on the executors, as in
     ``Database(partial(psycopg.connect, dsn))``. ``connections`` is how many of them may write at once.
     ``as_text`` sends decimals, dates and timestamps as text, for connections that have no such types.
+    ``staged_rows``, for SQLite only, is about the most rows in one transaction. Without it, each batch is committed.
     """
 
     connect: Callable[[], Any]
@@ -57,12 +67,13 @@ class Database:
     as_text: bool = False
     connections: int = 8
     batch_rows: int = BATCH_ROWS
+    staged_rows: int | None = None
 
     @classmethod
-    def sqlite(cls, path: str, **settings: int) -> Database:
+    def sqlite(cls, path: str, staged_rows: int | None = STAGED_ROWS, **settings: int) -> Database:
         """An SQLite file, which all executors must be able to reach and lock."""
         dialect = {"placeholder": "?", "create_view": "CREATE VIEW IF NOT EXISTS", "as_text": True}
-        return cls(partial(sqlite3.connect, path, timeout=3600), **dialect, **settings)
+        return cls(partial(sqlite3.connect, path, timeout=3600), staged_rows=staged_rows, **dialect, **settings)
 
     def execute(self, statement: str, *parameters: str) -> list[tuple]:
         """Run and commit one statement, and return its rows, if any."""
@@ -83,22 +94,24 @@ class Database:
         keys = f"PRIMARY KEY ({primary_key}), UNIQUE ({', '.join(key)})"
         self.execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, {keys})")
 
-    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> Sent:
-        """Insert or update rows by their unique key, one transaction per batch.
+    def upsert(self, rows: DataFrame, table: str, key: Sequence[str], order: Sequence[Column | str] = ()) -> Sent:
+        """Insert or update rows by their unique key, in batches. A task sends its rows by ``order``, then by key.
 
         Each key goes to one task, so tasks never wait for each other's rows. Sending a row twice is
         harmless, so a lost task or a stopped job can simply be run again.
         """
         updates = (f"{name} = excluded.{name}" for name in rows.columns if name not in (*key, *INSERT_ONLY))
-        statement = (
-            f"INSERT INTO {table} ({', '.join(rows.columns)}) "
-            f"VALUES ({', '.join(self.placeholder for _ in rows.columns)}) "
-            f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {', '.join(updates)}"
-        )
-        spread = rows.repartition(self.connections, *key).sortWithinPartitions(*key)
+        conflict = f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {', '.join(updates)}"
+        if self.staged_rows:
+            tasks = max(self.connections, ceil(rows.count() / self.staged_rows))
+            spread, sender = rows.repartitionByRange(tasks, *key), _send_staged
+        else:
+            spread, sender = rows.repartition(self.connections, *key), _send
+        spread = spread.sortWithinPartitions(*order, *key)
         if self.as_text:
             spread = spread.selectExpr(*(f"{_as_text(name, kind)} AS {name}" for name, kind in rows.dtypes))
-        per_task = spread.mapInArrow(partial(_send, self, statement), "rows bigint, batches bigint").collect()
+        send = partial(sender, self, table, rows.columns, conflict)
+        per_task = spread.mapInArrow(send, "rows bigint, batches bigint").collect()
         return Sent(sum(task.rows for task in per_task), sum(task.batches for task in per_task))
 
 
@@ -118,18 +131,51 @@ def _as_text(name: str, kind: str) -> str:
     return f"string({name})" if kind.startswith(("decimal", "date")) else name
 
 
-def _send(database: Database, statement: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send one task's rows and report how many they were."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as plain values. Text converts much faster by way of NumPy."""
+
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist() if column.type == pa.string() else column.to_pylist()
+
+    for batch in batches:
+        yield from zip(*map(values, batch.columns))
+
+
+def _send(
+    database: Database, table: str, names: list[str], conflict: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send one task's rows, one transaction per batch, and report how many they were."""
+    marks = ", ".join(database.placeholder for _ in names)
+    statement = f"INSERT INTO {table} ({', '.join(names)}) VALUES ({marks}) {conflict}"
     sent = transactions = 0
     with closing(database.connect()) as connection:
-        for chunk in batched(rows, database.batch_rows):
+        for chunk in batched(_tuples(batches), database.batch_rows):
             connection.cursor().executemany(statement, chunk)
             connection.commit()
             sent, transactions = sent + len(chunk), transactions + 1
     yield pa.RecordBatch.from_pydict({"rows": [sent], "batches": [transactions]})
 
 
+def _send_staged(
+    database: Database, table: str, names: list[str], conflict: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`_send`, in one transaction. The rows wait in a temporary table, which needs no lock to fill."""
+    columns, marks = ", ".join(names), ", ".join("?" for _ in names)
+    batch = f"SELECT * FROM staged_rows WHERE rowid > ? ORDER BY rowid LIMIT {database.batch_rows}"
+    # A failure undoes the whole transaction, so SQLite need not keep a second journal for each statement.
+    statement = f"INSERT OR ROLLBACK INTO {table} ({columns}) {batch} {conflict}"
+    with closing(database.connect()) as connection:
+        connection.execute(f"PRAGMA main.cache_size = -{CACHE_KIB}")
+        connection.execute(f"CREATE TEMPORARY TABLE staged_rows AS SELECT {columns} FROM {table} WHERE false")
+        sent = connection.executemany(f"INSERT INTO staged_rows VALUES ({marks})", _tuples(batches)).rowcount
+        connection.commit()
+        starts = range(0, sent, database.batch_rows)
+        for start in starts:
+            connection.execute(statement, (start,))
+        connection.commit()
+    yield pa.RecordBatch.from_pydict({"rows": [sent], "batches": [len(starts)]})
+
+
 def _fetch(
     database: Database, statement: str, values: Sequence[str], names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,8 @@ def published_champions(spark: SparkSession, database: Database, months: Iterabl
 
 
 def _send(database: Database, spec: TableSpec, rows: DataFrame) -> None:
-    sent = database.upsert(rows, spec.name, spec.key)
+    # Ids that begin alike share index pages, and a month's rows should lie together for the champion view.
+    sent = database.upsert(rows, spec.name, spec.key, order=(F.substring(spec.primary_key, 1, 2), "month_year"))
     logger.info("%s: sent %d rows in %d batches", spec.name, sent.rows, sent.batches)
 
 

@@ -181,3 +181,19 @@ def test_a_daily_run_sends_only_what_it_wrote_also_after_a_stop(spark, tmp_path)
 
     publish(database, store.ad_days(), store.account_days(), store.summary())
     assert database.execute("SELECT ad_id, spend FROM champion_ads") == [("A", 1000.04)]
+
+
+def commits(file) -> int:
+    """How many transactions have changed an SQLite file, as its header counts them."""
+    return int.from_bytes(file.read_bytes()[24:28])
+
+
+@pytest.mark.parametrize("settings, expected", [({}, 1), ({"staged_rows": 1000}, 3), ({"staged_rows": None}, 5)])
+def test_sqlite_commits_once_for_each_bounded_share_of_the_rows(spark, tmp_path, settings, expected):
+    database = Database.sqlite(str(tmp_path / "db"), connections=1, **settings)
+    database.create_table("ads", EXPORTED_AD_DAY, "id", AD_KEY, AD_KEY)
+    rows, before = [stored_row(ad_id=str(n)) for n in range(2500)], commits(tmp_path / "db")
+    sent = database.upsert(frame(spark, EXPORTED_AD_DAY, rows), "ads", AD_KEY)
+    assert commits(tmp_path / "db") - before == expected
+    assert sent.rows == 2500 and sent.batches >= 5
+    assert sorted(database.execute("SELECT id, ad_id FROM ads")) == sorted((row["id"], row["ad_id"]) for row in rows)
