@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
 from http.client import HTTPException
-from itertools import batched, count
+from itertools import batched, count, groupby
 from time import sleep
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
@@ -25,7 +25,7 @@ from adtally.functions.dates import DEFAULT_DAYS_BACK, utc_date
 from adtally.operators.reports import REPORTS, Report
 from adtally.schemas import PAGE, ddl
 from adtally.sources.landing import Landing
-from adtally.workspace import side_by_side, stored
+from adtally.workspace import side_by_side, small_batches, stored
 
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -164,7 +164,11 @@ class Fetch:
 
 
 def fetch_reports(
-    runs: DataFrame, connect: Callable[[dict], Platform], landing: Landing, limit: RateLimit = RateLimit()
+    runs: DataFrame,
+    connect: Callable[[dict], Platform],
+    landing: Landing,
+    limit: RateLimit = RateLimit(),
+    recorded: DataFrame | None = None,
 ) -> Fetch:
     """Fetch each run's ad report and, if that arrives whole, its account report. Every reply is landed.
 
@@ -172,11 +176,15 @@ def fetch_reports(
     ``connect`` gives the platform for a run from its row, whose other columns can say how to reach the account.
     Runs are spread over the connections by their id, so a large account is best split into several runs. A failed
     run holds up no other. A task that is lost leaves nothing behind and is simply run again.
+
+    ``recorded`` has earlier pages with the name of their ``report``, for a platform that answers from them. A run's
+    row then has an iterator over its own as ``recorded``, in the order of asking, so they are never held all at once.
     """
     since = F.expr(f"until - greatest(-1, least(nvl(days_back, {DEFAULT_DAYS_BACK}), unix_date(until)))")
     requests = runs.withColumn("until", utc_date("started_at")).withColumn("since", since)
     fetch = partial(_fetch_runs, connect, limit, {report.name: tuple(report.raw) for report in REPORTS})
-    received = stored(requests.repartition(limit.connections, "run_id").mapInArrow(fetch, ddl(RECEIVED)))
+    with small_batches(runs.sparkSession):
+        received = stored(_dealt_out(requests, recorded, limit.connections).mapInArrow(fetch, ddl(RECEIVED)))
 
     def land(report: Report) -> None:
         landing.land(report, received.where(F.col("report") == report.name).where("page IS NOT NULL"))
@@ -223,6 +231,27 @@ def _outline(body: str | None) -> tuple[bool, object]:
     return readable, page.get("has_next") if readable else None
 
 
+def _dealt_out(requests: DataFrame, recorded: DataFrame | None, tasks: int) -> DataFrame:
+    """Spread the runs over tasks, each followed by a row for each of its recorded pages."""
+    if recorded is None:
+        return requests.repartition(tasks, "run_id")
+    pages = recorded.select("run_id", F.struct("report", "page", "fetched_at", "body").alias("recorded"))
+    turn = F.array_position(F.lit([report.name for report in REPORTS]), F.col("recorded.report"))
+    both = requests.unionByName(pages, allowMissingColumns=True).repartition(tasks, "run_id")
+    return both.sortWithinPartitions("run_id", F.col("recorded").isNotNull(), turn, "recorded.page")
+
+
+def _runs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The runs that :func:`_dealt_out` gave one task. Rows become Python objects only a few at a time."""
+    slices = (batch.slice(start, PAGES_HELD) for batch in batches for start in range(0, len(batch), PAGES_HELD))
+    for _, rows in groupby((row for some in slices for row in some.to_pylist()), lambda row: row["run_id"]):
+        for row in rows:
+            if "recorded" not in row:
+                yield row
+            elif row["recorded"] is None:
+                yield {**row, "recorded": (later["recorded"] for later in rows if later["recorded"])}
+
+
 def _fetch_runs(
     connect: Callable[[dict], Platform], limit: RateLimit, fields: dict[str, tuple], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -237,6 +266,6 @@ def _fetch_runs(
                     return
 
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in RECEIVED.items())
-    rows = (row for batch in batches for run in batch.to_pylist() for row in rows_of(run))
+    rows = (row for run in _runs_in(batches) for row in rows_of(run))
     for some in batched(rows, PAGES_HELD):
         yield pa.RecordBatch.from_pylist(list(some), schema)

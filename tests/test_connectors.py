@@ -197,3 +197,25 @@ def test_sqlite_commits_once_for_each_bounded_share_of_the_rows(spark, tmp_path,
     assert commits(tmp_path / "db") - before == expected
     assert sent.rows == 2500 and sent.batches >= 5
     assert sorted(database.execute("SELECT id, ad_id FROM ads")) == sorted((row["id"], row["ad_id"]) for row in rows)
+
+
+class ListsItsRecording:
+    def __init__(self, run):
+        self.recorded = run["recorded"]
+
+    def page(self, request, cursor):
+        streamed = iter(self.recorded) is self.recorded
+        return reply_with([streamed, *(f"{reply['report']} {reply['page']}" for reply in self.recorded)], None)
+
+
+def test_recorded_pages_reach_their_run_one_by_one_in_the_order_of_asking(spark, tmp_path):
+    run = {"request_account_id": "a", "started_at": "2025-01-10"}
+    runs = frame(spark, LOAD_RUN, [{"run_id": run_id, **run} for run_id in (1, 2)])
+    backwards = (page(report="ad", page=n) for n in range(70, 0, -1))
+    pages = [page(report="account"), page(report="ad", run_id=3), *backwards]
+    landing, recorded = Landing(spark, tmp_path), frame(spark, {**PAGE, "report": "string"}, pages)
+    settings = spark.conf.getAll
+    platform.fetch_reports(runs, ListsItsRecording, landing, RateLimit(connections=1, pause=0), recorded)
+    seen = {run_id: json.loads(body)["data"] for run_id, body in values(landing.pages(AD_REPORT), "run_id", "body")}
+    assert seen == {1: [True, *(f"ad {n}" for n in range(1, 71)), "account 1"], 2: [True]}
+    assert spark.conf.getAll == settings
