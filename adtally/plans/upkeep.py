@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import DateWindow
+from adtally.functions.dates import DateWindow, dates_in
 from adtally.functions.sums import sums_or_zero
 from adtally.operators.creators import Roster
 from adtally.operators.reports import REPORTS
@@ -17,7 +17,7 @@ from adtally.store.load import Load
 from adtally.store.store import Store
 from adtally.store.upkeep import History, hand_over, replace_roster, revoke_loads
 from adtally.store.views import SqlReader
-from adtally.workspace import work_folder
+from adtally.workspace import stored, work_folder
 
 # An analyst's statement: each account's month, how its ads' returns lie around 5.5, and its champions.
 ACCOUNT_RETURNS = """
@@ -79,10 +79,12 @@ def roll_back_loads(
     store = loaded_store(tables, REPORTS, run_time=run_time)
     history = History(*map(tables.read, ("ad_feed", "account_feed", "stored_ad_days", "stored_account_days")))
     before = revoke_loads(store, fetched, history, run_time)
-    before = before.selectExpr(*AD_KEY, "spend AS revoked_spend", "purchase_value AS revoked_value")
-    return before.join(store.ad_table.read(), list(AD_KEY), "left").selectExpr(
+    before = stored(before.selectExpr(*AD_KEY, "spend AS revoked_spend", "purchase_value AS revoked_value"))
+    after = store.ad_table.read_days(dates_in(before, "date_start"))
+    after = after.withColumn("origin", F.expr("if(run_id IS NULL, 'stored', 'earlier_fetch')"))
+    return before.join(after, list(AD_KEY), "left").selectExpr(
         *AD_KEY,
-        "CASE WHEN id IS NULL THEN 'removed' WHEN run_id IS NULL THEN 'stored' ELSE 'earlier_fetch' END AS outcome",
+        "nvl(origin, 'removed') AS outcome",
         "revoked_spend",
         "revoked_value",
         "fetched_at",

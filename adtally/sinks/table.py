@@ -35,6 +35,9 @@ GRAINS = ("month", "day")
 # A table is compacted whenever its version number reaches a multiple of this.
 COMPACT_EVERY = 16
 
+# Rows that lie in evenly sized tasks already are written from there, if they fill at most this many partitions.
+FEW_PARTITIONS = 16
+
 Writes = Mapping[str, list[str]]
 
 
@@ -189,13 +192,14 @@ class Table:
     ) -> None:
         """Replace the partitions that hold ``days`` (default all) by ``change`` of their rows, as deleting takes."""
         base = self.version()
-        self._replace(base, base.writes_around(days), change, checked)
+        old = base.writes_around(days)
+        self._replace(base, old, change, checked, gather=len(old) > FEW_PARTITIONS)
 
     def compact(self) -> None:
         """Rewrite each partition that has several folders into one, which readers then need not merge."""
         base = self.version()
         if layered := {partition: writes for partition, writes in base.writes.items() if len(writes) > 1}:
-            self._replace(base, layered, lambda rows: rows, checked=True)
+            self._replace(base, layered, lambda rows: rows, checked=True, gather=True)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and failed writes.
@@ -238,17 +242,22 @@ class Table:
         self._publish_on_top(base, written, batch)
         return rows
 
-    def _replace(self, base: Version, old: Writes, change: Callable[[DataFrame], DataFrame], checked: bool) -> None:
+    def _replace(
+        self, base: Version, old: Writes, change: Callable[[DataFrame], DataFrame], checked: bool, gather: bool
+    ) -> None:
         kept = {partition: held for partition, held in base.writes.items() if partition not in old}
-        written = self._write(base, change(self._read(old)))
+        written = self._write(base, change(self._read(old)), gather)
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"{self.spec.name}: rows fall outside the partitions being rewritten: {strays}")
         if not checked:
             self.spec.check(self._read(written), self._read(kept))
         self._publish(base, {**kept, **written})
 
-    def _write(self, base: Version, rows: DataFrame) -> Writes:
-        """Write rows to a new folder, whose name sorts after earlier ones, and tell which partitions they filled."""
+    def _write(self, base: Version, rows: DataFrame, gather: bool = True) -> Writes:
+        """Write rows to a new folder, whose name sorts after earlier ones, and tell which partitions they filled.
+
+        Without ``gather`` the rows are not shuffled, and each task writes a file for each partition that it has.
+        """
         write = f"{base.number + 1:010d}-{uuid.uuid4().hex}"
         folder = f"{self.data.path}/write={write}"
         if self.spec.dated_by:
@@ -259,7 +268,9 @@ class Table:
             return {"": [write]}
         # Rebalancing splits large partitions over many files and gathers small ones in few. Rows in date
         # order let readers skip row groups by their statistics.
-        ordered = rows.hint("rebalance", *base.partition_by).sortWithinPartitions("month_year", self.spec.dated_by)
+        if gather:
+            rows = rows.hint("rebalance", *base.partition_by)
+        ordered = rows.sortWithinPartitions("month_year", self.spec.dated_by)
         ordered.write.partitionBy(*base.partition_by).parquet(folder)
         pattern = "/".join(f"{column}=*" for column in base.partition_by)
         return {partition: [write] for partition in Folder(self.spark, folder).find(pattern)}

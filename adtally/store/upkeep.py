@@ -3,14 +3,16 @@
 Each of them can be stopped at any point, and is finished by running it again.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import DateWindow, dates_in, utc_date, utc_now
+from adtally.files import Folder
+from adtally.functions.dates import DateWindow, dates_in, on_days, utc_date, utc_now
 from adtally.operators.arrivals import latest
 from adtally.operators.conform import conform
 from adtally.operators.creators import Roster
@@ -18,7 +20,7 @@ from adtally.operators.records import account_records, ad_records, with_derived_
 from adtally.operators.reports import ACCOUNT_REPORT, AD_REPORT
 from adtally.sinks.table import Table
 from adtally.store.store import Store
-from adtally.workspace import side_by_side
+from adtally.workspace import side_by_side, stored
 
 
 class History(NamedTuple):
@@ -52,26 +54,29 @@ def revoke_loads(store: Store, fetched: DateWindow, history: History, run_time:
     ad_rows, account_rows = AD_REPORT.valid_rows(history.ad_feed), ACCOUNT_REPORT.valid_rows(history.account_feed)
     bad_ads, bad_accounts = store.ad_table.read().where(revoked), store.account_table.read().where(revoked)
 
-    def restore(table: Table, bad: DataFrame, *sources: DataFrame) -> None:
+    def restore(table: Table, bad: DataFrame, arrivals: DataFrame, records: Callable, export: DataFrame) -> None:
         key, schema = list(table.spec.key), table.spec.schema
         lifelong = [name for name in ("id", "created_at") if name in schema]
-        fed, exported = (conform(rows, schema).drop(*lifelong) for rows in sources)
-        restored = latest(fed.union(exported).join(bad.select(*key, *lifelong), key), key)
+        wanted = stored(bad.select(*key, *lifelong), scratch)
+        days = dates_in(wanted, "date_start")
+        if not days:
+            return
+        # The date is part of the key, so the history of other dates can be dropped before any shuffle.
+        concerned = on_days("date_start", days)
+        others = records(arrivals.where(concerned & ~revoked).join(wanted, key, "left_semi"))
+        fed, exported = (conform(rows, schema).drop(*lifelong) for rows in (others, export))
+        restored = latest(fed.union(exported.where(concerned)).join(wanted, key), key)
         restored = conform(restored.withColumn("updated_at", F.lit(run_time)), schema)
-        if days := dates_in(bad, "date_start"):
-            table.rewrite(lambda rows: rows.where(~revoked).union(restored), days, checked=True)
-
-    def other_arrivals(rows: DataFrame, table: Table, bad: DataFrame) -> DataFrame:
-        return rows.where(~revoked).join(bad, list(table.spec.key), "left_semi")
-
-    ads = ad_records(other_arrivals(ad_rows, store.ad_table, bad_ads), roster)
-    accounts = account_records(other_arrivals(account_rows, store.account_table, bad_accounts))
-    reported, *_ = side_by_side(
-        store.spark,
-        lambda: dates_in(ad_rows.where(revoked), "date_start"),
-        lambda: restore(store.ad_table, bad_ads, ads, with_derived_columns(history.ad_days, roster)),
-        lambda: restore(store.account_table, bad_accounts, accounts, history.account_days),
-    )
+        table.rewrite(lambda rows: rows.where(~revoked).union(restored), days, checked=True)
+
+    exported_ads = with_derived_columns(history.ad_days, roster)
+    with Folder(store.spark, store.root).temporary_child() as scratch:
+        reported, *_ = side_by_side(
+            store.spark,
+            lambda: dates_in(ad_rows.where(revoked), "date_start"),
+            lambda: restore(store.ad_table, bad_ads, ad_rows, partial(ad_records, roster=roster), exported_ads),
+            lambda: restore(store.account_table, bad_accounts, account_rows, account_records, history.account_days),
+        )
     _refresh_after_removal(store, {day[:7] for day in reported}, run_time)
     return bad_ads
 

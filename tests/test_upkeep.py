@@ -20,6 +20,7 @@ from tests.support import (
     numbered,
     raw_row,
     run_sql,
+    sql_settings,
     stop_before_write,
     stored_row,
     values,
@@ -107,3 +108,19 @@ def test_both_summaries_after_a_hand_over_equal_their_sql(spark, data_dirs, data
     (columns, expected), result = run_sql(data_dirs[data], both), hand_over_account(spark, data_dirs[data])
     assert result.dtypes == columns
     assert_same_rows(result.collect(), expected)
+
+
+def test_revoking_leaves_the_history_of_other_dates_out_of_its_shuffles(spark, tmp_path):
+    rows = numbered(raw_row("2025-01-10", fetched_at="2025-03-02", spend="2"))
+    ads, accounts = exported(spark, stored_row("2025-01-10", spend=1), stored_row("2024-06-01", spend=9))
+    feeds = frame(spark, AD_FEED, rows), frame(spark, ACCOUNT_FEED, [])
+    store = Store(spark, tmp_path / "store")
+    store.set_up(ads)
+    Load(store).ads(feeds[0])
+
+    ads.write.parquet(str(tmp_path / "export"))
+    trap = "if(year(date_start) = 2024, raise_error('another date was shuffled'), ad_name) AS ad_name"
+    trapped = spark.read.parquet(str(tmp_path / "export")).selectExpr("* EXCEPT (ad_name)", trap)
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        revoke_loads(store, DateWindow(date(2025, 3, 2), date(2025, 3, 2)), History(*feeds, trapped, accounts))
+    assert values(store.ad_days(), "spend") == [1, 9]
