@@ -262,15 +262,18 @@ class Table:
         folder = f"{self.data.path}/write={write}"
         if self.spec.dated_by:
             rows = rows.withColumn("month_year", month_key(self.spec.dated_by))
-        rows = conform(rows, self.spec.schema, self.spec.defaults)
         if not base.partition_by:
-            rows.write.parquet(folder)
+            conform(rows, self.spec.schema, self.spec.defaults).write.parquet(folder)
             return {"": [write]}
+        # Omitted columns are filled in last. Spark sizes tasks by compressed bytes, where such columns count for
+        # next to nothing, but in the sort they would take their full width.
+        rows = conform(rows, {name: kind for name, kind in self.spec.schema.items() if name in rows.columns})
         # Rebalancing splits large partitions over many files and gathers small ones in few. Rows in date
         # order let readers skip row groups by their statistics.
         if gather:
             rows = rows.hint("rebalance", *base.partition_by)
         ordered = rows.sortWithinPartitions("month_year", self.spec.dated_by)
+        ordered = conform(ordered, self.spec.schema, self.spec.defaults)
         ordered.write.partitionBy(*base.partition_by).parquet(folder)
         pattern = "/".join(f"{column}=*" for column in base.partition_by)
         return {partition: [write] for partition in Folder(self.spark, folder).find(pattern)}

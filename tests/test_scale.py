@@ -6,6 +6,7 @@ from datetime import date
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adtally.analysis import champions
 from adtally.analysis.lifecycle import families
@@ -21,6 +22,7 @@ from adtally.operators.running import magnitude_band, with_running_totals
 from adtally.plans import loads, publishing, sql, streams, upkeep
 from adtally.schemas import AD_FEED, AD_KEY, EXPORTED_AD_DAY
 from adtally.sources.tables import Tables
+from adtally.store.store import Store
 from tests.support import (
     assert_same_rows,
     frame,
@@ -182,3 +184,24 @@ def test_a_chain_of_renames_is_one_family(spark):
     ]
     found = families(frame(spark, EXPORTED_AD_DAY, rows))
     assert values(found, "family_id", "family_ads", "family_spend") == [("000", 120, 240)] * 120
+
+
+@pytest.fixture
+def written_frames(monkeypatch):
+    """The frames that are written as Parquet, as they are written."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
+def test_columns_that_a_write_omits_are_filled_in_after_its_sort(spark, tmp_path, written_frames, plan_of):
+    table = Store(spark, tmp_path, "month").ad_table
+    table.insert(frame(spark, {name: EXPORTED_AD_DAY[name] for name in AD_KEY}, [stored_row()]))
+    [sorted_columns] = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan_of(written_frames[0], "formatted"))
+    assert re.findall(r"(\w+)#", sorted_columns) == [*AD_KEY, "month_year"]
+    assert values(table.read(), "length(id)", "ad_name", "spend") == [(36, None, 0)]
