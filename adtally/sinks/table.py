@@ -150,7 +150,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None, checked: bool = False) -> DataFrame:
         """Write rows that take the place of any with the same key, and return them as written."""
-        return self._append(self.version(), rows, batch, checked)
+        return self._append(self.version(), rows, batch, checked, gather=True)
 
     def upsert(
         self,
@@ -165,12 +165,15 @@ class Table:
         """
         spec, base = self.spec, self.version()
         if spec.dated_by:
-            stored = self._read_days(base, dates_in(rows, spec.dated_by) if days is None else list(days))
+            days = dates_in(rows, spec.dated_by) if days is None else list(days)
+            stored = self._read_days(base, days)
         else:
-            stored = self._read(base.writes)
+            days, stored = [], self._read(base.writes)
         hashed = {KEY_HASH: "bigint"} if KEY_HASH in rows.columns else {}
         incoming = conform(rows, {**spec.schema, **hashed}, spec.defaults)
-        return self._append(base, upserted(stored, incoming, spec.key, run_time or utc_now()), None, checked)
+        # Rows with a key hash have been through a shuffle by key.
+        gather = not hashed or len(set(map(base.partition_of, days))) > FEW_PARTITIONS
+        return self._append(base, upserted(stored, incoming, spec.key, run_time or utc_now()), None, checked, gather)
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows exactly as they are. One whose id or key the table holds already breaks a rule."""
@@ -234,8 +237,8 @@ class Table:
     def _read_days(self, version: Version, days: list[str], keys: DataFrame | None = None) -> DataFrame:
         return self._read(version.writes_around(days), keys).where(on_days(self.spec.dated_by, days))
 
-    def _append(self, base: Version, rows: DataFrame, batch: int | None, checked: bool) -> DataFrame:
-        written = {} if base.has_applied(batch) else self._write(base, rows)
+    def _append(self, base: Version, rows: DataFrame, batch: int | None, checked: bool, gather: bool) -> DataFrame:
+        written = {} if base.has_applied(batch) else self._write(base, rows, gather)
         rows = self._read(written)
         if not checked:
             self.spec.check(rows, self._read(base.writes).join(rows, list(self.spec.key), "left_anti"))
@@ -274,7 +277,7 @@ class Table:
             rows = rows.hint("rebalance", *base.partition_by)
         ordered = rows.sortWithinPartitions("month_year", self.spec.dated_by)
         ordered = conform(ordered, self.spec.schema, self.spec.defaults)
-        ordered.write.partitionBy(*base.partition_by).parquet(folder)
+        ordered.write.partitionBy(*base.partition_by).parquet(folder, compression="zstd")
         pattern = "/".join(f"{column}=*" for column in base.partition_by)
         return {partition: [write] for partition in Folder(self.spark, folder).find(pattern)}
 

@@ -22,6 +22,7 @@ from adtally.operators.running import magnitude_band, with_running_totals
 from adtally.plans import loads, publishing, sql, streams, upkeep
 from adtally.schemas import AD_FEED, AD_KEY, EXPORTED_AD_DAY
 from adtally.sources.tables import Tables
+from adtally.store.load import Load
 from adtally.store.store import Store
 from tests.support import (
     assert_same_rows,
@@ -205,3 +206,14 @@ def test_columns_that_a_write_omits_are_filled_in_after_its_sort(spark, tmp_path
     [sorted_columns] = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan_of(written_frames[0], "formatted"))
     assert re.findall(r"(\w+)#", sorted_columns) == [*AD_KEY, "month_year"]
     assert values(table.read(), "length(id)", "ad_name", "spend") == [(36, None, 0)]
+
+
+@pytest.mark.parametrize("grain, gathered", [("month", False), ("day", True)])
+def test_a_load_shuffles_its_rows_again_only_for_many_partitions(
+    spark, tmp_path, written_frames, plan_of, grain, gathered
+):
+    store = Store(spark, tmp_path, grain)
+    Load(store).ads(frame(spark, AD_FEED, numbered(*(raw_row(f"2025-01-{day}") for day in range(10, 30)))))
+    assert ("REBALANCE" in plan_of(written_frames[0])) == gathered
+    assert store.ad_days().count() == 20
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
