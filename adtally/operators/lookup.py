@@ -1,5 +1,7 @@
 """Join rows to an aggregate of their group, when one group may hold much of the data."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,11 @@ def look_up(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns. Null agrees with null."""
+def matching(rows: DataFrame, keys: DataFrame, never_null: Collection[str] = ()) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Null agrees with null.
+
+    Columns that are ``never_null`` in the rows are joined as they are, so a later step by them needs no new shuffle.
+    """
     wanted = keys.selectExpr(*(f"{name} AS wanted_{name}" for name in keys.columns)).distinct().hint("rebalance")
-    return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in keys.columns)), "left_semi")
+    agree = (f"{name} {'=' if name in never_null else '<=>'} wanted_{name}" for name in keys.columns)
+    return rows.join(wanted, F.expr(" AND ".join(agree)), "left_semi")

@@ -222,7 +222,7 @@ class Table:
         def scan(chosen: Writes) -> DataFrame:
             reader = self.spark.read.schema(ddl({**self.spec.schema, "write": "string"}))
             found = reader.option("basePath", self.data.path).parquet(*self._folders(chosen))
-            return found if keys is None else matching(found, keys)
+            return found if keys is None else matching(found, keys, self.spec.required)
 
         rows = None
         if plain := {partition: held for partition, held in writes.items() if len(held) == 1}:

@@ -14,10 +14,8 @@ from adtally.sources.tables import SCHEMAS, Tables
 
 DEFAULT_BATCHES = 3
 
-# A copy is read once and in full, so dictionaries and statistics would cost more than they save.
-PLAIN_PARQUET = dict.fromkeys(
-    ("parquet.enable.dictionary", "parquet.column.statistics.enabled", "parquet.size.statistics.enabled"), False
-)
+# A copy is read once and in full, so statistics would cost more than they save.
+NO_STATISTICS = dict.fromkeys(("parquet.column.statistics.enabled", "parquet.size.statistics.enabled"), False)
 
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
@@ -37,7 +35,8 @@ def replay_feed(tables: Tables, name: str, scratch: str | None, batches: int = D
     spark, schema, folder = tables.spark, ddl(SCHEMAS[name]), tables.path(name)
     if scratch:
         rows, folder = tables.read(name), f"{scratch}/{name}"
-        rows.write.options(**PLAIN_PARQUET, maxRecordsPerFile=_rows_per_file(rows, batches)).parquet(folder)
+        writer = rows.write.options(**NO_STATISTICS, maxRecordsPerFile=_rows_per_file(rows, batches))
+        writer.parquet(folder, compression="zstd")
     files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _files_per_batch(files, batches))
     return reader.parquet(folder)

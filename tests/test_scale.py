@@ -217,3 +217,12 @@ def test_a_load_shuffles_its_rows_again_only_for_many_partitions(
     assert ("REBALANCE" in plan_of(written_frames[0])) == gathered
     assert store.ad_days().count() == 20
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_the_revised_rows_of_some_ads_are_merged_where_they_were_picked(spark, tmp_path, large_inputs, plan_of):
+    table = Store(spark, tmp_path, "month").ad_table
+    for spend in (1, 2):
+        table.append(frame(spark, EXPORTED_AD_DAY, [stored_row(ad_id=ad, spend=spend) for ad in "AB"]), checked=True)
+    picked = table.read(keys=frame(spark, {"ad_id": "string"}, [{"ad_id": "A"}, {"ad_id": None}]))
+    assert "Exchange hashpartitioning(key_hash" not in plan_of(picked)
+    assert values(picked, "ad_id", "spend") == [("A", 2)]
