@@ -202,10 +202,10 @@ def written_frames(monkeypatch):
 
 def test_columns_that_a_write_omits_are_filled_in_after_its_sort(spark, tmp_path, written_frames, plan_of):
     table = Store(spark, tmp_path, "month").ad_table
-    table.insert(frame(spark, {name: EXPORTED_AD_DAY[name] for name in AD_KEY}, [stored_row()]))
+    table.insert(frame(spark, {name: EXPORTED_AD_DAY[name] for name in AD_KEY}, [stored_row(), stored_row(ad_id="B")]))
     [sorted_columns] = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan_of(written_frames[0], "formatted"))
     assert re.findall(r"(\w+)#", sorted_columns) == [*AD_KEY, "month_year"]
-    assert values(table.read(), "length(id)", "ad_name", "spend") == [(36, None, 0)]
+    assert values(table.read(), "length(id)", "ad_name", "spend") == [(36, None, 0)] * 2
 
 
 @pytest.mark.parametrize("grain, gathered", [("month", False), ("day", True)])
