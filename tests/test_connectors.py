@@ -219,3 +219,14 @@ def test_recorded_pages_reach_their_run_one_by_one_in_the_order_of_asking(spark,
     seen = {run_id: json.loads(body)["data"] for run_id, body in values(landing.pages(AD_REPORT), "run_id", "body")}
     assert seen == {1: [True, *(f"ad {n}" for n in range(1, 71)), "account 1"], 2: [True]}
     assert spark.conf.getAll == settings
+
+
+def test_a_daily_run_commits_all_of_a_tasks_batches_at_once(spark, tmp_path):
+    store, landing = Store(spark, tmp_path / "store"), Landing(spark, tmp_path / "landing")
+    database = Database.sqlite(str(tmp_path / "db"), connections=1)
+    landing.land(AD_REPORT, frame(spark, PAGE, [page(*(raw_row(ad_id=str(n)) for n in range(1200)))]))
+    prepare(database)
+    before = commits(tmp_path / "db")
+    load_and_publish(store, landing, database, as_of=date(2025, 1, 12))
+    assert commits(tmp_path / "db") - before == len(["ad_days", "monthly_summary"])
+    assert sorted(database.execute("SELECT ad_id, id FROM ad_days")) == values(store.ad_days(), "ad_id", "id")
