@@ -6,12 +6,16 @@ statements through a DB-API connection instead. PostgreSQL and SQLite both under
 SQLite takes one writer at a time, and a commit rewrites every page that it touched. With random ids that is an
 index page for each row of a small transaction. So its tasks prepare their rows side by side, and then take
 turns to upsert all their batches in one transaction, in an order that keeps to few pages at a time.
+
+No order suits the indexes of both the id and the key. A whole table, sent in ranges of its key, would rewrite
+the id's index in every transaction. So it is sent in ranges of its id, and its other indexes are built once.
 """
 
 from __future__ import annotations
 
 import sqlite3
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -37,6 +41,13 @@ BATCH_ROWS = 500
 STAGED_ROWS = 1_000_000
 CACHE_KIB = 128 * 1024
 
+# Rows per transaction of a fill. These share no pages, so small ones cost no more and keep few rows waiting.
+FILL_ROWS = 250_000
+
+# SQLite's helper threads for sorting an index, and the memory that each fills before it spills.
+SORT_THREADS = 3
+SORT_KIB = 16 * 1024
+
 # Columns that keep the value of their first insert.
 INSERT_ONLY = ("id", "created_at")
 
@@ -91,8 +102,7 @@ class Database:
         columns = (
             f"{name} {COLUMN_TYPES.get(kind, kind)}{' NOT NULL' * (name in required)}" for name, kind in schema.items()
         )
-        keys = f"PRIMARY KEY ({primary_key}), UNIQUE ({', '.join(key)})"
-        self.execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, {keys})")
+        self.execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, {_keys(primary_key, key)})")
 
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str], order: Sequence[Column | str] = ()) -> Sent:
         """Insert or update rows by their unique key, in batches. A task sends its rows by ``order``, then by key.
@@ -107,11 +117,50 @@ class Database:
             spread, sender = rows.repartitionByRange(tasks, *key), _send_staged
         else:
             spread, sender = rows.repartition(self.connections, *key), _send
-        spread = spread.sortWithinPartitions(*order, *key)
+        return self._write(spread.sortWithinPartitions(*order, *key), table, sender, conflict)
+
+    def fill(
+        self, rows: DataFrame, table: str, primary_key: str, key: Sequence[str], order: Sequence[Column | str] = ()
+    ) -> Sent:
+        """Like :meth:`upsert`, for a whole table's rows. An empty SQLite table takes them in linear time.
+
+        They go to a draft without the unique key, which gets its indexes and takes the table's place in one
+        transaction. So the table enforces all its rules throughout, and stays empty if the job stops. Should an id
+        or a key repeat, or another writer come first, the draft is given up and the rows are upserted.
+        """
+        columns = self.staged_rows and self._columns_if_empty(table, _keys(primary_key, key))
+        if columns:
+            draft, session = f"{table}_{uuid.uuid4().hex}", rows.sparkSession
+            tasks = max(self.connections, ceil(rows.count() / min(self.staged_rows, FILL_ROWS)))
+            spread = rows.repartitionByRange(tasks, primary_key).sortWithinPartitions(*order, *key)
+            self.execute(f"CREATE TABLE {draft} ({columns}, PRIMARY KEY ({primary_key}))")
+            try:
+                sent = self._write(spread, draft, _send_staged, f"ON CONFLICT ({primary_key}) DO NOTHING")
+                # SQLite sorts in the calling process, and it is the executors that have scratch space.
+                adopt = partial(_adopt, self, draft, table, key, sent.rows)
+                [outcome] = session.range(1, numPartitions=1).mapInArrow(adopt, "adopted boolean").collect()
+                if outcome.adopted:
+                    return sent
+            finally:
+                self.execute(f"DROP TABLE IF EXISTS {draft}")
+        return self.upsert(rows, table, key, order)
+
+    def _columns_if_empty(self, table: str, keys: str) -> str | None:
+        """The column definitions of an SQLite table, if it has no rows and its declaration ends in these keys."""
+        start, end = f"CREATE TABLE {table} (", f", {keys})"
+        for (declared,) in self.execute("SELECT sql FROM sqlite_master WHERE type = 'table' AND name = ?", table):
+            # Triggers have to see each row arrive.
+            in_use = f"SELECT 1 FROM {table} UNION ALL SELECT 1 FROM sqlite_master WHERE type = 'trigger' LIMIT 1"
+            if declared.startswith(start) and declared.endswith(end) and not self.execute(in_use):
+                return declared.removeprefix(start).removesuffix(end)
+        return None
+
+    def _write(self, rows: DataFrame, table: str, sender: Callable, conflict: str) -> Sent:
+        """Have each task send its rows as they lie."""
         if self.as_text:
-            spread = spread.selectExpr(*(f"{_as_text(name, kind)} AS {name}" for name, kind in rows.dtypes))
+            rows = rows.selectExpr(*(f"{_as_text(name, kind)} AS {name}" for name, kind in rows.dtypes))
         send = partial(sender, self, table, rows.columns, conflict)
-        per_task = spread.mapInArrow(send, "rows bigint, batches bigint").collect()
+        per_task = rows.mapInArrow(send, "rows bigint, batches bigint").collect()
         return Sent(sum(task.rows for task in per_task), sum(task.batches for task in per_task))
 
 
@@ -125,6 +174,10 @@ def read_rows(
     return conform(tasks.mapInArrow(fetch, ddl(dict.fromkeys(schema, "string"))), schema)
 
 
+def _keys(primary_key: str, key: Sequence[str]) -> str:
+    return f"PRIMARY KEY ({primary_key}), UNIQUE ({', '.join(key)})"
+
+
 def _as_text(name: str, kind: str) -> str:
     if kind == "timestamp":
         return f"concat(string(timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ'1970-01-01')), '+00:00')"
@@ -132,10 +185,11 @@ def _as_text(name: str, kind: str) -> str:
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows as plain values. Text converts much faster by way of NumPy."""
+    """The rows as plain values. Text, and integers without nulls, convert much faster by way of NumPy."""
 
     def values(column: pa.Array) -> list:
-        return column.to_numpy(zero_copy_only=False).tolist() if column.type == pa.string() else column.to_pylist()
+        plain = column.type == pa.string() or (pa.types.is_integer(column.type) and not column.null_count)
+        return column.to_numpy(zero_copy_only=False).tolist() if plain else column.to_pylist()
 
     for batch in batches:
         yield from zip(*map(values, batch.columns))
@@ -176,6 +230,33 @@ def _send_staged(
     yield pa.RecordBatch.from_pydict({"rows": [sent], "batches": [len(starts)]})
 
 
+def _adopt(
+    database: Database, draft: str, table: str, key: Sequence[str], rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put a draft in the place of the empty table, with its key and indexes, if it holds all ``rows`` under them."""
+    for _ in batches:
+        with closing(database.connect()) as connection:
+            connection.execute(f"PRAGMA threads = {SORT_THREADS}")
+            connection.execute(f"PRAGMA main.cache_size = -{SORT_KIB}")
+            # Views go on naming the table, although it is missing for a moment.
+            connection.execute("PRAGMA legacy_alter_table = ON")
+            connection.execute("BEGIN IMMEDIATE")
+            whole = f"SELECT (SELECT count(*) FROM {draft}) = {rows} AND NOT EXISTS (SELECT 1 FROM {table})"
+            named = "SELECT sql FROM sqlite_master WHERE type = 'index' AND tbl_name = ? AND sql IS NOT NULL"
+            [(adopted,)], indexes = connection.execute(whole).fetchall(), connection.execute(named, (table,)).fetchall()
+            try:
+                if adopted:
+                    connection.execute(f"DROP TABLE {table}")
+                    connection.execute(f"ALTER TABLE {draft} RENAME TO {table}")
+                    connection.execute(f"CREATE UNIQUE INDEX {draft}_key ON {table} ({', '.join(key)})")
+                    for (index,) in indexes:
+                        connection.execute(index)
+                    connection.commit()
+            except sqlite3.IntegrityError:
+                adopted = False
+        yield pa.RecordBatch.from_pydict({"adopted": [bool(adopted)]})
+
+
 def _fetch(
     database: Database, statement: str, values: Sequence[str], names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -65,14 +65,18 @@ def published_champions(spark: SparkSession, database: Database, months: Iterabl
     return read_rows(spark, database, CHAMPION_VIEW, columns, "month_year", sorted(months))
 
 
-def _send(database: Database, spec: TableSpec, rows: DataFrame) -> None:
+def _send(database: Database, spec: TableSpec, rows: DataFrame, in_bulk: bool = False) -> None:
     # Ids that begin alike share index pages, and a month's rows should lie together for the champion view.
-    sent = database.upsert(rows, spec.name, spec.key, order=(F.substring(spec.primary_key, 1, 2), "month_year"))
+    order = F.substring(spec.primary_key, 1, 2), "month_year"
+    if in_bulk:
+        sent = database.fill(rows, spec.name, spec.primary_key, spec.key, order)
+    else:
+        sent = database.upsert(rows, spec.name, spec.key, order)
     logger.info("%s: sent %d rows in %d batches", spec.name, sent.rows, sent.batches)
 
 
 def _publish_table(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    _send(database, spec, rows)
+    _send(database, spec, rows, in_bulk=True)
     in_month = f"SELECT count(*) FROM {spec.name} WHERE month_year = {database.placeholder}"
     sent = rows.groupBy("month_year").count().collect()
     receipt = [(month, count, database.execute(in_month, month)[0][0]) for month, count in sent]

@@ -4,13 +4,17 @@ import io
 import json
 import sqlite3
 import sys
+from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import pairwise
 from unittest.mock import patch
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
 from adtally.analysis.deliveries import report_completeness
 from adtally.operators.pages import flatten
@@ -24,7 +28,7 @@ from adtally.sources.platform import HttpPlatform, PlatformError, RateLimit, Rep
 from adtally.sources.tables import STORED
 from adtally.store.publish import load_and_publish, prepare, publish
 from adtally.store.store import Store
-from tests.support import Stop, entries, frame, page, raw_row, run_sql, stored_row, values
+from tests.support import Stop, entries, frame, page, raw_row, run_sql, stored_row, values, write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -230,3 +234,78 @@ def test_a_daily_run_commits_all_of_a_tasks_batches_at_once(spark, tmp_path):
     load_and_publish(store, landing, database, as_of=date(2025, 1, 12))
     assert commits(tmp_path / "db") - before == len(["ad_days", "monthly_summary"])
     assert sorted(database.execute("SELECT ad_id, id FROM ad_days")) == values(store.ad_days(), "ad_id", "id")
+
+
+class NotesItsIds(sqlite3.Connection):
+    """Leaves the first and last id that a task sent in the table ``spans``."""
+
+    def close(self):
+        if self.execute("SELECT 1 FROM sqlite_temp_master").fetchall():
+            self.execute("INSERT INTO spans SELECT min(id), max(id) FROM staged_rows")
+            self.commit()
+        super().close()
+
+
+def test_the_transactions_that_fill_a_new_database_keep_to_their_own_ids(spark, tmp_path):
+    database = Database.sqlite(str(tmp_path / "db"), connections=1, staged_rows=500)
+    database = replace(database, connect=partial(database.connect, factory=NotesItsIds))
+    database.execute("CREATE TABLE spans (low text, high text)")
+    rows = [stored_row(ad_id=f"{n:04}", id=f"{n * 777 % 2000:04}") for n in range(2000)]
+    publish_to_database(spark, write_tables(tmp_path, stored_ad_days=rows), database)
+    spans = database.execute("SELECT low, high FROM spans WHERE low IS NOT NULL ORDER BY low")
+    assert len(spans) == 4 and all(high < low for (_, high), (low, _) in pairwise(spans))
+    assert database.execute("SELECT id FROM ad_days ORDER BY ad_id") == [(row["id"],) for row in rows]
+
+
+@pytest.fixture
+def empty_ads(tmp_path):
+    database = Database.sqlite(str(tmp_path / "db"), connections=1)
+    database.create_table("ads", EXPORTED_AD_DAY, "id", AD_KEY, ("id", *AD_KEY))
+    return database
+
+
+def fill_ads(spark, database, *pairs):
+    rows = [stored_row(id=row_id, ad_id=ad_id) for row_id, ad_id in pairs]
+    return database.fill(frame(spark, EXPORTED_AD_DAY, rows), "ads", "id", AD_KEY, ["id"])
+
+
+def table_names(database):
+    return [name for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
+
+
+def test_a_filled_table_keeps_its_rules_indexes_and_views(spark, empty_ads):
+    empty_ads.execute("CREATE INDEX by_name ON ads (ad_name)")
+    empty_ads.execute("CREATE VIEW listed AS SELECT id, ad_id FROM ads INDEXED BY by_name WHERE ad_name IS NULL")
+    with patch.object(Database, "upsert", side_effect=Stop):
+        assert fill_ads(spark, empty_ads, "1a", "2b") == (2, 1)
+    assert empty_ads.execute("SELECT * FROM listed ORDER BY id") == [("1", "a"), ("2", "b")]
+    assert table_names(empty_ads) == ["ads"]
+    insert = "INSERT INTO ads (id, ad_id, date_start, date_stop) SELECT {}, date_start, date_stop FROM ads LIMIT 1"
+    for broken in ("'1', 'c'", "'3', 'a'", "NULL, 'c'", "'3', NULL"):
+        with pytest.raises(sqlite3.IntegrityError):
+            empty_ads.execute(insert.format(broken))
+
+
+@pytest.mark.parametrize("second", ["1a", "2a"])
+def test_a_fill_upserts_rows_whose_key_repeats(spark, empty_ads, second):
+    assert fill_ads(spark, empty_ads, "1a", second).rows == 2
+    assert (empty_ads.execute("SELECT id, ad_id FROM ads"), table_names(empty_ads)) == ([("1", "a")], ["ads"])
+
+
+@pytest.mark.parametrize("second, rule", [("1b", "UNIQUE"), (("2", None), "NOT NULL")])
+def test_a_refused_fill_leaves_nothing_behind(spark, empty_ads, second, rule):
+    with pytest.raises(PythonException, match=f"{rule} constraint failed"):
+        fill_ads(spark, empty_ads, "1a", second)
+    assert (empty_ads.execute("SELECT id FROM ads"), table_names(empty_ads)) == ([], ["ads"])
+
+
+def test_a_fill_keeps_the_rows_of_a_writer_that_came_first(spark, empty_ads):
+    write = Database._write
+
+    def overtaken(*arguments):
+        empty_ads.execute("INSERT OR IGNORE INTO ads (id, ad_id, date_start, date_stop) VALUES ('2', 'b', 'd', 'd')")
+        return write(*arguments)
+
+    with patch.object(Database, "_write", overtaken):
+        fill_ads(spark, empty_ads, "1a")
+    assert empty_ads.execute("SELECT id, ad_id FROM ads ORDER BY id") == [("1", "a"), ("2", "b")]
