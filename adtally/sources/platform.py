@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
 from http.client import HTTPException
-from itertools import batched, count, groupby
+from itertools import count, groupby
 from time import sleep
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
@@ -30,7 +30,9 @@ from adtally.workspace import side_by_side, small_batches, stored
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds pages as Python objects until they reach either limit. There, one emoji makes a body four times as large.
 PAGES_HELD = 32
+TEXT_HELD = 256 * 1024
 
 # What a fetch records: a row for each page received, and after each report a row without a page that closes it.
 RECEIVED = {**PAGE, "report": "string", "readable": "boolean", "complete": "boolean"}
@@ -241,9 +243,31 @@ def _dealt_out(requests: DataFrame, recorded: DataFrame | None, tasks: int) -> D
     return both.sortWithinPartitions("run_id", F.col("recorded").isNotNull(), turn, "recorded.page")
 
 
+def _sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in order, as slices that are small enough to hold or have a single row."""
+    if len(batch) <= 1 or (len(batch) <= PAGES_HELD and batch.nbytes <= TEXT_HELD):
+        yield batch
+    else:
+        yield from _sliced(batch[: len(batch) // 2])
+        yield from _sliced(batch[len(batch) // 2 :])
+
+
+def _bundled(rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Received rows in order, as lists that end as soon as they reach a limit."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("body") or "")
+        if len(held) == PAGES_HELD or size >= TEXT_HELD:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _runs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The runs that :func:`_dealt_out` gave one task. Rows become Python objects only a few at a time."""
-    slices = (batch.slice(start, PAGES_HELD) for batch in batches for start in range(0, len(batch), PAGES_HELD))
+    slices = (some for batch in batches for some in _sliced(batch))
     for _, rows in groupby((row for some in slices for row in some.to_pylist()), lambda row: row["run_id"]):
         for row in rows:
             if "recorded" not in row:
@@ -267,5 +291,5 @@ def _fetch_runs(
 
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in RECEIVED.items())
     rows = (row for run in _runs_in(batches) for row in rows_of(run))
-    for some in batched(rows, PAGES_HELD):
-        yield pa.RecordBatch.from_pylist(list(some), schema)
+    for some in _bundled(rows):
+        yield pa.RecordBatch.from_pylist(some, schema)

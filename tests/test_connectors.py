@@ -4,6 +4,7 @@ import io
 import json
 import sqlite3
 import sys
+import tracemalloc
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -12,6 +13,7 @@ from unittest.mock import patch
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
@@ -309,3 +311,22 @@ def test_a_fill_keeps_the_rows_of_a_writer_that_came_first(spark, empty_ads):
     with patch.object(Database, "_write", overtaken):
         fill_ads(spark, empty_ads, "1a")
     assert empty_ads.execute("SELECT id, ad_id FROM ads ORDER BY id") == [("1", "a"), ("2", "b")]
+
+
+class RepeatsItsRecording(ListsItsRecording):
+    def page(self, request, cursor):
+        return platform.Reply(next(self.recorded)["body"])
+
+
+def test_a_fetching_task_holds_only_a_few_large_pages():
+    bodies = [reply_with([{"ad_name": f"{n:02}" * 500_000}], "next" if n < 69 else None).body for n in range(70)]
+    run = {"run_id": 1, "request_account_id": "a", "since": REQUEST.since, "until": REQUEST.until, "recorded": None}
+    given = pa.RecordBatch.from_pylist([run, *({**run, "recorded": {"body": body}} for body in bodies)])
+    tracemalloc.start()
+    try:
+        received = list(platform._fetch_runs(RepeatsItsRecording, RateLimit(pause=0), {"ad": ()}, iter([given])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pa.Table.from_batches(received)["body"].to_pylist() == [*bodies, None]
+    assert peak < 8 * len(bodies[0])
